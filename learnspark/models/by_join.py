@@ -1,0 +1,21 @@
+"""Scoring with a model that is itself a table, and so has to be joined with the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from learnspark.operators.joins import lookup
+from learnspark.operators.vectors import vector_digest
+from learnspark.session import materialize
+
+
+def score_distinct_vectors(encoded: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Score each distinct `features` vector once, and give the result to all rows that have it.
+
+    `score` maps `query_id, vector` to one row per `query_id`. Rows without features get nulls.
+    """
+    keyed = materialize(encoded.withColumn("query_id", vector_digest("features")))
+    queries = keyed.where("features is not null").selectExpr("query_id", "features as vector").distinct()
+    return lookup(keyed.drop("features"), score(queries), "query_id", "left").drop("query_id")

@@ -1,0 +1,114 @@
+"""The text of a PDF's pages.
+
+This is pypdf's job where it is installed. Without it, a short reader handles what transcript exporters
+usually write (plain or deflated streams, and fonts that are Latin or carry a Unicode map) and refuses
+the rest, so that such files are set aside instead of being garbled.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zlib
+from collections.abc import Iterator
+
+_REF = r"(\d+) \d+ R"
+_STRING = r"\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*\)|<[0-9A-Fa-f\s]*>"
+_ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "b": "\b", "f": "\f", "\n": ""}
+# A gap of this many thousandths of the font size between two strings is a space.
+_WORD_GAP = 200
+
+
+def pdf_pages(content: bytes) -> list[str]:
+    try:
+        from pypdf import PdfReader
+    except ImportError:
+        return simple_pdf_pages(content)
+    return [page.extract_text() for page in PdfReader(io.BytesIO(content)).pages]
+
+
+def simple_pdf_pages(content: bytes) -> list[str]:
+    source = content.decode("latin-1")
+    if not source.startswith("%PDF-") or "%%EOF" not in source[-1024:]:
+        raise ValueError("not a complete PDF file")
+    if re.search(r"/Encrypt\s*[\d<]|/Type\s*/ObjStm", source):
+        raise ValueError("encrypted files and object streams need pypdf")
+    objects = dict(re.findall(r"(?<!\d)(\d+) \d+ obj(.*?)endobj", source, re.S))
+    catalog = objects[re.findall(rf"/Root\s*{_REF}", source)[-1]]
+    return list(_page_texts(objects, _entry(objects, catalog, "Pages"), {}))
+
+
+def _entry(objects: dict[str, str], dictionary: str, key: str) -> str:
+    """The object that a key points to or, if its value is written in place, the rest of the dictionary."""
+    found = re.search(rf"/{key}\b\s*(?:{_REF}|(.*))", dictionary, re.S)
+    return "" if found is None else objects[found[1]] if found[1] else found[2]
+
+
+def _stream(body: str) -> str:
+    head, data = re.match(r"(.*?)stream\r?\n(.*)endstream", body, re.S).groups()
+    if set(re.findall(r"/(\w+)Decode\b", head)) - {"Flate"}:
+        raise ValueError("streams that are not plain or deflated need pypdf")
+    return zlib.decompress(data.encode("latin-1")).decode("latin-1") if "/FlateDecode" in head else data
+
+
+def _page_texts(objects: dict[str, str], node: str, fonts: dict[str, dict[str, str]]) -> Iterator[str]:
+    named = _entry(objects, _entry(objects, node, "Resources"), "Font").partition(">>")[0]
+    for name, number in re.findall(rf"(/[^\s/]+)\s+{_REF}", named):
+        fonts = fonts | {name: _unicode_map(objects, objects[number])}
+    if "/Kids" in node:
+        for kid in re.findall(_REF, _entry(objects, node, "Kids").partition("]")[0]):
+            yield from _page_texts(objects, objects[kid], fonts)
+        return
+    parts = re.search(r"/Contents\s*(\[.*?\]|\d+ \d+ R)", node, re.S)
+    drawing = "\n".join(_stream(objects[number]) for number in re.findall(_REF, parts[1] if parts else ""))
+    yield "".join(_shown_text(drawing, fonts))
+
+
+def _unicode_map(objects: dict[str, str], font: str) -> dict[str, str]:
+    """A font's text per character code in hexadecimal; empty for a font in the Windows Latin encoding."""
+    if "/ToUnicode" not in font:
+        if "/Type0" in font or "/Differences" in font + _entry(objects, font, "Encoding"):
+            raise ValueError("fonts with their own encoding need pypdf")
+        return {}
+    table, mapping = _stream(_entry(objects, font, "ToUnicode")).lower(), {}
+    for kind, lines in re.findall(r"beginbf(char|range)(.*?)endbf", table, re.S):
+        if "[" in lines:
+            raise ValueError("Unicode maps with listed ranges need pypdf")
+        pattern = r"<(\w+)>\s*<(\w+)>\s*<(\w+)>" if kind == "range" else r"<((\w+))>\s*<(\w+)>"
+        for low, high, text in re.findall(pattern, lines):
+            for step, code in enumerate(range(int(low, 16), int(high, 16) + 1)):
+                mapping[f"{code:0{len(low)}x}"] = (int(text, 16) + step).to_bytes(len(text) // 2).decode("utf-16-be")
+    return mapping
+
+
+def _shown_text(drawing: str, fonts: dict[str, dict[str, str]]) -> Iterator[str]:
+    font, operands, height, shown_at = {}, [], 0.0, None
+    for token in re.findall(rf"{_STRING}|/?[^\s/()<>\[\]]+", drawing, re.S):
+        if token[0] in "(</+-.0123456789":
+            operands.append(token)
+            continue
+        if token == "Tf":
+            font = fonts[operands[-2]]
+        elif token in ("BT", "Tm", "Td", "TD"):
+            height = 0.0 if token == "BT" else float(operands[-1]) + (0 if token == "Tm" else height)
+        if token in ("T*", "'", '"'):
+            yield "\n"
+        if token in ("Tj", "TJ", "'", '"'):
+            yield "" if shown_at in (None, height) else "\n"
+            yield from (_decode(x, font) if x[0] in "(<" else " " * (float(x) <= -_WORD_GAP) for x in operands)
+            shown_at = height
+        operands = []
+
+
+def _decode(string: str, font: dict[str, str]) -> str:
+    def unescaped(escape: re.Match) -> str:
+        return chr(int(escape[1], 8) % 256) if escape[1] else _ESCAPES.get(escape[2], escape[2])
+
+    if string[0] == "<":
+        codes = bytes.fromhex(string[1:-1])
+    else:
+        codes = re.sub(r"\\(?:([0-7]{1,3})|(.))", unescaped, string[1:-1], flags=re.S).encode("latin-1")
+    if not font:
+        return codes.decode("cp1252", "replace")
+    code_bytes = len(next(iter(font))) // 2
+    return "".join(font.get(code, "\N{REPLACEMENT CHARACTER}") for code in codes.hex(" ", -code_bytes).split())
