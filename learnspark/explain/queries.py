@@ -28,7 +28,8 @@ def permutation_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tree_shapley_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every learner's exact Shapley values under the starter rules."""
     learners = _complete_learners(spark, sf_dir)
-    return tree_shapley.tree_shapley_values(rule_tree(spark).covered_by(learners), learners)
+    rules = rule_tree(spark).covered_by(learners)
+    return tree_shapley.tree_shapley_values(rules, learners, [column.name for column in rules.encoder.numeric])
 
 
 def sampled_shapley_values(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -37,9 +37,9 @@ class _Paths(NamedTuple):
     value: np.ndarray
 
 
-def tree_shapley_values(model: TreeEnsemble, learners: DataFrame) -> DataFrame:
+def tree_shapley_values(model: TreeEnsemble, learners: DataFrame, names: list[str] | None = None) -> DataFrame:
     """One row per learner and encoded feature; a learner's values sum to `prediction - base_value`."""
-    trees, names = model.trees(), model.encoder.feature_names
+    trees, names = model.trees(), names or model.encoder.feature_names
     width = len(names)
 
     def explain(features: np.ndarray) -> np.ndarray:

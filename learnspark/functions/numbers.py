@@ -16,6 +16,11 @@ def double_literal(value: float | None) -> str:
     return "double(null)" if value is None else f"double('{float(value)!r}')"
 
 
+def is_number_sql(text: str) -> str:
+    """SQL for whether text spells a decimal number. A cast alone would also take `3d` or `NaN`."""
+    return rf"{text} rlike r'^\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z'"
+
+
 def number_sql(name: str) -> str:
     """SQL for a column as a double, with NaN as null."""
     return f"nanvl(double({quoted(name)}), null)"

@@ -17,6 +17,9 @@ from learnspark.functions.numbers import number_sql, quoted
 from learnspark.profiling.summaries import column_roles
 from learnspark.sources import storage
 
+# Tensors cannot hold null, and empty text may be a category of its own.
+MISSING_TEXT = "\N{REPLACEMENT CHARACTER}"
+
 
 class ExportedModel(Transformer):
     """Adds `probability` from an ONNX file whose inputs are named after columns or derived features.
@@ -51,7 +54,7 @@ class ExportedModel(Transformer):
                 yield pa.array(positive_class(session.run(None, feeds)), pa.float64(), mask=missing)
 
         fields = [f"float({number_sql(name)}) as {quoted(name)}" for name in numbers]
-        fields += [f"coalesce(string({quoted(name)}), '') as {quoted(name)}" for name in texts]
+        fields += [f"coalesce(string({quoted(name)}), '{MISSING_TEXT}') as {quoted(name)}" for name in texts]
         return learners.withColumn("probability", probability(F.expr(f"struct({', '.join(fields)})")))
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnspark.features.engineered import COUNTRY, INPUTS, MEASURE_TYPES, MEASURES
+from learnspark.functions.numbers import is_number_sql
 from learnspark.session import materialize
 from learnspark.sources.formats import write_table
 
 COUNTRY_LENGTHS = (2, 64)
-NUMBER_PATTERN = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 
 # Measures are read as their JSON text and the country as a variant, so a wrong type spoils only its own field.
 _RECORD_FIELDS = ", ".join([f"{COUNTRY}: variant", *(f"{name}: string" for name in MEASURES)])
@@ -109,7 +109,7 @@ def _measure_sql(name: str) -> str:
     else:
         whole = f"try_cast(try_cast({text} as decimal(19)) as bigint)"
         typed = f"if({value} % 1 = 0, {whole}, null)"
-    return f"if({text} rlike r'{NUMBER_PATTERN}' and {value} >= 0, {typed}, null)"
+    return f"if({is_number_sql(text)} and {value} >= 0, {typed}, null)"
 
 
 def _errors_sql() -> str:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StructType
 
-from learnspark.functions.numbers import nan_as_null, quoted
+from learnspark.functions.numbers import is_number_sql, nan_as_null, quoted
 from learnspark.operators.bounded import collect_bounded
 from learnspark.session import materialize
 from learnspark.sources import storage
@@ -42,15 +42,21 @@ def read_csv(spark: SparkSession, path: str, declared: str | None = None, line_b
     hold no `line_breaks` can be split between tasks; others are read one task per file.
     """
     storage.require(spark, path, "CSV input")
-    options = {**CSV_OPTIONS, "multiLine": line_breaks}
-    text = spark.read.options(**options).csv(path)
+    text = spark.read.options(**CSV_OPTIONS, multiLine=line_breaks).csv(path)
     types = {column.name: column.dataType for column in StructType.fromDDL(declared)} if declared else {}
-    if not set(text.columns) <= set(types):
-        inferred = spark.read.options(**options, inferSchema=True).csv(path).schema
-        types = {c.name: c.dataType for c in inferred if isinstance(c.dataType, NumericType)} | types
+    types |= _numeric_types(text, [name for name in text.columns if name not in types])
     return nan_as_null(text.withColumns({name: _parsed(name, types[name]) for name in text.columns if name in types}))
 
 
+def _numeric_types(text: DataFrame, names: list[str]) -> dict[str, DataType]:
+    """The type of each named column that has values, all of them numbers."""
+    if not names:
+        return {}
+    tests = (f"struct(every({is_number_sql(x)}), count({x}) = count(try_cast({x} as long)))" for x in map(quoted, names))
+    found = zip(names, text.selectExpr(*tests).first(), strict=True)
+    return {name: LongType() if whole else DoubleType() for name, (numeric, whole) in found if numeric}
+
+
 def _parsed(name: str, kind: DataType) -> Column:
     text = F.col(quoted(name))
     # Spreadsheets and data frames write a whole-number column with gaps as 3.0.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from learnspark.operators.bounded import collect_bounded, local_frame
+from learnspark.operators.bounded import collect_bounded, local_frame, union_all
 from learnspark.session import materialize
 from learnspark.sources import storage
 
@@ -35,10 +35,11 @@ class PartitionedTable:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], keys_move: bool = False) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], outdated: DataFrame | None = None) -> None:
         """Replace all stored rows that share their `keys` with a row of `changes`, and add the rest.
 
-        Set `keys_move` if a key's partition can change; that costs a scan of the stored keys.
+        `outdated` names, by keys and partition, further stored rows that have to go: those that
+        nothing replaces, or whose replacement lies in another partition.
         """
         self.recover()
         changes = changes.to(StructType.fromDDL(self.schema))
@@ -46,8 +47,8 @@ class PartitionedTable:
             self._overwrite_partitions(changes.hint("rebalance", self.partition))
             return
         changes, stored = materialize(changes), self.read()
-        changed_keys = changes.select(*keys).distinct()
-        affected = changes.unionByName(stored.join(changed_keys, list(keys), "left_semi")) if keys_move else changes
+        affected = union_all(rows.select(*keys, self.partition) for rows in (changes, outdated) if rows is not None)
+        changed_keys = affected.select(*keys).distinct()
         touched = self.partitions_of(affected)
         if not touched:
             return

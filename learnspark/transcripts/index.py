@@ -34,8 +34,9 @@ class ChunkIndex:
 
     def replace_documents(self, pages: DataFrame) -> None:
         """Index all pages of some documents, in place of the chunks stored for them."""
-        added = {"embedding": embed("text", self.encoder), SHARD: F.pmod(F.hash("doc_id"), F.lit(self.shards))}
-        self._table.upsert(chunk_pages(pages, self.chunking).withColumns(added), ["doc_id"])
+        shard = F.pmod(F.hash("doc_id"), F.lit(self.shards))
+        chunks = chunk_pages(pages, self.chunking).withColumns({"embedding": embed("text", self.encoder), SHARD: shard})
+        self._table.upsert(chunks, ["doc_id"], outdated=pages.withColumn(SHARD, shard))
 
     def chunks(self) -> DataFrame:
         return self._table.read().drop(SHARD)

@@ -128,7 +128,8 @@ class Warehouse:
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert facts or replace them by natural key, rewriting only the months concerned."""
-        self._files(name).upsert(rows, [TABLES[name].natural_key], keys_move=True)
+        key = TABLES[name].natural_key
+        self._files(name).upsert(rows, [key], outdated=self.table(name).join(rows.select(key), key, "left_semi"))
         self.spark.catalog.recoverPartitions(self._register(name))
 
     def recover(self, name: str) -> None:
