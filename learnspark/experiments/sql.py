@@ -1,12 +1,14 @@
 """Experiment reports restated in DuckDB SQL, which the tests compare the Spark jobs with."""
 
-SCENARIO_MEANS = """
+_TELEMETRY = "coalesce(avg({0}) FILTER (NOT isnan({0})), 0)"
+
+SCENARIO_MEANS = f"""
     SELECT scenario, avg(accuracy) AS accuracy, avg(latency_ms_per_sample) AS latency_ms_per_sample,
            avg(throughput_samples_per_sec) AS throughput_samples_per_sec,
-           coalesce(avg(if(isnan(memory_mb_measured), NULL, memory_mb_measured)), 0) AS memory_mb,
-           coalesce(avg(if(isnan(energy_uj_measured), NULL, energy_uj_measured)), 0) AS energy_uj_measured,
-           coalesce(avg(if(isnan(cpu_percent_avg), NULL, cpu_percent_avg)), 0) AS cpu_percent_avg,
-           avg(latency_ms_per_sample) * coalesce(avg(if(isnan(cpu_percent_avg), NULL, cpu_percent_avg)), 0) AS energy_mj_proxy
+           {_TELEMETRY.format("memory_mb_measured")} AS memory_mb,
+           {_TELEMETRY.format("energy_uj_measured")} AS energy_uj_measured,
+           {_TELEMETRY.format("cpu_percent_avg")} AS cpu_percent_avg,
+           avg(latency_ms_per_sample) * {_TELEMETRY.format("cpu_percent_avg")} AS energy_mj_proxy
     FROM (SELECT DISTINCT * FROM inference_runs) GROUP BY scenario
 """
 
@@ -25,7 +27,7 @@ SCENARIO_DASHBOARD = f"""
 """
 
 SCORE_PARITY_GATE = """
-    WITH scores AS (SELECT DISTINCT model, backend, example_id, if(isnan(score), NULL, score) AS score FROM holdout_scores),
+    WITH scores AS (SELECT DISTINCT * REPLACE (if(isnan(score), NULL, score) AS score) FROM holdout_scores),
     gaps AS (
         SELECT *, abs(score - max(score) FILTER (backend = 'native_fp32') OVER (PARTITION BY model, example_id)) AS gap
         FROM scores)

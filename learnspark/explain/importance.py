@@ -64,7 +64,8 @@ def permutation_importance(
     rows = learners.select(ROW_ID, LABEL, *columns)
     takers = shuffled_positions(rows, ROW_ID, seed).drop("position_total")
     repeated = rows.withColumn("repeat", F.expr(f"explode(sequence(1, {repeats}))"))
-    donors = shuffled_positions(repeated, ROW_ID, seed, ["repeat"]).select("position", F.struct(*columns).alias("donor"))
+    shuffled = shuffled_positions(repeated, ROW_ID, seed, ["repeat"])
+    donors = shuffled.select("position", F.struct(*columns).alias("donor"))
     unchanged = len(columns)
     pairs = spread(takers.join(donors, "position"), "position")
     variants = pairs.withColumn("swapped", F.expr(f"explode(sequence(0, {unchanged}))")).selectExpr(

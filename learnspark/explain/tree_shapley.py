@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from learnspark.features.engineered import ROW_ID
 from learnspark.models.tree_arrays import LEAF, Tree
 from learnspark.models.trees import TreeEnsemble
-from learnspark.operators.vectors import map_vectors, row_slices
+from learnspark.operators.vectors import row_slices
 from learnspark.session import spread
 
 SMALLEST_SHARE = 1e-100
@@ -37,29 +38,62 @@ class _Paths(NamedTuple):
     value: np.ndarray
 
 
-def tree_shapley_values(model: TreeEnsemble, learners: DataFrame, names: list[str] | None = None) -> DataFrame:
-    """One row per learner and encoded feature; a learner's values sum to `prediction - base_value`."""
-    trees, names = model.trees(), names or model.encoder.feature_names
-    width = len(names)
-
-    def explain(features: np.ndarray) -> np.ndarray:
-        columns, totals = np.ascontiguousarray(features.T), np.zeros((width + 2, len(features)))
-        for tree in trees:
-            for paths in _leaf_paths(tree):
-                totals[:width] += _contributions(paths, columns)
-                totals[width] += paths.value @ paths.share.prod(axis=1)
-            totals[width + 1] += tree.value[tree.leaves(features)]
-        return totals.T / len(trees)
-
-    encoded = model.encoder.transform(spread(learners, ROW_ID))
-    explained = encoded.select(ROW_ID, map_vectors(explain, "features", "array<double>").alias("numbers")).selectExpr(
+def tree_shapley_values(
+    model: TreeEnsemble, learners: DataFrame, names: list[str] | None = None, crown_share: float = 0.0
+) -> DataFrame:
+    """One row per learner and encoded feature; a learner's values sum to `prediction - base_value`.
+
+    Exact values cost rows times leaves, and a fully grown forest has more leaves than rows. With
+    `crown_share`, only the splits that at least this share of the training rows reach are solved exactly;
+    below them, each split on the learner's own path is credited with the change of value that it causes.
+    That is linear in the rows, and the only way to explain a forest beyond its node limit.
+    """
+    names = names or model.encoder.feature_names
+    width, learners = len(names), spread(learners, ROW_ID)
+    if crown_share:
+        least_cover = crown_share * model.parts.selectExpr("sum(cover[0]) / count(distinct tree)").first()[0]
+        above = _exact_numbers(model.crowns(least_cover), learners, least_cover).withColumnRenamed("means", "above")
+        below = model.averaged(above, partial(_path_credits, least_cover), width + 2)
+        explained = below.withColumn("means", F.expr("zip_with(above, means, (a, b) -> a + b)"))
+    else:
+        explained = _exact_numbers(model, learners, 0.0)
+    wide = explained.selectExpr(
         ROW_ID,
-        f"numbers[{width}] as base_value",
-        f"numbers[{width + 1}] as prediction",
-        f"slice(numbers, 1, {width}) as shapley_value",
+        f"means[{width}] as base_value",
+        f"means[{width + 1}] as prediction",
+        f"slice(means, 1, {width}) as shapley_value",
     )
     by_feature = F.inline(F.arrays_zip(F.lit(names).alias("feature"), "shapley_value"))
-    return explained.select(ROW_ID, by_feature, "base_value", "prediction")
+    return wide.select(ROW_ID, by_feature, "base_value", "prediction")
+
+
+def _exact_numbers(model: TreeEnsemble, learners: DataFrame, least_cover: float) -> DataFrame:
+    """Add `means`: the Shapley value of each feature, the base value and the prediction."""
+    model.check_size()
+
+    def explain(tree: Tree, features: np.ndarray) -> np.ndarray:
+        crown, columns = tree.crown(least_cover), np.ascontiguousarray(features.T)
+        numbers = np.zeros((len(columns) + 2, len(features)))
+        for paths in _leaf_paths(crown):
+            numbers[:-2] += _contributions(paths, columns)
+            numbers[-2] += paths.value @ paths.share.prod(axis=1)
+        numbers[-1] = crown.value[crown.leaves(features)]
+        return numbers.T
+
+    return model.averaged(learners, explain, len(model.encoder.feature_names) + 2)
+
+
+def _path_credits(least_cover: float, tree: Tree, features: np.ndarray) -> np.ndarray:
+    """What each row's own path below the crown adds to those numbers."""
+    numbers = np.zeros((len(features), features.shape[1] + 2))
+    rows, node, is_below = np.arange(len(features)), np.zeros(len(features), np.int64), np.zeros(len(features), bool)
+    while len(rows := rows[tree.feature[node[rows]] != LEAF]):
+        at = node[rows]
+        node[rows] = np.where(features[rows, tree.feature[at]] <= tree.threshold[at], tree.left[at], tree.right[at])
+        is_below[rows] |= tree.cover[at] < least_cover
+        numbers[rows, tree.feature[at]] += (tree.value[node[rows]] - tree.value[at]) * is_below[rows]
+    numbers[:, -1] = numbers.sum(axis=1)
+    return numbers
 
 
 def _leaf_paths(tree: Tree) -> Iterator[_Paths]:
@@ -74,8 +108,9 @@ def _leaf_paths(tree: Tree) -> Iterator[_Paths]:
         column, low, high, share = tests.get(feature[node], (feature[node], -math.inf, math.inf, 1.0))
         reaching = cover[left[node]] + cover[right[node]]
         leftward = cover[left[node]] / reaching if reaching else 0.5
-        pending.append((left[node], tests | {column: (column, low, min(high, threshold[node]), share * leftward)}))
-        pending.append((right[node], tests | {column: (column, max(low, threshold[node]), high, share * (1 - leftward))}))
+        limit = threshold[node]
+        pending.append((left[node], tests | {column: (column, low, min(high, limit), share * leftward)}))
+        pending.append((right[node], tests | {column: (column, max(low, limit), high, share * (1 - leftward))}))
     for length, leaves in by_length.items():
         tests, values = zip(*leaves, strict=True)
         columns, lows, highs, shares = np.array(tests).reshape(len(leaves), length, 4).transpose(2, 0, 1)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from learnspark.config import DEFAULTS, Settings
 from learnspark.features.engineered import COUNTRY, feature_formulas
-from learnspark.functions.numbers import double_literal, quoted
+from learnspark.functions.columns import quoted
+from learnspark.functions.numbers import double_literal
 from learnspark.operators.bounded import collect_bounded
 from learnspark.operators.quantiles import exact_quantiles
 from learnspark.session import run_together

@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def quoted(name: str) -> str:
-    """A column name as an SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
+from learnspark.functions.columns import quoted
 
 
 def double_literal(value: float | None) -> str:

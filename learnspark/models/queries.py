@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from learnspark.config import DEFAULTS
@@ -40,17 +41,20 @@ def knn_purchase_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def svm_purchase_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Margins and probabilities of a radial support vector classifier, on training and test rows."""
-    return _fit_and_score(spark, sf_dir, fit_svm).select(*SCORED_SPLIT, "margin")
+    model, learners = _fit_on_training_rows(spark, sf_dir, fit_svm)
+    return model.transform(learners).select(*SCORED_SPLIT, "margin")
 
 
 def decision_tree_purchase_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Leaves and probabilities of one readable tree, on training and test rows."""
-    return _fit_and_score(spark, sf_dir, fit_decision_tree).select(*SCORED_SPLIT, "leaf_id")
+    tree, learners = _fit_on_training_rows(spark, sf_dir, fit_decision_tree)
+    return tree.with_leaf_ids(tree.transform(learners)).select(*SCORED_SPLIT, "leaf_id")
 
 
 def random_forest_purchase_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Probabilities of a random forest, on training and test rows."""
-    return _fit_and_score(spark, sf_dir, fit_random_forest).select(*SCORED_SPLIT)
+    forest, learners = _fit_on_training_rows(spark, sf_dir, fit_random_forest)
+    return forest.transform(spread(learners, ROW_ID)).select(*SCORED_SPLIT)
 
 
 def calibrate_probabilities(spark: SparkSession, sf_dir: str, classifier: Classifier = fit_logistic) -> DataFrame:
@@ -64,7 +68,8 @@ def _complete_learners(spark: SparkSession, source: str) -> DataFrame:
     return complete_rows(read_table(spark, source, "purchase_training"))
 
 
-def _fit_and_score(spark: SparkSession, source: str, classifier: Classifier) -> DataFrame:
+def _fit_on_training_rows(spark: SparkSession, source: str, classifier: Classifier) -> tuple[Transformer, DataFrame]:
+    """The model as saved, and all learners with their subset."""
     split = hold_out(_complete_learners(spark, source))
     model = classifier(split.train, plain_preprocessing().fit(split.train), DEFAULTS)
-    return saved_and_reloaded(spark, model).transform(spread(split.rows, ROW_ID))
+    return saved_and_reloaded(spark, model), split.rows

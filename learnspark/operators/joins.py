@@ -16,7 +16,7 @@ COPIES_PER_TASK = 1_000_000
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """Inner, left or semi join to a table with one row per `key`, salting the heaviest keys.
+    """Inner, left or semi join to a table with few rows per `key`, salting the heaviest keys.
 
     A sample only decides which keys are salted; every row is joined. The salt is the input
     partition, so even identical rows spread out, and a retried task salts as before.

@@ -27,6 +27,7 @@ from learnspark.sources.formats import write_table
 
 Reports = dict[str, Callable[[], DataFrame]]
 
+FOREST_CROWN_SHARE = 0.01
 VALIDATION_SCHEMA = (
     "model string, cv_roc_auc double, is_best boolean, tuned_threshold double, tuned_precision double, "
     "tuned_recall double"
@@ -96,10 +97,11 @@ def _data_profile(split: Split, settings: Settings) -> Reports:
 
 
 def _explanations(model: Transformer, split: Split, settings: Settings) -> Reports:
-    """Trees explain themselves exactly, by encoded feature; any other model is probed by raw column."""
+    """Trees explain themselves, by encoded feature; any other model is probed by raw column."""
     if isinstance(model, TreeEnsemble):
         weights = partial(importance.split_importance, model)
-        values = partial(tree_shapley_values, model, split.test)
+        crown_share = FOREST_CROWN_SHARE if model.parts.count() > 1 else 0.0
+        values = partial(tree_shapley_values, model, split.test, crown_share=crown_share)
     else:
         weights = partial(importance.permutation_importance, model, split.test, seed=settings.seed)
         values = partial(sampled_shapley_values, model, split.test, first_learners(split.train), seed=settings.seed)

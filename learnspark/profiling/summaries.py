@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from learnspark.functions.numbers import nan_as_null, number, number_sql, quoted
+from learnspark.functions.columns import quoted
+from learnspark.functions.numbers import nan_as_null, number, number_sql
 from learnspark.operators.bounded import local_frame
 from learnspark.operators.quantiles import exact_quantiles
 

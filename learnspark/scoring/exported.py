@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from learnspark.config import DEFAULTS, Settings
 from learnspark.features.engineered import DERIVED, with_derived_features
-from learnspark.functions.numbers import number_sql, quoted
+from learnspark.functions.columns import quoted
+from learnspark.functions.numbers import number_sql
 from learnspark.profiling.summaries import column_roles
 from learnspark.sources import storage
 

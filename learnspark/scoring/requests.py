@@ -7,10 +7,11 @@ passed than started. One bad record rejects its whole request.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnspark.features.engineered import COUNTRY, INPUTS, MEASURE_TYPES, MEASURES
+from learnspark.functions.columns import evaluated_once
 from learnspark.functions.numbers import is_number_sql
 from learnspark.session import materialize
 from learnspark.sources.formats import write_table
@@ -40,11 +41,11 @@ def check_requests(requests: DataFrame, strict: bool = False) -> DataFrame:
             array(struct(0 as record_no, null as fields, 'bad_body' as errors)))
         """
     )
-    checked = requests.withColumn("parsed", _once(parsed)).withColumn("records", _once(records)).drop("parsed")
+    checked = requests.withColumn("parsed", evaluated_once(parsed)).withColumn("records", evaluated_once(records))
     accepted = F.expr("forall(records, record -> record.errors = '')")
     if strict:
         accepted = F.when(accepted, True).otherwise(F.expr("raise_error('Rejected request ' || request_id)"))
-    return checked.withColumn("request_accepted", accepted)
+    return checked.withColumn("request_accepted", accepted).drop("parsed")
 
 
 def sort_requests(request_log: DataFrame, output: str) -> DataFrame:
@@ -76,11 +77,6 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
     return checked.where("not request_accepted").selectExpr("request_id", "received_at", "body", reasons)
 
 
-def _once(costly: Column) -> Column:
-    """The optimizer copies a projected expression into each filter on it, but never a generator."""
-    return F.explode(F.array(costly))
-
-
 def _sent_records_sql() -> str:
     """The records as they were sent, or null if the body has the wrong shape."""
     body = "parsed.bodies[0]"

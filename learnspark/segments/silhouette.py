@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnspark.functions.numbers import quoted
+from learnspark.functions.columns import quoted
+from learnspark.operators.joins import lookup
 from learnspark.operators.vectors import (
     Summands,
     keyed_sums,
@@ -29,6 +30,7 @@ from learnspark.segments.cells import cell_rows, cells_from_sums
 from learnspark.segments.space import LearnerSpace
 
 ROUNDING_NOISE = 1e-11
+_POINT = ("answers", "weight", "cluster")
 
 
 def silhouettes_by_cells(points: DataFrame, pivots: np.ndarray, labellings: Sequence[str]) -> DataFrame:
@@ -77,31 +79,19 @@ def exact_silhouettes(space: LearnerSpace, cluster: str) -> DataFrame:
     many rows of each cluster match a point in exactly 0, 1, 2, ... answers. The work is linear in the
     points, times the number of clusters and of distinct numeric values, so those should be few.
     """
-    texts = [f"answers.{quoted(text.name)}" for text in space.encoder.categorical]
-    answers = len(texts)
-    numbers = f"cast(array({', '.join(number.sql for number in space.encoder.numeric)}) as array<double>)"
-    masked = ", ".join(f"if(getbit(subset, {bit}) = 1, {text}, null)" for bit, text in enumerate(texts))
-    patterns = space.points.selectExpr("*", "answers.*", f"explode(sequence(0, {2**answers - 1})) as subset").selectExpr(
-        "answers", "weight", f"{cluster} as cluster", f"{numbers} as numbers", "subset", f"array({masked}) as pattern"
-    )
-    counts = patterns.groupBy("subset", "pattern", F.col("cluster").alias("other"), F.col("numbers").alias("theirs")).agg(
-        F.sum("weight").alias("rows")
-    )
-    point = ["answers", "weight", "cluster"]
-    at_least = patterns.join(counts, ["subset", "pattern"]).groupBy(*point, "numbers", "other", "theirs").agg(
-        *(F.expr(f"sum(if(bit_count(subset) = {size}, rows, 0)) as sharing{size}") for size in range(answers + 1))
-    )
+    answers = len(space.encoder.categorical)
 
-    def rows_matching(exactly: int) -> str:
+    def distance_to_rows_matching(exactly: int) -> str:
         sizes = range(exactly, answers + 1)
-        return " + ".join(f"{(-1) ** (size - exactly) * comb(size, exactly)} * sharing{size}" for size in sizes)
+        rows = " + ".join(f"{(-1) ** (size - exactly) * comb(size, exactly)} * sharing{size}" for size in sizes)
+        return f"({rows}) * sqrt(gap + {2 * (answers - exactly)})"
 
     gap = "aggregate(zip_with(numbers, theirs, (x, y) -> (x - y) * (x - y)), 0d, (sum, term) -> sum + term)"
-    distance = " + ".join(f"({rows_matching(same)}) * sqrt(gap + {2 * (answers - same)})" for same in range(answers + 1))
-    to_clusters = at_least.withColumn("gap", F.expr(gap)).groupBy(*point, "other").agg(
+    distance = " + ".join(map(distance_to_rows_matching, range(answers + 1)))
+    to_clusters = _shared_answers(space, cluster).withColumn("gap", F.expr(gap)).groupBy(*_POINT, "other").agg(
         F.expr(f"sum({distance}) as total"), F.expr("sum(sharing0) as size")
     )
-    means = to_clusters.groupBy(*point).agg(
+    means = to_clusters.groupBy(*_POINT).agg(
         F.expr("max(if(other <=> cluster, try_divide(total, size - 1), null)) as a"),
         F.expr("min(if(other <=> cluster, null, total / size)) as b"),
     )
@@ -121,6 +111,22 @@ def cluster_means(scored: DataFrame) -> DataFrame:
     )
 
 
+def _shared_answers(space: LearnerSpace, cluster: str) -> DataFrame:
+    """Per point, `other` cluster and its numeric values (`theirs`): `sharingN`, the rows that agree with
+    the point on a subset of N answers, summed over all such subsets."""
+    texts = [quoted(text.name) for text in space.encoder.categorical]
+    numbers = f"cast(array({', '.join(number.sql for number in space.encoder.numeric)}) as array<double>)"
+    masked = ["subset", *(f"if(getbit(subset, {bit}) = 1, {text}, null)" for bit, text in enumerate(texts))]
+    subsets = space.points.selectExpr("*", "answers.*", f"explode(sequence(0, {2 ** len(texts) - 1})) as subset")
+    patterns = subsets.selectExpr(
+        "answers", "weight", f"{cluster} as cluster", f"{numbers} as numbers", f"struct({', '.join(masked)}) as pattern"
+    )
+    members = patterns.selectExpr("pattern", "cluster as other", "numbers as theirs", "weight")
+    counts = members.groupBy("pattern", "other", "theirs").agg(F.sum("weight").alias("rows"))
+    sharing = (f"sum(if(bit_count(pattern.subset) = {n}, rows, 0)) as sharing{n}" for n in range(len(texts) + 1))
+    return lookup(patterns, counts, "pattern").groupBy(*_POINT, "numbers", "other", "theirs").agg(*map(F.expr, sharing))
+
+
 def _score(totals: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Silhouettes from each point's summed distance to each cluster; NaN if there is only one cluster."""
     if len(sizes) == 1:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StructType
 
-from learnspark.functions.numbers import is_number_sql, nan_as_null, quoted
+from learnspark.functions.columns import quoted
+from learnspark.functions.numbers import is_number_sql, nan_as_null
 from learnspark.operators.bounded import collect_bounded
 from learnspark.session import materialize
 from learnspark.sources import storage
@@ -52,7 +53,7 @@ def _numeric_types(text: DataFrame, names: list[str]) -> dict[str, DataType]:
     """The type of each named column that has values, all of them numbers."""
     if not names:
         return {}
-    tests = (f"struct(every({is_number_sql(x)}), count({x}) = count(try_cast({x} as long)))" for x in map(quoted, names))
+    tests = (f"(every({is_number_sql(x)}), count({x}) = count(try_cast({x} as long)))" for x in map(quoted, names))
     found = zip(names, text.selectExpr(*tests).first(), strict=True)
     return {name: LongType() if whole else DoubleType() for name, (numeric, whole) in found if numeric}
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from learnspark.functions.numbers import quoted
+from learnspark.functions.columns import quoted
 from learnspark.sources import storage
 from learnspark.sources.upsert import PartitionedTable
 from learnspark.warehouse.audit import Rules

@@ -126,6 +126,7 @@ def test_only_passing_failures_are_retried(monkeypatch, status, calls):
 
     # The key is made up.
     monkeypatch.setenv("CHAT_KEY", "not-a-key")
+    service = ChatService("https://chat.invalid", "test", "CHAT_KEY", attempts=3, first_pause_seconds=0, send=send)
     with pytest.raises(HTTPError):
-        ChatService("https://chat.invalid", "m", "CHAT_KEY", attempts=3, first_pause_seconds=0, send=send).ask("k", "Hi")
+        service.ask("key", "Hello")
     assert [request.get_header("Authorization") for request in sent] == ["Bearer not-a-key"] * calls

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from itertools import combinations
 from math import comb
 
@@ -7,11 +8,12 @@ import pytest
 from learnspark.config import Settings
 from learnspark.explain import importance, queries
 from learnspark.explain.tree_shapley import tree_shapley_values
-from learnspark.features.encoding import Preprocessing
+from learnspark.features.encoding import Preprocessing, plain_preprocessing
 from learnspark.features.engineered import INPUTS, MEASURES, complete_rows
 from learnspark.models.forest import fit_random_forest
 from learnspark.models.starter import STARTER_RULES
 from learnspark.models.tree_arrays import LEAF
+from learnspark.operators.bounded import TooLarge
 from learnspark.sources.tables import read_table
 from tests.support import complete_learners, frame, starter_probability
 
@@ -70,7 +72,8 @@ def test_forest_values_and_importances_equal_the_definition(spark, small_sample)
             return np.full(len(features), tree.value[node])
         follows = features[:, tree.feature[node]] <= tree.threshold[node]
         left = follows if MEASURES[tree.feature[node]] in known else tree.cover[tree.left[node]] / tree.cover[node]
-        return left * expectation(tree, tree.left[node], known) + (1 - left) * expectation(tree, tree.right[node], known)
+        below, above = expectation(tree, tree.left[node], known), expectation(tree, tree.right[node], known)
+        return left * below + (1 - left) * above
 
     values = values_by_learner(tree_shapley_values(forest, learners))
     for name, exact in shapley(MEASURES, lambda known: sum(expectation(tree, 0, known) for tree in trees) / 3).items():
@@ -85,6 +88,18 @@ def test_forest_values_and_importances_equal_the_definition(spark, small_sample)
     assert dict(importance.split_importance(forest).collect()) == pytest.approx(expected)
 
 
+def test_crowns_explain_a_deep_forest_closely_even_beyond_its_node_limit(spark, sample):
+    learners = complete_rows(read_table(spark, sample, "purchase_training"))
+    forest = fit_random_forest(learners, plain_preprocessing().fit(learners), Settings(forest_trees=30), task_rows=2000)
+    scattered = replace(forest, node_limit=100)
+    with pytest.raises(TooLarge):
+        tree_shapley_values(scattered, learners)
+    exact = values_by_learner(tree_shapley_values(forest, learners)).abs().mean()
+    for model in (forest, scattered):
+        estimate = values_by_learner(tree_shapley_values(model, learners, crown_share=0.1)).abs().mean()
+        np.testing.assert_allclose(estimate, exact, atol=0.01)
+
+
 def test_sampled_values_are_close_to_the_definition(spark, source):
     learners = complete_learners(source)
     background, checked = learners.head(300), learners.sample(25, random_state=0)

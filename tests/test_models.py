@@ -27,7 +27,7 @@ from learnspark.sources.tables import read_table
 from learnspark.stages import saved_and_reloaded
 from tests.support import assert_rows, complete_learners, derive, frame, model_matrix, roc_auc, run_sql, write_source
 
-FEW_TREES = Settings(forest_trees=12)
+FEW_TREES = Settings(forest_trees=30)
 
 
 @pytest.fixture(scope="module")
@@ -140,13 +140,13 @@ def test_a_forest_ignores_the_layout_of_its_rows(split, encoder):
     assert_rows(probabilities(moved, split.test), probabilities(usual, split.test).collect())
 
 
-def test_a_forest_too_large_for_a_task_grows_and_scores_in_branches(split, encoder):
+def test_a_forest_too_large_for_a_task_grows_and_scores_in_branches(spark, split, encoder):
     forest = fit_random_forest(split.train, encoder, FEW_TREES, task_rows=800)
-    branches = forest.parts.where("branch >= 0").selectExpr("tree", "cover[0] as rows")
+    branches = forest.parts.selectExpr("tree", "cover[0] as rows")
     assert branches.groupBy("tree").sum("rows").select("sum(rows)").distinct().collect() == [(split.train.count(),)]
     assert branches.selectExpr("max(rows)").first()[0] <= 800
 
-    scattered = replace(forest, node_limit=forest.parts.where("branch < 0").selectExpr("sum(size(left))").first()[0])
+    scattered = saved_and_reloaded(spark, replace(forest, node_limit=100))
     with pytest.raises(TooLarge):
         scattered.trees()
     assert_rows(probabilities(scattered, split.test), probabilities(forest, split.test).collect())

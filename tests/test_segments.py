@@ -116,7 +116,8 @@ def test_few_cells_still_find_planted_clusters_and_their_silhouette(spark):
 def test_exact_silhouettes_equal_all_pairs(spark, source):
     rows, vectors = encoded_answers(source)
     scores = silhouettes(vectors, pd.factorize(rows.onboarding_goals_label)[0])
-    expected = [(goal, len(own), own.mean(), scores.mean()) for goal, own in scores.groupby(rows.onboarding_goals_label)]
+    segments = scores.groupby(rows.onboarding_goals_label)
+    expected = [(goal, len(own), own.mean(), scores.mean()) for goal, own in segments]
     assert_rows(queries.silhouette_exact(spark, source), expected)
 
 

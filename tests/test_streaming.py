@@ -82,7 +82,10 @@ def test_the_streamed_index_is_summed_up_per_document(spark, awkward):
 
 
 def test_funnel_survives_restarts_and_activity_before_registration(spark, awkward, output, replay):
-    replay(awkward, STUDENT_TABLE_NAMES, lambda inbox: activity.track_funnel(stream_student_tables(spark, inbox), output))
+    def start(inbox):
+        return activity.track_funnel(stream_student_tables(spark, inbox), output)
+
+    replay(awkward, STUDENT_TABLE_NAMES, start)
     assert_matches_sql(activity.current_funnel(spark, output), awkward, sql.CONVERSION_FUNNEL_STREAM)
 
 

@@ -19,7 +19,8 @@ from learnspark.transcripts.tokens import WORDS, byte_pair_tokenizer
 from tests import plain_transcripts as plain
 from tests.support import assert_matches_sql, assert_rows, table_rows, write_source
 
-LINES = ["# A", "## b  c", "###", "#### d", "#x", "```", "```py", "~~~", " ", ", then", ".", "é📈 tableau", "<|endoftext|>"]
+MARKUP = ["# A", "## b  c", "###", "#### d", "#x", "```", "```py", "~~~"]
+LINES = [*MARKUP, " ", ", then", ".", "é📈 tableau", "<|endoftext|>"]
 
 
 def pages_of(source):
