@@ -76,6 +76,12 @@ def invented_citations(replies: DataFrame) -> DataFrame:
     )
 
 
+def quality_measures(questions: DataFrame) -> DataFrame:
+    """What `answer_quality` needs of each answered question; narrow, so that dropping repeats is cheap."""
+    audited = audit_replies(questions.where("reply is not null"))
+    return audited.select("question_id", "latency_ms", "retrieval_accuracy", "hallucination_flag")
+
+
 def answer_quality(audited: DataFrame) -> DataFrame:
     """One row: the number of audited replies, their mean latency and accuracy, and the share flagged."""
     means = {

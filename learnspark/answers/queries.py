@@ -42,6 +42,11 @@ def list_invented_citations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return citations.invented_citations(_logged_replies(spark, sf_dir)).distinct()
 
 
+def answer_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count, latency, citation accuracy and hallucination rate of all logged replies."""
+    return citations.answer_quality(citations.quality_measures(_logged_replies(spark, sf_dir)).distinct())
+
+
 def _questions_and_passages(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, source, "course_questions"), read_table(spark, source, "course_passages")
 

@@ -42,17 +42,17 @@ def sampled_shapley_values(
 ) -> DataFrame:
     """One row per learner and raw column. The steps are generated, scored and summed without a shuffle."""
     steps = len(columns)
-    walking = spread(learners.select(ROW_ID, *columns), ROW_ID).withColumn(
-        "walk", F.explode(_walks(background.select(*columns), walks, seed))
+    walking = spread(learners.select(ROW_ID, *columns), ROW_ID).select(
+        "*", F.inline(_walks(background.select(*columns), walks, seed))
     )
     blends = walking.withColumn("step", F.expr(f"explode(sequence(0, {steps}))")).selectExpr(
         ROW_ID,
         "step",
-        "walk.turns",
-        *(f"if(walk.turns[{i}] <= step, {name}, walk.start.{name}) as {name}" for i, name in enumerate(columns)),
+        *(f"turn{i}" for i in range(steps)),
+        *(f"if(turn{i} <= step, {name}, start{i}) as {name}" for i, name in enumerate(columns)),
     )
     credits = ", ".join(
-        f"'{name}', sum(probability * case turns[{i}] - step when 0 then 1 when 1 then -1 else 0 end)"
+        f"'{name}', sum(if(turn{i} = step, probability, if(turn{i} = step + 1, -probability, 0d)))"
         for i, name in enumerate(columns)
     )
     totals = with_probability(blends, model).groupBy(ROW_ID).agg(
@@ -66,14 +66,16 @@ def sampled_shapley_values(
 
 
 def _walks(background: DataFrame, at_least: int, seed: int) -> Column:
-    """A constant array of walks: the `start` values, and the step at which each column `turns`.
+    """A constant array of walks: per column N, its value `startN` and the step `turnN` at which it changes.
 
     Each order is also walked backwards, which cancels the noise from every pair of interacting columns.
     """
     starts = collect_bounded(background, "background learners", MAX_BACKGROUND_ROWS)
     rng, steps, walks = np.random.default_rng(seed), len(background.columns), []
+    fields = {f"start{i}": kind for i, (_, kind) in enumerate(background.dtypes)}
+    fields |= {f"turn{i}": "int" for i in range(steps)}
     for start in starts * math.ceil(at_least / (2 * max(len(starts), 1))):
         order = rng.permutation(steps)
-        walks += [{"start": start.asDict(), "turns": turns.tolist()} for turns in (order + 1, steps - order)]
-    schema = f"array<struct<start: {background.schema.simpleString()}, turns: array<int>>>"
-    return F.from_json(F.lit(json.dumps(walks)), schema)
+        walks += [dict(zip(fields, [*start, *turns.tolist()], strict=True)) for turns in (order + 1, steps - order)]
+    schema = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
+    return F.from_json(F.lit(json.dumps(walks)), f"array<struct<{schema}>>")

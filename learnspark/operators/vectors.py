@@ -17,9 +17,12 @@ Summands = Iterable[tuple[np.ndarray, np.ndarray]]
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The non-null arrays of a column, all of one length, as rows of doubles."""
+    """The non-null vectors of a column, arrays or `packed_column` and all of one length, as rows of doubles."""
     rows = len(vectors) - vectors.null_count
-    values = np.asarray(pc.list_flatten(vectors), dtype=np.float64)
+    if pa.types.is_list(vectors.type):
+        values = np.asarray(pc.list_flatten(vectors), dtype=np.float64)
+    else:
+        values = np.frombuffer(b"".join(np.asarray(vectors.drop_null())))
     return values.reshape(rows, len(values) // max(rows, 1))
 
 
@@ -29,6 +32,12 @@ def list_column(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, rows.ravel())
 
 
+def packed_column(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix as bytes, which Spark moves in one copy and not number by number."""
+    content = pa.py_buffer(np.ascontiguousarray(rows))
+    return pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, content]).cast(pa.binary())
+
+
 def row_slices(rows: int, width: int) -> Iterator[slice]:
     """Cut `rows` so that each part, times `width`, makes one working matrix."""
     step = max(1, WORKING_CELLS // max(width, 1))

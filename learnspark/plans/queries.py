@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from learnspark.answers.prompts import embed_questions
 from learnspark.config import Settings
 from learnspark.models.starter import save_starter_bundle
 from learnspark.models.store import ModelStore
@@ -14,8 +16,12 @@ from learnspark.plans.reporting import load_warehouse, publish_kpis
 from learnspark.plans.retraining import retrain_if_drifted
 from learnspark.plans.study import run_study
 from learnspark.scoring.drift import fit_baseline
-from learnspark.session import scratch_folder
+from learnspark.session import materialize, scratch_folder
 from learnspark.sources.tables import read_table, table_path
+from learnspark.transcripts.chunks import Chunking
+from learnspark.transcripts.cleaning import WORD_FIXES
+from learnspark.transcripts.index import ChunkIndex
+from learnspark.transcripts.tokens import byte_pair_tokenizer
 
 
 def kpi_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,6 +51,16 @@ def answer_questions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return answer_all(questions, passages, scratch_folder(spark, "answers")).drop("citations")
 
 
+def answer_from_transcripts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Index the transcripts, embed each valid question's text likewise, and answer it from any of them."""
+    output, everything = scratch_folder(spark, "answers"), F.lit(0)
+    index = ChunkIndex(spark, f"{output}/index", Chunking(byte_pair_tokenizer(spark), WORD_FIXES))
+    index.replace_documents(read_table(spark, sf_dir, "transcript_pages"))
+    questions = read_table(spark, sf_dir, "course_questions").withColumn("collection_id", everything)
+    embedded = materialize(embed_questions(questions, index.encoder))
+    return answer_all(embedded, index.as_passages(everything), output).drop("citations")
+
+
 def retrain_on_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Open a store with the starter model, and replace that model if the requests have drifted."""
     store = ModelStore(spark, scratch_folder(spark, "model-store"))

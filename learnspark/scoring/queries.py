@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnspark.models.export import export_onnx
 from learnspark.models.starter import STARTER_THRESHOLD, starter_model
@@ -43,9 +44,13 @@ def drift_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each feature's mean in valid requests lies from its training mean."""
-    records = requests.valid_records(read_table(spark, sf_dir, "scoring_requests"))
-    totals = drift.request_totals(predict(records, starter_model(), STARTER_THRESHOLD))
-    return drift.feature_drift(totals, drift.fit_baseline(read_table(spark, sf_dir, "purchase_training")))
+    return drift.feature_drift(*_totals_and_baseline(spark, sf_dir))
+
+
+def drift_verdict(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the logged requests call for retraining the starter model, judged in one batch."""
+    verdict = drift.drift_verdict(*_totals_and_baseline(spark, sf_dir))
+    return verdict.withColumn("drifted_features", F.array_join("drifted_features", ","))
 
 
 def queue_health(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,3 +59,9 @@ def queue_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = f"{scratch_folder(spark, 'queue')}/queue_health.json"
     publish_json(health, path)
     return read_published(spark, path, health.schema)
+
+
+def _totals_and_baseline(spark: SparkSession, source: str) -> tuple[DataFrame, drift.Baseline]:
+    records = requests.valid_records(read_table(spark, source, "scoring_requests"))
+    totals = drift.request_totals(predict(records, starter_model(), STARTER_THRESHOLD))
+    return totals, drift.fit_baseline(read_table(spark, source, "purchase_training"))

@@ -41,6 +41,28 @@ FEATURE_DRIFT = f"""
     FROM ({shifts_by("true")}) WHERE abs_z IS NOT NULL
 """
 
+REASON = """
+    CASE WHEN count(*) = 0 THEN 'no_predictions_observed'
+         WHEN max(samples) < 50 THEN 'insufficient_samples'
+         WHEN count(*) FILTER (drifted) >= 2 THEN 'feature_distribution_drift'
+         WHEN abs(max(predicted_rate) - max(training_positive_rate)) >= 0.1 THEN 'prediction_rate_shift'
+         ELSE 'below_threshold' END
+"""
+SHOULD_RETRAIN = f"{REASON} IN ('feature_distribution_drift', 'prediction_rate_shift')"
+
+DRIFT_VERDICT = f"""
+    SELECT coalesce(max(samples), 0) AS samples_observed, coalesce(max(abs_z), 0) AS drift_score_max_abs_z,
+           coalesce(string_agg(feature, ',' ORDER BY feature) FILTER (drifted), '') AS drifted_features,
+           coalesce(max(predicted_rate), 0) AS predicted_positive_rate,
+           (SELECT avg(purchased) FROM purchase_training) AS training_positive_rate,
+           {SHOULD_RETRAIN} AS should_retrain, {REASON} AS reason,
+           CASE reason WHEN 'no_predictions_observed' THEN 'collect_inference_samples'
+                       WHEN 'insufficient_samples' THEN 'collect_more_samples'
+                       WHEN 'below_threshold' THEN 'continue_monitoring'
+                       ELSE 'trigger_retraining_pipeline' END AS recommended_action
+    FROM ({shifts_by("true")})
+"""
+
 QUEUE_HEALTH = """
     SELECT count(*) AS produced, count(latency) AS consumed, produced - consumed AS dropped,
            coalesce(dropped / nullif(produced, 0), 0) AS drop_rate,

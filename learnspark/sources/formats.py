@@ -53,7 +53,9 @@ def _numeric_types(text: DataFrame, names: list[str]) -> dict[str, DataType]:
     """The type of each named column that has values, all of them numbers."""
     if not names:
         return {}
-    tests = (f"(every({is_number_sql(x)}), count({x}) = count(try_cast({x} as long)))" for x in map(quoted, names))
+    # A failing cast is slow, so it is tried only on digits.
+    is_whole = "if({0} rlike '^[+-]?[0-9]+$', try_cast({0} as long) is not null, {0} is null)"
+    tests = (f"(every({is_number_sql(x)}), every({is_whole.format(x)}))" for x in map(quoted, names))
     found = zip(names, text.selectExpr(*tests).first(), strict=True)
     return {name: LongType() if whole else DoubleType() for name, (numeric, whole) in found if numeric}
 

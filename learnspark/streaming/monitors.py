@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from learnspark.answers.citations import answer_quality, audit_replies
+from learnspark.answers.citations import answer_quality, quality_measures
 from learnspark.config import DEFAULTS, Settings
 from learnspark.models.bundle import ModelBundle
 from learnspark.scoring.delivery import daily_queue_health, deliveries
@@ -80,9 +80,7 @@ def current_queue_health(spark: SparkSession, output: str) -> DataFrame:
 
 def monitor_answers(questions: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Publish the count, latency, citation accuracy and hallucination rate of all answered questions."""
-    audited = audit_replies(questions.where("reply is not null"))
-    measured = audited.select("question_id", "latency_ms", "retrieval_accuracy", "hallucination_flag")
-    figures = answer_quality(first_copies(measured, ["question_id"]))
+    figures = answer_quality(first_copies(quality_measures(questions), ["question_id"]))
     path = f"{output}/answer_quality.json"
     return start(figures, lambda rows, _: publish_json(rows, path), output, "complete", interval)
 

@@ -20,6 +20,7 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+THINNED_BYTES = 32 * 2**20
 
 
 def start(
@@ -48,10 +49,10 @@ def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(batch.num_rows)])
+        for rows in _bundled(batches):
+            numbered = rows.select(keys).append_column("row", [np.arange(rows.num_rows)])
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(np.asarray(firsts["row_min"]))
+            yield from rows.take(firsts["row_min"]).to_batches()
 
     return stream.mapInArrow(thin, stream.schema.toNullable()).dropDuplicates(list(keys))
 
@@ -66,6 +67,17 @@ def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(log).drop("batch")
 
 
+def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held, size = [*held, batch], size + batch.nbytes
+        if size >= THINNED_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the settings when it starts; those that the user left unset get defaults until then."""

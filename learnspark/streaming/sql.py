@@ -1,9 +1,9 @@
 """Where each stream must end, restated as batch DuckDB SQL, which the tests compare the streams with."""
 
-from learnspark.answers.sql import LOGGED_REPLIES, audited
+from learnspark.answers.sql import ANSWER_QUALITY
 from learnspark.features.sql import for_each
 from learnspark.kpi.sql import COHORT_RETENTION, CONVERSION_FUNNEL
-from learnspark.scoring.sql import SCORED_RECORDS, shifts_by
+from learnspark.scoring.sql import DRIFT_VERDICT, REASON, SCORED_RECORDS, SHOULD_RETRAIN, shifts_by
 from learnspark.warehouse.sql import LOADABLE_VIEWINGS
 
 CONVERSION_FUNNEL_STREAM = CONVERSION_FUNNEL
@@ -22,39 +22,13 @@ SERVE_PREDICTION_STREAM = f"""
     FROM ({SCORED_RECORDS})
 """
 
-_REASON = """
-    CASE WHEN count(*) = 0 THEN 'no_predictions_observed'
-         WHEN max(samples) < 50 THEN 'insufficient_samples'
-         WHEN count(*) FILTER (drifted) >= 2 THEN 'feature_distribution_drift'
-         WHEN abs(max(predicted_rate) - max(training_positive_rate)) >= 0.1 THEN 'prediction_rate_shift'
-         ELSE 'below_threshold' END
-"""
-_SHOULD_RETRAIN = f"{_REASON} IN ('feature_distribution_drift', 'prediction_rate_shift')"
-
-DRIFT_VERDICT_STREAM = f"""
-    SELECT coalesce(max(samples), 0) AS samples_observed, coalesce(max(abs_z), 0) AS drift_score_max_abs_z,
-           coalesce(string_agg(feature, ',' ORDER BY feature) FILTER (drifted), '') AS drifted_features,
-           coalesce(max(predicted_rate), 0) AS predicted_positive_rate,
-           (SELECT avg(purchased) FROM purchase_training) AS training_positive_rate,
-           {_SHOULD_RETRAIN} AS should_retrain, {_REASON} AS reason,
-           CASE reason WHEN 'no_predictions_observed' THEN 'collect_inference_samples'
-                       WHEN 'insufficient_samples' THEN 'collect_more_samples'
-                       WHEN 'below_threshold' THEN 'continue_monitoring'
-                       ELSE 'trigger_retraining_pipeline' END AS recommended_action
-    FROM ({shifts_by("true")})
-"""
+DRIFT_VERDICT_STREAM = DRIFT_VERDICT
 
 DAILY_DRIFT_STREAM = f"""
     SELECT period AS request_date, max(samples) AS samples, coalesce(max(abs_z), 0) AS max_abs_z,
            count(*) FILTER (drifted)::INT AS drifted_count, max(predicted_rate) AS predicted_positive_rate,
-           {_REASON} AS reason, {_SHOULD_RETRAIN} AS should_retrain
+           {REASON} AS reason, {SHOULD_RETRAIN} AS should_retrain
     FROM ({shifts_by("received_at::DATE")}) GROUP BY period
 """
 
-QA_MONITORING_STREAM = f"""
-    SELECT count(*) AS requests_total,
-           round(coalesce(avg(coalesce(if(isnan(latency_ms), NULL, latency_ms), 0)), 0), 4) AS avg_latency_ms,
-           round(coalesce(avg(retrieval_accuracy), 0), 4) AS avg_retrieval_accuracy,
-           round(coalesce(avg(hallucination_flag::INT), 0), 4) AS hallucination_rate
-    FROM ({audited(LOGGED_REPLIES)})
-"""
+QA_MONITORING_STREAM = ANSWER_QUALITY

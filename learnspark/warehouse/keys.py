@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnspark.operators.ranking import shuffled_positions
+from learnspark.session import task_count
 from learnspark.warehouse.schema import MONTH, TABLES, Warehouse, with_month
 
 
@@ -22,9 +23,14 @@ def with_surrogate_keys(rows: DataFrame, name: str, after: int) -> DataFrame:
 
 
 def laid_out(facts: DataFrame, name: str) -> DataFrame:
-    """Gather facts by month, splitting busy months, and sort them so that files can be skipped by student."""
-    date_key = TABLES[name].dated_by
-    return with_month(facts, date_key).hint("rebalance", MONTH).sortWithinPartitions(MONTH, "student_key", date_key)
+    """Give each task an equal run of months and students, so that files are few and can be skipped.
+
+    The input partition breaks ties, which lets even identical rows be divided between tasks.
+    """
+    date_key, tasks = TABLES[name].dated_by, task_count(facts.sparkSession)
+    marked = with_month(facts, date_key).withColumn("_origin", F.spark_partition_id())
+    ranges = marked.repartitionByRange(tasks, MONTH, "student_key", "_origin").drop("_origin")
+    return ranges.sortWithinPartitions(MONTH, "student_key", date_key)
 
 
 def insert_unseen(warehouse: Warehouse, name: str, rows: DataFrame) -> None:

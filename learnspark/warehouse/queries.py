@@ -8,7 +8,7 @@ from learnspark.session import scratch_folder
 from learnspark.sources.tables import read_student_tables, read_table
 from learnspark.warehouse import reports
 from learnspark.warehouse.audit import SOURCE_RULES, count_violations
-from learnspark.warehouse.dimensions import load_dates
+from learnspark.warehouse.dimensions import load_courses, load_dates, load_plans
 from learnspark.warehouse.load import load_star
 from learnspark.warehouse.schema import Warehouse
 
@@ -20,6 +20,20 @@ def dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.table("dim_date")
 
 
+def dim_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored plan dimension: a surrogate key for every plan that was ever bought."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    load_plans(warehouse, read_table(spark, sf_dir, "student_purchases"))
+    return warehouse.table("dim_plan")
+
+
+def dim_course(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored course dimension: a surrogate key for every course that was ever watched."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    load_courses(warehouse, read_table(spark, sf_dir, "student_video_watched"))
+    return warehouse.table("dim_course")
+
+
 def fact_watch_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored watch fact, with the source ids behind its surrogate keys."""
     facts = reports.with_natural_ids(_star_around(spark, sf_dir, "fact_watch_events"), "fact_watch_events")

@@ -45,6 +45,7 @@ def share_of_true_neighbours(hits, questions, passages):
         (queries.extract_citations, sql.EXTRACT_CITATIONS),
         (queries.audit_logged_replies, sql.AUDIT_LOGGED_REPLIES),
         (queries.list_invented_citations, sql.LIST_INVENTED_CITATIONS),
+        (queries.answer_quality, sql.ANSWER_QUALITY),
     ],
     ids=query_name,
 )

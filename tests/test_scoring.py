@@ -27,6 +27,7 @@ def request_log(spark, *bodies):
         (queries.near_threshold_outreach, sql.NEAR_THRESHOLD_OUTREACH),
         (queries.drift_baseline, sql.DRIFT_BASELINE),
         (queries.feature_drift, sql.FEATURE_DRIFT),
+        (queries.drift_verdict, sql.DRIFT_VERDICT),
         (queries.queue_health, sql.QUEUE_HEALTH),
     ],
     ids=query_name,
