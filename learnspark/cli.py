@@ -33,7 +33,7 @@ from learnspark.streaming import activity, indexing, monitors, serving
 from learnspark.transcripts.chunks import Chunking
 from learnspark.transcripts.cleaning import WORD_FIXES
 from learnspark.transcripts.extraction import extract_pages, python_extractor, text_pages, unreadable_files
-from learnspark.transcripts.index import ChunkIndex
+from learnspark.transcripts.index import DEFAULT_SHARDS, ChunkIndex
 from learnspark.transcripts.pdf import pdf_pages
 from learnspark.transcripts.tokens import byte_pair_tokenizer
 
@@ -92,6 +92,12 @@ def export(spark: SparkSession, model_folder: str, onnx_file: str) -> None:
     export_onnx(spark, ModelBundle.load(spark, model_folder).model, onnx_file)
 
 
+@job
+def publish(spark: SparkSession, model_folder: str, store: str) -> None:
+    """Make a model folder, which must then stay as it is, the active version of a model store."""
+    ModelStore(spark, store).publish(model_folder)
+
+
 @job
 def retrain(spark: SparkSession, source: str, store: str, config: str) -> DataFrame:
     """Publish a new model version if the requests have drifted."""
@@ -138,9 +144,17 @@ def extract(spark: SparkSession, folder: str, output: str, pdf: bool = False) ->
 
 
 @job
-def index(spark: SparkSession, source: str, location: str, vocabulary: str | None = None, clean: bool = False) -> None:
+def index(
+    spark: SparkSession,
+    source: str,
+    location: str,
+    vocabulary: str | None = None,
+    clean: bool = False,
+    shards: int = DEFAULT_SHARDS,
+) -> None:
     """Build the search index of transcript chunks."""
-    _chunk_index(spark, location, vocabulary, clean).replace_documents(read_table(spark, source, "transcript_pages"))
+    pages = read_table(spark, source, "transcript_pages")
+    _chunk_index(spark, location, vocabulary, clean, shards).replace_documents(pages)
 
 
 @job
@@ -221,11 +235,12 @@ def track_index(
     location: str,
     vocabulary: str | None = None,
     clean: bool = False,
+    shards: int = DEFAULT_SHARDS,
     every: str | None = None,
 ) -> StreamingQuery:
     """Stream: keep the search index current as pages arrive."""
     pages = stream_table(spark, source, "transcript_pages")
-    return indexing.refresh_index(pages, _chunk_index(spark, location, vocabulary, clean), every)
+    return indexing.refresh_index(pages, _chunk_index(spark, location, vocabulary, clean, shards), every)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -247,11 +262,13 @@ def _parser() -> argparse.ArgumentParser:
     for name, function in JOBS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            if parameter.default is parameter.empty:
+            option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+            if default is parameter.empty:
                 command.add_argument(parameter.name)
+            elif default is False:
+                command.add_argument(option, action="store_true")
             else:
-                action = "store_true" if parameter.default is False else "store"
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", action=action, default=parameter.default)
+                command.add_argument(option, default=default, type=str if default is None else type(default))
     return parser
 
 
@@ -259,5 +276,6 @@ def _settings(spark: SparkSession, config: str | None) -> Settings:
     return load_settings(spark, config) if config else DEFAULTS
 
 
-def _chunk_index(spark: SparkSession, location: str, vocabulary: str | None, clean: bool) -> ChunkIndex:
-    return ChunkIndex(spark, location, Chunking(byte_pair_tokenizer(spark, vocabulary), WORD_FIXES if clean else None))
+def _chunk_index(spark: SparkSession, location: str, vocabulary: str | None, clean: bool, shards: int) -> ChunkIndex:
+    chunking = Chunking(byte_pair_tokenizer(spark, vocabulary), WORD_FIXES if clean else None)
+    return ChunkIndex(spark, location, chunking, shards=shards)

@@ -63,7 +63,7 @@ ENCODE_SCORING_RECORDS = f"""
     FROM ({VALID_RECORDS}) LEFT JOIN countries USING (student_country)
 """
 
-_STANDARDIZE = "({x} - avg({x}) OVER ()) / coalesce(nullif(stddev_pop({x}) OVER (), 0), 1)"
+_STANDARDIZE = "coalesce(({x} - avg({x}) OVER ()) / nullif(stddev_pop({x}) OVER (), 0), 0)"
 
 PREPARE_FEATURES = f"""
     WITH clipped AS (SELECT row_id, student_country, {for_each(_CLIP, NUMBERS)} FROM ({_FILLED}))

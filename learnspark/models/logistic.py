@@ -6,14 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnspark.config import DEFAULTS, Settings
 from learnspark.features.encoding import FeatureEncoder
-from learnspark.features.engineered import LABEL
 from learnspark.functions.numbers import double_literal
+from learnspark.models.examples import labelled_vectors, require_examples
 from learnspark.stages import Stage
 
 SOLVER_TOLERANCE = 1e-9
@@ -38,13 +37,9 @@ class LogisticModel(Stage):
         return scored.withColumn("probability", F.expr("1 / (1 + exp(-margin))"))
 
 
-def labelled_vectors(encoded: DataFrame) -> DataFrame:
-    """Encoded learners as the `features` vector and `label` that MLlib estimators read."""
-    return encoded.select(array_to_vector("features").alias("features"), F.col(LABEL).cast("double").alias("label"))
-
-
 def fit_logistic(learners: DataFrame, encoder: FeatureEncoder, settings: Settings = DEFAULTS) -> LogisticModel:
     """Minimize C times the summed log loss plus half the squared weights; the intercept is free."""
+    require_examples(learners)
     # MLlib penalizes the mean loss, hence the division by the row count.
     fitted = LogisticRegression(
         regParam=1 / (settings.logistic_c * learners.count()),

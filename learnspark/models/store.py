@@ -33,7 +33,7 @@ class ModelStore:
         return storage.read_json(self.spark, f"{self.root}/versions/{version}.json")
 
     def folder(self, version: int) -> str:
-        return f"{self.root}/models/{self.record(version)['folder']}"
+        return self.record(version)["folder"]
 
     def load(self, version: int | None = None) -> ModelBundle:
         return ModelBundle.load(self.spark, self.folder(version or self.active_version()))
@@ -43,8 +43,9 @@ class ModelStore:
         return f"{self.root}/models/{uuid.uuid4().hex}"
 
     def publish(self, folder: str, **notes: object) -> int:
-        """Make the complete artifacts in a `new_folder` the active version."""
+        """Make a model folder the active version, after checking that it can be loaded."""
+        ModelBundle.load(self.spark, folder)
         version = max(self.versions(), default=0) + 1
-        record = {"version": version, "folder": folder.rpartition("/")[2], **notes}
+        record = {"version": version, "folder": storage.qualified(self.spark, folder), **notes}
         storage.write_json(self.spark, f"{self.root}/versions/{version}.json", record)
         return version

@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnspark.operators.bounded import TooLarge
+
+MAX_SUMS = 30_000_000
 # Numbers in one working matrix; at this size it stays in the processor's cache.
 WORKING_CELLS = 1 << 19
 
@@ -86,7 +89,7 @@ def sum_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def keyed_sums(df: DataFrame, summands: Callable[[pa.RecordBatch], Summands]) -> tuple[np.ndarray, np.ndarray]:
     """`sum_by_key` over a whole table, of the integer keys and rows that `summands` yields per batch.
 
-    The keys must be positions in a model, such as centres or tree nodes, which bounds the result.
+    The keys must be positions in a model, such as centres or tree nodes, so that the result is small.
     """
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +101,9 @@ def keyed_sums(df: DataFrame, summands: Callable[[pa.RecordBatch], Summands]) ->
             yield pa.record_batch({"key": keys.astype(np.int64), "sums": list_column(rows.astype(np.float64))})
 
     cells = df.mapInArrow(task_sums, "key bigint, sums array<double>").selectExpr("key", "posexplode(sums)")
-    totals = cells.groupBy("key", "pos").agg(F.sum("col").alias("total")).toArrow()
+    totals = cells.groupBy("key", "pos").agg(F.sum("col").alias("total")).limit(MAX_SUMS + 1).toArrow()
+    if len(totals) > MAX_SUMS:
+        raise TooLarge(f"Expected at most {MAX_SUMS:,} sums")
     totals = totals.sort_by([("key", "ascending"), ("pos", "ascending")])
     keys = np.unique(np.asarray(totals["key"]))
     return keys, np.array(totals["total"]).reshape(len(keys), len(totals) // max(len(keys), 1))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StructType
 
@@ -18,6 +20,15 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_RESULT_FILE = re.compile(r"\.?(part-\d+-.*|_SUCCESS|_temporary)(\.crc)?")
+
+
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer for a result that a rerun replaces. It refuses a place that holds anything but such a result."""
+    spark = df.sparkSession
+    if storage.is_file(spark, path) or not all(map(_RESULT_FILE.fullmatch, storage.children(spark, path))):
+        raise FileExistsError(f"{path!r} holds files that are not a job's result; choose another output location")
+    return df.write.mode("overwrite")
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
@@ -25,13 +36,13 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
 
     Null, NaN and empty text all become empty fields.
     """
-    nan_as_null(df).write.mode("overwrite").options(**CSV_OPTIONS, emptyValue="").csv(path)
+    replacing(nan_as_null(df), path).options(**CSV_OPTIONS, emptyValue="").csv(path)
     return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, in place of an earlier run's, and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
+    replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

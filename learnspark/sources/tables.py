@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,7 @@ SCHEMAS = {
         "sources array<struct<section: string, lecture: string>>, reply string, latency_ms double"
     ),
 }
+STUDENT_TABLE_NAMES = ("student_info", "student_video_watched", "student_purchases", "student_certificates")
 MICRO_BATCH_BYTES = 64 * 2**30
 
 
@@ -58,26 +60,37 @@ def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(pattern)
 
 
-class StudentTables(NamedTuple):
-    """The four tables behind the KPIs and the warehouse."""
+class StudentTables:
+    """The four tables behind the KPIs and the warehouse, each opened when a job first asks for it."""
 
-    students: DataFrame
-    viewings: DataFrame
-    purchases: DataFrame
-    certificates: DataFrame
+    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+        self.open_table = open_table
 
+    @cached_property
+    def students(self) -> DataFrame:
+        return self.open_table("student_info")
 
-STUDENT_TABLE_NAMES = ("student_info", "student_video_watched", "student_purchases", "student_certificates")
+    @cached_property
+    def viewings(self) -> DataFrame:
+        return self.open_table("student_video_watched")
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        return self.open_table("student_purchases")
+
+    @cached_property
+    def certificates(self) -> DataFrame:
+        return self.open_table("student_certificates")
 
 
 def read_student_tables(spark: SparkSession, source: str) -> StudentTables:
-    return StudentTables(*(read_table(spark, source, name) for name in STUDENT_TABLE_NAMES))
+    return StudentTables(partial(read_table, spark, source))
 
 
 def stream_student_tables(spark: SparkSession, source: str) -> StudentTables:
-    return StudentTables(*(stream_table(spark, source, name) for name in STUDENT_TABLE_NAMES))
+    return StudentTables(partial(stream_table, spark, source))
 
 
 def catalog_student_tables(spark: SparkSession, database: str) -> StudentTables:
     """The same tables from a database of any catalog that the session knows, such as a JDBC one."""
-    return StudentTables(*(spark.table(f"{database}.{name}") for name in STUDENT_TABLE_NAMES))
+    return StudentTables(lambda name: spark.table(f"{database}.{name}"))

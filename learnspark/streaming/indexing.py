@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from learnspark.operators.bounded import broadcast_if_small
-from learnspark.session import materialize
+from learnspark.operators.joins import lookup
 from learnspark.sources import storage
+from learnspark.sources.formats import write_table
 from learnspark.streaming.runner import first_copies, start
 from learnspark.transcripts.index import ChunkIndex
 
@@ -22,12 +23,10 @@ def refresh_index(pages: DataFrame, index: ChunkIndex, interval: str | None = No
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new_pages = materialize(batch)
-        if new_pages.isEmpty():
-            return
-        new_pages.write.mode("overwrite").parquet(f"{index.location}/pages/batch={batch_id}")
-        grown = broadcast_if_small(new_pages.select("doc_id").distinct())
-        index.replace_documents(archived_pages(index).join(grown, "doc_id", "left_semi"))
+        new_pages = write_table(batch, f"{index.location}/pages/batch={batch_id}")
+        if not new_pages.isEmpty():
+            grown = broadcast_if_small(new_pages.select("doc_id").distinct())
+            index.replace_documents(lookup(archived_pages(index), grown, "doc_id", "left_semi"))
 
     return start(first_copies(pages, ["doc_id", "page_no"]), on_batch, index.location, interval=interval)
 

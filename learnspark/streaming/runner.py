@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from learnspark.session import task_count
 from learnspark.sources import storage
+from learnspark.sources.formats import replacing
 
 # Rows count however late they come, so no watermark may expire state; RocksDB keeps it off the heap.
 STATE_DEFAULTS = {
@@ -59,7 +60,8 @@ def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def append_to_log(rows: DataFrame, log: str, batch_id: int) -> None:
     """Add JSON lines to a log. A batch has its own folder, so delivering it again repeats no line."""
-    rows.write.mode("overwrite").options(ignoreNullFields=False, timeZone="UTC").json(f"{log}/batch={batch_id}")
+    folder = f"{log}/batch={batch_id}"
+    replacing(rows, folder).options(ignoreNullFields=False, timeZone="UTC").json(folder)
 
 
 def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:

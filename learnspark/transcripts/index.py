@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnspark.sources import storage
 from learnspark.sources.upsert import PartitionedTable
 from learnspark.transcripts.blocks import TAGS
 from learnspark.transcripts.chunks import Chunking, chunk_pages
 from learnspark.transcripts.embedding import TextEncoder, embed, hashed_bag_of_words
 
 SHARD = "shard"
+DEFAULT_SHARDS = 16
 INDEX_COLUMNS = (
     "doc_id bigint, block_no int, chunk_no int, section string, lecture string, topic string, token_count int, "
     f"text string, embedding array<float>, {SHARD} int"
@@ -30,10 +32,11 @@ class ChunkIndex:
     location: str
     chunking: Chunking
     encoder: TextEncoder = hashed_bag_of_words
-    shards: int = 16
+    shards: int = DEFAULT_SHARDS
 
     def replace_documents(self, pages: DataFrame) -> None:
         """Index all pages of some documents, in place of the chunks stored for them."""
+        self._keep_layout()
         shard = F.pmod(F.hash("doc_id"), F.lit(self.shards))
         chunks = chunk_pages(pages, self.chunking).withColumns({"embedding": embed("text", self.encoder), SHARD: shard})
         self._table.upsert(chunks, ["doc_id"], outdated=pages.withColumn(SHARD, shard))
@@ -47,6 +50,14 @@ class ChunkIndex:
         collection_id = (F.col("doc_id") if collection is None else collection).alias("collection_id")
         return self.chunks().select(passage_id, collection_id, *TAGS, "text", "embedding")
 
+    def _keep_layout(self) -> None:
+        """Under another shard count, a document's old chunks would be looked for in the wrong partition."""
+        path = f"{self.location}/layout.json"
+        if not storage.exists(self.spark, path):
+            storage.write_json(self.spark, path, {"shards": self.shards})
+        elif (stored := storage.read_json(self.spark, path)["shards"]) != self.shards:
+            raise ValueError(f"The index at {self.location!r} has {stored} shards, not {self.shards}")
+
     @property
     def _table(self) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.location}/chunks", INDEX_COLUMNS, SHARD)

@@ -40,9 +40,10 @@ def load_dates(warehouse: Warehouse, *tables: DataFrame) -> None:
     warehouse.append("dim_date", calendar(*tables, stored).join(stored, "date_key", "left_anti"))
 
 
-def load_students(warehouse: Warehouse, students: DataFrame) -> None:
-    """Add unseen students, marked with the number of the load that brought them."""
-    load_no = highest(warehouse.table("dim_student"), "load_no") + 1
+def load_students(warehouse: Warehouse, students: DataFrame, load_no: int | None = None) -> None:
+    """Add unseen students, marked with the number of their load; by default the one after the last stored."""
+    if load_no is None:
+        load_no = highest(warehouse.table("dim_student"), "load_no") + 1
     rows = students.select(
         "student_id",
         date_key("date_registered").alias("registration_date_key"),

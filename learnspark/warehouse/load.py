@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +13,7 @@ from learnspark.warehouse import dimensions, facts
 from learnspark.warehouse.audit import count_violations
 from learnspark.warehouse.schema import TABLES, Warehouse
 
+FACT_SOURCES = {"fact_watch_events": "viewings", "fact_purchases": "purchases", "fact_certificates": "certificates"}
 FACT_MEASURES = {
     "fact_watch_events": "seconds_watched",
     "fact_purchases": "refund_count",
@@ -28,19 +28,20 @@ class ConstraintViolation(RuntimeError):
 def load_star(
     warehouse: Warehouse,
     tables: StudentTables,
-    fact_names: Sequence[str] = tuple(FACT_MEASURES),
+    fact_names: Sequence[str] = tuple(FACT_SOURCES),
     plans: DataFrame | None = None,
     courses: DataFrame | None = None,
 ) -> None:
     """Load the named facts after the dimensions they point to. `plans` and `courses` give attributes by id."""
+    events = [getattr(tables, FACT_SOURCES[name]) for name in fact_names]
     loaders = {
-        "dim_date": partial(dimensions.load_dates, warehouse, *tables),
-        "dim_student": partial(dimensions.load_students, warehouse, tables.students),
-        "dim_plan": partial(dimensions.load_plans, warehouse, tables.purchases, plans),
-        "dim_course": partial(dimensions.load_courses, warehouse, tables.viewings, courses),
-        "fact_watch_events": partial(facts.load_viewings, warehouse, tables.viewings),
-        "fact_purchases": partial(facts.merge_purchases, warehouse, tables.purchases),
-        "fact_certificates": partial(facts.load_certificates, warehouse, tables.certificates),
+        "dim_date": lambda: dimensions.load_dates(warehouse, tables.students, *events),
+        "dim_student": lambda: dimensions.load_students(warehouse, tables.students),
+        "dim_plan": lambda: dimensions.load_plans(warehouse, tables.purchases, plans),
+        "dim_course": lambda: dimensions.load_courses(warehouse, tables.viewings, courses),
+        "fact_watch_events": lambda: facts.load_viewings(warehouse, tables.viewings),
+        "fact_purchases": lambda: facts.merge_purchases(warehouse, tables.purchases),
+        "fact_certificates": lambda: facts.load_certificates(warehouse, tables.certificates),
     }
     dimension_names = {dimension for name in fact_names for dimension in TABLES[name].points_to.values()}
     for names in (dimension_names, fact_names):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from learnspark.session import scratch_folder
-from learnspark.sources.tables import read_student_tables, read_table
+from learnspark.sources.tables import STUDENT_TABLE_NAMES, read_student_tables, read_table
 from learnspark.warehouse import reports
 from learnspark.warehouse.audit import SOURCE_RULES, count_violations
 from learnspark.warehouse.dimensions import load_courses, load_dates, load_plans
@@ -16,7 +16,7 @@ from learnspark.warehouse.schema import Warehouse
 def dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored calendar that covers every date in the operational tables."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    load_dates(warehouse, *read_student_tables(spark, sf_dir))
+    load_dates(warehouse, *(read_table(spark, sf_dir, name) for name in STUDENT_TABLE_NAMES))
     return warehouse.table("dim_date")
 
 

@@ -32,22 +32,23 @@ def blocks(pages):
 
 
 def word_chunks(pages, size=350, overlap=50):
-    def cleaned_words(text):
-        spaced = re.sub(f"[{WHITE_SPACE}]+", " ", text).replace("tableaux", "Tableau").replace("tableau", "Tableau")
-        return re.sub(" ([,.!?;:])", r"\1", spaced).split(" ")
+    return list(_chunks(pages, True, lambda text: text.split(" "), " ".join, size, overlap))
 
-    return list(_chunks(pages, cleaned_words, " ".join, size, overlap))
 
-
-def token_chunks(pages, size=350, overlap=50):
+def token_chunks(pages, size=350, overlap=50, clean=False):
     """By another library than the one under test, from another file of the same vocabulary."""
     tokenizer = _tokenizer()
-    return list(_chunks(pages, lambda text: tokenizer.encode(text).ids, tokenizer.decode, size, overlap))
+    return list(_chunks(pages, clean, lambda text: tokenizer.encode(text).ids, tokenizer.decode, size, overlap))
+
+
+def _cleaned(text):
+    spaced = re.sub(f"[{WHITE_SPACE}]+", " ", text).replace("tableaux", "Tableau").replace("tableau", "Tableau")
+    return re.sub(" ([,.!?;:])", r"\1", spaced)
 
 
-def _chunks(pages, encode, decode, size, overlap):
+def _chunks(pages, clean, encode, decode, size, overlap):
     for doc_id, block_no, *tags, text in blocks(pages):
-        tokens = encode(text)
+        tokens = encode(_cleaned(text) if clean else text)
         for chunk_no, start in enumerate(range(0, len(tokens), size - overlap), 1):
             window = tokens[start : start + size]
             yield doc_id, block_no, chunk_no, *tags, len(window), decode(window)

@@ -1,6 +1,7 @@
 import pytest
 
-from learnspark.kpi import queries, sql
+from learnspark.kpi import metrics, queries, sql
+from learnspark.sources.tables import catalog_student_tables, read_table
 from tests.support import assert_matches_sql, assert_rows, frame, query_name, run_sql
 
 
@@ -41,6 +42,14 @@ def test_without_students_counts_are_zero_and_ratios_null(spark, empty):
     assert_rows(queries.time_to_purchase(spark, empty), [(0, None, None, None)])
 
 
+def test_kpis_read_a_catalog_database_and_only_the_tables_they_need(spark, awkward):
+    spark.sql("CREATE DATABASE operations")
+    for name in ("student_info", "student_purchases"):
+        read_table(spark, awkward, name).write.saveAsTable(f"operations.{name}")
+    lags = metrics.time_to_purchase(catalog_student_tables(spark, "operations"))
+    assert_matches_sql(lags, awkward, sql.TIME_TO_PURCHASE)
+
+
 def test_estimated_retention_is_close_on_every_cell(spark, source):
     cell = ["cohort_month", "month_number", "cohort_users"]
     exact = run_sql(source, sql.COHORT_RETENTION).to_pandas()

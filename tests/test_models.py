@@ -10,10 +10,10 @@ from learnspark.features.encoding import plain_preprocessing, robust_preprocessi
 from learnspark.features.engineered import complete_rows
 from learnspark.features.splits import hold_out
 from learnspark.models import queries
+from learnspark.models.examples import labelled_vectors
 from learnspark.models.export import export_onnx
 from learnspark.models.forest import fit_random_forest
 from learnspark.models.knn import KnnModel
-from learnspark.models.logistic import labelled_vectors
 from learnspark.models.selection import CLASSIFIERS
 from learnspark.models.sigmoid import fit_sigmoid
 from learnspark.models.tree_arrays import LEAF
@@ -113,6 +113,12 @@ def test_calibrated_probabilities_hold_on_unseen_learners(spark, sample):
     assert np.square(test.probability - test.purchased).mean() < 0.7 * test.purchased.var(ddof=0)
 
 
+@pytest.mark.parametrize("query", [queries.logistic_purchase_model, queries.random_forest_purchase_model])
+def test_fitting_on_no_learners_fails_clearly(spark, empty, query):
+    with pytest.raises(ValueError, match="no usable learners"):
+        query(spark, empty)
+
+
 def test_a_sigmoid_stays_short_of_certainty(spark):
     separated = local_frame(spark, [(1.0, 1)] * 8 + [(0.0, 0)] * 3, "score double, purchased int")
     scaled = separated.selectExpr("score", fit_sigmoid(separated, "score").sql("score")).distinct()

@@ -1,9 +1,11 @@
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
+from learnspark.answers.sql import BUILD_ANSWER_PROMPTS
 from learnspark.config import Settings, save_settings
 from learnspark.features.engineered import complete_rows
 from learnspark.features.splits import hold_out
@@ -24,7 +26,18 @@ from learnspark.scoring.drift import fit_baseline
 from learnspark.sources import storage
 from learnspark.sources.formats import read_csv, write_csv
 from learnspark.sources.tables import SCHEMAS, read_table, table_path
-from tests.support import assert_matches_sql, assert_rows, complete_learners, frame, query_name, roc_auc
+from learnspark.transcripts.embedding import hashed_bag_of_words
+from tests import plain_transcripts as plain
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    complete_learners,
+    frame,
+    query_name,
+    roc_auc,
+    run_sql,
+    table_rows,
+)
 
 QUICK = Settings(folds=2, forest_trees=20)
 
@@ -54,6 +67,18 @@ def test_reruns_repeat_no_rows(spark, awkward, output):
         assert_rows(job(), first)
 
 
+def test_transcript_answers_quote_the_chunk_nearest_to_the_question(spark, sample):
+    pages = [tuple(page.values()) for page in table_rows(sample, "transcript_pages")]
+    texts = [chunk[-1] for chunk in plain.token_chunks(pages, clean=True)]
+    vectors = hashed_bag_of_words(texts)
+    questions = run_sql(sample, BUILD_ANSWER_PROMPTS).to_pandas()
+    answered = questions.merge(frame(queries.answer_from_transcripts(spark, sample)), "outer", "question_id")
+    for answer, question in zip(answered.answer, hashed_bag_of_words(list(answered.question_text)), strict=True):
+        distances = np.square(vectors - question).sum(axis=1)
+        closest = {texts[index].strip() for index in np.flatnonzero(distances < distances.min() + 1e-6)}
+        assert answer.rpartition("\n[Section: ")[0] in closest
+
+
 def test_a_trained_model_reproduces_its_metrics_from_its_folder(spark, sample, output):
     learners = read_table(spark, sample, "purchase_training")
     settings = replace(QUICK, data_path=f"{output}/learners", model_dir=f"{output}/artifacts")

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+import yaml
 
 from learnspark.config import DEFAULTS, Settings, load_settings, save_settings
 from learnspark.operators.bounded import local_frame
@@ -38,6 +39,17 @@ def test_declared_csv_columns_are_found_by_name(spark, tmp_path):
         read_csv(spark, str(tmp_path / "absent.csv"))
 
 
+def test_a_result_replaces_an_earlier_one_but_never_other_files(spark, output):
+    write_csv(spark.range(5), output)
+    assert write_csv(spark.range(2), output).count() == 2
+    notes = Path(output, "notes.txt")
+    notes.write_text("mine")
+    for path in (output, str(notes)):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), path)
+    assert notes.read_text() == "mine"
+
+
 def test_files_include_empty_nested_and_oddly_named_ones(spark, tmp_path):
     files = {"a b%20#.txt": b"", "deep/é?.bin": b"\x00\xff", "plain": b"x"}
     for name, content in files.items():
@@ -52,6 +64,11 @@ def test_settings_come_from_yaml_or_json(spark, tmp_path):
     assert load_settings(spark, save_settings(spark, settings, str(tmp_path))) == settings
 
 
+def test_the_example_configuration_shows_every_default():
+    example = yaml.safe_load(Path(__file__).parents[1].joinpath("config.example.yaml").read_text())
+    assert example == Settings(data_path=example["data"]["path"]).to_mapping()
+
+
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second and first.startswith(shared_folder(spark))

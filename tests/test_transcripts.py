@@ -82,6 +82,8 @@ def test_indexing_a_document_again_replaces_only_its_chunks(spark, output):
     index.replace_documents(page_frame(spark, [(0, 1, "# a\n# b"), (1, 1, "shorter"), (2, 1, " ")]))
     kept = [(doc_id, text, [3.0]) for doc_id in (0, 3) for text in ("# a", "# b")]
     assert_rows(index.chunks().select("doc_id", "text", "embedding"), [*kept, (1, "shorter", [7.0])])
+    with pytest.raises(ValueError, match="has 2 shards"):
+        ChunkIndex(spark, output, Chunking()).replace_documents(page_frame(spark, []))
 
 
 def test_embeddings_ignore_case_spacing_and_order(spark, tmp_path):

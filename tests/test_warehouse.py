@@ -42,6 +42,12 @@ def test_watch_fact_has_every_viewing_under_its_own_key(spark, sample):
     assert rows.student_key.nunique() == rows.student_id.nunique()
 
 
+def test_plans_and_courses_get_keys_from_one_and_no_attributes(spark, awkward):
+    for query, ids in ((queries.dim_plan, {1, 2, 3, BIG}), (queries.dim_course, {7, 8, 9, 10, BIG})):
+        keys, members, *attributes = map(set, zip(*query(spark, awkward).collect(), strict=True))
+        assert (keys, members) == (set(range(1, len(ids) + 1)), ids) and set.union(*attributes) == {None}
+
+
 def test_certificate_fact_keeps_reissues_and_drops_unknown_students(spark, awkward):
     stored = queries.fact_certificates(spark, awkward)
     expected = [(1, 1, 20210305, 1), (2, 1, None, 1), (BIG, 4, None, 1)]
