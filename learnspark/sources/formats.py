@@ -46,17 +46,19 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, declared: str | None = None, line_breaks: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, declared: str | None = None, infer: bool = True, line_breaks: bool = True
+) -> DataFrame:
     """Read headed CSV in which only an empty field is missing, so `NA` stays a country.
 
-    Columns named in the `declared` schema get that type, wherever they stand in the file. Any other
-    column is numeric if all its values are numbers, and otherwise stays text. Files whose fields
-    hold no `line_breaks` can be split between tasks; others are read one task per file.
+    Columns named in the `declared` schema get that type, wherever they stand in the file. The others
+    stay text unless `infer` finds that all their values are numbers. Files whose fields hold no
+    `line_breaks` can be split between tasks; others are read one task per file.
     """
     storage.require(spark, path, "CSV input")
     text = spark.read.options(**CSV_OPTIONS, multiLine=line_breaks).csv(path)
     types = {column.name: column.dataType for column in StructType.fromDDL(declared)} if declared else {}
-    types |= _numeric_types(text, [name for name in text.columns if name not in types])
+    types |= _numeric_types(text, [name for name in text.columns if infer and name not in types])
     return nan_as_null(text.withColumns({name: _parsed(name, types[name]) for name in text.columns if name in types}))
 
 

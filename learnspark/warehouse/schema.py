@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import secrets
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,20 +125,29 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert rows by column name; optional columns that they lack stay null."""
-        rows.to(StructType.fromDDL(TABLES[name].stored_columns)).write.insertInto(self._register(name))
+        spec = TABLES[name]
+        writer = rows.to(StructType.fromDDL(spec.stored_columns)).write.partitionBy([MONTH] if spec.dated_by else [])
+        # Under the default attempt number, this job would also commit the pending files of one that was killed.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer.mode("append").parquet(f"{self.location}/{name}")
+        self._refresh(name)
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert facts or replace them by natural key, rewriting only the months concerned."""
         key = TABLES[name].natural_key
         self._files(name).upsert(rows, [key], outdated=self.table(name).join(rows.select(key), key, "left_semi"))
-        self.spark.catalog.recoverPartitions(self._register(name))
+        self._refresh(name)
 
     def recover(self, name: str) -> None:
         """Finish a stopped upsert, and register months whose files were committed by a stopped load."""
-        files = self._files(name)
-        files.recover()
-        if not files.is_empty():
-            self.spark.catalog.recoverPartitions(self._register(name))
+        self._files(name).recover()
+        self._refresh(name)
+
+    def _refresh(self, name: str) -> None:
+        identifier = self._register(name)
+        if not self._files(name).is_empty():
+            self.spark.catalog.recoverPartitions(identifier)
+        self.spark.catalog.refreshTable(identifier)
 
     def _files(self, name: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.location}/{name}", TABLES[name].stored_columns, MONTH)
@@ -151,9 +161,8 @@ class Warehouse:
                 f"CREATE TABLE IF NOT EXISTS {identifier} ({spec.stored_columns}) USING parquet {layout} "
                 f"LOCATION {_text_literal(f'{self.location}/{name}')}"
             )
-            if spec.dated_by and not self._files(name).is_empty():
-                self.spark.catalog.recoverPartitions(identifier)
             self._registered.add(name)
+            self._refresh(name)
         return identifier
 
 

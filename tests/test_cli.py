@@ -4,6 +4,8 @@ import pytest
 
 from learnspark import cli
 from learnspark.lineage.manifest import record_lineage
+from learnspark.models.starter import save_starter_bundle
+from tests.awkward import RECORD
 
 
 @pytest.fixture
@@ -26,6 +28,14 @@ def test_a_changed_artifact_exits_with_an_error(run, spark, tmp_path):
     assert run("verify-lineage", lineage, tmp_path / "report.json") == 1
 
 
+def test_prediction_passes_other_columns_through_unchanged(run, spark, tmp_path, output):
+    line = "007,1.50," + ",".join(map(str, RECORD.values()))
+    (tmp_path / "in.csv").write_text(f"code,price,{','.join(RECORD)}\n{line}\n")
+    assert run("predict", tmp_path / "in.csv", save_starter_bundle(spark, str(tmp_path / "model")), output) == 0
+    (written,) = Path(output, "predictions").glob("*.csv")
+    assert written.read_text().splitlines()[1].startswith(f"{line},0.55")
+
+
 def test_a_stream_catches_up_and_stops(run, awkward, output):
     assert run("watch-answers", awkward, output) == 0
     assert '"requests_total":25' in Path(output, "answer_quality.json").read_text()

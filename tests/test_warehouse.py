@@ -73,6 +73,14 @@ def test_a_stopped_load_is_completed_and_a_further_one_changes_nothing(spark, aw
     assert contents(spark, output, "after_reload") == before
 
 
+def test_files_that_a_killed_load_left_pending_are_never_committed(spark, awkward, output):
+    pending = f"{output}/fact_watch_events/_temporary/0/task_1_0001_m_000000/month_key=202012"
+    local_frame(spark, [(1, 1, 1, 20201205, 5, 1)], TABLES["fact_watch_events"].columns).write.parquet(pending)
+    warehouse = Warehouse(spark, output)
+    load_star(warehouse, read_student_tables(spark, awkward), ["fact_watch_events"])
+    assert warehouse.table("fact_watch_events").count() == 6
+
+
 def test_later_loads_continue_keys_and_revise_purchases(spark, awkward, output, tmp_path):
     load_star(Warehouse(spark, output), read_student_tables(spark, awkward))
     before = contents(spark, output, "before_growth")
