@@ -9,12 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnspark.functions.numbers import seeded_hash
-from learnspark.session import task_count
+from learnspark.session import materialize, task_count
 
 BUCKET = "_bucket"
 BUCKETS_PER_TASK = 8
@@ -52,14 +51,13 @@ def shuffled_positions(df: DataFrame, key: str, seed: int, by: Sequence[str] = (
     return running_totals(df.withColumn(BUCKET, F.shiftright(draw, 64 - bits)), by, [draw, key], {"position": F.lit(1)})
 
 
-def falling_buckets(df: DataFrame, column: str, population: DataFrame) -> DataFrame:
-    """Add a `BUCKET` that rises as `column` falls, cut at its approximate quantiles in `population`."""
-    count = BUCKETS_PER_TASK * task_count(df.sparkSession)
-    levels = f"array({', '.join(f'{step / count}d' for step in range(1, count))})"
-    cuts = population.selectExpr(f"percentile_approx(double({column}), {levels}, {4 * count})").first()[0]
-    splits = sorted({-math.inf, 0.0, math.inf, *(cuts or ())})
-    bucketed = Bucketizer(splits=splits, inputCol=column, outputCol="_rising").transform(df)
-    return bucketed.withColumn(BUCKET, -F.col("_rising").cast("int")).drop("_rising")
+def ordered_buckets(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add a `BUCKET` of about equally many rows along any order.
+
+    The cuts come from a sample, so the result is stored: every reader has to see the same buckets.
+    """
+    ranges = df.repartitionByRange(task_count(df.sparkSession), *by, *order)
+    return materialize(ranges.withColumn(BUCKET, F.spark_partition_id()))
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnspark.functions.numbers import seeded_uniform
 from learnspark.operators.bounded import TooLarge
 
 MAX_SUMS = 30_000_000
@@ -109,9 +111,18 @@ def keyed_sums(df: DataFrame, summands: Callable[[pa.RecordBatch], Summands]) ->
     return keys, np.array(totals["total"]).reshape(len(keys), len(totals) // max(len(keys), 1))
 
 
-def first_vectors(df: DataFrame, priority: Column, count: int) -> np.ndarray:
-    """The `vector` of the `count` rows with the lowest priority; a seeded priority makes it a sample."""
-    return matrix(df.orderBy(priority).limit(count).select("vector").toArrow()["vector"])
+def draw_vectors(df: DataFrame, key: str, count: int, seed: int, weight: str = "1") -> np.ndarray:
+    """The `vector` of `count` rows, or of all if fewer, drawn by their key and without replacement.
+
+    These are the rows with the lowest exponential draws over their weight (Efraimidis and Spirakis, 2006).
+    A first scan finds how low that is, since otherwise every task would send its own lowest `count`.
+    """
+    draw = F.coalesce(F.try_divide(-F.log(seeded_uniform(seed, key)), F.expr(weight)), F.lit(sys.float_info.max))
+    octave = F.ceil(F.log2(draw))
+    octaves = sorted(df.groupBy(octave).count().collect())
+    enough = np.searchsorted(np.cumsum([rows for _, rows in octaves]), count)
+    finalists = df.where(octave <= octaves[enough][0]) if enough < len(octaves) else df
+    return matrix(finalists.orderBy(draw, key).limit(count).select("vector").toArrow()["vector"])
 
 
 def cell_means(points: DataFrame, centre_sets: list[np.ndarray]) -> list[np.ndarray]:

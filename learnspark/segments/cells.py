@@ -10,12 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from learnspark.config import DEFAULTS
-from learnspark.functions.numbers import seeded_uniform
-from learnspark.operators.vectors import Summands, first_vectors, keyed_sums, map_vectors, matrix, nearest_centres
+from learnspark.operators.vectors import Summands, draw_vectors, keyed_sums, map_vectors, matrix, nearest_centres
 
 MAX_CELLS = 4096
 PIVOT_PLACES = 9
@@ -36,16 +34,16 @@ def choose_pivots(points: DataFrame, count: int = MAX_CELLS, seed: int = DEFAULT
     Otherwise half are drawn by weight, and half by weighted squared distance from the first half,
     so that outliers get cells of their own.
     """
-    drawn = first_vectors(points, _draw_order(F.col("weight"), seed), count + 1)
+    drawn = draw_vectors(points, "point_id", count + 1, seed, "weight")
     if len(drawn) > count:
         common = drawn[: count // 2]
 
         def squared_gaps(vectors: np.ndarray) -> np.ndarray:
             return np.square(vectors - common[nearest_centres(vectors, common)]).sum(axis=1)
 
-        remote = points.withColumn("gap", map_vectors(squared_gaps, "vector", "double"))
-        order = _draw_order(F.expr("weight * gap"), seed + 1)
-        drawn = np.concatenate([common, first_vectors(remote, order, count - len(common))])
+        measured = points.withColumn("gap", map_vectors(squared_gaps, "vector", "double"))
+        remote = draw_vectors(measured, "point_id", count - len(common), seed + 1, "weight * gap")
+        drawn = np.concatenate([common, remote])
     _, firsts = np.unique(drawn.round(PIVOT_PLACES) + 0.0, axis=0, return_index=True)
     return drawn[np.sort(firsts)]
 
@@ -68,8 +66,3 @@ def summarize(points: DataFrame, pivots: np.ndarray) -> Cells:
         yield nearest_centres(matrix(batch["vector"]), pivots), cell_rows(batch)
 
     return cells_from_sums(*keyed_sums(points.select("vector", "weight"), members))
-
-
-def _draw_order(weight: Column, seed: int) -> Column:
-    """The first rows in this order are a weighted sample without replacement (Efraimidis and Spirakis, 2006)."""
-    return F.try_divide(-F.log(seeded_uniform(seed, "point_id")), weight).asc_nulls_last()

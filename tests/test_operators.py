@@ -8,7 +8,7 @@ from learnspark.operators.bounded import TooLarge, broadcast_if_small, collect_b
 from learnspark.operators.joins import lookup, surplus_rows
 from learnspark.operators.neighbours import nearest
 from learnspark.operators.quantiles import exact_quantiles
-from learnspark.operators.ranking import falling_buckets, running_totals, shuffled_positions
+from learnspark.operators.ranking import ordered_buckets, running_totals, shuffled_positions
 from learnspark.operators.vectors import map_vectors
 from tests.support import assert_rows, frame
 
@@ -33,7 +33,8 @@ def test_quantiles_are_exact_however_many_scans_they_take(spark, listed):
 
 def test_running_totals_equal_one_big_window(spark):
     rows = spark.range(3000).selectExpr("id % 2 as half", "sqrt(id) as value", "id % 7 as amount")
-    summed = running_totals(falling_buckets(rows, "value", rows), ["half"], [F.desc("value")], {"run": F.col("amount")})
+    by, order = ["half"], [F.desc("value")]
+    summed = running_totals(ordered_buckets(rows, by, order), by, order, {"run": F.col("amount")})
     windowed = rows.selectExpr(
         "value", "sum(amount) over (partition by half order by value desc) a", "sum(amount) over (partition by half) b"
     )
