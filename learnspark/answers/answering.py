@@ -17,6 +17,10 @@ RULES = (
     f"If they do not settle the question, reply with exactly: {REFUSAL} "
     f"Name each passage that you used as {CITATION_FORMAT % ('its section', 'its lecture')}, and name no other."
 )
+ANSWER_SCHEMA = (
+    "question_id bigint, passages int, top_passage_id bigint, answer string, citations array<string>, "
+    "citation_count int, retrieval_accuracy double, hallucination_flag boolean, confidence double"
+)
 
 # Maps a struct of `rules`, `question`, `context` (the numbered passages) and `sources` to the answer.
 Answerer = Callable[[Column], Column]

@@ -5,6 +5,8 @@ A reply and its sources share a row, so all of this runs inside the row, on stre
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,10 +44,14 @@ def extract_citations(replies: DataFrame) -> DataFrame:
     return cited.select("question_id", number, "citation", section.alias("section"), lecture.alias("lecture"))
 
 
-def audit_replies(replies: DataFrame) -> DataFrame:
-    """Add `citations`, their count, the share that cite a source to the letter, a flag and a confidence."""
-    cited = replies.withColumns({"citations": _matches(0), "_allowed": F.transform("sources", citation_of)})
-    valid = "size(filter(citations, citation -> array_contains(_allowed, citation)))"
+def audit_replies(replies: DataFrame, forgive_spacing: bool = False) -> DataFrame:
+    """Add `citations`, their count, the share that cite a source, a hallucination flag and a confidence.
+
+    A citation has to match to the letter, or with `forgive_spacing` only in its two trimmed tags.
+    """
+    named, allowed = _tag_pairs() if forgive_spacing else (_matches(0), F.transform("sources", citation_of))
+    cited = replies.withColumns({"citations": _matches(0), "_named": named, "_allowed": allowed})
+    valid = "size(filter(_named, citation -> array_contains(_allowed, citation)))"
     counted = cited.withColumns({"citation_count": F.size("citations"), "_valid": F.expr(valid)})
     accuracy = F.coalesce(rounded_ratio("_valid", "citation_count", 4), F.lit(0.0))
     confidence = (
@@ -57,16 +63,13 @@ def audit_replies(replies: DataFrame) -> DataFrame:
         "hallucination_flag": F.expr("citation_count > 0 and retrieval_accuracy < 1"),
         "confidence": F.when(F.size("sources") > 0, F.round(confidence, 4)).otherwise(CONFIDENCE_WITHOUT_SOURCES),
     }
-    return counted.withColumn("retrieval_accuracy", accuracy).withColumns(verdict).drop("_allowed", "_valid")
+    return counted.withColumn("retrieval_accuracy", accuracy).withColumns(verdict).drop("_named", "_allowed", "_valid")
 
 
 def invented_citations(replies: DataFrame) -> DataFrame:
     """One row per citation whose trimmed tags are those of no source. Odd spacing is forgiven here."""
-    pairs = replies.select(
-        "question_id",
-        F.zip_with(_matches(1), _matches(2), _trimmed_pair).alias("cited"),
-        F.transform("sources", lambda source: _trimmed_pair(*tags_of(source))).alias("shown"),
-    )
+    cited, shown = _tag_pairs()
+    pairs = replies.select("question_id", cited.alias("cited"), shown.alias("shown"))
     numbered = "transform(cited, (tags, i) -> struct(i + 1 as citation_no, tags))"
     invalid = f"filter({numbered}, citation -> array_contains(shown, citation.tags) is not true)"
     valid = "size(filter(cited, tags -> array_contains(shown, tags)))"
@@ -79,23 +82,29 @@ def invented_citations(replies: DataFrame) -> DataFrame:
 def quality_measures(questions: DataFrame) -> DataFrame:
     """What `answer_quality` needs of each answered question; narrow, so that dropping repeats is cheap."""
     audited = audit_replies(questions.where("reply is not null"))
-    return audited.select("question_id", "latency_ms", "retrieval_accuracy", "hallucination_flag")
+    return audited.select("question_id", "asked_at", "latency_ms", "retrieval_accuracy", "hallucination_flag")
 
 
-def answer_quality(audited: DataFrame) -> DataFrame:
-    """One row: the number of audited replies, their mean latency and accuracy, and the share flagged."""
+def answer_quality(audited: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+    """Per group: the number of audited replies, their mean latency and accuracy, and the share flagged."""
     means = {
         "avg_latency_ms": "coalesce(nanvl(latency_ms, 0d), 0d)",
         "avg_retrieval_accuracy": "retrieval_accuracy",
         "hallucination_rate": "int(hallucination_flag)",
     }
     rounded = (f"round(coalesce(avg({value}), 0d), 4) as {name}" for name, value in means.items())
-    return audited.selectExpr("count(*) as requests_total", *rounded)
+    return audited.groupBy(*by).agg(F.count("*").alias("requests_total"), *map(F.expr, rounded))
 
 
 def _matches(group: int) -> Column:
     return F.regexp_extract_all("reply", F.lit(CITATION_PATTERN), group)
 
 
+def _tag_pairs() -> tuple[Column, Column]:
+    """The trimmed tags of each citation, and of each source."""
+    shown = F.transform("sources", lambda source: _trimmed_pair(*tags_of(source)))
+    return F.zip_with(_matches(1), _matches(2), _trimmed_pair), shown
+
+
 def _trimmed_pair(section: Column, lecture: Column) -> Column:
     return F.struct(strip(section).alias("section"), strip(lecture).alias("lecture"))

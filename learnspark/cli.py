@@ -180,6 +180,13 @@ def serve(
     return serving.serve_requests(stream_table(spark, source, "scoring_requests"), model_folder, output, every)
 
 
+@job
+def serve_answers(spark: SparkSession, source: str, output: str, every: str | None = None) -> StreamingQuery:
+    """Stream: answer arriving questions into a log, by quoting the nearest passage."""
+    questions, passages = stream_table(spark, source, "course_questions"), read_table(spark, source, "course_passages")
+    return serving.serve_questions(questions, passages, output, interval=every)
+
+
 @job
 def watch_drift(
     spark: SparkSession,

@@ -65,9 +65,11 @@ def learner_space(rows: DataFrame, exclude: Collection[str] = ID_COLUMNS) -> Lea
     """Fill and standardize the numeric columns, fill and one-hot encode the others."""
     numeric, categorical = column_roles(rows, exclude)
     encoder = Preprocessing({name: number_sql(name) for name in numeric}, categorical, fill=True).fit(rows)
-    distinct = rows.groupBy(_answers(encoder).alias("answers")).agg(F.expr("double(count(*)) as weight"))
-    encoded = encoder.transform(distinct.select("*", "answers.*"))
-    points = encoded.selectExpr("answers", "xxhash64(answers) as point_id", "weight", "features as vector")
+    distinct = rows.groupBy(_answers(encoder).alias("_answers")).agg(F.expr("double(count(*)) as _rows"))
+    encoded = encoder.transform(distinct.select("*", "_answers.*"))
+    points = encoded.selectExpr(
+        "_answers as answers", "xxhash64(_answers) as point_id", "_rows as weight", "features as vector"
+    )
     return LearnerSpace(rows, encoder, materialize(points))
 
 

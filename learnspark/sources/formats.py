@@ -46,22 +46,26 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, declared: str | None = None, infer: bool = True, line_breaks: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, declared: str | None = None, infer: bool = True) -> DataFrame:
     """Read headed CSV in which only an empty field is missing, so `NA` stays a country.
 
     Columns named in the `declared` schema get that type, wherever they stand in the file. The others
-    stay text unless `infer` finds that all their values are numbers. Files whose fields hold no
-    `line_breaks` can be split between tasks; others are read one task per file.
+    stay text unless `infer` finds that all their values are numbers. All files must have the same header.
     """
     storage.require(spark, path, "CSV input")
-    text = spark.read.options(**CSV_OPTIONS, multiLine=line_breaks).csv(path)
+    options = {**CSV_OPTIONS, "enforceSchema": False, "multiLine": _has_quoted_line_breaks(spark, path)}
+    text = spark.read.options(**options).csv(path)
     types = {column.name: column.dataType for column in StructType.fromDDL(declared)} if declared else {}
     types |= _numeric_types(text, [name for name in text.columns if infer and name not in types])
     return nan_as_null(text.withColumns({name: _parsed(name, types[name]) for name in text.columns if name in types}))
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Only then must each file be read by a single task. Such a field leaves a line with an open quote."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _numeric_types(text: DataFrame, names: list[str]) -> dict[str, DataType]:
     """The type of each named column that has values, all of them numbers."""
     if not names:

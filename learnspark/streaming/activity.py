@@ -46,7 +46,10 @@ def current_funnel(spark: SparkSession, output: str) -> DataFrame:
 def track_retention(
     viewings: DataFrame, students: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert the retention cells that each batch of streamed viewings changes."""
+    """Upsert the retention cells that each batch of streamed viewings changes.
+
+    `students` is a table, not a stream: a viewing counts only if its student is there when it arrives.
+    """
     table = retention_table(students.sparkSession, output)
 
     def on_batch(changed: DataFrame, _: int) -> None:
@@ -68,7 +71,7 @@ def retention_table(spark: SparkSession, output: str) -> PartitionedTable:
 def track_daily_viewing(
     viewings: DataFrame, students: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Add each batch of streamed viewings to the fact per student, course and day, however late they are."""
+    """Add each batch of viewings by known `students` to the fact per student, course and day, however late."""
     table = daily_viewing_table(students.sparkSession, output)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -49,6 +49,13 @@ def serve_prediction_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def serve_answer_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The answer log after quoting the nearest passage to every question of the stream."""
+    output, passages = scratch_folder(spark, "answering"), read_table(spark, sf_dir, "course_passages")
+    serving.serve_questions(stream_table(spark, sf_dir, "course_questions"), passages, output).awaitTermination()
+    return serving.answer_log(spark, output).drop("citations")
+
+
 def drift_verdict_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the request stream as a whole calls for retraining the starter model."""
     output = scratch_folder(spark, "drift")

@@ -3,6 +3,7 @@
 from learnspark.answers.sql import ANSWER_QUALITY
 from learnspark.features.sql import for_each
 from learnspark.kpi.sql import COHORT_RETENTION, CONVERSION_FUNNEL
+from learnspark.plans.sql import ANSWER_QUESTIONS
 from learnspark.scoring.sql import DRIFT_VERDICT, REASON, SCORED_RECORDS, SHOULD_RETRAIN, shifts_by
 from learnspark.warehouse.sql import LOADABLE_VIEWINGS
 
@@ -22,6 +23,8 @@ SERVE_PREDICTION_STREAM = f"""
     FROM ({SCORED_RECORDS})
 """
 
+SERVE_ANSWER_STREAM = ANSWER_QUESTIONS
+
 DRIFT_VERDICT_STREAM = DRIFT_VERDICT
 
 DAILY_DRIFT_STREAM = f"""

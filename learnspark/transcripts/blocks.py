@@ -52,6 +52,11 @@ def split_blocks(pages: DataFrame, span_pages: int = SPAN_PAGES) -> DataFrame:
     return whole.unionByName(pieces.groupBy(*BLOCK).agg(joined))
 
 
+def without_labels(tagged: DataFrame) -> DataFrame:
+    """Remove a leading 'Section:', 'Lecture:' or 'Topic:' from its tag, so that citations do not repeat it."""
+    return tagged.withColumns({tag: F.regexp_replace(tag, rf"(?U)\A{tag.title()}:\s*", "") for tag in TAGS})
+
+
 def cut_documents(pages: DataFrame, span_pages: int = SPAN_PAGES) -> CutDocuments:
     """Cut `doc_id, page_no, text` rows, which may repeat and come in any order."""
     pages = pages.select("doc_id", "page_no", "text", F.floor(F.col("page_no") / span_pages).alias("span"))

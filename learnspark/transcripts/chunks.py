@@ -12,20 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnspark.functions.text import WHITE_SPACE
-from learnspark.transcripts.blocks import BLOCK, SPAN_PAGES, cut_documents
+from learnspark.transcripts.blocks import BLOCK, SPAN_PAGES, cut_documents, without_labels
 from learnspark.transcripts.cleaning import WordFixes, clean_fragment
 from learnspark.transcripts.tokens import WORDS, Tokenizer
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """Windows of `size` tokens that share `overlap` with the next. With `fixes`, text is cleaned first."""
+    """Windows of `size` tokens that share `overlap` with the next.
+
+    With `fixes`, text is cleaned first. With `strip_labels`, a header's own 'Section:' is not part of its tag.
+    """
 
     tokenizer: Tokenizer = WORDS
     fixes: WordFixes | None = None
     size: int = 350
     overlap: int = 50
     span_pages: int = SPAN_PAGES
+    strip_labels: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.overlap < self.size:
@@ -48,6 +52,8 @@ def chunk_pages(pages: DataFrame, chunking: Chunking) -> DataFrame:
         F.expr("array_join(sort_array(collect_list(struct(span, text))).text, '') as text"),
     )
     windows = joined.unionByName(complete.select(joined.columns))
+    if chunking.strip_labels:
+        windows = without_labels(windows)
     return windows.where(f"window = 0 or token_count > {chunking.overlap}").selectExpr(
         *BLOCK[:2],
         "int(window + 1) as chunk_no",

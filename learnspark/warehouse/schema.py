@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import secrets
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,6 +119,8 @@ class Warehouse:
         self.database = database or f"learning_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self._registered: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_text_literal(self.location)}")
+        if unquote(spark.catalog.getDatabase(quoted(self.database)).locationUri) != unquote(self.location):
+            raise ValueError(f"The database {self.database!r} already exists at another location")
 
     def table(self, name: str) -> DataFrame:
         """A table's current rows; the table is created if it is absent."""

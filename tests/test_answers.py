@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from learnspark.answers import queries, sql
 from learnspark.answers.answering import REFUSAL, RULES, answer_prompts
+from learnspark.answers.citations import audit_replies
 from learnspark.answers.hosted import ChatService
 from learnspark.answers.prompts import build_prompts, embed_questions
 from learnspark.answers.retrieval import APPROXIMATE_REACH
@@ -53,6 +54,15 @@ def test_query_matches_sql(spark, source, query, statement):
     assert_matches_sql(query(spark, source), source, statement)
 
 
+def test_odd_spacing_is_a_hallucination_unless_it_is_forgiven(spark):
+    # The reply is made up.
+    reply = "[Section: A, Lecture: B] [Section: A, Lecture: B] [Section:A ,Lecture: B]"
+    schema = "reply string, sources array<struct<section: string, lecture: string>>"
+    replies = local_frame(spark, [(reply, [("A", "B")] * 4)], schema)
+    assert audit_replies(replies).first()[-4:] == (3, 0.6667, True, 0.8667)
+    assert audit_replies(replies, forgive_spacing=True).first()[-4:] == (3, 1.0, False, 1.0)
+
+
 def test_search_across_courses_finds_the_true_neighbours(spark, source):
     questions, passages = (
         {row[key]: row["embedding"] for row in table_rows(source, table) if row["embedding"]}

@@ -116,13 +116,15 @@ def test_sampled_values_are_close_to_the_definition(spark, source):
         np.testing.assert_allclose(values.loc[checked.row_id, name], exact, atol=0.01)
 
 
-def test_permutation_importance_is_close_to_its_expectation(spark, small_sample):
-    learners = complete_learners(small_sample)
+@pytest.mark.parametrize("folder", ["small_sample", "awkward"])
+def test_permutation_importance_is_close_to_its_expectation(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    learners = complete_learners(source)
 
     def accuracy(rows):
         return ((starter_probability(rows) >= 0.5) == rows.purchased).mean()
 
-    lines = {line.feature: line for line in queries.permutation_importance(spark, small_sample).collect()}
+    lines = {line.feature: line for line in queries.permutation_importance(spark, source).collect()}
     assert set(lines) == set(INPUTS)
     assert lines["student_country"].importance == lines["minutes_spent_on_exams"].importance == 0
     everyone_with_everyone = learners.loc[learners.index.repeat(len(learners))]
@@ -138,8 +140,13 @@ def test_a_forest_relies_most_on_watch_time(spark, sample):
     assert ranking.importance.is_monotonic_decreasing and 0.8 < ranking.importance.sum() <= 1
 
 
-def test_the_summary_covers_every_feature_and_learner(spark, sample):
-    learners, summary = complete_learners(sample), frame(queries.shapley_summary(spark, sample)).sort_values("rank_no")
+def test_a_constant_feature_has_no_importance(spark, awkward):
+    ranking = dict(queries.forest_feature_importance(spark, awkward).drop("rank_no").collect())
+    assert ranking.get("num__courses_started", 0) == 0 and max(ranking, key=ranking.get) in WATCH_TIME
+
+
+def test_the_summary_covers_every_feature_and_learner(spark, source):
+    learners, summary = complete_learners(source), frame(queries.shapley_summary(spark, source)).sort_values("rank_no")
     assert len(summary) == 9 + learners.student_country.nunique() and summary.feature.iloc[0] in WATCH_TIME
     assert set(summary.explained_rows) == {len(learners)} and summary.mean_abs_shapley.iloc[-1] == 0
     np.testing.assert_allclose(summary.base_value, learners.purchased.mean())

@@ -35,11 +35,14 @@ def test_the_test_set_holds_exactly_a_fifth_of_each_class(spark, source):
         assert (members.subset == "test").sum() == round(len(members) / 5)
 
 
-def test_folds_are_even_within_each_class_and_unrelated_to_ids(spark, sample):
-    dealt = frame(queries.stratified_folds(spark, sample))
-    for _, members in dealt.groupby("purchased"):
+def test_folds_are_even_within_each_class(spark, source):
+    for _, members in frame(queries.stratified_folds(spark, source)).groupby("purchased"):
         sizes = members.fold.value_counts()
         assert sorted(sizes.index) == [0, 1, 2, 3, 4] and sizes.max() - sizes.min() <= 1
+
+
+def test_folds_are_unrelated_to_ids(spark, sample):
+    dealt = frame(queries.stratified_folds(spark, sample))
     assert abs(dealt.fold.corr(dealt.row_id)) < 0.06 and abs(dealt.fold.corr(dealt.row_id % 5)) < 0.06
 
 

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from learnspark.config import Settings
 from learnspark.features.encoding import plain_preprocessing, robust_preprocessing
 from learnspark.features.engineered import complete_rows
-from learnspark.features.splits import hold_out
+from learnspark.features.splits import hold_out, stratified_folds
 from learnspark.models import queries
 from learnspark.models.examples import labelled_vectors
 from learnspark.models.export import export_onnx
@@ -56,25 +57,38 @@ def assert_rivals_watch_time(scored, allowance):
     assert roc_auc(test.probability, test.purchased) > roc_auc(test.minutes_watched, test.purchased) - allowance
 
 
+def newton_weights(features, targets, penalty):
+    """The intercept and weights of least log loss, with `penalty` on the weights."""
+    design = np.c_[np.ones(len(features)), features]
+    weights, ridge = np.zeros(design.shape[1]), np.diag([0.0] + [penalty] * (design.shape[1] - 1))
+    for _ in range(30):
+        fitted = 1 / (1 + np.exp(-design @ weights))
+        gradient = design.T @ (fitted - np.asarray(targets)) + ridge @ weights
+        weights -= np.linalg.solve(design.T * (fitted * (1 - fitted)) @ design + ridge, gradient)
+    return weights[0], weights[1:]
+
+
+def neighbour_votes(examples, learners):
+    """Each learner's share of buyers among the seven nearest examples, and the largest of those distances."""
+    positions, labels, votes = model_matrix(examples, examples), examples.purchased.to_numpy(), []
+    for vector in model_matrix(examples, learners):
+        distances = np.linalg.norm(positions - vector, axis=1)
+        best = np.argsort(distances.round(9), kind="stable")[:7]
+        votes.append((labels[best].mean(), distances[best].max()))
+    return np.transpose(votes)
+
+
 def test_logistic_model_is_the_penalized_optimum(spark, source):
     scored = scored_learners(queries.logistic_purchase_model, spark, source)
-    design = np.c_[np.ones(len(scored)), model_matrix(scored, scored)]
-    weights, penalty = np.zeros(design.shape[1]), np.diag([0.0] + [1.0] * (design.shape[1] - 1))
-    for _ in range(30):
-        optimal = 1 / (1 + np.exp(-design @ weights))
-        gradient = design.T @ (optimal - scored.purchased.to_numpy()) + penalty @ weights
-        weights -= np.linalg.solve(design.T * (optimal * (1 - optimal)) @ design + penalty, gradient)
-    np.testing.assert_allclose(scored.probability, optimal, atol=1e-5)
+    features = model_matrix(scored, scored)
+    intercept, weights = newton_weights(features, scored.purchased, penalty=1.0)
+    np.testing.assert_allclose(scored.probability, 1 / (1 + np.exp(-intercept - features @ weights)), atol=1e-5)
 
 
 def test_neighbour_scores_equal_brute_force(spark, source):
-    learners, records = complete_learners(source), derive(run_sql(source, VALID_RECORDS).to_pandas())
-    examples, expected = model_matrix(learners, learners), []
-    for record, vector in zip(records.itertuples(), model_matrix(learners, records), strict=True):
-        distances = np.linalg.norm(examples - vector, axis=1)
-        best = np.argsort(distances.round(9), kind="stable")[:7]
-        share, farthest = learners.purchased.to_numpy()[best].mean(), distances[best].max()
-        expected.append((record.request_id, record.record_no, share, farthest))
+    records = derive(run_sql(source, VALID_RECORDS).to_pandas())
+    votes = neighbour_votes(complete_learners(source), records)
+    expected = zip(records.request_id, records.record_no, *votes, strict=True)
     assert_rows(queries.knn_purchase_scores(spark, source), expected, tolerance=1e-6)
 
 
@@ -113,6 +127,19 @@ def test_calibrated_probabilities_hold_on_unseen_learners(spark, sample):
     assert np.square(test.probability - test.purchased).mean() < 0.7 * test.purchased.var(ddof=0)
 
 
+def test_a_calibrated_and_reloaded_classifier_equals_brute_force(spark, awkward):
+    scored = scored_learners(partial(queries.calibrate_probabilities, classifier=CLASSIFIERS["KNN"]), spark, awkward)
+    folds = stratified_folds(hold_out(complete_rows(read_table(spark, awkward, "purchase_training"))).train)
+    fold_of, outputs = scored.row_id.map(dict(folds.select("row_id", "fold").collect())), []
+    for fold in range(5):
+        shares, _ = neighbour_votes(scored[fold_of.notna() & (fold_of != fold)], scored)
+        bought = scored.purchased[fold_of == fold] == 1
+        targets = np.where(bought, (bought.sum() + 1) / (bought.sum() + 2), 1 / ((~bought).sum() + 2))
+        offset, (slope,) = newton_weights(shares[fold_of == fold], targets, penalty=1e-9)
+        outputs.append(1 / (1 + np.exp(-offset - slope * shares)) if slope > 1e-3 else targets.mean() + 0 * shares)
+    np.testing.assert_allclose(scored.probability, np.mean(outputs, axis=0), atol=1e-4)
+
+
 @pytest.mark.parametrize("query", [queries.logistic_purchase_model, queries.random_forest_purchase_model])
 def test_fitting_on_no_learners_fails_clearly(spark, empty, query):
     with pytest.raises(ValueError, match="no usable learners"):

@@ -91,8 +91,10 @@ def test_weighted_ward_equals_the_definition_on_repeated_rows():
     assert len(set(zip(found, greedy_ward(vectors.repeat(copies, axis=0), 5), strict=True))) == 5
 
 
-def test_ward_segments_are_as_tight_as_the_definition_gives(spark, small_sample):
-    vectors, found = projected_answers(small_sample)[0], by_row(queries.ward_segments(spark, small_sample))
+@pytest.mark.parametrize("folder", ["small_sample", "awkward"])
+def test_ward_segments_are_as_tight_as_the_definition_gives(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    vectors, found = projected_answers(source)[0], by_row(queries.ward_segments(spark, source))
     assert inertia(vectors, found.cluster_id) == pytest.approx(inertia(vectors, greedy_ward(vectors, 4)))
     assert (found.cluster_size == found.groupby("cluster_id").row_id.transform("size")).all()
 

@@ -39,6 +39,19 @@ def test_declared_csv_columns_are_found_by_name(spark, tmp_path):
         read_csv(spark, str(tmp_path / "absent.csv"))
 
 
+def test_a_large_csv_file_is_split_between_tasks(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("text\n" + ('"a, ""quoted"" field' + " " * 1000 + '"\n') * 10_000)
+    tasks = read_csv(spark, str(tmp_path / "in.csv"), "text string").selectExpr("spark_partition_id() as task")
+    assert tasks.count() == 10_000 and tasks.distinct().count() > 1
+
+
+def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_csv(spark, str(tmp_path), "a int, b int").collect()
+
+
 def test_a_result_replaces_an_earlier_one_but_never_other_files(spark, output):
     write_csv(spark.range(5), output)
     assert write_csv(spark.range(2), output).count() == 2

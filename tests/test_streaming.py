@@ -50,6 +50,7 @@ def replay(tmp_path, output):
         (queries.cohort_retention_stream, sql.COHORT_RETENTION_STREAM),
         (queries.daily_watch_fact_stream, sql.DAILY_WATCH_FACT_STREAM),
         (queries.serve_prediction_stream, sql.SERVE_PREDICTION_STREAM),
+        (queries.serve_answer_stream, sql.SERVE_ANSWER_STREAM),
         (queries.drift_verdict_stream, sql.DRIFT_VERDICT_STREAM),
         (queries.daily_drift_stream, sql.DAILY_DRIFT_STREAM),
         (queries.qa_monitoring_stream, sql.QA_MONITORING_STREAM),
@@ -131,6 +132,12 @@ def test_late_requests_revise_their_own_day(spark, awkward, output, replay_reque
     assert_rows(days, [day[:3] for day in tuples(run_sql(awkward, sql.DAILY_DRIFT_STREAM))])
 
 
+def test_each_question_is_answered_once_across_restarts(spark, awkward, output, replay):
+    passages, name = read_table(spark, awkward, "course_passages"), "course_questions"
+    replay(awkward, [name], lambda inbox: serving.serve_questions(stream_table(spark, inbox, name), passages, output))
+    assert_matches_sql(serving.answer_log(spark, output).drop("citations"), awkward, sql.SERVE_ANSWER_STREAM)
+
+
 def test_answer_quality_survives_restarts(spark, awkward, output, replay):
     name = "course_questions"
     replay(awkward, [name], lambda inbox: monitors.monitor_answers(stream_table(spark, inbox, name), output))

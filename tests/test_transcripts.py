@@ -76,6 +76,12 @@ def test_windows_stop_once_one_reaches_the_end(spark):
     assert_rows(counts, [(350, 1), (351, 2), (650, 2), (651, 3), (60_050, 200)])
 
 
+def test_labels_can_be_stripped_from_their_own_tags(spark):
+    pages = page_frame(spark, [(1, 1, "# Section:\xa0A\n## Section: B\n### Topic: C")])
+    last = chunk_pages(pages, Chunking(strip_labels=True)).where("block_no = 3")
+    assert_rows(last.select("section", "lecture", "topic", "text"), [("A", "Section: B", "C", "### Topic: C")])
+
+
 def test_indexing_a_document_again_replaces_only_its_chunks(spark, output):
     index = ChunkIndex(spark, output, Chunking(), lambda texts: [[len(text)] for text in texts], shards=2)
     index.replace_documents(page_frame(spark, [(doc_id, 1, "# a\n# b") for doc_id in range(4)]))

@@ -33,10 +33,10 @@ def test_query_matches_sql(spark, source, query, statement):
     assert_matches_sql(query(spark, source), source, statement)
 
 
-def test_watch_fact_has_every_viewing_under_its_own_key(spark, sample):
-    stored = queries.fact_watch_events(spark, sample)
+def test_watch_fact_has_every_viewing_under_its_own_key(spark, source):
+    stored = queries.fact_watch_events(spark, source)
     loadable = f"SELECT student_id, course_id, watch_date_key, seconds, 1 FROM ({sql.LOADABLE_VIEWINGS})"
-    assert_rows(stored.drop("watch_event_key", "student_key", "course_key"), tuples(run_sql(sample, loadable)))
+    assert_rows(stored.drop("watch_event_key", "student_key", "course_key"), tuples(run_sql(source, loadable)))
     rows = frame(stored)
     assert rows.watch_event_key.is_unique and rows.watch_event_key.min() > 0
     assert rows.student_key.nunique() == rows.student_id.nunique()
@@ -101,6 +101,12 @@ def test_later_loads_continue_keys_and_revise_purchases(spark, awkward, output,
     assert (added.purchase_key, added.purchase_id) == (7, 7)
 
 
+def test_a_database_belongs_to_one_location(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "first one"), "taken")
+    with pytest.raises(ValueError, match="another location"):
+        Warehouse(spark, str(tmp_path / "second"), "taken")
+
+
 def test_broken_rules_are_named(spark, output):
     warehouse = Warehouse(spark, output)
     rows = [(1, 1, 20990101, None, 1), (1, None, None, None, 1)]
