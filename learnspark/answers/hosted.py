@@ -34,6 +34,7 @@ TIMEOUT_SECONDS = 120
 
 
 def send_request(request: Request) -> bytes:
+    """The default transport: one HTTP call, and the body of its response."""
     with urlopen(request, timeout=TIMEOUT_SECONDS) as response:
         return response.read()
 

@@ -19,6 +19,7 @@ _IS_VALID = " and ".join(f"coalesce({field}, '') != ''" for field in QUESTION_FI
 
 
 def question_text() -> Column:
+    """A question as three labelled lines, with its fields untrimmed."""
     return F.format_string(QUESTION_FORMAT, *QUESTION_FIELDS)
 
 

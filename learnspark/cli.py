@@ -45,6 +45,7 @@ SHOWN_WIDTH = 64
 
 
 def job(function: Job) -> Job:
+    """Offer a function as a command."""
     JOBS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -251,6 +252,7 @@ def track_index(
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job, and return the exit status."""
     options = vars(_parser().parse_args(arguments))
     result = JOBS[options.pop("job")](build_session(), **options)
     if isinstance(result, StreamingQuery):

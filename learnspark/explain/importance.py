@@ -26,6 +26,7 @@ def ranked(features: DataFrame, measure: str) -> DataFrame:
 
 
 def most_important(importances: DataFrame, count: int = TOP_FEATURES) -> DataFrame:
+    """The leading features of a table of `feature, importance`."""
     leading = ranked(importances, "importance").where(F.col("rank_no") <= count)
     return leading.select("rank_no", "feature", "importance")
 
@@ -34,7 +35,7 @@ def shapley_summary(values: DataFrame) -> DataFrame:
     """Features ranked by their mean absolute Shapley value, exact or sampled."""
     summary = values.groupBy("feature").agg(
         F.count("*").alias("explained_rows"),
-        F.max("base_value").alias("base_value"),
+        F.avg("base_value").alias("base_value"),
         F.avg("shapley_value").alias("mean_shapley"),
         F.avg(F.abs("shapley_value")).alias("mean_abs_shapley"),
     )

@@ -36,6 +36,7 @@ class ModelStore:
         return self.record(version)["folder"]
 
     def load(self, version: int | None = None) -> ModelBundle:
+        """A version, by default the active one."""
         return ModelBundle.load(self.spark, self.folder(version or self.active_version()))
 
     def new_folder(self) -> str:

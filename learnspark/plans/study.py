@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.ml import Transformer
@@ -11,23 +11,17 @@ from pyspark.sql import functions as F
 
 from learnspark.config import DEFAULTS, Settings
 from learnspark.evaluation import metrics
-from learnspark.explain import importance
-from learnspark.explain.sampled_shapley import first_learners, sampled_shapley_values
-from learnspark.explain.tree_shapley import tree_shapley_values
+from learnspark.explain.overview import explain_model
 from learnspark.features.encoding import robust_preprocessing
 from learnspark.features.engineered import DERIVED, LABEL, MEASURES, with_derived_features
 from learnspark.features.splits import Split, hold_out
 from learnspark.models.calibration import calibrate
 from learnspark.models.selection import CLASSIFIERS, Classifier, Comparison, cross_validate, held_out_scores, make_folds
-from learnspark.models.trees import TreeEnsemble
 from learnspark.operators.bounded import local_frame, union_all
 from learnspark.profiling import summaries
 from learnspark.session import materialize, run_together
 from learnspark.sources.formats import write_table
 
-Reports = dict[str, Callable[[], DataFrame]]
-
-FOREST_CROWN_SHARE = 0.01
 VALIDATION_SCHEMA = (
     "model string, cv_roc_auc double, is_best boolean, tuned_threshold double, tuned_precision double, "
     "tuned_recall double"
@@ -60,17 +54,13 @@ def run_study(
     tuned = materialize(metrics.tune_threshold(held_out_scores(calibrated, split.test), (), settings.target_precision))
 
     reports = {
-        "model_comparison": lambda: _comparison_table(scores, comparison, tuned),
-        "confusion_matrices": lambda: metrics.confusion_matrix(scores, ["model"]),
-        "tuned_classification_report": lambda: metrics.classification_report(tuned),
-        **_explanations(best, split, settings),
+        "model_comparison": _comparison_table(scores, comparison, tuned),
+        "confusion_matrices": metrics.confusion_matrix(scores, ["model"]),
+        "tuned_classification_report": metrics.classification_report(tuned),
+        **explain_model(best, split, settings)._asdict(),
         **_data_profile(split, settings),
     }
-
-    def store(name: str) -> DataFrame:
-        return write_table(reports[name](), f"{output}/{name}")
-
-    return run_together(spark, [partial(store, name) for name in reports])[0]
+    return run_together(spark, [partial(write_table, table, f"{output}/{name}") for name, table in reports.items()])[0]
 
 
 def _comparison_table(scores: DataFrame, comparison: Comparison, tuned: DataFrame) -> DataFrame:
@@ -86,26 +76,11 @@ def _comparison_table(scores: DataFrame, comparison: Comparison, tuned: DataFram
     return joined.selectExpr("model", "examples as test_rows", "cv_roc_auc", *tests, *validated.columns[2:])
 
 
-def _data_profile(split: Split, settings: Settings) -> Reports:
+def _data_profile(split: Split, settings: Settings) -> dict[str, DataFrame]:
     training, numbers = with_derived_features(split.train, settings), (*MEASURES, *DERIVED)
     return {
-        "class_balance": lambda: summaries.class_balance(split.rows, LABEL),
-        "missing_counts": lambda: summaries.missing_counts(training),
-        "summaries": lambda: summaries.describe(training, numbers),
-        "histograms": lambda: summaries.histograms(training, numbers),
-    }
-
-
-def _explanations(model: Transformer, split: Split, settings: Settings) -> Reports:
-    """Trees explain themselves, by encoded feature; any other model is probed by raw column."""
-    if isinstance(model, TreeEnsemble):
-        weights = partial(importance.split_importance, model)
-        crown_share = FOREST_CROWN_SHARE if model.parts.count() > 1 else 0.0
-        values = partial(tree_shapley_values, model, split.test, crown_share=crown_share)
-    else:
-        weights = partial(importance.permutation_importance, model, split.test, seed=settings.seed)
-        values = partial(sampled_shapley_values, model, split.test, first_learners(split.train), seed=settings.seed)
-    return {
-        "feature_importance": lambda: importance.most_important(weights()),
-        "shapley_summary": lambda: importance.shapley_summary(values()),
+        "class_balance": summaries.class_balance(split.rows, LABEL),
+        "missing_counts": summaries.missing_counts(training),
+        "summaries": summaries.describe(training, numbers),
+        "histograms": summaries.histograms(training, numbers),
     }

@@ -55,6 +55,7 @@ def cell_rows(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def cells_from_sums(keys: np.ndarray, sums: np.ndarray) -> Cells:
+    """Turn summed `cell_rows` into cells."""
     centres = sums[:, 2:] / sums[:, :1]
     return Cells(keys, sums[:, 0], centres, (sums[:, 1] / sums[:, 0] - np.square(centres).sum(axis=1)).clip(0))
 

@@ -20,6 +20,8 @@ COMMITTED_FROM, EXPLORING_UP_TO = 0.8, 0.2
 
 
 class Actions(NamedTuple):
+    """What to do to win a segment, and to keep it."""
+
     marketing_strategies: list[str]
     retention_ideas: list[str]
 

@@ -60,6 +60,7 @@ class PartitionedTable:
             self._apply(stage)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that some rows belong to."""
         return [value for (value,) in collect_bounded(rows.select(self.partition).distinct(), "table partitions")]
 
     def recover(self) -> None:

@@ -39,6 +39,7 @@ def track_funnel(streams: StudentTables, output: str, interval: str | None = Non
 
 
 def current_funnel(spark: SparkSession, output: str) -> DataFrame:
+    """What `track_funnel` last published."""
     schema = "stage string, stage_order int, users bigint, conversion_from_registered double"
     return read_published(spark, f"{output}/funnel.json", schema)
 
@@ -61,6 +62,7 @@ def track_retention(
 
 
 def retention_table(spark: SparkSession, output: str) -> PartitionedTable:
+    """The table that `track_retention` keeps."""
     schema = (
         "cohort_month string, month_number int, retained_users bigint, cohort_users bigint, retention_rate double, "
         "cohort_year int"
@@ -85,6 +87,7 @@ def track_daily_viewing(
 
 
 def daily_viewing_table(spark: SparkSession, output: str) -> PartitionedTable:
+    """The table that `track_daily_viewing` keeps."""
     schema = (
         "student_id bigint, course_id bigint, watch_date_key int, seconds_watched bigint, watch_events_count bigint, "
         f"{LAST_BATCH} bigint, {MONTH} int"

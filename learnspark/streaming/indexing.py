@@ -32,6 +32,7 @@ def refresh_index(pages: DataFrame, index: ChunkIndex, interval: str | None = No
 
 
 def archived_pages(index: ChunkIndex) -> DataFrame:
+    """Every page that the stream has delivered, once."""
     storage.make_folder(index.spark, f"{index.location}/pages")
     return index.spark.read.schema(PAGE_COLUMNS).parquet(f"{index.location}/pages").drop("batch")
 

@@ -40,6 +40,7 @@ def monitor_drift(
 
 
 def current_drift_verdict(spark: SparkSession, output: str) -> DataFrame:
+    """What `monitor_drift` last published."""
     return read_published(spark, f"{output}/drift_verdict.json", VERDICT_SCHEMA)
 
 
@@ -60,6 +61,7 @@ def monitor_daily_drift(
 
 
 def daily_drift_table(spark: SparkSession, output: str) -> PartitionedTable:
+    """The table that `monitor_daily_drift` keeps."""
     schema = f"request_date date, {VERDICT_SCHEMA}, {TOTALS_SCHEMA}, {LAST_BATCH} bigint, {REQUEST_YEAR} int"
     return PartitionedTable(spark, f"{output}/daily_drift", schema, REQUEST_YEAR)
 
@@ -71,6 +73,7 @@ def monitor_queue(requests: DataFrame, output: str, interval: str | None = None)
 
 
 def current_queue_health(spark: SparkSession, output: str) -> DataFrame:
+    """What `monitor_queue` last published."""
     schema = (
         "request_date date, produced bigint, consumed bigint, dropped bigint, drop_rate double, "
         "latency_ms_p50 double, latency_ms_p95 double"
@@ -86,6 +89,7 @@ def monitor_answers(questions: DataFrame, output: str, interval: str | None = No
 
 
 def current_answer_quality(spark: SparkSession, output: str) -> DataFrame:
+    """What `monitor_answers` last published."""
     schema = "requests_total bigint, avg_latency_ms double, avg_retrieval_accuracy double, hallucination_rate double"
     return read_published(spark, f"{output}/answer_quality.json", schema)
 

@@ -65,6 +65,7 @@ def append_to_log(rows: DataFrame, log: str, batch_id: int) -> None:
 
 
 def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
+    """All lines that `append_to_log` has written."""
     storage.make_folder(spark, log)
     return spark.read.schema(schema).option("mode", "FAILFAST").json(log).drop("batch")
 

@@ -42,6 +42,7 @@ class ChunkIndex:
         self._table.upsert(chunks, ["doc_id"], outdated=pages.withColumn(SHARD, shard))
 
     def chunks(self) -> DataFrame:
+        """Every stored chunk, with its tags and vector."""
         return self._table.read().drop(SHARD)
 
     def as_passages(self, collection: Column | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ _WORD_GAP = 200
 
 
 def pdf_pages(content: bytes) -> list[str]:
+    """The text of each page, by pypdf if it is installed."""
     try:
         from pypdf import PdfReader
     except ImportError:
@@ -28,6 +29,7 @@ def pdf_pages(content: bytes) -> list[str]:
 
 
 def simple_pdf_pages(content: bytes) -> list[str]:
+    """The text of each page, or a `ValueError` that says why the file needs more than this reader."""
     source = content.decode("latin-1")
     if not source.startswith("%PDF-") or "%%EOF" not in source[-1024:]:
         raise ValueError("not a complete PDF file")

@@ -7,11 +7,15 @@ import pytest
 
 from learnspark.config import Settings
 from learnspark.explain import importance, queries
+from learnspark.explain.overview import explain_model
+from learnspark.explain.sampled_shapley import first_learners, sampled_shapley_values
 from learnspark.explain.tree_shapley import tree_shapley_values
 from learnspark.features.encoding import Preprocessing, plain_preprocessing
 from learnspark.features.engineered import INPUTS, MEASURES, complete_rows
+from learnspark.features.splits import hold_out
 from learnspark.models.forest import fit_random_forest
-from learnspark.models.starter import STARTER_RULES
+from learnspark.models.knn import fit_knn
+from learnspark.models.starter import STARTER_RULES, starter_model
 from learnspark.models.tree_arrays import LEAF
 from learnspark.operators.bounded import TooLarge
 from learnspark.sources.tables import read_table
@@ -140,6 +144,22 @@ def test_a_forest_relies_most_on_watch_time(spark, sample):
     assert ranking.importance.is_monotonic_decreasing and 0.8 < ranking.importance.sum() <= 1
 
 
+def test_an_overview_from_portions_of_the_walks_is_close_to_that_from_all(spark, sample):
+    split = hold_out(complete_rows(read_table(spark, sample, "purchase_training")))
+    full = values_by_learner(sampled_shapley_values(starter_model(), split.test, first_learners(split.train)))
+    summary = explain_model(starter_model(), split).shapley_summary.select("feature", "mean_abs_shapley")
+    assert dict(summary.collect()) == pytest.approx(full.abs().mean().to_dict(), abs=0.005)
+
+
+def test_a_neighbour_model_is_explained_through_a_tree_of_its_predictions(spark, sample):
+    split = hold_out(complete_rows(read_table(spark, sample, "purchase_training")))
+    model = fit_knn(split.train, plain_preprocessing().fit(split.train))
+    leaders = [report.where("rank_no = 1").first() for report in explain_model(model, split)]
+    assert all(leader.feature in WATCH_TIME for leader in leaders)
+    predictions = frame(model.transform(split.test)).probability
+    assert (leaders[1].explained_rows, leaders[1].base_value) == pytest.approx((len(predictions), predictions.mean()))
+
+
 def test_a_constant_feature_has_no_importance(spark, awkward):
     ranking = dict(queries.forest_feature_importance(spark, awkward).drop("rank_no").collect())
     assert ranking.get("num__courses_started", 0) == 0 and max(ranking, key=ranking.get) in WATCH_TIME
