@@ -11,15 +11,13 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml import Estimator
-from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnspark.config import DEFAULTS, Settings
+from learnspark.features.categories import CategoricalFeature, learn_categories
 from learnspark.features.engineered import COUNTRY, feature_formulas
-from learnspark.functions.columns import quoted
 from learnspark.functions.numbers import double_literal
-from learnspark.operators.bounded import collect_bounded
 from learnspark.operators.quantiles import exact_quantiles
 from learnspark.session import run_together
 from learnspark.stages import Stage
@@ -50,19 +48,6 @@ class NumericFeature:
         return value
 
 
-@dataclass(frozen=True)
-class CategoricalFeature:
-    """A text column, the value that fills it, and its categories in code point order."""
-
-    name: str
-    fill: str | None = None
-    categories: Sequence[str] = ()
-
-    @property
-    def filled(self) -> Column:
-        return F.coalesce(F.col(quoted(self.name)).cast("string"), F.lit(self.fill))
-
-
 @dataclass(eq=False)
 class FeatureEncoder(Stage):
     """Fitted preprocessing. `transform` adds `features`: the numbers, then one indicator per category.
@@ -85,16 +70,10 @@ class FeatureEncoder(Stage):
 
     def with_slots(self, df: DataFrame) -> DataFrame:
         """Add `slots`: per text column, the position of the row's category among its own, null if unseen."""
-        indexed, slots = df, []
-        for number, feature in enumerate(self.categorical):
-            if not feature.categories:
-                slots.append("null")
-                continue
-            indexer = StringIndexerModel.from_labels(list(feature.categories), "_text", f"_slot{number}", "keep")
-            indexed = indexer.transform(indexed.withColumn("_text", feature.filled))
-            slots.append(f"nullif(_slot{number}, {len(feature.categories)})")
-        with_slots = indexed.withColumn("slots", F.expr(f"cast(array({', '.join(slots)}) as array<int>)"))
-        return with_slots.drop("_text", *(f"_slot{number}" for number in range(len(slots))))
+        slots = [f"_slot{number}" for number in range(len(self.categorical))]
+        for feature, slot in zip(self.categorical, slots, strict=True):
+            df = feature.with_slot(df, slot)
+        return df.withColumn("slots", F.expr(f"cast(array({', '.join(slots)}) as array<int>)")).drop(*slots)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         parts = ["_numbers"]
@@ -118,7 +97,7 @@ class FeatureEncoder(Stage):
         for number, feature in enumerate(self.categorical):
             name = F.concat(F.lit(f"cat__{feature.name}_"), feature.filled)
             cells.append(F.struct(F.expr(f"{start} + slots[{number}]"), name, F.lit(1.0)))
-            start += len(feature.categories)
+            start += feature.count()
         entry = F.inline(F.array(*cells)).alias("feature_index", "feature", "feature_value")
         return self.with_slots(df).select(key, entry).where("feature_index is not null")
 
@@ -145,8 +124,8 @@ class Preprocessing(Estimator):
         super().__init__()
 
     def _fit(self, df: DataFrame) -> FeatureEncoder:
-        fits = [partial(self._fit_numbers, df), *(partial(self._fit_text, df, name) for name in self.categorical)]
-        numeric, *categorical = run_together(df.sparkSession, fits)
+        texts = (partial(learn_categories, df, name, self.fill, self.encode) for name in self.categorical)
+        numeric, *categorical = run_together(df.sparkSession, [partial(self._fit_numbers, df), *texts])
         return FeatureEncoder(numeric, categorical)
 
     def _fit_numbers(self, df: DataFrame) -> list[NumericFeature]:
@@ -157,14 +136,6 @@ class Preprocessing(Estimator):
             features = _clipped(df, features, self.clip_factor)
         return _standardized(df, features) if self.encode and features else features
 
-    def _fit_text(self, df: DataFrame, name: str) -> CategoricalFeature:
-        counts = df.selectExpr(f"string({quoted(name)}) as value").dropna().groupBy("value").count()
-        if not self.encode:
-            counts = counts.orderBy(F.desc("count"), "value").limit(1)
-        seen = dict(collect_bounded(counts, f"categories of {name} to encode"))
-        commonest = min(seen, key=lambda value: (-seen[value], value), default=None)
-        return CategoricalFeature(name, commonest if self.fill else None, sorted(seen) if self.encode else ())
-
 
 def _filled(df: DataFrame, features: list[NumericFeature], without_values: float | None) -> list[NumericFeature]:
     medians = exact_quantiles(df, {feature.name: feature.sql for feature in features}, [0.5]).values()

@@ -55,7 +55,7 @@ def encode_scoring_records(spark: SparkSession, sf_dir: str) -> DataFrame:
         "request_id",
         "record_no",
         *MEASURES,
-        F.lit(len(encoder.categorical[0].categories)).alias("country_slots"),
+        F.lit(encoder.categorical[0].count()).alias("country_slots"),
         F.expr("slots[0] as country_index"),
     )
 

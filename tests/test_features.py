@@ -3,9 +3,11 @@ from pyspark.ml import Pipeline, PipelineModel
 
 from learnspark.config import Settings
 from learnspark.features import queries, splits, sql
+from learnspark.features.categories import LISTED_CATEGORIES
 from learnspark.features.encoding import Preprocessing
-from learnspark.operators.bounded import local_frame
+from learnspark.operators.bounded import TooLarge, local_frame
 from learnspark.sources.tables import read_table
+from learnspark.stages import saved_and_reloaded
 from tests.support import assert_matches_sql, assert_rows, frame, query_name, write_source
 
 
@@ -64,6 +66,17 @@ def test_fitted_values_are_saved_in_a_pipeline_and_apply_to_other_rows(spark, ou
     assert features == [[scaled[0], 1, 0], [scaled[1], 0, 1], [scaled[2], 0, 0]]
 
 
+def test_categories_too_many_to_list_are_numbered_by_a_join(spark):
+    size = LISTED_CATEGORIES + 5
+    training = spark.range(size).selectExpr("id", "format_string('%06d', id) as kind")
+    encoder = saved_and_reloaded(spark, Preprocessing({}, ["kind"], fill=True).fit(training))
+    others = training.unionByName(local_frame(spark, [(-1, "unseen"), (-2, None)], "id bigint, kind string"))
+    entries = encoder.entries(others, "id").select("id", "feature_index")
+    assert_rows(entries, [(-2, 0), *((number, number) for number in range(size))])
+    with pytest.raises(TooLarge, match="too many categories"):
+        encoder.transform(others)
+
+
 def test_columns_without_any_value_stay_null_when_filled(spark, tmp_path):
     source = write_source(tmp_path, purchase_training=[(1, None, None, None, 1, 2, None, 4.0, 0)])
     assert_rows(queries.impute_missing(spark, source), [(1, None, None, None, 1.0, 2.0, None, 4.0)])
