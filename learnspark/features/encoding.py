@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from learnspark.config import DEFAULTS, Settings
 from learnspark.features.categories import CategoricalFeature, learn_categories
 from learnspark.features.engineered import COUNTRY, feature_formulas
-from learnspark.functions.numbers import double_literal
+from learnspark.functions.numbers import deviation_sql, double_literal
 from learnspark.operators.quantiles import exact_quantiles
 from learnspark.session import run_together
 from learnspark.stages import Stage
@@ -155,7 +155,7 @@ def _clipped(df: DataFrame, features: list[NumericFeature], factor: float) -> li
 
 def _standardized(df: DataFrame, features: list[NumericFeature]) -> list[NumericFeature]:
     values = df.selectExpr(*(f"{feature.sql} as v{index}" for index, feature in enumerate(features)))
-    moments = values.selectExpr(*(f"array(avg({v}), stddev_pop({v}), min({v}))" for v in values.columns)).first()
+    moments = values.selectExpr(*(f"array(avg({v}), {deviation_sql(v)}, min({v}))" for v in values.columns)).first()
     # A constant column subtracts its own value, which its computed mean may miss by a rounding error.
     return [
         replace(feature, mean=mean, scale=deviation) if deviation else replace(feature, mean=least)

@@ -33,6 +33,11 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     return df.withColumns({name: number(name) for name, kind in df.dtypes if kind in ("float", "double")})
 
 
+def deviation_sql(value: str, kind: str = "pop") -> str:
+    """SQL for the `pop` or `samp` deviation, exactly 0 for a constant; merging tasks' moments can miss that."""
+    return f"stddev_{kind}({value}) * int(min({value}) < max({value}))"
+
+
 def ratio_or_zero(numerator: str, denominator: str) -> Column:
     """The quotient of two SQL expressions, or 0 where it is undefined."""
     return F.expr(f"coalesce(try_divide(double({numerator}), {denominator}), 0d)")

@@ -5,7 +5,9 @@ from learnspark.config import Settings
 from learnspark.features import queries, splits, sql
 from learnspark.features.categories import LISTED_CATEGORIES
 from learnspark.features.encoding import Preprocessing
+from learnspark.features.engineered import MEASURES, feature_formulas
 from learnspark.operators.bounded import TooLarge, local_frame
+from learnspark.scoring.drift import fit_baseline
 from learnspark.sources.tables import read_table
 from learnspark.stages import saved_and_reloaded
 from tests.support import assert_matches_sql, assert_rows, frame, query_name, write_source
@@ -66,6 +68,13 @@ def test_fitted_values_are_saved_in_a_pipeline_and_apply_to_other_rows(spark, ou
     assert features == [[scaled[0], 1, 0], [scaled[1], 0, 1], [scaled[2], 0, 0]]
 
 
+def test_a_constant_stays_constant_however_its_rows_are_divided(spark):
+    learners = spark.range(21, numPartitions=7).selectExpr("0 as purchased", *(f"0.21d as {x}" for x in MEASURES))
+    scaled = Preprocessing(feature_formulas()).fit(learners).transform(learners)
+    assert scaled.select("features").distinct().collect() == [([0.0] * 9,)]
+    assert {stats["std"] for stats in fit_baseline(learners).numeric_feature_stats.values()} == {1.0}
+
+
 def test_categories_too_many_to_list_are_numbered_by_a_join(spark):
     size = LISTED_CATEGORIES + 5
     training = spark.range(size).selectExpr("id", "format_string('%06d', id) as kind")
