@@ -31,9 +31,9 @@ def table_rows(source, name):
     return pq.read_table(f"{source}/{name}.parquet").to_pylist()
 
 
-def run_sql(source, query):
+def run_sql(source, query, also=()):
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in (*SCHEMAS, *also):
             database.read_parquet(f"{source}/{name}.parquet").create_view(name)
         return database.sql(query).to_arrow_table()
 
