@@ -42,8 +42,11 @@ class Settings:
     tree_min_leaf: int = _setting("models.decision_tree.min_samples_leaf", 10)
     forest_trees: int = _setting("models.random_forest.n_estimators", 400)
     forest_min_leaf: int = _setting("models.random_forest.min_samples_leaf", 2)
+    forest_sample_rows: int = _setting("models.random_forest.max_samples", 10_000)
     folds: int = _setting("cv.n_splits", 5)
     target_precision: float = _setting("business.target_precision", 0.9)
+    shapley_background: int = _setting("explanations.background_rows", 300)
+    shapley_walks: int = _setting("explanations.walks", 600)
 
     drift_min_samples: int = _setting("monitoring.drift_min_samples", 50)
     drift_z: float = _setting("monitoring.drift_zscore_threshold", 3.0)

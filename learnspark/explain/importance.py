@@ -44,10 +44,8 @@ def shapley_summary(values: DataFrame) -> DataFrame:
 
 def split_importance(model: TreeEnsemble) -> DataFrame:
     """Every encoded feature's share of the impurity decrease; an unused feature has 0."""
-    names = enumerate(model.encoder.feature_names)
-    features = local_frame(model.parts.sparkSession, names, "feature_index bigint, feature string")
-    shares = features.join(model.importances(), "feature_index", "left")
-    return shares.selectExpr("feature", "coalesce(importance, 0d) as importance")
+    shares = zip(model.encoder.feature_names, model.importances().tolist(), strict=True)
+    return local_frame(model.table.sparkSession, shares, "feature string, importance double")
 
 
 def permutation_importance(

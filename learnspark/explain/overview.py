@@ -1,4 +1,4 @@
-"""What drives a model overall, by the cheapest method that suits its kind."""
+"""What drives a model overall, by the method that suits its kind."""
 
 from __future__ import annotations
 
@@ -11,15 +11,8 @@ from learnspark.config import DEFAULTS, Settings
 from learnspark.explain.importance import most_important, permutation_importance, shapley_summary, split_importance
 from learnspark.explain.sampled_shapley import first_learners, sampled_shapley_values
 from learnspark.explain.tree_shapley import tree_shapley_values
-from learnspark.features.engineered import LABEL
 from learnspark.features.splits import Split
-from learnspark.models.knn import KnnModel
-from learnspark.models.trees import TreeEnsemble, fit_decision_tree
-from learnspark.scoring.predict import with_probability
-from learnspark.session import materialize
-
-FOREST_CROWN_SHARE = 0.01
-WALK_PORTIONS = 6
+from learnspark.models.trees import TreeEnsemble
 
 
 class Overview(NamedTuple):
@@ -30,18 +23,11 @@ class Overview(NamedTuple):
 
 
 def explain_model(model: Transformer, split: Split, settings: Settings = DEFAULTS) -> Overview:
-    """Explain a model on all test rows.
-
-    Trees explain themselves, by encoded feature, and other models are probed by raw column. Every probe
-    of a nearest-neighbour model would be a search, so a tree fitted to its predictions speaks for it.
-    """
-    if isinstance(model, KnnModel):
-        model = fit_decision_tree(materialize(with_probability(split.test, model, LABEL)), model.encoder, settings)
+    """Explain a model on all test rows: trees exactly, by encoded feature, and others by probing each raw column."""
     if isinstance(model, TreeEnsemble):
-        crown_share = FOREST_CROWN_SHARE if model.parts.count() > 1 else 0.0
-        weights, values = split_importance(model), tree_shapley_values(model, split.test, crown_share=crown_share)
+        weights, values = split_importance(model), tree_shapley_values(model, split.test)
     else:
-        background, seed = first_learners(split.train), settings.seed
+        background, seed = first_learners(split.train, settings.shapley_background), settings.seed
         weights = permutation_importance(model, split.test, seed=seed)
-        values = sampled_shapley_values(model, split.test, background, portions=WALK_PORTIONS, seed=seed)
+        values = sampled_shapley_values(model, split.test, background, walks=settings.shapley_walks, seed=seed)
     return Overview(most_important(weights), shapley_summary(values))

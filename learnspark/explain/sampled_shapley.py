@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from itertools import cycle
 
 import numpy as np
 from pyspark.ml import Transformer
@@ -23,12 +22,10 @@ from learnspark.operators.bounded import collect_bounded
 from learnspark.scoring.predict import with_probability
 from learnspark.session import spread
 
-BACKGROUND_ROWS = 300
 MAX_BACKGROUND_ROWS = 10_000
-WALKS = 600
 
 
-def first_learners(learners: DataFrame, count: int = BACKGROUND_ROWS) -> DataFrame:
+def first_learners(learners: DataFrame, count: int = DEFAULTS.shapley_background) -> DataFrame:
     """The usual background: the learners with the smallest ids."""
     return learners.orderBy(ROW_ID).limit(count)
 
@@ -38,18 +35,13 @@ def sampled_shapley_values(
     learners: DataFrame,
     background: DataFrame,
     columns: Sequence[str] = INPUTS,
-    walks: int = WALKS,
-    portions: int = 1,
+    walks: int = DEFAULTS.shapley_walks,
     seed: int = DEFAULTS.seed,
 ) -> DataFrame:
-    """One row per learner and raw column. The steps are generated, scored and summed without a shuffle.
-
-    With several `portions`, each learner takes only one share of the walks, and has that share's base
-    value. That is precise enough when the values are only averaged over many learners.
-    """
+    """One row per learner and raw column. The steps are generated, scored and summed without a shuffle."""
     steps = len(columns)
-    own_walks = F.get(_walks(background.select(*columns), walks, portions, seed), F.pmod(F.hash(ROW_ID), portions))
-    walking = spread(learners.select(ROW_ID, *columns), ROW_ID).select("*", F.inline(own_walks))
+    all_walks = _walks(background.select(*columns), walks, seed)
+    walking = spread(learners.select(ROW_ID, *columns), ROW_ID).select("*", F.inline(all_walks))
     blends = walking.withColumn("step", F.expr(f"explode(sequence(0, {steps}))")).selectExpr(
         ROW_ID,
         "step",
@@ -70,17 +62,17 @@ def sampled_shapley_values(
     return by_feature.selectExpr(ROW_ID, "feature", "credit / walks as shapley_value", "base_value", "prediction")
 
 
-def _walks(background: DataFrame, at_least: int, portions: int, seed: int) -> Column:
-    """Constant arrays of walks, one per portion: per column N, its `startN` and the step `turnN` that changes it.
+def _walks(background: DataFrame, at_least: int, seed: int) -> Column:
+    """A constant array of walks: per column N, its `startN` and the step `turnN` that changes it.
 
     Each order is also walked backwards, which cancels the noise from every pair of interacting columns.
     """
     starts = collect_bounded(background, "background learners", MAX_BACKGROUND_ROWS)
-    rng, steps, walks = np.random.default_rng(seed), len(background.columns), [[] for _ in range(portions)]
+    rng, steps, walks = np.random.default_rng(seed), len(background.columns), []
     fields = {f"start{i}": kind for i, (_, kind) in enumerate(background.dtypes)}
     fields |= {f"turn{i}": "int" for i in range(steps)}
-    for portion, start in zip(cycle(walks), starts * math.ceil(at_least / (2 * max(len(starts), 1)))):
+    for start in starts * math.ceil(at_least / (2 * max(len(starts), 1))):
         order = rng.permutation(steps)
-        portion += [dict(zip(fields, [*start, *turns.tolist()], strict=True)) for turns in (order + 1, steps - order)]
+        walks += [dict(zip(fields, [*start, *turns.tolist()], strict=True)) for turns in (order + 1, steps - order)]
     schema = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
-    return F.from_json(F.lit(json.dumps(walks)), f"array<array<struct<{schema}>>>")
+    return F.from_json(F.lit(json.dumps(walks)), f"array<struct<{schema}>>")

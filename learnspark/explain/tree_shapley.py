@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -38,25 +37,13 @@ class _Paths(NamedTuple):
     value: np.ndarray
 
 
-def tree_shapley_values(
-    model: TreeEnsemble, learners: DataFrame, names: list[str] | None = None, crown_share: float = 0.0
-) -> DataFrame:
+def tree_shapley_values(model: TreeEnsemble, learners: DataFrame, names: list[str] | None = None) -> DataFrame:
     """One row per learner and encoded feature; a learner's values sum to `prediction - base_value`.
 
-    Exact values cost rows times leaves, and a fully grown forest has more leaves than rows. With
-    `crown_share`, only the splits that at least this share of the training rows reach are solved exactly;
-    below them, each split on the learner's own path is credited with the change of value that it causes.
-    That is linear in the rows, and the only way to explain a forest beyond its node limit.
+    The values add over trees, so a forest of any size is solved one tree at a time, at a cost of rows times leaves.
     """
     names = names or model.encoder.feature_names
-    width, learners = len(names), spread(learners, ROW_ID)
-    if crown_share:
-        least_cover = crown_share * model.parts.selectExpr("sum(cover[0]) / count(distinct tree)").first()[0]
-        above = _exact_numbers(model.crowns(least_cover), learners, least_cover).withColumnRenamed("means", "above")
-        below = model.averaged(above, partial(_path_credits, least_cover), width + 2)
-        explained = below.withColumn("means", F.expr("zip_with(above, means, (a, b) -> a + b)"))
-    else:
-        explained = _exact_numbers(model, learners, 0.0)
+    width, explained = len(names), model.averaged(spread(learners, ROW_ID), _explain)
     wide = explained.selectExpr(
         ROW_ID,
         f"means[{width}] as base_value",
@@ -67,33 +54,15 @@ def tree_shapley_values(
     return wide.select(ROW_ID, by_feature, "base_value", "prediction")
 
 
-def _exact_numbers(model: TreeEnsemble, learners: DataFrame, least_cover: float) -> DataFrame:
-    """Add `means`: the Shapley value of each feature, the base value and the prediction."""
-    model.check_size()
-
-    def explain(tree: Tree, features: np.ndarray) -> np.ndarray:
-        crown, columns = tree.crown(least_cover), np.ascontiguousarray(features.T)
-        numbers = np.zeros((len(columns) + 2, len(features)))
-        for paths in _leaf_paths(crown):
-            numbers[:-2] += _contributions(paths, columns)
-            numbers[-2] += paths.value @ paths.share.prod(axis=1)
-        numbers[-1] = crown.value[crown.leaves(features)]
-        return numbers.T
-
-    return model.averaged(learners, explain, len(model.encoder.feature_names) + 2)
-
-
-def _path_credits(least_cover: float, tree: Tree, features: np.ndarray) -> np.ndarray:
-    """What each row's own path below the crown adds to those numbers."""
-    numbers = np.zeros((len(features), features.shape[1] + 2))
-    rows, node, is_below = np.arange(len(features)), np.zeros(len(features), np.int64), np.zeros(len(features), bool)
-    while len(rows := rows[tree.feature[node[rows]] != LEAF]):
-        at = node[rows]
-        node[rows] = np.where(features[rows, tree.feature[at]] <= tree.threshold[at], tree.left[at], tree.right[at])
-        is_below[rows] |= tree.cover[at] < least_cover
-        numbers[rows, tree.feature[at]] += (tree.value[node[rows]] - tree.value[at]) * is_below[rows]
-    numbers[:, -1] = numbers.sum(axis=1)
-    return numbers
+def _explain(tree: Tree, features: np.ndarray) -> np.ndarray:
+    """Per row: the Shapley value of each feature, the base value and the prediction."""
+    columns = np.ascontiguousarray(features.T)
+    numbers = np.zeros((len(columns) + 2, len(features)))
+    for paths in _leaf_paths(tree):
+        numbers[:-2] += _contributions(paths, columns)
+        numbers[-2] += paths.value @ paths.share.prod(axis=1)
+    numbers[-1] = tree.value[tree.leaves(features)]
+    return numbers.T
 
 
 def _leaf_paths(tree: Tree) -> Iterator[_Paths]:

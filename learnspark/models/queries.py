@@ -48,7 +48,7 @@ def svm_purchase_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def decision_tree_purchase_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Leaves and probabilities of one readable tree, on training and test rows."""
     tree, learners = _fit_on_training_rows(spark, sf_dir, fit_decision_tree)
-    return tree.with_leaf_ids(tree.transform(learners)).select(*SCORED_SPLIT, "leaf_id")
+    return tree.transform(learners).select(*SCORED_SPLIT, "leaf_id")
 
 
 def random_forest_purchase_model(spark: SparkSession, sf_dir: str) -> DataFrame:

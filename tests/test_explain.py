@@ -17,7 +17,6 @@ from learnspark.models.forest import fit_random_forest
 from learnspark.models.knn import fit_knn
 from learnspark.models.starter import STARTER_RULES, starter_model
 from learnspark.models.tree_arrays import LEAF
-from learnspark.operators.bounded import TooLarge
 from learnspark.sources.tables import read_table
 from tests.support import complete_learners, frame, starter_probability
 
@@ -69,7 +68,7 @@ def test_forest_values_and_importances_equal_the_definition(spark, small_sample)
     learners = complete_rows(read_table(spark, small_sample, "purchase_training"))
     encoder = Preprocessing({name: f"double({name})" for name in MEASURES}, encode=False).fit(learners)
     forest = fit_random_forest(learners, encoder, Settings(forest_trees=3))
-    trees, features = forest.trees(), complete_learners(small_sample)[list(MEASURES)].to_numpy()
+    trees, features = forest.trees, complete_learners(small_sample)[list(MEASURES)].to_numpy()
 
     def expectation(tree, node, known):
         if tree.feature[node] == LEAF:
@@ -92,16 +91,14 @@ def test_forest_values_and_importances_equal_the_definition(spark, small_sample)
     assert dict(importance.split_importance(forest).collect()) == pytest.approx(expected)
 
 
-def test_crowns_explain_a_deep_forest_closely_even_beyond_its_node_limit(spark, sample):
+def test_a_forest_of_millions_of_nodes_is_explained_exactly(spark, sample):
     learners = complete_rows(read_table(spark, sample, "purchase_training"))
-    forest = fit_random_forest(learners, plain_preprocessing().fit(learners), Settings(forest_trees=30), task_rows=2000)
-    scattered = replace(forest, node_limit=100)
-    with pytest.raises(TooLarge):
-        tree_shapley_values(scattered, learners)
-    exact = values_by_learner(tree_shapley_values(forest, learners)).abs().mean()
-    for model in (forest, scattered):
-        estimate = values_by_learner(tree_shapley_values(model, learners, crown_share=0.1)).abs().mean()
-        np.testing.assert_allclose(estimate, exact, atol=0.01)
+    small = fit_random_forest(learners, plain_preprocessing().fit(learners), Settings(forest_trees=3))
+    repeats = 2_000_000 // sum(len(tree.feature) for tree in small.trees) + 1
+    huge = replace(small, table=small.table.selectExpr("*", f"explode(sequence(1, {repeats})) as copy").drop("copy"))
+    learner = first_learners(learners, 1)
+    expected, values = (values_by_learner(tree_shapley_values(model, learner)) for model in (small, huge))
+    np.testing.assert_allclose(values, expected, atol=1e-10)
 
 
 def test_sampled_values_are_close_to_the_definition(spark, source):
@@ -144,20 +141,20 @@ def test_a_forest_relies_most_on_watch_time(spark, sample):
     assert ranking.importance.is_monotonic_decreasing and 0.8 < ranking.importance.sum() <= 1
 
 
-def test_an_overview_from_portions_of_the_walks_is_close_to_that_from_all(spark, sample):
+def test_an_overview_sums_up_the_values_of_all_walks(spark, sample):
     split = hold_out(complete_rows(read_table(spark, sample, "purchase_training")))
     full = values_by_learner(sampled_shapley_values(starter_model(), split.test, first_learners(split.train)))
     summary = explain_model(starter_model(), split).shapley_summary.select("feature", "mean_abs_shapley")
-    assert dict(summary.collect()) == pytest.approx(full.abs().mean().to_dict(), abs=0.005)
+    assert dict(summary.collect()) == pytest.approx(full.abs().mean().to_dict())
 
 
-def test_a_neighbour_model_is_explained_through_a_tree_of_its_predictions(spark, sample):
-    split = hold_out(complete_rows(read_table(spark, sample, "purchase_training")))
+def test_a_neighbour_model_is_probed_itself(spark, small_sample):
+    split = hold_out(complete_rows(read_table(spark, small_sample, "purchase_training")))
     model = fit_knn(split.train, plain_preprocessing().fit(split.train))
-    leaders = [report.where("rank_no = 1").first() for report in explain_model(model, split)]
-    assert all(leader.feature in WATCH_TIME for leader in leaders)
-    predictions = frame(model.transform(split.test)).probability
-    assert (leaders[1].explained_rows, leaders[1].base_value) == pytest.approx((len(predictions), predictions.mean()))
+    weights, summary = map(frame, explain_model(model, split, Settings(shapley_background=20, shapley_walks=40)))
+    assert set(weights.feature) == set(summary.feature) == set(INPUTS)
+    base, mean = (frame(model.transform(x)).probability.mean() for x in (first_learners(split.train, 20), split.test))
+    assert (summary.base_value[0], summary.mean_shapley.sum()) == pytest.approx((base, mean - base))
 
 
 def test_a_constant_feature_has_no_importance(spark, awkward):

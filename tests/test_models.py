@@ -5,11 +5,13 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from learnspark.config import Settings
+from learnspark.explain.queries import forest_feature_importance
 from learnspark.features.encoding import plain_preprocessing, robust_preprocessing
 from learnspark.features.engineered import complete_rows
-from learnspark.features.splits import hold_out, stratified_folds
+from learnspark.features.splits import Split, hold_out, stratified_folds
 from learnspark.models import queries
 from learnspark.models.examples import labelled_vectors
 from learnspark.models.export import export_onnx
@@ -20,7 +22,7 @@ from learnspark.models.sigmoid import fit_sigmoid
 from learnspark.models.tree_arrays import LEAF
 from learnspark.models.tree_growth import grow_tree
 from learnspark.models.trees import from_mllib
-from learnspark.operators.bounded import TooLarge, local_frame
+from learnspark.operators.bounded import local_frame
 from learnspark.scoring.exported import ExportedModel
 from learnspark.scoring.predict import with_probability
 from learnspark.scoring.requests_sql import VALID_RECORDS
@@ -173,17 +175,47 @@ def test_a_forest_ignores_the_layout_of_its_rows(split, encoder):
     assert_rows(probabilities(moved, split.test), probabilities(usual, split.test).collect())
 
 
-def test_a_forest_too_large_for_a_task_grows_and_scores_in_branches(spark, split, encoder):
-    forest = fit_random_forest(split.train, encoder, FEW_TREES, task_rows=800)
-    branches = forest.parts.selectExpr("tree", "cover[0] as rows")
-    assert branches.groupBy("tree").sum("rows").select("sum(rows)").distinct().collect() == [(split.train.count(),)]
-    assert branches.selectExpr("max(rows)").first()[0] <= 800
+def test_the_sample_setting_bounds_each_tree_and_every_row_is_still_scored(split, encoder):
+    forest = fit_random_forest(split.train, encoder, replace(FEW_TREES, forest_sample_rows=400))
+    assert len(forest.trees) == 30 and all(320 < tree.cover[0] < 480 for tree in forest.trees)
+    assert len({(tree.feature[0], tree.threshold[0]) for tree in forest.trees}) > 20
+    scored = frame(forest.transform(split.rows))
+    assert scored.probability.count() == split.rows.count()
+    assert_rivals_watch_time(scored, 0.03)
+
 
-    scattered = saved_and_reloaded(spark, replace(forest, node_limit=100))
-    with pytest.raises(TooLarge):
-        scattered.trees()
-    assert_rows(probabilities(scattered, split.test), probabilities(forest, split.test).collect())
-    assert_rivals_watch_time(frame(forest.transform(split.rows)), 0.05)
+def test_copies_of_a_learner_each_count_towards_a_leaf(spark, tmp_path):
+    copies = [(n, "DE", 1, 100.0 * (n % 3), 1, 0, 0, 0.0, int(n % 3 == 2)) for n in range(3000)]
+    source = write_source(tmp_path, purchase_training=copies)
+    scored = scored_learners(queries.random_forest_purchase_model, spark, source)
+    assert list(scored.probability) == list(scored.purchased)
+    assert frame(forest_feature_importance(spark, source)).importance.sum() == pytest.approx(1)
+
+
+def test_a_node_finds_the_one_feature_that_can_split_it():
+    bins, labels = np.zeros((40, 400), np.uint8), np.arange(40) % 2
+    bins[:, 123] = labels
+    trees = [grow_tree(bins, labels, np.ones(40), np.random.default_rng(seed), 2, 9) for seed in range(20)]
+    assert {tree.feature[0] for tree in trees} == {123}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.svm_purchase_model,
+        queries.decision_tree_purchase_model,
+        queries.random_forest_purchase_model,
+        queries.calibrate_probabilities,
+    ],
+)
+def test_labels_of_test_rows_never_influence_a_model(spark, small_sample, monkeypatch, query):
+    def with_test_labels_flipped(learners):
+        rows = hold_out(learners).rows
+        return Split(rows.withColumn("purchased", F.expr("if(subset = 'test', 1 - purchased, purchased)")))
+
+    expected = query(spark, small_sample).select("row_id", "probability").collect()
+    monkeypatch.setattr(queries, "hold_out", with_test_labels_flipped)
+    assert_rows(query(spark, small_sample).select("row_id", "probability"), expected, tolerance=1e-6)
 
 
 @pytest.mark.parametrize("estimator", [DecisionTreeClassifier, RandomForestClassifier])
