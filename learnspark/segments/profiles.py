@@ -26,41 +26,42 @@ class Actions(NamedTuple):
     retention_ideas: list[str]
 
 
+# Every action starts from one of this library's own reports, so that it can be aimed and its effect measured.
 PERSONA_ACTIONS = {
     COMMITTED: Actions(
         [
-            "Invite them to the next level of the track they already pay for.",
-            "Show where graduates of that track work now.",
-            "Offer the yearly plan shortly before a monthly renewal.",
+            "Exclude them from price promotions: at this paid share a discount mostly gives revenue away.",
+            "Buy more traffic only while the funnel of their goal keeps its purchaser rate.",
+            "Stop advertising any plan whose quarterly refund rate is rising.",
         ],
         [
-            "Mark each finished course with a note on the distance left to their goal.",
-            "Have the next course queued when they finish one.",
-            "Reserve live sessions with instructors for long-standing members.",
+            "Find double charges in the purchase fact and repay them before anyone has to ask.",
+            "Have support contact payers whose watch time in the student rollup is still zero.",
+            "Check accounts with implausible watch time for shared logins, and move them to team seats.",
         ],
     ),
     EXPLORING: Actions(
         [
-            "Unlock one paid lesson so that they can see what a plan adds.",
-            "Follow their first finished course with a reduced first month.",
-            "Point to one clear starting track instead of the whole catalogue.",
+            "Cap the cost of a sign-up at this segment's paid share times the price of a plan.",
+            "End campaigns after the week by which most first purchases have happened.",
+            "Spend outreach only on the learners listed just below the model's threshold.",
         ],
         [
-            "After a quiet week, send a single five-minute lesson.",
-            "Set a first target that can be reached on the day they join.",
-            "Keep introductory courses in their subject on their home page.",
+            "Treat the funnel's loss between registering and watching as a product fault, and test playback first.",
+            "Review the courses that have many viewings but few seconds per viewing.",
+            "Stop mailing a cohort once its retention curve has flattened near zero.",
         ],
     ),
     HYBRID: Actions(
         [
-            "Address the paying and the free members of this segment separately.",
-            "Pair a basics course with a specialist one at a single price.",
-            "Quote learners from the same country who share their goal.",
+            "Run pricing experiments here, where the outcome is most open, and keep an untreated control group.",
+            "Build the message on the feature that leads the purchase model's Shapley summary.",
+            "Judge a campaign by purchases net of refunds, a full quarter after it ends.",
         ],
         [
-            "Time reminders by each learner's own study rhythm.",
-            "Place them in a small study group that started the same month.",
-            "Suggest a short self-test every month, with courses for the weak spots.",
+            "Find the month in which their cohorts lose most viewers, and interview people who left in it.",
+            "Rework the practice exams that are started far more often than they are passed.",
+            "Track the November intake on its own, so that its size does not hide a decline in other cohorts.",
         ],
     ),
 }
@@ -69,12 +70,18 @@ EXTRA_ACTIONS = {
     "goal_extra": (
         "top_goal",
         "data scientist",
-        Actions(["Lay out the courses that lead to a first data science job."], ["Ask after their portfolio project."]),
+        Actions(
+            ["Give this goal its own budget line, and compare its funnel with those of the other goals."],
+            ["Judge them by a year of retention, since this goal takes longer than any single course."],
+        ),
     ),
     "interest_extra": (
         "top_learning_interest",
         "business analysis",
-        Actions(["Lead with reporting skills that they can use at work."], ["Set a monthly reporting exercise."]),
+        Actions(
+            ["Offer payment by invoice, in case an employer is the real buyer."],
+            ["Read their weekend share of watch time before scheduling maintenance or support hours."],
+        ),
     ),
 }
 
