@@ -113,9 +113,9 @@ def release(spark: SparkSession, source: str, output: str, config: str | None =
 
 
 @job
-def segment(spark: SparkSession, answers: str, output: str) -> DataFrame:
+def segment(spark: SparkSession, answers: str, output: str, config: str | None = None) -> DataFrame:
     """Cluster learners by their onboarding answers, and write the profiles and the playbook."""
-    return segmentation.segment_learners(spark, answers, output)
+    return segmentation.segment_learners(spark, answers, output, settings=_settings(spark, config))
 
 
 @job

@@ -47,6 +47,7 @@ class Settings:
     target_precision: float = _setting("business.target_precision", 0.9)
     shapley_background: int = _setting("explanations.background_rows", 300)
     shapley_walks: int = _setting("explanations.walks", 600)
+    segment_cells: int = _setting("segments.cells", 4096)
 
     drift_min_samples: int = _setting("monitoring.drift_min_samples", 50)
     drift_z: float = _setting("monitoring.drift_zscore_threshold", 3.0)

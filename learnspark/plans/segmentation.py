@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnspark.config import DEFAULTS
+from learnspark.config import DEFAULTS, Settings
 from learnspark.operators.bounded import local_frame
 from learnspark.segments.cells import choose_pivots, summarize
 from learnspark.segments.kmeans import nearest_cluster
@@ -32,16 +32,16 @@ SUMMARY_SCHEMA = (
 
 
 def segment_learners(
-    spark: SparkSession, answers: str, output: str, exclude: Collection[str] = ID_COLUMNS, seed: int = DEFAULTS.seed
+    spark: SparkSession, answers: str, output: str, exclude: Collection[str] = ID_COLUMNS, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Cluster a CSV or Parquet file of onboarding answers on all its columns but those to `exclude`.
 
     Writes the rows with their cluster, per method, and a JSON report. Returns one row per method and cluster.
     """
     space = learner_space(materialize(read_rows(spark, answers, SCHEMAS["onboarding_survey"])), exclude).projected()
-    pivots = choose_pivots(space.points, seed=seed)
+    pivots = choose_pivots(space.points, settings.segment_cells, settings.seed)
     cells = summarize(space.points, pivots)
-    trials = try_cluster_counts(space.points, pivots, cells, seed=seed)
+    trials = try_cluster_counts(space.points, pivots, cells, seed=settings.seed)
     best = best_trial(trials)
     clusters = {"kmeans_cluster": nearest_cluster(best.centres), "hier_cluster": ward_cluster(pivots, cells, best.k)}
     points = materialize(space.points.withColumns(clusters))

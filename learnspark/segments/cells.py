@@ -1,7 +1,7 @@
 """Summarizing any number of weighted points by a bounded number of small cells.
 
-Every point counts towards its cell's weight, centre and spread. With no more distinct points than
-cells, each point is a cell of its own, and whatever is computed from the cells is exact.
+Every point counts towards its cell's weight, centre and spread. The number of cells, the setting `segment_cells`,
+trades time for the accuracy of Ward's clustering and of silhouettes.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from learnspark.config import DEFAULTS
 from learnspark.operators.vectors import Summands, draw_vectors, keyed_sums, map_vectors, matrix, nearest_centres
 
-MAX_CELLS = 4096
 PIVOT_PLACES = 9
 
 
@@ -28,7 +27,7 @@ class Cells(NamedTuple):
     spreads: np.ndarray
 
 
-def choose_pivots(points: DataFrame, count: int = MAX_CELLS, seed: int = DEFAULTS.seed) -> np.ndarray:
+def choose_pivots(points: DataFrame, count: int = DEFAULTS.segment_cells, seed: int = DEFAULTS.seed) -> np.ndarray:
     """At most `count` distinct points to form cells around: all of them if there are no more.
 
     Otherwise half are drawn by weight, and half by weighted squared distance from the first half,

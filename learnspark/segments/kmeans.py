@@ -1,8 +1,8 @@
 """k-means with many starts for many cluster counts, in a handful of scans.
 
-One MLlib fit per start and count would mean thousands of scans. Instead all starts run as parallel
-tasks on the cell summary, and the best of each count is then refined on all points, every count
-advancing in the same scan.
+One MLlib fit per start and count would mean thousands of scans. Instead the cell summary gives every start good
+first centres. All starts of all counts then advance over all points in the same scans, until each has settled,
+and are ranked by their inertia on all points.
 """
 
 from __future__ import annotations
@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnspark.config import DEFAULTS
-from learnspark.operators.vectors import cell_means, map_vectors, nearest_centres, squared_distances
+from learnspark.operators.vectors import (
+    Summands,
+    cell_means,
+    keyed_sums,
+    map_vectors,
+    matrix,
+    nearest_centres,
+    squared_distances,
+)
 from learnspark.segments.cells import Cells
 from learnspark.session import task_count
 
@@ -25,20 +33,26 @@ STARTS = 20
 MAX_STEPS = 300
 SETTLED_MOVE = 1e-4
 
+# A cluster count and the number of a start.
+Run = tuple[int, int]
+
 
 def fit_kmeans(
     points: DataFrame, cells: Cells, counts: Iterable[int], starts: int = STARTS, seed: int = DEFAULTS.seed
 ) -> dict[int, np.ndarray]:
     """The centres for each cluster count; a count beyond the distinct points gets one centre per point."""
-    centres = _best_starts(points.sparkSession, cells, list(counts), starts, seed)
-    moving = list(centres)
+    runs = [(count, start) for count in counts for start in range(starts)]
+    centres = _first_centres(points.sparkSession, cells, runs, seed)
+    moving = list(runs)
     for _ in range(MAX_STEPS):
         if not moving:
             break
-        moved = dict(zip(moving, cell_means(points, [centres[count] for count in moving]), strict=True))
-        moving = [count for count in moving if np.abs(moved[count] - centres[count]).max() > SETTLED_MOVE]
+        moved = dict(zip(moving, cell_means(points, [centres[run] for run in moving]), strict=True))
+        moving = [run for run in moving if np.abs(moved[run] - centres[run]).max() > SETTLED_MOVE]
         centres |= moved
-    return centres
+    # Single precision hides the last digits, which depend on the order of summation.
+    inertias = _inertias(points, [centres[run] for run in runs]).astype(np.float32).reshape(-1, starts)
+    return {count: centres[count, own.argmin()] for (count, _), own in zip(runs[::starts], inertias, strict=True)}
 
 
 def nearest_cluster(centres: np.ndarray) -> Column:
@@ -48,23 +62,33 @@ def nearest_cluster(centres: np.ndarray) -> Column:
 
 def squared_gap(centres: np.ndarray) -> Column:
     """The squared distance from `vector` to its nearest centre."""
-    return map_vectors(lambda x: np.square(x - centres[nearest_centres(x, centres)]).sum(axis=1), "vector", "double")
+    return map_vectors(partial(_squared_gaps, centres=centres), "vector", "double")
+
+
+def _squared_gaps(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.square(vectors - centres[nearest_centres(vectors, centres)]).sum(axis=1)
 
 
-def _best_starts(spark: SparkSession, cells: Cells, counts: list[int], starts: int, seed: int) -> dict[int, np.ndarray]:
+def _inertias(points: DataFrame, centre_sets: list[np.ndarray]) -> np.ndarray:
+    def weighted_gaps(batch: pa.RecordBatch) -> Summands:
+        vectors, weights = matrix(batch["vector"]), np.asarray(batch["weight"])
+        yield np.arange(len(centre_sets)), np.array([[weights @ _squared_gaps(vectors, own)] for own in centre_sets])
+
+    return keyed_sums(points.select("vector", "weight"), weighted_gaps)[1].ravel()
+
+
+def _first_centres(spark: SparkSession, cells: Cells, runs: list[Run], seed: int) -> dict[Run, np.ndarray]:
     vectors, weights = cells.centres, cells.weights
 
-    def run_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in (run for batch in batches for run in batch["id"].to_pylist()):
-            start, count = run // len(counts), counts[run % len(counts)]
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for count, start in (runs[number] for batch in batches for number in batch["id"].to_pylist()):
             first = _spread_out(vectors, weights, min(count, len(vectors)), np.random.default_rng([seed, count, start]))
-            centres, inertia = _settle(vectors, weights, first)
-            yield pa.record_batch({"k": [count], "start": [start], "inertia": [inertia], "centres": [centres.tolist()]})
+            centres = _settle(vectors, weights, first).tolist()
+            yield pa.record_batch({"k": [count], "start": [start], "centres": [centres]})
 
-    runs = spark.range(len(counts) * starts, numPartitions=min(task_count(spark), starts))
-    results = runs.mapInArrow(run_starts, "k bigint, start bigint, inertia double, centres array<array<double>>")
-    best = results.groupBy("k").agg(F.expr("min_by(centres, struct(float(inertia), start))")).collect()
-    return {count: np.array(centres) for count, centres in sorted(best)}
+    numbers = spark.range(len(runs), numPartitions=min(task_count(spark), len(runs)))
+    results = numbers.mapInArrow(begin, "k bigint, start bigint, centres array<array<double>>").collect()
+    return {(count, start): np.array(centres) for count, start, centres in results}
 
 
 def _spread_out(vectors: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
@@ -80,8 +104,8 @@ def _spread_out(vectors: np.ndarray, weights: np.ndarray, count: int, rng: np.ra
     return vectors[chosen]
 
 
-def _settle(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """Lloyd's iteration until no cell changes sides; returns the centres and their inertia."""
+def _settle(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's iteration until no cell changes sides."""
     sides = None
     for _ in range(MAX_STEPS):
         previous, sides = sides, nearest_centres(vectors, centres)
@@ -90,4 +114,4 @@ def _settle(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tu
         members = (sides == np.arange(len(centres))[:, None]) * weights
         mass = members.sum(axis=1, keepdims=True)
         centres = np.divide(members @ vectors, mass, out=centres.copy(), where=mass > 0)
-    return centres, float(weights @ np.square(vectors - centres[sides]).sum(axis=1))
+    return centres

@@ -4,10 +4,12 @@ import pytest
 
 from learnspark.features.engineered import MEASURES
 from learnspark.operators.bounded import local_frame
-from learnspark.segments import kmeans, profiles, queries, sql
+from learnspark.segments import kmeans, profiles, queries, search, sql
 from learnspark.segments.cells import choose_pivots, summarize
 from learnspark.segments.silhouette import silhouettes_by_cells
+from learnspark.segments.space import learner_space
 from learnspark.segments.ward import ward_cluster, ward_labels
+from learnspark.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, frame, write_source
 
 ANSWERS = ["onboarding_country", "onboarding_goals_label", "onboarding_learn_label"]
@@ -58,6 +60,18 @@ def greedy_ward(vectors, count):
     return labels
 
 
+def least_inertia(vectors, count, starts=150):
+    """The best of many plain k-means runs."""
+    rng, distinct, results = np.random.default_rng(count), np.unique(vectors, axis=0), []
+    for _ in range(starts):
+        centres = rng.choice(distinct, count, replace=False)
+        for _ in range(12):
+            labels = (np.square(centres).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
+            centres = np.array([vectors[labels == own].mean(axis=0) for own in np.unique(labels)])
+        results.append(inertia(vectors, labels))
+    return min(results)
+
+
 def by_row(df):
     return frame(df).sort_values("row_id", ignore_index=True)
 
@@ -115,6 +129,22 @@ def test_few_cells_still_find_planted_clusters_and_their_silhouette(spark):
     assert estimate == pytest.approx(silhouettes(vectors, planted).mean(), abs=0.005)
 
 
+def test_error_bounds_hold_with_more_points_than_cells(spark, sample):
+    vectors = projected_answers(sample)[0]
+    space = learner_space(read_table(spark, sample, "onboarding_survey")).projected()
+    pivots = choose_pivots(space.points, space.points.count() // 2)
+    cells = summarize(space.points, pivots)
+
+    def labels(cluster):
+        return by_row(space.for_rows(space.points.withColumn("cluster", cluster), "cluster")).cluster
+
+    for trial in search.try_cluster_counts(space.points, pivots, cells, [2, 4, 8]):
+        assert trial.inertia <= (1.05 if trial.k == 4 else 1.15) * least_inertia(vectors, trial.k)
+        exact = silhouettes(vectors, labels(kmeans.nearest_cluster(trial.centres))).mean()
+        assert trial.silhouette == pytest.approx(exact, abs=0.02)
+    assert inertia(vectors, labels(ward_cluster(pivots, cells, 4))) <= 1.1 * inertia(vectors, greedy_ward(vectors, 4))
+
+
 def test_exact_silhouettes_equal_all_pairs(spark, source):
     rows, vectors = encoded_answers(source)
     scores = silhouettes(vectors, pd.factorize(rows.onboarding_goals_label)[0])
@@ -173,3 +203,5 @@ def test_personas_follow_the_paid_share_and_extras_the_top_answers(spark, tmp_pa
     }
     assert all(len(actions.split("\n")) == line.action_count for line in book.values() for actions in line[6:])
     assert book["A"].retention_ideas.split("\n")[-1] == book["B"].retention_ideas.split("\n")[-1]
+    extras = [actions.marketing_strategies[0] for *_, actions in profiles.EXTRA_ACTIONS.values()]
+    assert book["A"].marketing_strategies.split("\n")[3:] == extras and "goal" in extras[0]
