@@ -6,31 +6,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from learnspark.operators.neighbours import nearest
+from learnspark.operators.neighbours import PROBED_CELLS, nearest, nearest_by_probing
 
 TOP_PASSAGES = 4
-# In many dimensions a neighbour seldom lies straight across a cell border, so borders further away
-# than this share of its distance hide very few.
-APPROXIMATE_REACH = 0.4
+_HIT = ("query_id as question_id", "rank_no", "item_id as passage_id", "squared_distance")
 
 
 def top_passages(
     questions: DataFrame, passages: DataFrame, count: int = TOP_PASSAGES, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Each question's exact nearest passages in its own collection, with the passage columns in `carry`."""
-    return _retrieve(questions, passages, "collection_id", count, carry, 1.0)
+    queries, items = as_vectors(questions, passages, "collection_id", carry)
+    return nearest(queries, items, count).selectExpr(*_HIT, *carry)
 
 
-def top_passages_anywhere(questions: DataFrame, passages: DataFrame, count: int = TOP_PASSAGES) -> DataFrame:
+def top_passages_anywhere(
+    questions: DataFrame, passages: DataFrame, count: int = TOP_PASSAGES, probes: int = PROBED_CELLS
+) -> DataFrame:
     """Each question's nearest passages in all collections. Distances are true; a few neighbours may be missed."""
-    return _retrieve(questions, passages, "0", count, (), APPROXIMATE_REACH)
+    return nearest_by_probing(*as_vectors(questions, passages, "0"), count, probes).selectExpr(*_HIT)
 
 
-def _retrieve(
-    questions: DataFrame, passages: DataFrame, scope: str, count: int, carry: Sequence[str], reach_share: float
-) -> DataFrame:
+def as_vectors(
+    questions: DataFrame, passages: DataFrame, scope: str, carry: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The embedded questions, each once, and the embedded passages, as the queries and items of a search."""
     located = (f"{scope} as scope", "embedding as vector")
     queries = questions.selectExpr("question_id as query_id", *located).dropna().distinct()
-    items = passages.selectExpr("passage_id as item_id", *located, *carry).dropna(subset=["scope", "vector"])
-    hits = nearest(queries, items, count, reach_share=reach_share)
-    return hits.selectExpr("query_id as question_id", "rank_no", "item_id as passage_id", "squared_distance", *carry)
+    return queries, passages.selectExpr("passage_id as item_id", *located, *carry).dropna(subset=["scope", "vector"])

@@ -35,6 +35,11 @@ def small_sample():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_sample():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory):
     """The folder of the hand-built tables of edge cases."""

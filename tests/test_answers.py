@@ -13,9 +13,9 @@ from learnspark.answers.answering import REFUSAL, RULES, answer_prompts
 from learnspark.answers.citations import audit_replies
 from learnspark.answers.hosted import ChatService
 from learnspark.answers.prompts import build_prompts, embed_questions
-from learnspark.answers.retrieval import APPROXIMATE_REACH
+from learnspark.answers.retrieval import as_vectors
 from learnspark.operators.bounded import local_frame
-from learnspark.operators.neighbours import nearest
+from learnspark.operators.neighbours import PROBED_CELLS, nearest_by_probing, probed_cells
 from learnspark.plans.answering import answer_all
 from learnspark.sources.tables import SCHEMAS, read_table
 from learnspark.transcripts.chunks import Chunking
@@ -63,7 +63,20 @@ def test_odd_spacing_is_a_hallucination_unless_it_is_forgiven(spark):
     assert audit_replies(replies, forgive_spacing=True).first()[-4:] == (3, 1.0, False, 1.0)
 
 
-def test_search_across_courses_finds_the_true_neighbours(spark, source):
+def test_search_across_courses_compares_a_small_share_of_the_pairs(spark, large_sample):
+    tables = (read_table(spark, large_sample, name) for name in ("course_questions", "course_passages"))
+    asking, offered = as_vectors(*tables, "0")
+    visits, indexed = probed_cells(asking, offered, 4, PROBED_CELLS)
+    assert visits.join(indexed, "cell").count() < 0.25 * asking.count() * offered.count()
+
+
+def test_search_without_passages_finds_nothing(spark, empty):
+    assert queries.retrieve_across_courses_approx(spark, empty).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sample", "large_sample", "awkward"])
+def test_search_across_courses_finds_the_true_neighbours(spark, request, folder):
+    source = request.getfixturevalue(folder)
     questions, passages = (
         {row[key]: row["embedding"] for row in table_rows(source, table) if row["embedding"]}
         for table, key in (("course_questions", "question_id"), ("course_passages", "passage_id"))
@@ -72,15 +85,15 @@ def test_search_across_courses_finds_the_true_neighbours(spark, source):
     assert share_of_true_neighbours(hits, questions, passages) > 0.95
 
 
-def test_search_by_cells_keeps_its_recall_on_vectors_without_any_structure(spark):
+def test_more_probes_keep_the_recall_on_vectors_without_any_structure(spark):
     vectors = np.random.default_rng(2).normal(size=(6200, 32))
     vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()
     questions, passages = dict(enumerate(vectors[:200])), dict(enumerate(vectors[200:]))
     asking, offered = (
-        local_frame(spark, rows.items(), f"{key} bigint, vector array<double>").withColumn("scope", F.lit(0))
+        local_frame(spark, rows.items(), f"{key} bigint, vector array<double>")
         for rows, key in ((questions, "query_id"), (passages, "item_id"))
     )
-    hits = nearest(asking, offered, 4, reach_share=APPROXIMATE_REACH, block_items=2000).drop("rank_no").collect()
+    hits = nearest_by_probing(asking, offered, 4, probes=90).drop("rank_no").collect()
     assert share_of_true_neighbours(hits, questions, passages) > 0.95
 
 

@@ -210,8 +210,8 @@ def test_a_node_finds_the_one_feature_that_can_split_it():
 )
 def test_labels_of_test_rows_never_influence_a_model(spark, small_sample, monkeypatch, query):
     def with_test_labels_flipped(learners):
-        rows = hold_out(learners).rows
-        return Split(rows.withColumn("purchased", F.expr("if(subset = 'test', 1 - purchased, purchased)")))
+        rows = hold_out(learners).rows.withColumn("purchased", F.expr("if(subset = 'test', 1 - purchased, purchased)"))
+        return Split(rows, *(rows.where(F.col("subset") == side).drop("subset") for side in ("train", "test")))
 
     expected = query(spark, small_sample).select("row_id", "probability").collect()
     monkeypatch.setattr(queries, "hold_out", with_test_labels_flipped)
