@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnspark.operators.bounded import broadcast_if_small
 from learnspark.session import spread, task_count
 
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 256
+# A key that is not among so many of the heaviest holds at most an eighth of an average task.
+HOT_KEYS_PER_TASK = 8
 SAMPLED_ROWS_PER_HOT_KEY = 100
 COPIES_PER_TASK = 1_000_000
 
@@ -24,16 +26,23 @@ def lookup(
     digest = F.xxhash64(key)
     rate = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = facts.select(key).sample(rate, seed=0).groupBy(digest.alias("digest")).count()
-    heaviest = counts.where(F.col("count") >= rate * hot_rows).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    tasks = task_count(facts.sparkSession)
+    heaviest = counts.where(F.col("count") >= rate * hot_rows).orderBy(F.desc("count")).take(HOT_KEYS_PER_TASK * tasks)
     if not heaviest:
         return facts.join(dimension, key, how)
     is_hot = digest.isin([row.digest for row in heaviest])
-    salts = F.when(is_hot, task_count(facts.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, tasks).otherwise(1)
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def dimension_lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to a narrow stored table: by broadcast if it proves small, which spares the facts a scan and a shuffle."""
+    small = broadcast_if_small(dimension)
+    return lookup(facts, dimension, key, how) if small is dimension else facts.join(small, key, how)
+
+
 def surplus_rows(rows: DataFrame, stored: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Like `exceptAll`, but the copies of a much repeated row are produced by many tasks."""
     columns = rows.columns

@@ -13,7 +13,7 @@ from learnspark.operators.bounded import union_all
 
 @dataclass(frozen=True)
 class Rules:
-    """One table's rules. A foreign key maps a column to the table and column that it points to."""
+    """One table's rules. A foreign key maps an integer column to the table and column that it points to."""
 
     not_null: Sequence[str] = ()
     unique: Sequence[Sequence[str]] = ()
@@ -45,23 +45,37 @@ def count_violations(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]
 
 
 def _table_violations(rows: DataFrame, rules: Rules, tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
-    if rules.not_null:
-        nulls = rows.selectExpr(*(f"count_if({column} is null) as {column}" for column in rules.not_null))
-        yield nulls.selectExpr("'not_null' as rule", "*").unpivot("rule", None, "column_names", "violations")
+    if rules.not_null or rules.foreign_keys:
+        yield _missing_and_unknown(rows, rules, tables)
     for columns in rules.unique:
-        yield _total("unique", columns, _rows_per_value(rows, columns), "copies - 1")
-    for column, (parent, parent_column) in rules.foreign_keys.items():
-        known = tables[parent].selectExpr(f"{parent_column} as {column}")
-        orphans = _rows_per_value(rows, [column]).join(known, column, "left_anti")
-        yield _total("foreign_key", [column], orphans, "copies")
+        counted = _rows_per_value(rows, columns).selectExpr("coalesce(sum(copies - 1), 0) as violations")
+        yield counted.selectExpr("'unique' as rule", f"'{','.join(columns)}' as column_names", "violations")
+
+
+def _missing_and_unknown(rows: DataFrame, rules: Rules, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All not-null and foreign key rules, from one scan that counts rows and nulls per value of each key."""
+    keys = [f"{number}, bigint({column})" for number, column in enumerate(rules.foreign_keys or ["null"])]
+    stacked = rows.selectExpr(f"stack({len(keys)}, {', '.join(keys)}) as (_key, _value)", *rules.not_null)
+    nulls = (F.count_if(F.isnull(column)).alias(column) for column in rules.not_null)
+    counted = stacked.groupBy("_key", "_value").agg(F.count("_value").alias("_rows"), *nulls)
+    parents = [
+        tables[parent].selectExpr(f"{number} as _key", f"bigint({column}) as _value", "true as _known")
+        for number, (parent, column) in enumerate(rules.foreign_keys.values())
+    ]
+    if parents:
+        counted = counted.join(union_all(parents).distinct(), ["_key", "_value"], "left")
+    breaches = [("not_null", column, f"if(_key = 0, {column}, 0)") for column in rules.not_null]
+    breaches += [
+        ("foreign_key", column, f"if(_key = {number} and _known is null, _rows, 0)")
+        for number, column in enumerate(rules.foreign_keys)
+    ]
+    totals = ", ".join(
+        f"('{rule}' as rule, '{column}' as column_names, coalesce(sum({count}), 0) as violations)"
+        for rule, column, count in breaches
+    )
+    return counted.selectExpr(f"array({totals}) as totals").select(F.inline("totals"))
 
 
 def _rows_per_value(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     complete = rows.where(" and ".join(f"{column} is not null" for column in columns))
     return complete.groupBy(*columns).agg(F.expr("count(*) as copies"))
-
-
-def _total(rule: str, columns: Sequence[str], values: DataFrame, violations: str) -> DataFrame:
-    return values.selectExpr(
-        f"'{rule}' as rule", f"'{','.join(columns)}' as column_names", f"coalesce(sum({violations}), 0) as violations"
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnspark.functions.dates import date_key
-from learnspark.operators.joins import lookup, surplus_rows
+from learnspark.operators.joins import dimension_lookup, surplus_rows
 from learnspark.session import materialize
 from learnspark.warehouse.keys import highest, insert_unseen, laid_out, with_surrogate_keys
 from learnspark.warehouse.schema import Warehouse, with_month
@@ -31,7 +31,7 @@ def load_viewings(warehouse: Warehouse, viewings: DataFrame) -> None:
     name = "fact_watch_events"
     warehouse.recover(name)
     courses = warehouse.table("dim_course").select("course_id", "course_key")
-    facts = _with_student_keys(warehouse, usable_viewings(viewings)).join(courses, "course_id")
+    facts = dimension_lookup(_with_student_keys(warehouse, usable_viewings(viewings)), courses, "course_id")
     facts = facts.select("student_key", "course_key", "watch_date_key", "seconds_watched")
     stored = warehouse.table(name)
     last_key = highest(stored, "watch_event_key")
@@ -79,7 +79,7 @@ def merge_purchases(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
 def _purchase_facts(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
     """Unlike the KPIs, the warehouse counts a purchase with any refund date as refunded."""
     plans = warehouse.table("dim_plan").select("plan_id", "plan_key")
-    keyed = _with_student_keys(warehouse, purchases).join(plans, "plan_id", "left")
+    keyed = dimension_lookup(_with_student_keys(warehouse, purchases), plans, "plan_id", "left")
     return keyed.select(
         "purchase_id",
         "student_key",
@@ -93,4 +93,4 @@ def _purchase_facts(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
 
 
 def _with_student_keys(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    return lookup(events, warehouse.table("dim_student").select("student_id", "student_key"), "student_id")
+    return dimension_lookup(events, warehouse.table("dim_student").select("student_id", "student_key"), "student_id")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnspark.operators.ranking import shuffled_positions
-from learnspark.session import task_count
 from learnspark.warehouse.schema import MONTH, TABLES, Warehouse, with_month
 
+STUDENTS_PER_RUN = 1 << 22
+
 
 def highest(stored: DataFrame, column: str) -> int:
     """The largest stored value of a counter, or 0 before the first load."""
@@ -23,14 +24,13 @@ def with_surrogate_keys(rows: DataFrame, name: str, after: int) -> DataFrame:
 
 
 def laid_out(facts: DataFrame, name: str) -> DataFrame:
-    """Give each task an equal run of months and students, so that files are few and can be skipped.
+    """Gather each month's facts by runs of students, so that files are few and can be skipped.
 
-    The input partition breaks ties, which lets even identical rows be divided between tasks.
+    Unlike a range partitioning, this needs no sample of the rows. Spark splits a run that turns out too large.
     """
-    date_key, tasks = TABLES[name].dated_by, task_count(facts.sparkSession)
-    marked = with_month(facts, date_key).withColumn("_origin", F.spark_partition_id())
-    ranges = marked.repartitionByRange(tasks, MONTH, "student_key", "_origin").drop("_origin")
-    return ranges.sortWithinPartitions(MONTH, "student_key", date_key)
+    date_key, run = TABLES[name].dated_by, F.expr(f"student_key div {STUDENTS_PER_RUN}")
+    gathered = with_month(facts, date_key).withColumn("_run", run).hint("rebalance", MONTH, "_run").drop("_run")
+    return gathered.sortWithinPartitions(MONTH, "student_key", date_key)
 
 
 def insert_unseen(warehouse: Warehouse, name: str, rows: DataFrame) -> None:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from learnspark.operators.bounded import union_all
-from learnspark.session import run_together
+from learnspark.session import materialize, run_together
 from learnspark.sources.tables import StudentTables
 from learnspark.warehouse import dimensions, facts
 from learnspark.warehouse.audit import count_violations
@@ -33,12 +34,16 @@ def load_star(
     courses: DataFrame | None = None,
 ) -> None:
     """Load the named facts after the dimensions they point to. `plans` and `courses` give attributes by id."""
-    events = [getattr(tables, FACT_SOURCES[name]) for name in fact_names]
+    events = {name: getattr(tables, FACT_SOURCES[name]) for name in fact_names}
+    if "fact_watch_events" in events:
+        # One scan of the largest table finds both its courses and its dates.
+        span = F.min("date_watched").alias("first_watched"), F.max("date_watched").alias("last_watched")
+        events["fact_watch_events"] = materialize(tables.viewings.groupBy("course_id").agg(*span))
     loaders = {
-        "dim_date": lambda: dimensions.load_dates(warehouse, tables.students, *events),
+        "dim_date": lambda: dimensions.load_dates(warehouse, tables.students, *events.values()),
         "dim_student": lambda: dimensions.load_students(warehouse, tables.students),
         "dim_plan": lambda: dimensions.load_plans(warehouse, tables.purchases, plans),
-        "dim_course": lambda: dimensions.load_courses(warehouse, tables.viewings, courses),
+        "dim_course": lambda: dimensions.load_courses(warehouse, events["fact_watch_events"], courses),
         "fact_watch_events": lambda: facts.load_viewings(warehouse, tables.viewings),
         "fact_purchases": lambda: facts.merge_purchases(warehouse, tables.purchases),
         "fact_certificates": lambda: facts.load_certificates(warehouse, tables.certificates),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnspark.functions.numbers import rounded_ratio
-from learnspark.operators.joins import lookup
+from learnspark.operators.joins import dimension_lookup
 from learnspark.warehouse.schema import TABLES, Warehouse
 
 
@@ -16,7 +16,7 @@ def with_natural_ids(warehouse: Warehouse, name: str) -> DataFrame:
     for key, dimension in TABLES[name].points_to.items():
         if dimension != "dim_date":
             ids = warehouse.table(dimension).select(key, TABLES[dimension].natural_key)
-            facts = lookup(facts, ids, key, "left") if dimension == "dim_student" else facts.join(ids, key, "left")
+            facts = dimension_lookup(facts, ids, key, "left")
     return facts
 
 
@@ -25,7 +25,7 @@ def course_engagement_by_month(warehouse: Warehouse) -> DataFrame:
     days = warehouse.table("dim_date").selectExpr(
         "date_key as watch_date_key", "int(year_number) year_number", "int(month_number) month_number", "is_weekend"
     )
-    viewings = warehouse.table("fact_watch_events").join(days, "watch_date_key")
+    viewings = dimension_lookup(warehouse.table("fact_watch_events"), days, "watch_date_key")
     monthly = viewings.groupBy("course_key", "year_number", "month_number").agg(
         F.sum("watch_events_count").alias("watch_events"),
         F.count_distinct("student_key").alias("students"),
@@ -40,7 +40,7 @@ def plan_refunds_by_quarter(warehouse: Warehouse) -> DataFrame:
     days = warehouse.table("dim_date").selectExpr(
         "date_key as purchase_date_key", "int(year_number) year_number", "int(quarter_number) quarter_number"
     )
-    purchases = warehouse.table("fact_purchases").join(days, "purchase_date_key", "left")
+    purchases = dimension_lookup(warehouse.table("fact_purchases"), days, "purchase_date_key", "left")
     quarterly = purchases.groupBy("plan_key", "year_number", "quarter_number").agg(
         F.sum("purchase_count").alias("purchases"),
         F.count_distinct("student_key").alias("buyers"),
