@@ -34,7 +34,7 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a folder of headed CSV files, in place of an earlier run's, and return it as stored.
 
-    Null, NaN and empty text all become empty fields.
+    Null, NaN and empty text all become empty fields. One task wrote each file, so one task can read it back.
     """
     replacing(nan_as_null(df), path).options(**CSV_OPTIONS, emptyValue="").csv(path)
     return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
@@ -53,17 +53,27 @@ def read_csv(spark: SparkSession, path: str, declared: str | None = None, infer:
     stay text unless `infer` finds that all their values are numbers. All files must have the same header.
     """
     storage.require(spark, path, "CSV input")
-    options = {**CSV_OPTIONS, "enforceSchema": False, "multiLine": _has_quoted_line_breaks(spark, path)}
-    text = spark.read.options(**options).csv(path)
+    text = _csv_text(spark, path)
     types = {column.name: column.dataType for column in StructType.fromDDL(declared)} if declared else {}
     types |= _numeric_types(text, [name for name in text.columns if infer and name not in types])
     return nan_as_null(text.withColumns({name: _parsed(name, types[name]) for name in text.columns if name in types}))
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Only then must each file be read by a single task. Such a field leaves a line with an open quote."""
+def _csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """All fields as text. Only a file with a quoted line break, which leaves a quote open, is read by a single task."""
+
+    def read(multi_line: bool) -> DataFrame:
+        return spark.read.options(**CSV_OPTIONS, enforceSchema=False, multiLine=multi_line).csv(path)
+
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    open_lines = spark.read.text(path).where(quotes % 2 == 1)
+    unsplittable = [name for (name,) in open_lines.select("_metadata.file_path").distinct().collect()]
+    if not unsplittable:
+        return read(False)
+    whole, is_unsplittable = read(True), F.col("_metadata.file_path").isin(unsplittable)
+    if any(set(name) & set("\r\n") for name in whole.columns):
+        return whole
+    return read(False).where(~is_unsplittable).union(whole.where(is_unsplittable))
 
 
 def _numeric_types(text: DataFrame, names: list[str]) -> dict[str, DataType]:

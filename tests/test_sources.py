@@ -114,3 +114,13 @@ def test_an_upsert_that_stops_while_swapping_a_partition_loses_nothing(spark, ta
     table.upsert(local_frame(spark, [(1, "later", 1)], SCHEMA), ["id"])
     table.recover()
     assert_rows(table.read(), [(1, "later", 1), (2, "B", 1), (3, "c", 2), (4, "d", 3)])
+
+
+def test_only_the_files_with_quoted_line_breaks_go_to_a_single_task(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("id,note\n" + "".join(f"{n},plain\n" for n in range(3000)))
+    (tmp_path / "with break.csv").write_text('id,note\n-1,"two\nlines"\n')
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 8000)
+    rows = read_csv(session, str(tmp_path))
+    assert_rows(rows, [(-1, "two\nlines"), *((n, "plain") for n in range(3000))])
+    assert rows.where("id >= 0").selectExpr("spark_partition_id()").distinct().count() == 4
