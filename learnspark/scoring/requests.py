@@ -20,7 +20,8 @@ COUNTRY_LENGTHS = (2, 64)
 
 # Measures are read as their JSON text and the country as a variant, so a wrong type spoils only its own field.
 _RECORD_FIELDS = ", ".join([f"{COUNTRY}: variant", *(f"{name}: string" for name in MEASURES)])
-_ENVELOPE = f"bodies array<struct<records: array<struct<{_RECORD_FIELDS}>>, {_RECORD_FIELDS}>>, closed int, flaw string"
+_BODY_FIELDS = f"records: array<struct<{_RECORD_FIELDS}>>, {_RECORD_FIELDS}"
+_ENVELOPE = f"parts array<struct<{_BODY_FIELDS}, seal: string>>, flaw string"
 
 
 def check_requests(requests: DataFrame, strict: bool = False) -> DataFrame:
@@ -29,8 +30,10 @@ def check_requests(requests: DataFrame, strict: bool = False) -> DataFrame:
     A body of the wrong shape gets the single record 0 with the error 'bad_body'. With `strict`, the
     first rejected request fails the job.
     """
-    # The parser stops after the first JSON value; inside an envelope, text that trails it is noticed.
-    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":1}'))
+    # The parser would ignore text after the first JSON value, so the body goes into a list between two seals.
+    # A body that breaks out of the list loses a seal, and cannot forge one, since it is the body's own digest.
+    seal = F.concat(F.lit('{"seal":"'), F.md5("body"), F.lit('"}'))
+    envelope = F.concat(F.lit('{"parts":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
     parsed = F.from_json(envelope, _ENVELOPE, {"columnNameOfCorruptRecord": "flaw", "allowSingleQuotes": "false"})
     typed = ", ".join([f"{_country_sql()} as {COUNTRY}", *(f"{_measure_sql(name)} as {name}" for name in MEASURES)])
     records = F.expr(
@@ -79,10 +82,11 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
 
 def _sent_records_sql() -> str:
     """The records as they were sent, or null if the body has the wrong shape."""
-    body = "parsed.bodies[0]"
+    body = "parsed.parts[1]"
     return f"""
         case
-            when parsed.flaw is not null or parsed.closed is null or size(parsed.bodies) != 1 then null
+            when parsed.flaw is not null or array_size(parsed.parts) is distinct from 3 then null
+            when (parsed.parts[0].seal = md5(body) and parsed.parts[2].seal = md5(body)) is not true then null
             when {body} is null then null
             when {body}.records is not null
                 then if(size({body}.records) > 0 and forall({body}.records, r -> r is not null), {body}.records, null)

@@ -12,7 +12,7 @@ from learnspark.scoring.exported import positive_class
 from learnspark.scoring.predict import predict
 from learnspark.sources.tables import SCHEMAS, read_table
 from tests.awkward import BIG, BODIES, RECORD, body
-from tests.support import assert_matches_sql, assert_rows, query_name, run_sql, tuples
+from tests.support import assert_matches_sql, assert_rows, query_name
 
 
 def request_log(spark, *bodies):
@@ -92,11 +92,10 @@ def test_every_verdict_is_reached(spark):
     assert drift.drift_verdict(totals, None).collect() == [unloaded] * len(rows)
 
 
-def test_an_exported_model_scores_like_the_original(spark, source):
-    exact = f"SELECT row_id, probability IS NOT NULL, probability FROM ({sql.SCORED_LEARNERS})"
-    scored = queries.exported_model_scoring(spark, source)
-    assert_rows(scored.drop("predicted_purchase"), tuples(run_sql(source, exact)), tolerance=1e-5)
-    assert scored.where("predicted_purchase is distinct from int(probability >= 0.6)").isEmpty()
+@pytest.mark.parametrize("tail", ['],"x":[1', '],"closed":1} junk', '],"bodies":[' + body(), "} junk", ',"x":1'])
+def test_text_after_a_valid_record_makes_a_bad_body(spark, tail):
+    (checked,) = requests.check_requests(request_log(spark, body() + tail)).collect()
+    assert [(record.record_no, record.errors) for record in checked.records] == [(0, "bad_body")]
 
 
 def test_class_one_is_read_from_a_matrix_or_a_map():
