@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnspark.functions.numbers import rounded_ratio
+from learnspark.functions.numbers import ratio_or_zero, rounded_ratio
 from learnspark.functions.text import strip
 
 # The form of a citation, and the names of missing tags. The flags make \s Unicode's white space, and
@@ -25,6 +25,8 @@ FULL_COVERAGE = 4
 SUBSTANTIAL_LENGTH = 20
 CONFIDENCE_WITHOUT_SOURCES = 0.05
 
+QUALITY_SUMS = "requests_total bigint, latency double, accuracy double, flagged bigint"
+
 
 def tags_of(source: Column) -> tuple[Column, Column]:
     """A source's section and lecture, with a name for each that is missing."""
@@ -47,12 +49,15 @@ def extract_citations(replies: DataFrame) -> DataFrame:
 def audit_replies(replies: DataFrame, forgive_spacing: bool = False) -> DataFrame:
     """Add `citations`, their count, the share that cite a source, a hallucination flag and a confidence.
 
+    `invalid_citations` lists those that cite no source, and `citations_valid` tells whether any other is left.
     A citation has to match to the letter, or with `forgive_spacing` only in its two trimmed tags.
     """
     named, allowed = _tag_pairs() if forgive_spacing else (_matches(0), F.transform("sources", citation_of))
     cited = replies.withColumns({"citations": _matches(0), "_named": named, "_allowed": allowed})
-    valid = "size(filter(_named, citation -> array_contains(_allowed, citation)))"
-    counted = cited.withColumns({"citation_count": F.size("citations"), "_valid": F.expr(valid)})
+    invalid = F.expr("filter(citations, (_, i) -> array_contains(_allowed, _named[i]) is not true)")
+    valid = F.size("citations") - F.size("invalid_citations")
+    counts = {"citations_valid": valid > 0, "citation_count": F.size("citations"), "_valid": valid}
+    counted = cited.withColumn("invalid_citations", invalid).withColumns(counts)
     accuracy = F.coalesce(rounded_ratio("_valid", "citation_count", 4), F.lit(0.0))
     confidence = (
         COVERAGE_WEIGHT * F.least(F.size("sources") / FULL_COVERAGE, F.lit(1.0))
@@ -85,15 +90,26 @@ def quality_measures(questions: DataFrame) -> DataFrame:
     return audited.select("question_id", "asked_at", "latency_ms", "retrieval_accuracy", "hallucination_flag")
 
 
+def quality_sums(audited: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+    """Per group, the totals of `QUALITY_SUMS`, which add up across batches."""
+    return audited.groupBy(*by).agg(
+        F.expr("count(*) as requests_total"),
+        F.expr("sum(coalesce(nanvl(latency_ms, 0d), 0d)) as latency"),
+        F.expr("sum(retrieval_accuracy) as accuracy"),
+        F.expr("count_if(hallucination_flag) as flagged"),
+    )
+
+
+def quality_figures(sums: DataFrame) -> DataFrame:
+    """The means behind those totals, or 0 without any reply."""
+    totals = {"avg_latency_ms": "latency", "avg_retrieval_accuracy": "accuracy", "hallucination_rate": "flagged"}
+    means = {name: F.round(ratio_or_zero(total, "requests_total"), 4) for name, total in totals.items()}
+    return sums.withColumns(means).drop(*totals.values())
+
+
 def answer_quality(audited: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
     """Per group: the number of audited replies, their mean latency and accuracy, and the share flagged."""
-    means = {
-        "avg_latency_ms": "coalesce(nanvl(latency_ms, 0d), 0d)",
-        "avg_retrieval_accuracy": "retrieval_accuracy",
-        "hallucination_rate": "int(hallucination_flag)",
-    }
-    rounded = (f"round(coalesce(avg({value}), 0d), 4) as {name}" for name, value in means.items())
-    return audited.groupBy(*by).agg(F.count("*").alias("requests_total"), *map(F.expr, rounded))
+    return quality_figures(quality_sums(audited, by))
 
 
 def _matches(group: int) -> Column:

@@ -1,8 +1,8 @@
 """Answering in bulk through a hosted language model, paying for each distinct prompt once.
 
-Replies go into a ledger, keyed by the digest of the model and the messages. A run asks only what the
-ledger lacks, and every small task commits its replies as it ends. A stop therefore loses just the calls
-in flight, and those are repeated under the same idempotency key.
+Replies go into a ledger of JSON lines, keyed by the digest of the model and the messages, and a run asks only what
+the ledger lacks. Each reply is stored as it arrives, so a stop loses just the calls in flight. When a task ends, it
+merges its small files into one.
 """
 
 from __future__ import annotations
@@ -11,14 +11,18 @@ import json
 import math
 import os
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http import HTTPStatus
+from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +31,19 @@ from learnspark.operators.joins import lookup
 from learnspark.session import materialize
 from learnspark.sources import storage
 
-LEDGER_COLUMNS = ("prompt_key", "reply", "error")
-LEDGER_SCHEMA = ", ".join(f"{name} string" for name in LEDGER_COLUMNS)
+LEDGER_SCHEMA = "prompt_key string, reply string, latency_ms double"
 PROMPTS_PER_TASK = 500
 TIMEOUT_SECONDS = 120
 
 
+class UnansweredPrompts(RuntimeError):
+    """Some calls failed for good. All other replies are in the ledger, and a rerun asks only for the rest."""
+
+
+class MalformedReply(ValueError):
+    """The service responded, but with no message text."""
+
+
 def send_request(request: Request) -> bytes:
     """The default transport: one HTTP call, and the body of its response."""
     with urlopen(request, timeout=TIMEOUT_SECONDS) as response:
@@ -56,24 +67,60 @@ class ChatService:
     first_pause_seconds: float = 1.0
     send: Callable[[Request], bytes] = send_request
 
+    def authorization(self) -> dict[str, str]:
+        """The header that carries the access key; fails if the key is needed but not set."""
+        if not self.key_variable:
+            return {}
+        if not os.environ.get(self.key_variable):
+            raise LookupError(f"The access key is missing: set {self.key_variable} on the executors")
+        return {"Authorization": f"Bearer {os.environ[self.key_variable]}"}
+
     def ask(self, prompt_key: str, message: str) -> str:
         """One reply. Network failures, overload and rate limits are retried after doubling pauses."""
-        headers = {"Content-Type": "application/json", "Idempotency-Key": prompt_key}
-        if self.key_variable:
-            headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
+        headers = {"Content-Type": "application/json", "Idempotency-Key": prompt_key, **self.authorization()}
         messages = [{"role": "system", "content": RULES}, {"role": "user", "content": message}]
         body = json.dumps({"model": self.model, "temperature": 0, "messages": messages}).encode()
         for attempt in range(1, self.attempts + 1):
             try:
-                return json.loads(self.send(Request(self.url, body, headers)))["choices"][0]["message"]["content"]
-            except OSError as error:
+                return _message_text(self.send(Request(self.url, body, headers)))
+            except (OSError, HTTPException) as error:
                 if attempt == self.attempts or not _may_pass(error):
                     raise
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
 
 
+class _TaskLedger:
+    """One task's folder of the ledger. A retry of the task finds there what its earlier attempts were told."""
+
+    def __init__(self, uri: str) -> None:
+        self.system, self.folder = FileSystem.from_uri(uri)
+        self.system.create_dir(self.folder)
+
+    def files(self) -> list[str]:
+        listed = self.system.get_file_info(FileSelector(self.folder))
+        return [entry.path for entry in listed if entry.extension == "json"]
+
+    def entries(self, files: list[str]) -> Iterator[dict]:
+        for path in files:
+            with self.system.open_input_stream(path) as file:
+                yield from map(json.loads, file.read().splitlines())
+
+    def add(self, entries: list[dict]) -> None:
+        """Spark skips the hidden draft, so it never reads half a file."""
+        name = uuid.uuid4().hex
+        with self.system.open_output_stream(f"{self.folder}/.{name}.draft") as file:
+            file.write("".join(json.dumps(entry) + "\n" for entry in entries).encode())
+        self.system.move(f"{self.folder}/.{name}.draft", f"{self.folder}/{name}.json")
+
+    def merge(self) -> None:
+        files = self.files()
+        self.add(list(self.entries(files)))
+        for path in files:
+            self.system.delete_file(path)
+
+
 def hosted_answers(prompts: DataFrame, service: ChatService, ledger: str) -> DataFrame:
-    """Audited answers to all prompts. A prompt whose call failed has a null answer until a later run."""
+    """Audited answers to all prompts, with the `latency_ms` of their calls; or else `UnansweredPrompts`."""
     spark = prompts.sparkSession
     message = F.format_string("Question:\n%s\n\nPassages:\n%s", "question_text", "context_text")
     key = F.sha2(F.to_json(F.array(F.lit(service.model), F.lit(RULES), message)), 256)
@@ -81,35 +128,58 @@ def hosted_answers(prompts: DataFrame, service: ChatService, ledger: str) -> Dat
     storage.make_folder(spark, ledger)
 
     def replies() -> DataFrame:
-        answered = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where("reply is not null")
-        return answered.groupBy("prompt_key").agg(F.min("reply").alias("reply"))
+        entries = spark.read.schema(LEDGER_SCHEMA).options(recursiveFileLookup=True, mode="FAILFAST").json(ledger)
+        chosen = entries.groupBy("prompt_key").agg(F.min(F.struct("reply", "latency_ms")).alias("call"))
+        return chosen.select("prompt_key", "call.*")
 
     wanted = keyed.where("size(sources) > 0").select("prompt_key", message.alias("message")).distinct()
     _ask_into_ledger(materialize(wanted.join(replies(), "prompt_key", "left_anti")), service, ledger)
-    return audited_answers(lookup(keyed, replies(), "prompt_key", "left"))
+    return audited_answers(lookup(keyed, replies(), "prompt_key", "left").fillna(0.0, ["latency_ms"]), "latency_ms")
 
 
 def _ask_into_ledger(pending: DataFrame, service: ChatService, ledger: str) -> None:
-    def entry(prompt: dict) -> dict:
-        try:
-            return prompt | {"reply": service.ask(**prompt)}
-        except Exception as error:
-            return prompt | {"error": f"{type(error).__name__}: {error}"}
+    run = f"{storage.arrow_uri(pending.sparkSession, ledger)}/{uuid.uuid4().hex}"
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(dict.fromkeys(LEDGER_COLUMNS, pa.string()))
+        service.authorization()
+        own = _TaskLedger(f"{run}/{TaskContext.get().partitionId()}")
+        answered = {entry["prompt_key"] for entry in own.entries(own.files())}
+
+        def failure_of(prompt: dict) -> str | None:
+            began = time.perf_counter()
+            try:
+                reply = service.ask(**prompt)
+            except (OSError, HTTPException, MalformedReply) as error:
+                return f"{type(error).__name__}: {error}"
+            latency = 1000 * (time.perf_counter() - began)
+            own.add([{"prompt_key": prompt["prompt_key"], "reply": reply, "latency_ms": latency}])
+            return None
+
+        due = [prompt for batch in batches for prompt in batch.to_pylist() if prompt["prompt_key"] not in answered]
         with ThreadPoolExecutor(service.calls_per_task) as calls:
-            for batch in batches:
-                yield pa.RecordBatch.from_pylist(list(calls.map(entry, batch.to_pylist())), schema)
+            failures = list(filter(None, calls.map(failure_of, due)))
+        own.merge()
+        yield pa.record_batch({"failure": pa.array(failures, pa.string())})
 
     tasks = math.ceil(pending.count() / PROMPTS_PER_TASK)
     if tasks:
-        entries = pending.repartition(tasks, "prompt_key").mapInArrow(ask_all, LEDGER_SCHEMA)
-        # This committer publishes each task's file at once, instead of all files when the job ends.
-        entries.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", 2).parquet(ledger)
+        failures = pending.repartition(tasks, "prompt_key").mapInArrow(ask_all, "failure string")
+        count, example = failures.agg(F.count("*"), F.min("failure")).first()
+        if count:
+            raise UnansweredPrompts(f"{count:,} prompts got no reply, for example: {example}")
+
+
+def _message_text(response: bytes) -> str:
+    try:
+        match json.loads(response):
+            case {"choices": [{"message": {"content": str(text)}}, *_]}:
+                return text
+    except ValueError as error:
+        raise MalformedReply("the response is not JSON") from error
+    raise MalformedReply("the response holds no message")
 
 
-def _may_pass(error: OSError) -> bool:
+def _may_pass(error: Exception) -> bool:
     if not isinstance(error, HTTPError):
         return True
     return error.code == HTTPStatus.TOO_MANY_REQUESTS or error.code >= HTTPStatus.INTERNAL_SERVER_ERROR

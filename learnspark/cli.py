@@ -10,31 +10,31 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from learnspark.answers.answering import quote_nearest_passage
+from learnspark.answers.answering import Answerer, quote_nearest_passage
 from learnspark.answers.hosted import ChatService
 from learnspark.config import DEFAULTS, Settings, load_settings
 from learnspark.experiments import jobs
 from learnspark.experiments.statistics import BASELINE_SCENARIO
 from learnspark.lineage import manifest
-from learnspark.models.bundle import ModelBundle
-from learnspark.models.export import export_onnx
 from learnspark.models.store import ModelStore
-from learnspark.plans import answering, inference, reporting, retraining, segmentation, training
+from learnspark.plans import answering, backfill, inference, reporting, retraining, segmentation, training
 from learnspark.plans.release import release as run_release
 from learnspark.plans.study import run_study
+from learnspark.scoring.exported import score_with_file
 from learnspark.session import build_session
 from learnspark.sources.formats import write_table
 from learnspark.sources.tables import read_table, stream_student_tables, stream_table, table_path
-from learnspark.streaming import activity, indexing, monitors, serving
+from learnspark.streaming import activity, indexing, monitors, services, serving
 from learnspark.transcripts.chunks import Chunking
 from learnspark.transcripts.cleaning import WORD_FIXES
-from learnspark.transcripts.extraction import extract_pages, python_extractor, text_pages, unreadable_files
+from learnspark.transcripts.extraction import extract_pages, pdf_extractor, text_pages, unreadable_files
 from learnspark.transcripts.index import DEFAULT_SHARDS, ChunkIndex
-from learnspark.transcripts.pdf import pdf_pages
 from learnspark.transcripts.tokens import byte_pair_tokenizer
 
 Job = Callable[..., DataFrame | StreamingQuery | None]
@@ -76,40 +76,56 @@ def study(spark: SparkSession, config: str, output: str) -> DataFrame:
 
 
 @job
-def predict(spark: SparkSession, learners_csv: str, model_folder: str, output: str) -> DataFrame:
+def predict(
+    spark: SparkSession, learners_csv: str, model_folder: str, output: str, config: str | None = None
+) -> DataFrame:
     """Score CSV files of learners."""
-    return inference.predict_csv(spark, learners_csv, model_folder, output)
+    return inference.predict_csv(spark, learners_csv, model_folder, output, _settings(spark, config))
 
 
 @job
-def infer(spark: SparkSession, source: str, model_folder: str, output: str, mode: str = "both") -> DataFrame:
+def infer(
+    spark: SparkSession, source: str, model_folder: str, output: str, mode: str = "both", config: str | None = None
+) -> DataFrame:
     """Score the learners in the mode batch, stream or both."""
-    return inference.run_inference(spark, source, model_folder, output, mode)
+    return inference.run_inference(spark, source, model_folder, output, mode, _settings(spark, config))
+
+
+@job
+def score_onnx(spark: SparkSession, source: str, onnx_file: str, output: str, threshold: float = 0.5) -> DataFrame:
+    """Score the learners with a model in the ONNX exchange format."""
+    return write_table(score_with_file(read_table(spark, source, "purchase_training"), onnx_file, threshold), output)
 
 
 @job
-def export(spark: SparkSession, model_folder: str, onnx_file: str) -> None:
-    """Write a saved model as a portable ONNX file."""
-    export_onnx(spark, ModelBundle.load(spark, model_folder).model, onnx_file)
+def rescore(spark: SparkSession, log: str, model_folder: str, output: str, config: str | None = None) -> DataFrame:
+    """Score a prediction log again with a new model, and report the changed decisions per day."""
+    return backfill.rescore_log(spark, log, model_folder, output, _settings(spark, config))
 
 
 @job
-def publish(spark: SparkSession, model_folder: str, store: str) -> None:
+def publish(spark: SparkSession, model_folder: str, store: str, config: str | None = None) -> None:
     """Make a model folder, which must then stay as it is, the active version of a model store."""
-    ModelStore(spark, store).publish(model_folder)
+    ModelStore(spark, store, _settings(spark, config)).publish(model_folder)
 
 
 @job
 def retrain(spark: SparkSession, source: str, store: str, config: str) -> DataFrame:
     """Publish a new model version if the requests have drifted."""
     requests, settings = read_table(spark, source, "scoring_requests"), load_settings(spark, config)
-    return retraining.retrain_if_drifted(ModelStore(spark, store), requests, settings)
+    return retraining.retrain_if_drifted(ModelStore(spark, store, settings), requests, settings)
 
 
 @job
-def release(spark: SparkSession, source: str, output: str, config: str | None = None) -> DataFrame:
+def release(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    config: str | None = None,
+    exporter: str = "learnspark.plans.release:export_saved_copy",
+) -> DataFrame:
     """Train, export and verify a model, stopping at the first failed gate."""
-    return run_release(spark, source, output, _settings(spark, config))
+    return run_release(spark, source, output, _settings(spark, config), exporter=resolve_name(exporter))
 
 
 @job
@@ -139,7 +155,7 @@ def verify_lineage(spark: SparkSession, lineage: str, report: str) -> DataFrame:
 @job
 def extract(spark: SparkSession, folder: str, output: str, pdf: bool = False) -> DataFrame:
     """Read text or PDF transcripts into the pages table of the source folder `output`; show the unreadable."""
-    pages = extract_pages(spark, folder, output, python_extractor(pdf_pages) if pdf else text_pages)
+    pages = extract_pages(spark, folder, output, pdf_extractor() if pdf else text_pages)
     write_table(pages.selectExpr("doc_id", "page_position as page_no", "text"), table_path(output, "transcript_pages"))
     return unreadable_files(spark, output)
 
@@ -163,29 +179,45 @@ def answer(
     spark: SparkSession,
     source: str,
     output: str,
+    index: str | None = None,
     url: str | None = None,
     model: str | None = None,
     key_variable: str | None = None,
 ) -> DataFrame:
-    """Answer the course questions, through the hosted model at `url` or else by quoting a passage."""
-    questions, passages = (read_table(spark, source, name) for name in ("course_questions", "course_passages"))
-    answerer = ChatService(url, model, key_variable) if url else quote_nearest_passage
-    return answering.answer_all(questions, passages, output, answerer)
+    """Answer the questions from the course passages or an index, through the model at `url` or else by quoting."""
+    questions, answerer = read_table(spark, source, "course_questions"), _answerer(url, model, key_variable)
+    if index is None:
+        return answering.answer_all(questions, read_table(spark, source, "course_passages"), output, answerer)
+    stored = ChunkIndex(spark, index)
+    stored.require_built()
+    passages = stored.as_passages(read_table(spark, source, "course_transcripts"))
+    return answering.answer_all(questions, passages, output, answerer, stored.encoder)
 
 
 @job
-def serve(
-    spark: SparkSession, source: str, model_folder: str, output: str, every: str | None = None
-) -> StreamingQuery:
-    """Stream: validate and score prediction requests into a log."""
-    return serving.serve_requests(stream_table(spark, source, "scoring_requests"), model_folder, output, every)
+def serve(spark: SparkSession, source: str, config: str, output: str, every: str | None = None) -> StreamingQuery:
+    """Stream: validate and score prediction requests into a log, and judge drift from what was served."""
+    return services.run_prediction_service(stream_table(spark, source, "scoring_requests"), config, output, every)
 
 
 @job
-def serve_answers(spark: SparkSession, source: str, output: str, every: str | None = None) -> StreamingQuery:
-    """Stream: answer arriving questions into a log, by quoting the nearest passage."""
-    questions, passages = stream_table(spark, source, "course_questions"), read_table(spark, source, "course_passages")
-    return serving.serve_questions(questions, passages, output, interval=every)
+def serve_answers(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    index: str | None = None,
+    url: str | None = None,
+    model: str | None = None,
+    key_variable: str | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Stream: answer arriving questions into a log. With an index, also track these answers' latency and quality."""
+    questions, answerer = stream_table(spark, source, "course_questions"), _answerer(url, model, key_variable)
+    if index is None:
+        passages = partial(read_table, spark, source, "course_passages")
+        return serving.serve_questions(questions, passages, output, answerer, every)
+    links = read_table(spark, source, "course_transcripts")
+    return services.run_answer_service(questions, ChunkIndex(spark, index), links, output, answerer, every)
 
 
 @job
@@ -285,6 +317,10 @@ def _settings(spark: SparkSession, config: str | None) -> Settings:
     return load_settings(spark, config) if config else DEFAULTS
 
 
+def _answerer(url: str | None, model: str | None, key_variable: str | None) -> Answerer | ChatService:
+    return ChatService(url, model, key_variable) if url else quote_nearest_passage
+
+
 def _chunk_index(spark: SparkSession, location: str, vocabulary: str | None, clean: bool, shards: int) -> ChunkIndex:
     chunking = Chunking(byte_pair_tokenizer(spark, vocabulary), WORD_FIXES if clean else None)
     return ChunkIndex(spark, location, chunking, shards=shards)

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from learnspark.sources import storage
 
+SVM_KERNELS = ("rbf", "linear")
+
 
 def _setting(key: str, default: Any) -> Any:
     return field(default=default, metadata={"key": key})
@@ -25,6 +27,11 @@ class Settings:
     target: str = _setting("data.target", "purchased")
     test_size: float = _setting("data.test_size", 0.2)
     model_dir: str = _setting("artifacts.model_dir", "artifacts")
+    model_file: str = _setting("artifacts.model_file", "model")
+    threshold_file: str = _setting("artifacts.threshold_file", "threshold.txt")
+    metrics_file: str = _setting("artifacts.metrics_file", "metrics.json")
+    baseline_file: str = _setting("artifacts.drift_baseline_file", "drift_baseline.json")
+    lineage_file: str = _setting("artifacts.lineage_file", "lineage.json")
 
     epsilon: float = _setting("features.epsilon", 1e-6)
     minutes_watched_weight: float = _setting("features.engagement.minutes_watched_weight", 0.6)
@@ -36,6 +43,7 @@ class Settings:
     logistic_max_iter: int = _setting("models.logistic_regression.max_iter", 2000)
     knn_neighbours: int = _setting("models.knn.n_neighbors", 7)
     svm_c: float = _setting("models.svm.C", 1.0)
+    svm_kernel: str = _setting("models.svm.kernel", "rbf")
     svm_gamma: str = _setting("models.svm.gamma", "scale")
     svm_landmarks: int = _setting("models.svm.landmarks", 256)
     tree_max_depth: int = _setting("models.decision_tree.max_depth", 8)
@@ -49,6 +57,7 @@ class Settings:
     shapley_walks: int = _setting("explanations.walks", 600)
     segment_cells: int = _setting("segments.cells", 4096)
 
+    prediction_log: str = _setting("monitoring.prediction_log_file", "")
     drift_min_samples: int = _setting("monitoring.drift_min_samples", 50)
     drift_z: float = _setting("monitoring.drift_zscore_threshold", 3.0)
     drift_min_features: int = _setting("monitoring.drift_min_features", 2)
@@ -57,6 +66,10 @@ class Settings:
     parity_abs_tolerance: float = _setting("benchmarking.parity_abs_tolerance", 0.04)
     parity_mean_tolerance: float = _setting("benchmarking.parity_mean_tolerance", 0.01)
 
+    def __post_init__(self) -> None:
+        if self.svm_kernel not in SVM_KERNELS:
+            raise ValueError(f"The SVM kernel must be one of {SVM_KERNELS}, not {self.svm_kernel!r}")
+
     @classmethod
     def from_mapping(cls, document: dict) -> Settings:
         """Take the values that a nested mapping sets; unknown keys are ignored."""

@@ -7,16 +7,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from learnspark.config import DEFAULTS, Settings
 from learnspark.models.bundle import ModelBundle
 from learnspark.sources import storage
 
 
 @dataclass(frozen=True)
 class ModelStore:
-    """The newest published version is the active one; earlier ones stay loadable."""
+    """The newest published version is the active one; earlier ones stay loadable. `names` names their files."""
 
     spark: SparkSession
     root: str
+    names: Settings = DEFAULTS
 
     def versions(self) -> list[int]:
         names = storage.children(self.spark, f"{self.root}/versions")
@@ -37,7 +39,7 @@ class ModelStore:
 
     def load(self, version: int | None = None) -> ModelBundle:
         """A version, by default the active one."""
-        return ModelBundle.load(self.spark, self.folder(version or self.active_version()))
+        return ModelBundle.load(self.spark, self.folder(version or self.active_version()), self.names)
 
     def new_folder(self) -> str:
         """A place to write a candidate's artifacts, which no reader sees until it is published."""
@@ -45,7 +47,7 @@ class ModelStore:
 
     def publish(self, folder: str, **notes: object) -> int:
         """Make a model folder the active version, after checking that it can be loaded."""
-        ModelBundle.load(self.spark, folder)
+        ModelBundle.load(self.spark, folder, self.names)
         version = max(self.versions(), default=0) + 1
         record = {"version": version, "folder": storage.qualified(self.spark, folder), **notes}
         storage.write_json(self.spark, f"{self.root}/versions/{version}.json", record)

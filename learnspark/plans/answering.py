@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from learnspark.answers.answering import Answerer, answer_prompts, quote_nearest_passage
+from learnspark.answers.answering import Answerer, answer_prompts, quote_nearest_passage, timed
 from learnspark.answers.hosted import ChatService, hosted_answers
-from learnspark.answers.prompts import build_prompts, invalid_questions
+from learnspark.answers.prompts import build_prompts, embed_questions, invalid_questions
+from learnspark.session import materialize
 from learnspark.sources.formats import write_table
+from learnspark.transcripts.embedding import TextEncoder
 
 
 def answer_all(
@@ -15,13 +17,29 @@ def answer_all(
     passages: DataFrame,
     output: str,
     answerer: Answerer | ChatService | None = quote_nearest_passage,
+    encoder: TextEncoder | None = None,
 ) -> DataFrame:
     """Quarantine the invalid questions, answer the others, and return the answers as stored.
 
+    With the `encoder` of the passages, questions are embedded anew instead of by their stored vectors.
     With a `ChatService`, a later run on the same `output` asks only what is still unanswered.
     """
     write_table(invalid_questions(questions), f"{output}/invalid_questions")
-    prompts = build_prompts(questions, passages)
+    return write_table(answer_valid(questions, passages, output, answerer, encoder), f"{output}/answers")
+
+
+def answer_valid(
+    questions: DataFrame,
+    passages: DataFrame,
+    output: str,
+    answerer: Answerer | ChatService | None,
+    encoder: TextEncoder | None,
+) -> DataFrame:
+    """The audited and timed answer to each valid question."""
+
+    def prompts() -> DataFrame:
+        return build_prompts(materialize(embed_questions(questions, encoder)) if encoder else questions, passages)
+
     if isinstance(answerer, ChatService):
-        return write_table(hosted_answers(prompts, answerer, f"{output}/ledger"), f"{output}/answers")
-    return write_table(answer_prompts(prompts, answerer), f"{output}/answers")
+        return hosted_answers(prompts(), answerer, f"{output}/ledger")
+    return timed(lambda: answer_prompts(prompts(), answerer))

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from learnspark.answers.prompts import embed_questions
+from learnspark.answers.answering import ANSWER_DETAILS
 from learnspark.config import Settings
 from learnspark.models.starter import save_starter_bundle
 from learnspark.models.store import ModelStore
@@ -16,12 +15,10 @@ from learnspark.plans.reporting import load_warehouse, publish_kpis
 from learnspark.plans.retraining import retrain_if_drifted
 from learnspark.plans.study import run_study
 from learnspark.scoring.drift import fit_baseline
-from learnspark.session import materialize, scratch_folder
+from learnspark.session import scratch_folder
 from learnspark.sources.tables import read_table, table_path
-from learnspark.transcripts.chunks import Chunking
-from learnspark.transcripts.cleaning import WORD_FIXES
-from learnspark.transcripts.index import ChunkIndex
-from learnspark.transcripts.tokens import byte_pair_tokenizer
+from learnspark.transcripts.index import chunk_ids
+from learnspark.transcripts.queries import build_index
 
 
 def kpi_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,17 +45,15 @@ def batch_and_stream_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
 def answer_questions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer every valid question by quoting its nearest passage, and audit the answers."""
     questions, passages = (read_table(spark, sf_dir, name) for name in ("course_questions", "course_passages"))
-    return answer_all(questions, passages, scratch_folder(spark, "answers")).drop("citations")
+    return answer_all(questions, passages, scratch_folder(spark, "answers")).drop(*ANSWER_DETAILS)
 
 
 def answer_from_transcripts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Index the transcripts, embed each valid question's text likewise, and answer it from any of them."""
-    output, everything = scratch_folder(spark, "answers"), F.lit(0)
-    index = ChunkIndex(spark, f"{output}/index", Chunking(byte_pair_tokenizer(spark), WORD_FIXES))
-    index.replace_documents(read_table(spark, sf_dir, "transcript_pages"))
-    questions = read_table(spark, sf_dir, "course_questions").withColumn("collection_id", everything)
-    embedded = materialize(embed_questions(questions, index.encoder))
-    return answer_all(embedded, index.as_passages(everything), output).drop("citations")
+    """Index the transcripts, and answer each valid question from the nearest chunks of its own course."""
+    index, questions = build_index(spark, sf_dir), read_table(spark, sf_dir, "course_questions")
+    passages = index.as_passages(read_table(spark, sf_dir, "course_transcripts"))
+    answers = answer_all(questions, passages, scratch_folder(spark, "answers"), encoder=index.encoder)
+    return answers.withColumn("chunk_ids", chunk_ids("sources.passage_id")).drop("top_passage_id", *ANSWER_DETAILS)
 
 
 def retrain_on_drift(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -57,6 +57,6 @@ def _publish_new_version(store: ModelStore, settings: Settings, classifier: Clas
     scores = held_out_scores(model, learners)
     threshold = tune_threshold(scores, target_precision=settings.target_precision).first().threshold
     fit = quality(scores).first()
-    ModelBundle(model, threshold, fit_baseline(learners, settings)).save(spark, folder)
+    ModelBundle(model, threshold, fit_baseline(learners, settings)).save(spark, folder, settings)
     record_model_lineage(spark, settings, save_settings(spark, settings, folder))
     return store.publish(folder, evidence=evidence, training_rows=fit.examples, training_roc_auc=fit.roc_auc)

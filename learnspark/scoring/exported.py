@@ -16,6 +16,7 @@ from learnspark.features.engineered import DERIVED, with_derived_features
 from learnspark.functions.columns import quoted
 from learnspark.functions.numbers import number_sql
 from learnspark.profiling.summaries import column_roles
+from learnspark.scoring.predict import predict
 from learnspark.sources import storage
 
 # Tensors cannot hold null, and empty text may be a category of its own.
@@ -77,3 +78,10 @@ def _open(content: bytes) -> Any:
     # Spark already runs one task per core.
     options.intra_op_num_threads = 1
     return onnxruntime.InferenceSession(content, options, providers=["CPUExecutionProvider"])
+
+
+def score_with_file(learners: DataFrame, model_file: str, threshold: float) -> DataFrame:
+    """Each learner's probability and class under an ONNX file. Those who lack an input are not `scored`."""
+    model = ExportedModel(learners.sparkSession, model_file)
+    scored = predict(learners, model, threshold, ("probability", "predicted_purchase"))
+    return scored.selectExpr("row_id", "probability is not null as scored", "probability", "predicted_purchase")

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnspark.models.export import export_onnx
 from learnspark.models.starter import STARTER_THRESHOLD, starter_model
 from learnspark.scoring import delivery, drift, requests
-from learnspark.scoring.exported import ExportedModel
 from learnspark.scoring.predict import near_threshold, predict
 from learnspark.session import scratch_folder
 from learnspark.sources.formats import publish_json, read_published
@@ -20,16 +18,6 @@ def validate_scoring_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return requests.sort_requests(read_table(spark, sf_dir, "scoring_requests"), scratch_folder(spark, "requests"))
 
 
-def exported_model_scoring(spark: SparkSession, sf_dir: str, model_file: str | None = None) -> DataFrame:
-    """Every learner scored with an ONNX file, by default an export of the starter model."""
-    if model_file is None:
-        model_file = f"{scratch_folder(spark, 'export')}/model.onnx"
-        export_onnx(spark, starter_model(), model_file)
-    learners, model = read_table(spark, sf_dir, "purchase_training"), ExportedModel(spark, model_file)
-    scored = predict(learners, model, STARTER_THRESHOLD, ("probability", "predicted_purchase"))
-    return scored.selectExpr("row_id", "probability is not null as scored", "probability", "predicted_purchase")
-
-
 def near_threshold_outreach(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each country's twenty non-buyers whom the starter model puts closest below its threshold."""
     return near_threshold(read_table(spark, sf_dir, "purchase_training"), starter_model(), STARTER_THRESHOLD)

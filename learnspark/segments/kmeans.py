@@ -14,7 +14,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from learnspark.config import DEFAULTS
 from learnspark.operators.vectors import (

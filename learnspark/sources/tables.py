@@ -39,6 +39,7 @@ SCHEMAS = {
         "question_title string, question_body string, embedding array<float>, "
         "sources array<struct<section: string, lecture: string>>, reply string, latency_ms double"
     ),
+    "course_transcripts": "doc_id bigint, collection_id bigint",
 }
 STUDENT_TABLE_NAMES = ("student_info", "student_video_watched", "student_purchases", "student_certificates")
 MICRO_BATCH_BYTES = 64 * 2**30

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from learnspark.kpi import metrics
 from learnspark.operators.joins import lookup
 from learnspark.sources.formats import publish_json, read_published
+from learnspark.sources.journal import JournaledTable
 from learnspark.sources.tables import StudentTables
 from learnspark.sources.upsert import PartitionedTable
 from learnspark.streaming.runner import first_copies, start
@@ -81,15 +82,15 @@ def track_daily_viewing(
             F.sum("seconds_watched").alias("seconds_watched"), F.count("*").alias("watch_events_count")
         )
         known = lookup(days, students.select("student_id"), "student_id", "left_semi")
-        table.upsert(added_to_stored(table, with_month(known, "watch_date_key"), DAILY_GRAIN, batch_id), DAILY_GRAIN)
+        table.upsert(added_to_stored(table, with_month(known, "watch_date_key"), DAILY_GRAIN, batch_id))
 
     return start(usable_viewings(viewings), on_batch, output, interval=interval)
 
 
-def daily_viewing_table(spark: SparkSession, output: str) -> PartitionedTable:
+def daily_viewing_table(spark: SparkSession, output: str) -> JournaledTable:
     """The table that `track_daily_viewing` keeps."""
     schema = (
         "student_id bigint, course_id bigint, watch_date_key int, seconds_watched bigint, watch_events_count bigint, "
         f"{LAST_BATCH} bigint, {MONTH} int"
     )
-    return PartitionedTable(spark, f"{output}/fact_daily_watch", schema, MONTH)
+    return JournaledTable(PartitionedTable(spark, f"{output}/fact_daily_watch", schema, MONTH), DAILY_GRAIN)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from learnspark.operators.bounded import broadcast_if_small
-from learnspark.operators.joins import lookup
+from learnspark.operators.joins import dimension_lookup
 from learnspark.sources import storage
 from learnspark.sources.formats import write_table
-from learnspark.streaming.runner import first_copies, start
+from learnspark.streaming.runner import start
 from learnspark.transcripts.index import ChunkIndex
 
 PAGE_COLUMNS = "doc_id bigint, page_no int, text string"
@@ -25,16 +24,22 @@ def refresh_index(pages: DataFrame, index: ChunkIndex, interval: str | None = No
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new_pages = write_table(batch, f"{index.location}/pages/batch={batch_id}")
         if not new_pages.isEmpty():
-            grown = broadcast_if_small(new_pages.select("doc_id").distinct())
-            index.replace_documents(lookup(archived_pages(index), grown, "doc_id", "left_semi"))
+            index.replace_documents(_pages_of(index, new_pages.select("doc_id").distinct()))
 
-    return start(first_copies(pages, ["doc_id", "page_no"]), on_batch, index.location, interval=interval)
+    return start(pages.dropDuplicates(["doc_id", "page_no"]), on_batch, index.location, interval=interval)
 
 
 def archived_pages(index: ChunkIndex) -> DataFrame:
-    """Every page that the stream has delivered, once."""
+    """Every page that the stream has delivered, once, with the `batch` that brought it."""
     storage.make_folder(index.spark, f"{index.location}/pages")
-    return index.spark.read.schema(PAGE_COLUMNS).parquet(f"{index.location}/pages").drop("batch")
+    return index.spark.read.schema(f"{PAGE_COLUMNS}, batch bigint").parquet(f"{index.location}/pages")
+
+
+def _pages_of(index: ChunkIndex, documents: DataFrame) -> DataFrame:
+    """All pages of some documents. The archive's ids tell which batches hold any, and only their texts are read."""
+    pages = dimension_lookup(archived_pages(index), documents, "doc_id", "left_semi")
+    batches = pages.select("batch").distinct().toArrow()["batch"].to_pylist()
+    return pages.where(F.col("batch").isin(batches)).drop("batch")
 
 
 def index_contents(index: ChunkIndex) -> DataFrame:

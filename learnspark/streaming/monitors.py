@@ -25,7 +25,7 @@ def monitor_drift(
     requests: DataFrame, model_folder: str, output: str, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> StreamingQuery:
     """Publish the verdict on all valid requests so far: at the start, and after every batch."""
-    bundle = ModelBundle.load(requests.sparkSession, model_folder)
+    bundle = ModelBundle.load(requests.sparkSession, model_folder, settings)
     totals = GrandTotals(requests.sparkSession, f"{output}/totals.json", TOTALS_SCHEMA)
 
     def publish() -> None:
@@ -36,7 +36,7 @@ def monitor_drift(
         publish()
 
     publish()
-    return start(first_copies(requests, ["request_id"]), on_batch, output, interval=interval)
+    return start(requests.dropDuplicates(["request_id"]), on_batch, output, interval=interval)
 
 
 def current_drift_verdict(spark: SparkSession, output: str) -> DataFrame:
@@ -48,7 +48,7 @@ def monitor_daily_drift(
     requests: DataFrame, model_folder: str, output: str, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> StreamingQuery:
     """Keep totals and a verdict per day, so that old traffic hides no new shift. Late requests revise their day."""
-    bundle = ModelBundle.load(requests.sparkSession, model_folder)
+    bundle = ModelBundle.load(requests.sparkSession, model_folder, settings)
     table = daily_drift_table(requests.sparkSession, output)
     day = [F.expr("date(received_at) as request_date"), F.expr(f"year(received_at) as {REQUEST_YEAR}")]
 
@@ -57,7 +57,7 @@ def monitor_daily_drift(
         days = added_to_stored(table, sums, ["request_date"], batch_id)
         table.upsert(drift_verdict(days, bundle.baseline, days.columns, settings), ["request_date"])
 
-    return start(first_copies(requests, ["request_id"]), on_batch, output, interval=interval)
+    return start(requests.dropDuplicates(["request_id"]), on_batch, output, interval=interval)
 
 
 def daily_drift_table(spark: SparkSession, output: str) -> PartitionedTable:

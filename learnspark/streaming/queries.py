@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnspark.answers.answering import ANSWER_DETAILS
 from learnspark.models.starter import save_starter_bundle
 from learnspark.scoring.drift import fit_baseline
 from learnspark.session import scratch_folder
 from learnspark.sources.tables import read_table, stream_student_tables, stream_table
-from learnspark.streaming import activity, indexing, monitors, serving
+from learnspark.streaming import activity, indexing, monitors, services, serving
 from learnspark.streaming.totals import LAST_BATCH
 from learnspark.transcripts.chunks import Chunking
-from learnspark.transcripts.index import ChunkIndex
+from learnspark.transcripts.index import CHUNK_ID, ChunkIndex, chunk_ids
+from learnspark.transcripts.queries import build_index
 from learnspark.transcripts.tokens import byte_pair_tokenizer
 
 
@@ -51,9 +55,21 @@ def serve_prediction_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def serve_answer_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The answer log after quoting the nearest passage to every question of the stream."""
-    output, passages = scratch_folder(spark, "answering"), read_table(spark, sf_dir, "course_passages")
+    output, passages = scratch_folder(spark, "answering"), partial(read_table, spark, sf_dir, "course_passages")
     serving.serve_questions(stream_table(spark, sf_dir, "course_questions"), passages, output).awaitTermination()
-    return serving.answer_log(spark, output).drop("citations")
+    return serving.answer_log(spark, output).drop(*ANSWER_DETAILS)
+
+
+def monitor_served_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every answer that the question service logged from the transcript index, beside its monitor's last figures."""
+    output, links = scratch_folder(spark, "answer-service"), read_table(spark, sf_dir, "course_transcripts")
+    questions = stream_table(spark, sf_dir, "course_questions")
+    services.run_answer_service(questions, build_index(spark, sf_dir), links, output).awaitTermination()
+    figures = monitors.current_answer_quality(spark, output)
+    published = (F.lit(value).cast(kind).alias(name) for (name, kind), value in zip(figures.dtypes, figures.first()))
+    measures = ("retrieval_accuracy", "hallucination_flag", "latency_ms")
+    log = serving.answer_log(spark, output, CHUNK_ID)
+    return log.select("question_id", chunk_ids("sources.passage_id").alias("chunk_ids"), *measures, *published)
 
 
 def drift_verdict_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

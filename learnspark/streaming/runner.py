@@ -43,10 +43,11 @@ def start(
 
 
 def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key over the stream's whole life.
+    """Keep one narrow row per key over the stream's whole life.
 
     Streaming `dropDuplicates` has no map-side step, so copies are first thinned where they are read.
-    Otherwise every row of a very busy key would be shuffled to the same task.
+    Otherwise every row of a very busy key would be shuffled to the same task. Wide rows that merely get
+    redelivered are not worth this trip through Python; use `dropDuplicates` alone for them.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,10 +59,20 @@ def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema.toNullable()).dropDuplicates(list(keys))
 
 
-def append_to_log(rows: DataFrame, log: str, batch_id: int) -> None:
-    """Add JSON lines to a log. A batch has its own folder, so delivering it again repeats no line."""
-    folder = f"{log}/batch={batch_id}"
-    replacing(rows, folder).options(ignoreNullFields=False, timeZone="UTC").json(folder)
+def append_to_log(rows: DataFrame, log: str, batch_id: int) -> DataFrame:
+    """Add a batch's JSON lines to a log, in a folder of its own, and return them as logged.
+
+    Once they are complete they never change, even if the batch is delivered again to another model.
+    """
+    spark, folder = rows.sparkSession, f"{log}/batch={batch_id}"
+    marker = f"{log}/_logged/{batch_id}"
+    stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+    if not storage.exists(spark, marker):
+        replacing(rows, folder).options(ignoreNullFields=False, timeZone="UTC").json(folder)
+        storage.write_text(spark, marker, stream_id)
+    elif storage.read_text(spark, marker) != stream_id:
+        raise FileExistsError(f"The log {log!r} belongs to a stream with another checkpoint")
+    return spark.read.schema(rows.schema).option("mode", "FAILFAST").json(folder)
 
 
 def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:

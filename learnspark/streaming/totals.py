@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from learnspark.operators.bounded import local_frame
 from learnspark.session import materialize
 from learnspark.sources import storage
+from learnspark.sources.journal import JournaledTable
 from learnspark.sources.upsert import PartitionedTable
 
 LAST_BATCH = "last_batch"
@@ -40,7 +41,9 @@ class GrandTotals:
         return storage.read_json(self.spark, self.path) if storage.exists(self.spark, self.path) else {}
 
 
-def added_to_stored(table: PartitionedTable, sums: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+def added_to_stored(
+    table: PartitionedTable | JournaledTable, sums: DataFrame, keys: Sequence[str], batch_id: int
+) -> DataFrame:
     """The rows to upsert so that `table` includes a batch's sums per key. The table is the only state."""
     table.recover()
     stamp = F.lit(batch_id).cast("bigint")

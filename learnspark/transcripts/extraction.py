@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -38,6 +39,13 @@ def python_extractor(extract: Callable[[bytes], list[str]]) -> PageExtractor:
     return F.arrow_udf(outcomes, "pages array<string>, error string")
 
 
+def pdf_extractor() -> PageExtractor:
+    """An extractor of PDF files. It needs pypdf, here and on the executors."""
+    from pypdf import PdfReader
+
+    return python_extractor(lambda content: [page.extract_text() for page in PdfReader(io.BytesIO(content)).pages])
+
+
 def extract_pages(spark: SparkSession, folder: str, output: str, extractor: PageExtractor = text_pages) -> DataFrame:
     """Extract every file once into a table under `output`, and return one row per page.
 

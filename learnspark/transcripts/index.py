@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnspark.operators.joins import dimension_lookup
 from learnspark.sources import storage
+from learnspark.sources.journal import JournaledTable
 from learnspark.sources.upsert import PartitionedTable
 from learnspark.transcripts.blocks import TAGS
 from learnspark.transcripts.chunks import Chunking, chunk_pages
@@ -15,6 +17,7 @@ from learnspark.transcripts.embedding import TextEncoder, embed, hashed_bag_of_w
 
 SHARD = "shard"
 DEFAULT_SHARDS = 16
+CHUNK_ID = "struct<doc_id: bigint, block_no: int, chunk_no: int>"
 INDEX_COLUMNS = (
     "doc_id bigint, block_no int, chunk_no int, section string, lecture string, topic string, token_count int, "
     f"text string, embedding array<float>, {SHARD} int"
@@ -23,14 +26,14 @@ INDEX_COLUMNS = (
 
 @dataclass(frozen=True)
 class ChunkIndex:
-    """Documents are hashed into `shards` partitions; more of them make a refresh rewrite less.
+    """Documents are hashed into `shards` partitions. A refresh writes only the chunks of its own documents.
 
     The chunking, encoder and shard count must stay the same for the life of an index.
     """
 
     spark: SparkSession
     location: str
-    chunking: Chunking
+    chunking: Chunking = Chunking()
     encoder: TextEncoder = hashed_bag_of_words
     shards: int = DEFAULT_SHARDS
 
@@ -39,17 +42,20 @@ class ChunkIndex:
         self._keep_layout()
         shard = F.pmod(F.hash("doc_id"), F.lit(self.shards))
         chunks = chunk_pages(pages, self.chunking).withColumns({"embedding": embed("text", self.encoder), SHARD: shard})
-        self._table.upsert(chunks, ["doc_id"], outdated=pages.withColumn(SHARD, shard))
+        self._table.upsert(chunks, outdated=pages.withColumn(SHARD, shard))
 
     def chunks(self) -> DataFrame:
         """Every stored chunk, with its tags and vector."""
         return self._table.read().drop(SHARD)
 
-    def as_passages(self, collection: Column | None = None) -> DataFrame:
-        """The chunks in the form that retrieval takes; by default each document is a collection."""
-        passage_id = F.xxhash64("doc_id", "block_no", "chunk_no").alias("passage_id")
-        collection_id = (F.col("doc_id") if collection is None else collection).alias("collection_id")
-        return self.chunks().select(passage_id, collection_id, *TAGS, "text", "embedding")
+    def as_passages(self, links: DataFrame) -> DataFrame:
+        """The chunks as retrieval takes them: once for each `collection_id` that `links` gives their `doc_id`."""
+        linked = dimension_lookup(self.chunks(), links.select("doc_id", "collection_id").dropna().distinct(), "doc_id")
+        passage_id = F.struct("doc_id", "block_no", "chunk_no").alias("passage_id")
+        return linked.select(passage_id, "collection_id", *TAGS, "text", "embedding")
+
+    def require_built(self) -> None:
+        storage.require(self.spark, f"{self.location}/layout.json", "transcript index")
 
     def _keep_layout(self) -> None:
         """Under another shard count, a document's old chunks would be looked for in the wrong partition."""
@@ -60,5 +66,11 @@ class ChunkIndex:
             raise ValueError(f"The index at {self.location!r} has {stored} shards, not {self.shards}")
 
     @property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.location}/chunks", INDEX_COLUMNS, SHARD)
+    def _table(self) -> JournaledTable:
+        return JournaledTable(PartitionedTable(self.spark, f"{self.location}/chunks", INDEX_COLUMNS, SHARD), ["doc_id"])
+
+
+def chunk_ids(passage_ids: Column | str) -> Column:
+    """The ids of some chunks as text: `doc_id:block_no:chunk_no` for each, with commas between."""
+    labels = F.transform(passage_ids, lambda chunk: F.concat_ws(":", chunk.doc_id, chunk.block_no, chunk.chunk_no))
+    return F.array_join(labels, ",")

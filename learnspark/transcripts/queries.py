@@ -39,6 +39,11 @@ def embed_passages(spark: SparkSession, sf_dir: str, encoder: TextEncoder = hash
 
 def build_transcript_index(spark: SparkSession, sf_dir: str, encoder: TextEncoder = hashed_bag_of_words) -> DataFrame:
     """The stored search index of all transcripts: tagged, overlapping, embedded windows of tokens."""
+    return build_index(spark, sf_dir, encoder).chunks()
+
+
+def build_index(spark: SparkSession, source: str, encoder: TextEncoder = hashed_bag_of_words) -> ChunkIndex:
+    """Index all transcripts of a source in the shared folder."""
     index = ChunkIndex(spark, scratch_folder(spark, "index"), Chunking(byte_pair_tokenizer(spark)), encoder)
-    index.replace_documents(read_table(spark, sf_dir, "transcript_pages"))
-    return index.chunks()
+    index.replace_documents(read_table(spark, source, "transcript_pages"))
+    return index

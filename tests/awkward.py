@@ -181,4 +181,5 @@ AWKWARD_TABLES = {
         (4, 3, "S", "L", None, "no vector", None),
     ],
     "course_questions": list(_questions()),
+    "course_transcripts": [(doc_id, course) for doc_id, *_ in PAGES[::2] for course in (BIG, None)] + [(404, 2)],
 }

@@ -1,4 +1,5 @@
 import json
+import os
 import uuid
 from collections import Counter
 from pathlib import Path
@@ -6,12 +7,14 @@ from urllib.error import HTTPError
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from learnspark.answers import queries, sql
 from learnspark.answers.answering import REFUSAL, RULES, answer_prompts
 from learnspark.answers.citations import audit_replies
-from learnspark.answers.hosted import ChatService
+from learnspark.answers.hosted import ChatService, UnansweredPrompts
 from learnspark.answers.prompts import build_prompts, embed_questions
 from learnspark.answers.retrieval import as_vectors
 from learnspark.operators.bounded import local_frame
@@ -60,6 +63,7 @@ def test_odd_spacing_is_a_hallucination_unless_it_is_forgiven(spark):
     schema = "reply string, sources array<struct<section: string, lecture: string>>"
     replies = local_frame(spark, [(reply, [("A", "B")] * 4)], schema)
     assert audit_replies(replies).first()[-4:] == (3, 0.6667, True, 0.8667)
+    assert audit_replies(replies).first()[-6:-4] == (["[Section:A ,Lecture: B]"], True)
     assert audit_replies(replies, forgive_spacing=True).first()[-4:] == (3, 1.0, False, 1.0)
 
 
@@ -114,28 +118,62 @@ def test_questions_are_answered_from_a_freshly_built_index(spark, output):
     index = ChunkIndex(spark, output, Chunking())
     index.replace_documents(local_frame(spark, [(5, 1, page)], SCHEMAS["transcript_pages"]))
     question = (1, None, 5, "Lines", "trends", "How do I show trends over time", None, None, None, None)
+    links = local_frame(spark, [(5, 5), (5, 5), (5, None)], SCHEMAS["course_transcripts"])
     questions = embed_questions(local_frame(spark, [question], SCHEMAS["course_questions"]), index.encoder)
-    (answer,) = answer_prompts(build_prompts(questions, index.as_passages())).collect()
+    (answer,) = answer_prompts(build_prompts(questions, index.as_passages(links))).collect()
     assert (answer.citations, answer.retrieval_accuracy) == (["[Section: Charts, Lecture: Lines]"], 1.0)
 
 
+def made_up_service(calls, before_reply=lambda key: None, **options):
+    """A service that leaves a file in the folder `calls` for every reply."""
+
+    def send(request):
+        key = request.get_header("Idempotency-key")
+        before_reply(key)
+        Path(calls, f"{key}.{uuid.uuid4().hex}.call").touch()
+        return json.dumps({"choices": [{"message": {"content": "Made up [Section: X, Lecture: Y]"}}]}).encode()
+
+    return ChatService("https://chat.invalid", "test", first_pause_seconds=0, send=send, **options)
+
+
+def replies_per_prompt(calls):
+    return Counter(path.name[:64] for path in calls.glob("*.call"))
+
+
+def test_replies_survive_the_death_of_their_task(course, output, tmp_path):
+    def die_at_the_fourth_call(_):
+        if len(list(tmp_path.glob("*.call"))) == 3:
+            os._exit(1)
+
+    with pytest.raises((Py4JJavaError, PythonException)):
+        answer_all(*course, output, made_up_service(tmp_path, die_at_the_fourth_call, calls_per_task=1))
+    assert len(replies_per_prompt(tmp_path)) == 3
+    assert answer_all(*course, output, made_up_service(tmp_path)).where("answer is null").isEmpty()
+    assert len(replies_per_prompt(tmp_path)) > 3 and set(replies_per_prompt(tmp_path).values()) == {1}
+
+
+def test_a_missing_key_or_an_empty_reply_fails_the_job(course, output, tmp_path):
+    with pytest.raises(PythonException, match="set UNSET_CHAT_KEY"):
+        answer_all(*course, output, made_up_service(tmp_path, key_variable="UNSET_CHAT_KEY"))
+    assert not replies_per_prompt(tmp_path)
+    with pytest.raises(UnansweredPrompts, match="no message"):
+        answer_all(*course, output, ChatService("https://chat.invalid", "test", send=lambda _: b'{"choices": []}'))
+
+
 def test_a_resumed_hosted_run_asks_only_what_is_unanswered(spark, course, output, tmp_path):
-    def service(accepted_keys):
-        def send(request):
-            key = request.get_header("Idempotency-key")
-            if key[0] not in accepted_keys:
-                raise HTTPError(request.full_url, 503, "made-up outage", {}, None)
-            Path(tmp_path, f"{key}.{uuid.uuid4().hex}.call").touch()
-            return json.dumps({"choices": [{"message": {"content": "A made-up reply"}}]}).encode()
-
-        return ChatService("https://chat.invalid", "test", first_pause_seconds=0, send=send)
-
-    first = Counter(row.answer for row in answer_all(*course, output, service("01234567")).collect())
-    second = Counter(row.answer for row in answer_all(*course, output, service("0123456789abcdef")).collect())
-    assert first[None] > 0 and first["A made-up reply"] > 0
-    assert second == {"A made-up reply": first[None] + first["A made-up reply"], REFUSAL: first[REFUSAL]}
-    calls = Counter(path.name[:64] for path in tmp_path.glob("*.call"))
-    assert set(calls.values()) == {1} and len(calls) < second["A made-up reply"]
+    def outage_for_some(key):
+        if key[0] > "7":
+            raise HTTPError("https://chat.invalid", 503, "made-up outage", {}, None)
+
+    with pytest.raises(UnansweredPrompts, match="503"):
+        answer_all(*course, output, made_up_service(tmp_path, outage_for_some))
+    answered_at_first = len(replies_per_prompt(tmp_path))
+    answers = answer_all(*course, output, made_up_service(tmp_path)).where("passages > 0").collect()
+    calls = replies_per_prompt(tmp_path)
+    assert set(calls.values()) == {1} and 0 < answered_at_first < len(calls) < len(answers)
+    for answer in answers:
+        assert answer.invalid_citations == ["[Section: X, Lecture: Y]"] and not answer.citations_valid
+        assert answer.latency_ms > 0
     invalid = spark.read.parquet(f"{output}/invalid_questions").groupBy("missing_fields").count()
     assert_rows(invalid, [("question_title", 6), ("question_lecture", 6)])
 

@@ -14,16 +14,13 @@ from learnspark.features.engineered import complete_rows
 from learnspark.features.splits import Split, hold_out, stratified_folds
 from learnspark.models import queries
 from learnspark.models.examples import labelled_vectors
-from learnspark.models.export import export_onnx
 from learnspark.models.forest import fit_random_forest
-from learnspark.models.knn import KnnModel
 from learnspark.models.selection import CLASSIFIERS
 from learnspark.models.sigmoid import fit_sigmoid
 from learnspark.models.tree_arrays import LEAF
 from learnspark.models.tree_growth import grow_tree
 from learnspark.models.trees import from_mllib
 from learnspark.operators.bounded import local_frame
-from learnspark.scoring.exported import ExportedModel
 from learnspark.scoring.predict import with_probability
 from learnspark.scoring.requests_sql import VALID_RECORDS
 from learnspark.sources.tables import read_table
@@ -227,7 +224,7 @@ def test_mllib_trees_keep_their_probabilities(spark, split, encoder, estimator):
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
-def test_a_model_scores_the_same_when_reloaded_or_exported(spark, awkward, output, name):
+def test_a_model_scores_the_same_when_reloaded(spark, awkward, name):
     learners = read_table(spark, awkward, "purchase_training")
     complete = complete_rows(learners)
     model = CLASSIFIERS[name](complete, replace(robust_preprocessing(), fill=False).fit(complete), FEW_TREES)
@@ -235,9 +232,10 @@ def test_a_model_scores_the_same_when_reloaded_or_exported(spark, awkward, outpu
     assert 0 < sum(probability is None for _, probability in scores) < len(scores) == learners.count()
     assert_rows(probabilities(saved_and_reloaded(spark, model), learners), scores, tolerance=0)
 
-    if isinstance(model, KnnModel):
-        with pytest.raises(TypeError, match="cannot be exported"):
-            export_onnx(spark, model, output)
-    else:
-        export_onnx(spark, model, output)
-        assert_rows(probabilities(ExportedModel(spark, output), learners), scores, tolerance=1e-4)
+
+def test_the_svm_kernel_is_honoured_or_refused(split, encoder):
+    linear = CLASSIFIERS["SVM"](split.train, encoder, Settings.from_mapping({"models": {"svm": {"kernel": "linear"}}}))
+    assert len(linear.weights) == len(encoder.feature_names)
+    assert_rivals_watch_time(frame(linear.transform(split.rows)), 0.03)
+    with pytest.raises(ValueError, match="kernel"):
+        Settings(svm_kernel="poly")

@@ -5,6 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from learnspark.answers.answering import REFUSAL
 from learnspark.answers.sql import BUILD_ANSWER_PROMPTS
 from learnspark.config import Settings, save_settings
 from learnspark.features.engineered import complete_rows
@@ -12,11 +13,11 @@ from learnspark.features.splits import hold_out
 from learnspark.lineage.manifest import verify_lineage
 from learnspark.models.bundle import ModelBundle
 from learnspark.models.selection import CLASSIFIERS
-from learnspark.models.starter import save_starter_bundle
+from learnspark.models.starter import save_starter_bundle, starter_model
 from learnspark.models.store import ModelStore
 from learnspark.plans import queries, sql
 from learnspark.plans.inference import predict_csv, run_inference
-from learnspark.plans.release import release
+from learnspark.plans.release import export_saved_copy, release
 from learnspark.plans.reporting import publish_kpis
 from learnspark.plans.retraining import retrain_if_drifted
 from learnspark.plans.segmentation import segment_learners
@@ -67,16 +68,20 @@ def test_reruns_repeat_no_rows(spark, awkward, output):
         assert_rows(job(), first)
 
 
-def test_transcript_answers_quote_the_chunk_nearest_to_the_question(spark, sample):
-    pages = [tuple(page.values()) for page in table_rows(sample, "transcript_pages")]
-    texts = [chunk[-1] for chunk in plain.token_chunks(pages, clean=True)]
-    vectors = hashed_bag_of_words(texts)
+def test_transcript_answers_come_from_the_nearest_chunks_of_the_own_course(spark, sample):
+    chunks = plain.token_chunks([tuple(page.values()) for page in table_rows(sample, "transcript_pages")])
+    texts = {":".join(map(str, chunk[:3])): chunk[-1] for chunk in chunks}
+    vectors = dict(zip(texts, hashed_bag_of_words(list(texts.values())), strict=True))
+    links = {(link["collection_id"], str(link["doc_id"])) for link in table_rows(sample, "course_transcripts")}
+    courses = {row["question_id"]: row["collection_id"] or "none" for row in table_rows(sample, "course_questions")}
     questions = run_sql(sample, BUILD_ANSWER_PROMPTS).to_pandas()
     answered = questions.merge(frame(queries.answer_from_transcripts(spark, sample)), "outer", "question_id")
-    for answer, question in zip(answered.answer, hashed_bag_of_words(list(answered.question_text)), strict=True):
-        distances = np.square(vectors - question).sum(axis=1)
-        closest = {texts[index].strip() for index in np.flatnonzero(distances < distances.min() + 1e-6)}
-        assert answer.rpartition("\n[Section: ")[0] in closest
+    for row, question in zip(answered.itertuples(), hashed_bag_of_words(list(answered.question_text)), strict=True):
+        own = [name for name in texts if (courses[row.question_id], name.partition(":")[0]) in links]
+        distances = {name: np.square(vectors[name] - question).sum() for name in own}
+        found = row.chunk_ids.split(",") if row.chunk_ids else []
+        assert [distances[name] for name in found] == pytest.approx(sorted(distances.values())[:4], abs=1e-6)
+        assert row.answer.startswith(texts[found[0]].strip() if found else REFUSAL)
 
 
 def test_a_trained_model_reproduces_its_metrics_from_its_folder(spark, sample, output):
@@ -156,14 +161,25 @@ def test_without_drift_nothing_is_retrained(spark, awkward):
     assert_rows(queries.retrain_on_drift(spark, awkward), [("insufficient_samples", False, 1, None, None)])
 
 
-def test_a_release_passes_every_gate(spark, small_sample, output):
-    gates = release(spark, small_sample, output, QUICK, only("Logistic Regression")).collect()
+def test_the_default_study_compares_all_five_classifiers(spark, small_sample):
+    models = frame(queries.purchase_model_study(spark, small_sample))
+    assert sorted(models.model) == sorted(CLASSIFIERS) and models.cv_roc_auc.min() > 0.7
+    assert list(models.is_best) == list(models.cv_roc_auc == models.cv_roc_auc.max())
+
+
+def test_a_release_of_the_best_of_five_passes_every_gate(spark, small_sample, output, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: output)
+    gates = queries.model_release_run(spark, small_sample).collect()
+    assert len(storage.read_json(spark, f"{output}/artifacts/metrics.json")["cv_ranking"]) == 5
     steps = ["train", "export", "parity", "timing_runs", "batch_and_stream", "lineage"]
     assert [(gate.step, gate.passed) for gate in gates] == [(step, True) for step in steps]
 
 
 def test_a_release_stops_at_the_first_failed_gate(spark, small_sample, output):
-    release(spark, small_sample, output, replace(QUICK, parity_abs_tolerance=0), only("Random Forest"))
+    def export_another_model(session, _, path):
+        return export_saved_copy(session, starter_model(), path)
+
+    release(spark, small_sample, output, QUICK, only("KNN"), export_another_model)
     gates = storage.read_json(spark, f"{output}/release_report.json")
     assert [(gate["step"], gate["passed"]) for gate in gates] == [("train", True), ("export", True), ("parity", False)]
     assert not Path(output, "scenario_dashboard").exists()

@@ -1,3 +1,5 @@
+from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -5,16 +7,23 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from learnspark.models.starter import save_starter_bundle
+from learnspark.answers.answering import ANSWER_DETAILS
+from learnspark.config import Settings, save_settings
+from learnspark.models.bundle import ModelBundle
+from learnspark.models.starter import save_starter_bundle, starter_model
+from learnspark.operators.bounded import local_frame
+from learnspark.plans.backfill import rescore_log
+from learnspark.plans.queries import answer_from_transcripts
 from learnspark.scoring.drift import fit_baseline
-from learnspark.sources.tables import STUDENT_TABLE_NAMES, read_table, stream_student_tables, stream_table
-from learnspark.streaming import activity, indexing, monitors, queries, serving, sql
+from learnspark.sources.tables import SCHEMAS, STUDENT_TABLE_NAMES, read_table, stream_student_tables, stream_table
+from learnspark.streaming import activity, indexing, monitors, queries, services, serving, sql
 from learnspark.transcripts.chunks import Chunking
 from learnspark.transcripts.cleaning import WORD_FIXES
-from learnspark.transcripts.index import ChunkIndex
+from learnspark.transcripts.index import CHUNK_ID, ChunkIndex
+from learnspark.transcripts.queries import build_index
 from tests import plain_transcripts as plain
-from tests.awkward import BODIES, PAGES
-from tests.support import assert_matches_sql, assert_near_rank, assert_rows, query_name, run_sql, tuples
+from tests.awkward import BODIES, PAGES, body
+from tests.support import assert_matches_sql, assert_near_rank, assert_rows, frame, query_name, run_sql, tuples
 
 DELIVERIES = 3
 
@@ -65,8 +74,8 @@ def test_queue_figures_are_exact_and_percentiles_close(spark, source):
     requests = pd.read_parquet(f"{source}/scoring_requests.parquet").drop_duplicates("request_id")
     latencies = (requests.finished_at - requests.received_at) / pd.Timedelta(milliseconds=1)
     days = {day.request_date: day for day in queries.queue_health_stream(spark, source).collect()}
-    for date, own in latencies.groupby(requests.received_at.dt.date):
-        day = days.pop(date)
+    for received, own in latencies.groupby(requests.received_at.dt.date):
+        day = days.pop(received)
         assert day[1:5] == pytest.approx((len(own), own.count(), own.isna().sum(), own.isna().mean()))
         assert_near_rank(day.latency_ms_p50, list(own.dropna()) or [0], 0.5)
         assert_near_rank(day.latency_ms_p95, list(own.dropna()) or [0], 0.95)
@@ -133,9 +142,9 @@ def test_late_requests_revise_their_own_day(spark, awkward, output, replay_reque
 
 
 def test_each_question_is_answered_once_across_restarts(spark, awkward, output, replay):
-    passages, name = read_table(spark, awkward, "course_passages"), "course_questions"
+    passages, name = partial(read_table, spark, awkward, "course_passages"), "course_questions"
     replay(awkward, [name], lambda inbox: serving.serve_questions(stream_table(spark, inbox, name), passages, output))
-    assert_matches_sql(serving.answer_log(spark, output).drop("citations"), awkward, sql.SERVE_ANSWER_STREAM)
+    assert_matches_sql(serving.answer_log(spark, output).drop(*ANSWER_DETAILS), awkward, sql.SERVE_ANSWER_STREAM)
 
 
 def test_answer_quality_survives_restarts(spark, awkward, output, replay):
@@ -153,3 +162,76 @@ def test_the_index_ends_with_exactly_the_chunks_of_all_pages(spark, awkward, out
 def test_streams_without_rows_publish_zeros(spark, empty):
     assert_rows(queries.qa_monitoring_stream(spark, empty), [(0, 0.0, 0.0, 0.0)])
     assert queries.drift_verdict_stream(spark, empty).first().reason == "no_predictions_observed"
+
+
+def deliver(spark, inbox, name, rows):
+    """Add rows to a table, and return it as a stream."""
+    local_frame(spark, rows, SCHEMAS[name]).write.mode("append").parquet(f"{inbox}/{name}.parquet")
+    return stream_table(spark, str(inbox), name)
+
+
+def test_queue_counts_survive_restarts(spark, awkward, output, replay):
+    name, counts = "scoring_requests", ("request_date", "produced", "consumed", "dropped")
+    replay(awkward, [name], lambda inbox: monitors.monitor_queue(stream_table(spark, inbox, name), output))
+    expected = queries.queue_health_stream(spark, awkward).select(*counts).collect()
+    assert_rows(monitors.current_queue_health(spark, output).select(*counts), expected)
+
+
+def test_served_predictions_feed_the_verdict_and_a_backfill(spark, awkward, tmp_path, output):
+    settings = Settings(model_dir=f"{tmp_path}/models", threshold_file="limit", prediction_log=f"{tmp_path}/log")
+    baseline = fit_baseline(read_table(spark, awkward, "purchase_training"))
+    sent = [(n, datetime(2024, 12, 1), None, body() if n < 60 else "") for n in range(65)]
+    requests = deliver(spark, tmp_path, "scoring_requests", sent)
+
+    def serve(threshold, baseline):
+        ModelBundle(starter_model(), threshold, baseline).save(spark, settings.model_dir, settings)
+        services.run_prediction_service(requests, save_settings(spark, settings, output), output).awaitTermination()
+        return monitors.current_drift_verdict(spark, output).first()
+
+    assert serve(0.0, None).reason == "baseline_not_loaded"
+    # The stream forgets that it finished its batch, and meets it again under another threshold.
+    for commit in Path(output, "checkpoint", "commits").iterdir():
+        commit.unlink()
+    verdict = serve(1.0, baseline)
+    assert (verdict.samples_observed, verdict.predicted_positive_rate, verdict.should_retrain) == (60, 1.0, True)
+
+    # This line is cut off on purpose.
+    Path(settings.prediction_log, "broken.json").write_text('{"request_id": 7, "features": {')
+    for _ in range(2):
+        days = rescore_log(spark, settings.prediction_log, settings.model_dir, f"{output}/backfill", settings)
+        assert_rows(days.drop("log_date"), [(60, 60, 0, 0, 60, 0.0, 0.0)])
+    assert spark.read.parquet(f"{output}/backfill/unreadable_lines").count() == 1
+
+
+def test_the_answer_service_gives_the_batch_answers(spark, small_sample):
+    columns = ("question_id", "chunk_ids", "retrieval_accuracy", "hallucination_flag")
+    served, expected = queries.monitor_served_answers(spark, small_sample), answer_from_transcripts(spark, small_sample)
+    assert_rows(served.select(*columns), expected.select(*columns).collect())
+    assert set(frame(served).requests_total) == {expected.count()}
+
+
+def test_the_answer_monitor_agrees_with_its_log_across_restarts(spark, small_sample, output, replay):
+    index, links = build_index(spark, small_sample), read_table(spark, small_sample, "course_transcripts")
+
+    def start(inbox):
+        return services.run_answer_service(stream_table(spark, inbox, "course_questions"), index, links, output)
+
+    replay(small_sample, ["course_questions"], start)
+    log = frame(serving.answer_log(spark, output, CHUNK_ID))
+    assert log.question_id.is_unique and log.latency_ms.min() > 0
+    expected = (len(log), log.latency_ms.mean(), log.retrieval_accuracy.mean(), log.hallucination_flag.mean())
+    assert tuple(monitors.current_answer_quality(spark, output).first()) == pytest.approx(expected, abs=1e-4)
+
+
+def test_one_late_viewing_rewrites_no_stored_file(spark, tmp_path, output):
+    students = local_frame(spark, [(1, None)], SCHEMAS["student_info"])
+
+    def track(viewings):
+        stream = deliver(spark, tmp_path, "student_video_watched", viewings)
+        activity.track_daily_viewing(stream, students, output).awaitTermination()
+        return set(Path(output, "fact_daily_watch").rglob("*.parquet"))
+
+    viewings = [(1, course, date(2024, month, 1), 10) for course in range(9) for month in (1, 2, 3)]
+    assert track(viewings) == track(viewings[:1]) == track(viewings[:1])
+    stored = frame(activity.daily_viewing_table(spark, output).read())
+    assert sorted(stored.seconds_watched) == [10] * 26 + [30]

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,7 +15,6 @@ from learnspark.transcripts.cleaning import WORD_FIXES
 from learnspark.transcripts.embedding import hashed_bag_of_words
 from learnspark.transcripts.extraction import extract_pages, python_extractor, unreadable_files
 from learnspark.transcripts.index import ChunkIndex
-from learnspark.transcripts.pdf import simple_pdf_pages
 from learnspark.transcripts.tokens import WORDS, byte_pair_tokenizer
 from tests import plain_transcripts as plain
 from tests.support import assert_matches_sql, assert_rows, table_rows, write_source
@@ -113,33 +113,28 @@ def test_text_files_are_cut_at_form_feeds_and_broken_ones_set_aside(spark, tmp_p
     assert_rows(unreadable_files(spark, output).select("name", "error"), [("notes.txt", "not UTF-8")])
 
 
-def made_up_pdf(font=b"/Subtype /Type1 /BaseFont /Helvetica"):
-    """Three pages, stored out of order: Latin text, mapped text in a deflated stream, and a blank one."""
-    latin = rb"BT /F1 12 Tf 9 700 Td (# Caf\351 \(a\)) Tj 0 -14 Td [(ker) 20 (ned) -400 (words)] TJ ET"
-    mapped = zlib.compress(b"BT /F2 9 Tf 1 0 0 1 9 700 Tm <000100020009> Tj T* <0003> Tj ET")
-    codes = b"1 beginbfrange <0001> <0003> <03B1> endbfrange 1 beginbfchar <0009> <D83DDCC8> endbfchar"
-    objects = [
-        b"<< /Type /Catalog /Pages 2 0 R >>",
-        b"<< /Type /Pages /Kids [4 0 R 3 0 R 10 0 R] /Resources << /Font << /F1 7 0 R /F2 8 0 R >> >> >>",
-        b"<< /Type /Page /Contents [6 0 R] >>",
-        b"<< /Type /Page /Contents 5 0 R >>",
-        b"<< >>\nstream\n%s\nendstream" % latin,
-        b"<< /Filter /FlateDecode >>\nstream\r\n%s\nendstream" % mapped,
-        b"<< /Type /Font %s >>" % font,
-        b"<< /Type /Font /Subtype /Type0 /ToUnicode 9 0 R >>",
-        b"<< >>\nstream\n%s\nendstream" % codes,
-        b"<< /Type /Page >>",
-    ]
-    body = b"".join(b"%d 0 obj\n%s\nendobj\n" % entry for entry in enumerate(objects, 1))
-    return b"%PDF-1.4\n" + body + b"trailer << /Root 1 0 R >>\n%%EOF\n"
-
-
-def test_pdf_pages_are_read_in_order_and_unreadable_files_set_aside(spark, tmp_path, output):
-    files = {"1.pdf": made_up_pdf(), "2.pdf": made_up_pdf()[:200], "3.pdf": made_up_pdf(font=b"/Subtype /Type0")}
+def test_a_file_on_which_an_extractor_raises_is_set_aside(spark, tmp_path, output):
+    # The format is made up, and the second file is cut off on purpose.
+    whole = zlib.compress("Café|📈|".encode())
     (tmp_path / "in").mkdir()
-    for name, content in files.items():
+    for name, content in {"1.z": whole, "2.z": whole[:9]}.items():
         (tmp_path / "in" / name).write_bytes(content)
-    pages = extract_pages(spark, str(tmp_path / "in"), output, python_extractor(simple_pdf_pages))
-    expected = [(1, 1, "# Café (a)\nkerned words"), (1, 2, "αβ📈\nγ"), (1, 3, "")]
-    assert_rows(pages.select("doc_id", "page_position", "text"), expected)
-    assert_rows(unreadable_files(spark, output).select("doc_id"), [(2,), (3,)])
+    extractor = python_extractor(lambda content: zlib.decompress(content).decode().split("|"))
+    pages = extract_pages(spark, str(tmp_path / "in"), output, extractor)
+    assert_rows(pages.select("doc_id", "page_position", "text"), [(1, 1, "Café"), (1, 2, "📈"), (1, 3, "")])
+    assert_rows(unreadable_files(spark, output).select("doc_id"), [(2,)])
+
+
+def test_a_small_refresh_rewrites_no_stored_file_until_the_journal_is_folded(spark, output):
+    index = ChunkIndex(spark, output, Chunking(), lambda texts: [[len(text)] for text in texts])
+
+    def refresh(documents, text):
+        index.replace_documents(page_frame(spark, [(doc_id, 1, text) for doc_id in documents]))
+        return set(Path(output, "chunks").rglob("*.parquet")), dict(index.chunks().groupBy("text").count().collect())
+
+    built, _ = refresh(range(600), "first")
+    assert refresh(range(40), "second") == (built, {"first": 560, "second": 40})
+    assert refresh(range(30, 50), " ") == (built, {"first": 550, "second": 30})
+    folded, texts = refresh(range(500, 600), "third")
+    assert folded != built and texts == {"first": 450, "second": 30, "third": 100}
+    assert refresh([35], "back") == (folded, texts | {"back": 1})
