@@ -10,7 +10,9 @@ from learnspark.llm.inner_product_search import top_inner_products
 from learnspark.llm.length_buckets import plan_batches
 from learnspark.llm.mixing import plan_mixture
 from learnspark.llm.quality import fit_quality, score_quality
+from learnspark.llm.separator_scan import scan_token_files
 from learnspark.llm.simhash import near_duplicate_groups
+from learnspark.llm.spot_matching import similar_groups
 from learnspark.llm.substring_dedup import remove_repeated_passages
 from learnspark.llm.tables import read_corpus_table
 from learnspark.llm.tokenizer import Vocabulary
@@ -72,6 +74,16 @@ def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def spot_signature_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's digest of spot signatures, and the smallest id in its group of similar documents."""
+    return similar_groups(read_corpus_table(spark, source, "documents"))
+
+
+def token_file_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The offset and length of every document in flat files of 16-bit token ids."""
+    return scan_token_files(spark, source, Vocabulary.load(spark).end_of_document)
+
+
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every document without the boilerplate lines of its site, which the column `source` names."""
     docs = read_corpus_table(spark, source, "documents").select("doc_id", "source", "text")
