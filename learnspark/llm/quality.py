@@ -121,7 +121,7 @@ class QualityClassifier:
             scores = [self.judge(texts[rows]) for rows in text_slices(texts, VOCABULARY_SLICE_BYTES)]
             return pa.array(np.concatenate(scores))
 
-        return quality(text)
+        return quality(F.make_valid_utf8(text))
 
     def save(self, spark: SparkSession, path: str) -> None:
         storage.write_bytes(spark, path, pack_arrays(vars(self)))

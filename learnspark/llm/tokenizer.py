@@ -25,7 +25,10 @@ _PIECE = re.compile(rf".{{1,{LONGEST_RUN}}}(?:\Z|(?<=\S)(?=[ \t\r\n]))|.{{{LONGE
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The merge ranks of a byte-level tokenizer. The strings of special tokens are ordinary text to it."""
+    """The merge ranks of a byte-level tokenizer.
+
+    The strings of special tokens are ordinary text to it, and bytes that are not UTF-8 are replacement characters.
+    """
 
     ranks: dict[bytes, int]
 
@@ -62,7 +65,7 @@ class Vocabulary:
             for texts in batches:
                 yield pa.array([len(encode(text.as_py())) for text in texts], pa.int64())
 
-        return token_count(text)
+        return token_count(F.make_valid_utf8(text))
 
     def token_ids(self, text: Column | str) -> Column:
         @F.arrow_udf("array<int>")
@@ -71,4 +74,4 @@ class Vocabulary:
             for texts in batches:
                 yield pa.array([encode(text.as_py()).view(np.int32) for text in texts], pa.list_(pa.int32()))
 
-        return token_ids(text)
+        return token_ids(F.make_valid_utf8(text))

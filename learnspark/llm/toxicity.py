@@ -74,7 +74,7 @@ class ToxicityTagger:
         def toxicity(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self.judge(texts[rows]) for rows in text_slices(texts)])
 
-        return toxicity(text)
+        return toxicity(F.make_valid_utf8(text))
 
     def save(self, spark: SparkSession, path: str) -> None:
         storage.write_bytes(spark, path, pack_arrays(vars(self)))

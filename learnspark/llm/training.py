@@ -40,7 +40,7 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) ->
     drawn = present.withColumn("draw", F.xxhash64(F.lit(bounds.seed), "doc_id")).orderBy("draw")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     chosen = texts.join(F.broadcast(drawn.limit(bounds.documents)), "doc_id")
-    examples = chosen.groupBy("draw").agg(F.max("text").alias("text"), F.max("label").alias("label"))
+    examples = chosen.groupBy("draw").agg(F.make_valid_utf8(F.max("text")).alias("text"), F.max("label").alias("label"))
     sample = store(examples.where(F.octet_length("text") <= bounds.text_bytes))
 
     sizes = sample.select("draw", F.octet_length("text").alias("size")).toArrow().sort_by("draw")

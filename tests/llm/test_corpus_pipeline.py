@@ -1,5 +1,6 @@
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from learnspark.llm.tables import SCHEMAS, read_corpus_table
@@ -50,3 +51,10 @@ def test_a_run_on_next_to_nothing(spark, tmp_path, texts):
     for name, rows in tables.items():
         local_frame(spark, rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert [row.n_tokens for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [3] * len(texts)
+
+
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, small_sample, tmp_path):
+    # The text is corrupted on purpose: it ends in the middle of a character.
+    docs = local_frame(spark, [(1, "", "en", "a", 1)], SCHEMAS["documents"])
+    corrupted = docs.withColumn("text", F.expr("string(x'6120ff20e2')"))
+    assert [result.count() for result in run_stages(spark, corrupted, small_sample, tmp_path)] == [1] * 5
