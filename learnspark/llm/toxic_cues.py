@@ -1,7 +1,7 @@
 """Token labels from document labels, for corpora in which nobody has marked the offending words.
 
-A cue is a word or a word stem that toxic documents hold far more often than chance allows. Its evidence is the
-number of different contexts it has in them, so the copies of one toxic document count as a single witness.
+A cue is a word or a word stem that toxic documents hold far more often than chance allows. Each of its word forms
+in a document is a witness. Witnesses in the same context count once, so copies of a toxic document add nothing.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def tags_of(tokens: Words, spans: pa.Array) -> np.ndarray:
 
 
 def _witnesses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice of texts: each cue's contexts in toxic documents, and its number of clean documents."""
+    """Per slice of texts: each cue's contexts in toxic documents, and its number of witnesses in clean ones."""
     for batch in batches:
         for rows in text_slices(batch["text"], 4 << 20):
             tokens = tokens_of(batch["text"][rows])
@@ -70,8 +70,8 @@ def _witnesses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             clean = batch["label"][rows].to_numpy()[owners] == 0
             contexts = pa.array((scramble(before) + after).view(np.int64), mask=clean)
             for cues in (words, stems(tokens)):
-                seen = pa.table({"cue": cues.view(np.int64), "text_no": owners, "context": contexts})
-                per_text = seen.group_by(["cue", "text_no"], use_threads=False).aggregate([("context", "min")])
+                seen = pa.table({"cue": cues.view(np.int64), "word": words, "text_no": owners, "context": contexts})
+                per_text = seen.group_by(["cue", "word", "text_no"], use_threads=False).aggregate([("context", "min")])
                 counted = per_text.group_by(["cue", "context_min"], use_threads=False).aggregate([([], "count_all")])
                 yield from counted.rename_columns({"context_min": "context", "count_all": "texts"}).to_batches()
 
