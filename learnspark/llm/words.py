@@ -32,15 +32,25 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def _power_tables(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two short tables, such that `base` to any power n up to `count` is `high[n >> 10] * low[n & 1023]`."""
+
+    def powers(factor: int, length: int) -> np.ndarray:
+        return np.cumprod(np.append(np.uint64(1), np.full(length - 1, factor, np.uint64)))
+
+    return powers(pow(base, 1024, 1 << 64), (count >> 10) + 1), powers(base, min(count + 1, 1024))
+
+
 def range_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function that gives the 64-bit hash of any `values[start:end]` in constant time."""
-    powers = np.cumprod(np.full(len(values), _GOLDEN, np.uint64))
-    inverses = np.cumprod(np.full(len(values) + 1, pow(_GOLDEN, -1, 1 << 64), np.uint64))
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(np.multiply(powers, values, out=powers), out=sums[1:])
+    """A function that gives the 64-bit hash of any `values[start:end]` in constant time, from prefix sums."""
+    terms = np.outer(*_power_tables(_GOLDEN, len(values))).ravel()[: len(values) + 1]
+    terms[0] = 0
+    terms[1:] *= values
+    sums, (high, low) = np.cumsum(terms, out=terms), _power_tables(pow(_GOLDEN, -1, 1 << 64), len(values))
 
     def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return scramble((sums[ends] - sums[starts]) * inverses[starts] + ((ends - starts).astype(np.uint64) << 32))
+        shifted = (sums[ends] - sums[starts]) * high[starts >> 10] * low[starts & 1023]
+        return scramble(shifted + ((ends - starts).astype(np.uint64) << 32))
 
     return hashes
 
