@@ -1,17 +1,17 @@
 """All pairs of 64-bit fingerprints within a Hamming radius, found through a table of distances to pivots.
 
 By the triangle inequality, two fingerprints within the radius differ by at most the radius in their distance to
-any pivot. That discards pairs in two ways. A cut at a pivot's median distance separates whole groups, if the
-fingerprints just above it are kept on both sides; Spark makes the first cuts and each task continues them. The
-few pairs left in a small group are discarded by their largest difference over all pivots. Survivors are verified.
+any pivot. A task uses that in two ways. A cut at a pivot's median distance separates whole groups, if the
+fingerprints just above it are kept on both sides. The few pairs left in a small group are discarded by their
+largest difference over all pivots. Survivors are verified.
 
-No link is lost. At radius 2, the copies that the cuts make grow with the cube root of the number of fingerprints.
+Spark divides the work by the same rule. Of radius + 1 segments of the bits, a close pair has one in which its pivot
+distances do not differ at all. So each fingerprint goes to radius + 1 cells, at any size, and no link is lost.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,9 @@ CELL_ROWS = 1 << 14
 LEAF_ROWS = 24
 # The rows of a Hadamard matrix: any two differ in half their bits, so distances to them are uncorrelated.
 PIVOTS = np.array([sum((row & bit).bit_count() % 2 << bit for bit in range(64)) for row in range(64)], np.uint64)
-# About this share of all fingerprints lies at each distance near the median.
-_SHARE_PER_DISTANCE = 0.1
+# Each further pivot divides the largest cell by about this much.
+_CELLS_PER_PIVOT = 3
+_EVERY_BYTE = 0x0101010101010101
 
 
 def pivot_table(prints: np.ndarray) -> np.ndarray:
@@ -34,11 +35,6 @@ def pivot_table(prints: np.ndarray) -> np.ndarray:
     return np.stack([np.bitwise_count(prints ^ pivot) for pivot in PIVOTS]).view(np.int8)
 
 
-def _cut(rows: np.ndarray, cells: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Send each member of a cell to its lower half, its upper half or both."""
-    return np.append(rows[low], rows[high]), np.append(2 * cells[low], 2 * cells[high] + 1)
-
-
 def _leaves(table: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Small overlapping groups, such that any close pair shares one: the members, sorted by their group's number."""
     rows, cells = np.arange(table.shape[1]), np.zeros(table.shape[1], np.int64)
@@ -50,12 +46,22 @@ def _leaves(table: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
         low, high = distances <= middles + radius, distances > middles
         pairs_left = np.bincount(cells, low) ** 2 + np.bincount(cells, high) ** 2
         worthwhile = ((sizes > LEAF_ROWS) & (pairs_left < 0.85 * sizes**2))[cells]
-        rows, cells = _cut(rows, cells, low | ~worthwhile, high & worthwhile)
+        low, high = low | ~worthwhile, high & worthwhile
+        rows, cells = np.append(rows[low], rows[high]), np.append(2 * cells[low], 2 * cells[high] + 1)
         cells = (np.cumsum(np.bincount(cells) > 0) - 1)[cells]
     order = np.argsort(cells, kind="stable")
     return rows[order], cells[order]
 
 
+def _within(one: np.ndarray, other: np.ndarray, radius: int) -> np.ndarray:
+    """Whether the largest difference between two words of eight distances is at most the radius.
+
+    A distance takes seven bits of its byte, so the eighth can record whether a subtraction went below zero.
+    """
+    signs, allowance = np.uint64(0x80 * _EVERY_BYTE), np.uint64((0x80 + radius) * _EVERY_BYTE)
+    return (one + allowance - other) & (other + allowance - one) & signs == signs
+
+
 def _merge(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Unite the pairs' sets, where `roots` names the smallest member of each row's set."""
     while np.any(roots[one] != roots[other]):
@@ -69,6 +75,7 @@ def local_roots(prints: np.ndarray, radius: int) -> np.ndarray:
     """For each fingerprint, the first one that it reaches through links among these."""
     table, roots = pivot_table(prints), np.arange(len(prints))
     rows, cells = _leaves(table, radius)
+    in_eights = list(np.ascontiguousarray(table.T).view(np.uint64).T.copy())
     last, places = np.cumsum(np.bincount(cells))[cells] - 1, np.arange(len(rows))
     for step in range(1, len(rows)):
         places = places[places + step <= last[places]]
@@ -76,33 +83,24 @@ def local_roots(prints: np.ndarray, radius: int) -> np.ndarray:
             break
         one, other = rows[places], rows[places + step]
         possible = roots[one] != roots[other]
-        for pivots in np.split(table, 8):
+        for distances in in_eights:
             one, other = one[possible], other[possible]
-            possible = np.abs(pivots.take(one, axis=1) - pivots.take(other, axis=1)).max(axis=0) <= radius
+            possible = _within(distances[one], distances[other], radius)
         verified = possible & (np.bitwise_count(prints[one] ^ prints[other]) <= radius)
         roots = _merge(roots, one[verified], other[verified])
     return roots
 
 
-def _cells(prints: DataFrame, radius: int, cell_rows: int) -> DataFrame:
-    """Each fingerprint once for every `cell` that the cuts at the first pivots put it in."""
-    fingerprint = F.col("fingerprint")
-    means = [F.avg(F.bit_count(fingerprint.bitwiseXOR(pivot))) for pivot in PIVOTS[:40].view(np.int64).tolist()]
-    count, *centres = prints.agg(F.count("*"), *means).first()
-    kept_by_half = min(0.9, (1 + _SHARE_PER_DISTANCE * radius) / 2)
-    wanted_rows = max(LEAF_ROWS, min(cell_rows, count / math.sqrt(task_count(prints.sparkSession))))
-    levels = math.ceil(math.log(max(1, count / wanted_rows), 1 / kept_by_half))
-    middles = [math.floor(centre - radius / 2) for centre in centres[:levels]]
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pivot_table(batch["fingerprint"].to_numpy().view(np.uint64))
-            rows, cells = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for distances, middle in zip(table, middles, strict=False):
-                rows, cells = _cut(rows, cells, distances[rows] <= middle + radius, distances[rows] > middle)
-            yield batch.take(rows).append_column("cell", pa.array(cells))
-
-    return prints.select("node", "fingerprint").mapInArrow(deal, "node bigint, fingerprint bigint, cell bigint")
+def pivot_cells(prints: DataFrame, radius: int, cell_rows: int) -> DataFrame:
+    """Each fingerprint once per segment, in the `cell` of its distances there to as many pivots as keep cells small."""
+    wanted_cells = max(prints.count() / cell_rows, task_count(prints.sparkSession))
+    pivots = PIVOTS[: 1 + math.ceil(math.log(wanted_cells, _CELLS_PER_PIVOT))].view(np.int64)
+    bits = (np.uint64(1) << np.arange(64, dtype=np.uint64)).view(np.int64)
+    cells = []
+    for number, segment in enumerate(np.array_split(bits, radius + 1)):
+        distances = (f"bit_count((fingerprint ^ {pivot}L) & {segment.sum()}L)" for pivot in pivots)
+        cells.append(f"xxhash64({number}, {', '.join(distances)})")
+    return prints.selectExpr("node", "fingerprint", f"explode(array({', '.join(cells)})) as cell")
 
 
 def hamming_links(prints: DataFrame, radius: int, cell_rows: int = CELL_ROWS) -> DataFrame:
@@ -111,8 +109,10 @@ def hamming_links(prints: DataFrame, radius: int, cell_rows: int = CELL_ROWS) ->
     The fingerprints must be distinct. A task returns at most one link per fingerprint, however many pairs it finds.
     A cell crowded by near copies is hashed into blocks, and each pair of blocks is a task's group of its own.
     """
-    cells = _cells(prints, radius, cell_rows)
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / (2 * cell_rows)).alias("blocks"))
+    if not 0 <= radius < 64:
+        raise ValueError("The radius must be from 0 to 63 bits")
+    cells = pivot_cells(prints, radius, cell_rows)
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("blocks"))
     sized = cells.join(broadcast_if_small(sizes.where("blocks > 1")), "cell", "left").fillna({"blocks": 1})
     paired = sized.selectExpr("*", "pmod(xxhash64(node), blocks) as own", "explode(sequence(0, blocks - 1)) as other")
     group = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))

@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from learnspark.llm.components import connected_components
-from learnspark.llm.pivots import hamming_links, local_roots
+from learnspark.llm.pivots import hamming_links, local_roots, pivot_cells
 from learnspark.llm.queries import simhash_groups
 from learnspark.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from learnspark.operators.bounded import local_frame
@@ -51,6 +51,13 @@ def test_cells_and_their_blocks_lose_no_link(spark):
     assert_rows(found, [pair for pair in enumerate(all_pairs_roots(prints, 2).tolist()) if pair[0] != pair[1]])
 
 
+@pytest.mark.parametrize("count", [10_000, 1_000_000])
+def test_cells_stay_small_with_three_copies_of_each_fingerprint(spark, count):
+    prints = spark.range(count).selectExpr("id as node", "xxhash64(id) as fingerprint")
+    total, largest = pivot_cells(prints, 2, 2000).groupBy("cell").count().selectExpr("sum(count)", "max(count)").first()
+    assert total == 3 * count and largest <= 2000
+
+
 def test_odd_rows(spark):
     long = text(1, 60_000)
     rows = [(1, None), (2, ""), (3, " \t"), (4, "One"), (5, "oNE\x0b"), (6, "É a b"), (7, "é a b")]
