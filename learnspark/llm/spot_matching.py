@@ -1,8 +1,9 @@
 """Groups of documents whose spot signatures are alike, found exactly and in DataFrame operations only.
 
 Two similar sets lie in the same or adjacent length partitions, and share one of their rarest signatures. Each such
-partition and signature is a list of an inverted index. Members are first compared with their list's smallest one,
-which unites a group of near copies with one comparison each. Only members of different groups are compared after that.
+partition and signature is a list of an inverted index. Members are first compared with their list's shortest one,
+which unites a group of near copies with one comparison each. Only members of different groups are compared after
+that, under the prefix and position filters of Xiao et al. (2008).
 """
 
 from __future__ import annotations
@@ -42,19 +43,23 @@ def _verified(candidates: DataFrame, originals: DataFrame, threshold: float) ->
     return similar.select("node", "other")
 
 
-def _with_leaders(index: DataFrame) -> DataFrame:
-    leaders = index.groupBy("list").agg(F.min("node").alias("other"))
-    return salted_join(index, leaders, ["list"], "node").where("node > other")
+def _hosts(index: DataFrame, threshold: float) -> DataFrame:
+    """The entries that can be the shorter side of a pair. Pages that share only a template have none."""
+    return index.where(F.col("left") >= 2 * threshold / (1 + threshold) * F.col("size") - _ROUNDING)
+
+
+def _with_leaders(index: DataFrame, threshold: float) -> DataFrame:
+    leaders = _hosts(index, threshold).groupBy("list").agg(F.min(F.struct("size", "node"))["node"].alias("other"))
+    return salted_join(index, leaders, ["list"], "node").where("node != other")
 
 
 def _across_groups(index: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
     """The pairs that share a list but no group yet, and have enough signatures left to be similar."""
     labelled = index.join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    members = store(labelled.drop("component"))
-    rivals = members.selectExpr("list", "group as rival").distinct()
-    visits = salted_join(members, rivals, ["list"], "node").where("rival < group")
-    hosts = members.selectExpr("list", "group as rival", "node as other", "size as other_size", "left as other_left")
-    pairs = salted_join(visits, hosts, ["list", "rival"], "node")
+    members = store(labelled.select("list", "node", "size", "left", "group"))
+    hosts = _hosts(members, threshold).toDF("list", "other", "other_size", "other_left", "rival")
+    visits = salted_join(members, hosts.select("list", "rival").distinct(), ["list"], "node").where("rival != group")
+    pairs = salted_join(visits, hosts, ["list", "rival"], "node").where("other_size <= size")
     needed = threshold / (1 + threshold) * (F.col("size") + F.col("other_size"))
     return pairs.where(F.least("left", "other_left") >= needed - _ROUNDING)
 
@@ -74,7 +79,7 @@ def similar_groups(
     distinct = prints.groupBy("fingerprint", "signatures").agg(F.expr("min(doc_id) node"), F.expr("count(*) count"))
     originals = store(distinct.where("node is not null"))
     index = store(_index(originals, threshold))
-    rough = connected_components(_verified(_with_leaders(index), originals, threshold), "node", "other")
+    rough = connected_components(_verified(_with_leaders(index, threshold), originals, threshold), "node", "other")
     bridges = _verified(_across_groups(index, rough, threshold), originals, threshold)
     components = connected_components(bridges.union(rough), "node", "other")
     labelled = label_copies(prints.drop("signatures"), "fingerprint", originals, components)

@@ -4,6 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from learnspark.llm import spot_matching
 from learnspark.llm.spot_matching import similar_groups
 from learnspark.llm.spot_signatures import SpotSettings, fingerprint_documents, pruned_jaccard, spot_signatures
 from learnspark.operators.bounded import local_frame
@@ -73,6 +74,23 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert_rows(similar_groups(documents(spark, texts)).drop("fingerprint"), list(expected.items()))
 
 
+def test_near_copies_and_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    def page(common, own, number):
+        return " ".join([*(f"the {common}{n} x y" for n in range(100)), *(f"of p{number} {n} y" for n in range(own))])
+
+    compared, verified = [], spot_matching._verified
+
+    def counting(candidates, *others):
+        compared.append(candidates.select("node", "other").distinct().count())
+        return verified(candidates, *others)
+
+    monkeypatch.setattr(spot_matching, "_verified", counting)
+    texts = [page("copy", 2, n) for n in range(300)] + [page("template", 20, n) for n in range(300, 600)]
+    expected = [(n, 0 if n < 300 else n) for n in range(600)]
+    assert_rows(similar_groups(documents(spark, texts)).drop("fingerprint"), expected)
+    assert compared == [299, 0]
+
+
 def test_odd_rows(spark):
     long = text(1, 100_000)
     rows = [(1, None), (2, ""), (3, long), (4, long + " the end"), (5, "the x"), (5, "the x"), (None, "the x")]
