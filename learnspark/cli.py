@@ -57,9 +57,11 @@ def kpis(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 @job
-def warehouse(spark: SparkSession, source: str, location: str, database: str | None = None) -> DataFrame:
+def warehouse(
+    spark: SparkSession, source: str, location: str, database: str | None = None, keep_journal: bool = False
+) -> DataFrame:
     """Create or complete the star schema, and check its rules."""
-    return reporting.load_warehouse(spark, source, location, database)
+    return reporting.load_warehouse(spark, source, location, database, compact=not keep_journal)
 
 
 @job

@@ -43,9 +43,15 @@ def load_warehouse(
     database: str | None = None,
     plans: DataFrame | None = None,
     courses: DataFrame | None = None,
+    compact: bool = True,
 ) -> DataFrame:
-    """Create or complete the star schema at `location`, check its rules, and return each table's totals."""
+    """Create or complete the star schema at `location`, check its rules, and return each table's totals.
+
+    Frequent small loads should not `compact`: changed purchases then wait in a journal until there are many.
+    """
     warehouse = Warehouse(spark, location, database)
     load_star(warehouse, read_student_tables(spark, source), plans=plans, courses=courses)
+    if compact:
+        warehouse.compact("fact_purchases")
     check_constraints(warehouse)
     return table_totals(warehouse)

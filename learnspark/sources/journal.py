@@ -24,7 +24,7 @@ MAX_ENTRIES = 256
 
 @dataclass(frozen=True)
 class JournaledTable:
-    """Rows with equal `keys` are replaced together, and always belong to the same partition of `base`."""
+    """Rows with equal `keys` are replaced together."""
 
     base: PartitionedTable
     keys: Sequence[str]
@@ -44,13 +44,20 @@ class JournaledTable:
         self.base.recover()
 
     def read(self) -> DataFrame:
+        return self.laid_over(self.base.read())
+
+    def laid_over(self, stored: DataFrame) -> DataFrame:
+        """The rows of the table, however they were opened, with the journal's changes."""
         if not self._entries():
-            return self.base.read()
+            return stored
         latest, rows = self._pending()
-        return self.base.read().join(latest, list(self.keys), "left_anti").unionByName(rows)
+        return rows.unionByName(stored.join(latest, list(self.keys), "left_anti"))
 
     def upsert(self, changes: DataFrame, outdated: DataFrame | None = None) -> None:
-        """Replace the stored rows that share their keys with `changes` or `outdated` by the rows of `changes`."""
+        """Replace the stored rows that share their keys with `changes` or `outdated` by the rows of `changes`.
+
+        `outdated` names, by keys and partition, the rows that nothing replaces or that move to another partition.
+        """
         self.recover()
         if self.is_empty():
             self.base.upsert(changes, self.keys)
@@ -68,21 +75,20 @@ class JournaledTable:
     def compact(self) -> None:
         """Fold the journal into the table, after which its plain Parquet files are current. Repeating it is safe."""
         if self._entries():
-            latest, rows = self._pending()
-            self.base.upsert(rows, self.keys, outdated=latest)
+            self.base.upsert(self._pending()[1], self.keys, outdated=self._read("keys", [*self.keys, self.partition]))
             self._save([])
 
     def _pending(self) -> tuple[DataFrame, DataFrame]:
         """The last `entry` that names each key, and the rows that it has for that key."""
-        schema, key_columns = StructType.fromDDL(self.base.schema), [*self.keys, self.partition]
-
-        def entries(kind: str, names: list[str]) -> DataFrame:
-            reader = self.base.spark.read.schema(StructType([schema[name] for name in names]).add("entry", "integer"))
-            folders = (self._folder(kind, number) for number in range(len(self._entries())))
-            return reader.option("basePath", f"{self._journal}/{kind}").parquet(*folders)
-
-        latest = entries("keys", key_columns).groupBy(key_columns).agg(F.max("entry").alias("entry"))
-        return latest, entries("rows", schema.names).join(latest, [*key_columns, "entry"]).select(schema.names)
+        latest = self._read("keys", self.keys).groupBy(*self.keys).agg(F.max("entry").alias("entry"))
+        names = StructType.fromDDL(self.base.schema).names
+        return latest, self._read("rows", names).join(latest, [*self.keys, "entry"]).select(names)
+
+    def _read(self, kind: str, names: Sequence[str]) -> DataFrame:
+        columns = StructType([field for field in StructType.fromDDL(self.base.schema) if field.name in names])
+        reader = self.base.spark.read.schema(columns.add("entry", "integer"))
+        folders = (self._folder(kind, number) for number in range(len(self._entries())))
+        return reader.option("basePath", f"{self._journal}/{kind}").parquet(*folders)
 
     @property
     def _journal(self) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from learnspark.functions.columns import quoted
 from learnspark.sources import storage
+from learnspark.sources.journal import JournaledTable
 from learnspark.sources.upsert import PartitionedTable
 from learnspark.warehouse.audit import Rules
 
@@ -124,7 +125,7 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """A table's current rows; the table is created if it is absent."""
-        return self.spark.table(self._register(name))
+        return self._journaled(name).laid_over(self.spark.table(self._register(name)))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert rows by column name; optional columns that they lack stay null."""
@@ -136,9 +137,14 @@ class Warehouse:
         self._refresh(name)
 
     def upsert(self, name: str, rows: DataFrame) -> None:
-        """Insert facts or replace them by natural key, rewriting only the months concerned."""
+        """Insert facts or replace them by natural key. SQL readers see a small change only after `compact`."""
         key = TABLES[name].natural_key
-        self._files(name).upsert(rows, [key], outdated=self.table(name).join(rows.select(key), key, "left_semi"))
+        self._journaled(name).upsert(rows, outdated=self.table(name).join(rows.select(key), key, "left_semi"))
+        self._refresh(name)
+
+    def compact(self, name: str) -> None:
+        """Fold the journal of upserts into the months concerned."""
+        self._journaled(name).compact()
         self._refresh(name)
 
     def recover(self, name: str) -> None:
@@ -155,6 +161,9 @@ class Warehouse:
     def _files(self, name: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.location}/{name}", TABLES[name].stored_columns, MONTH)
 
+    def _journaled(self, name: str) -> JournaledTable:
+        return JournaledTable(self._files(name), [TABLES[name].natural_key])
+
     def _register(self, name: str) -> str:
         spec, identifier = TABLES[name], f"{quoted(self.database)}.{name}"
         if name not in self._registered:

@@ -1,5 +1,6 @@
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -101,6 +102,22 @@ def test_later_loads_continue_keys_and_revise_purchases(spark, awkward, output,
     assert (added.purchase_key, added.purchase_id) == (7, 7)
 
 
+def test_one_late_refund_rewrites_no_month_until_the_journal_is_compacted(spark, awkward, output, tmp_path):
+    def files():
+        return set(Path(output, "fact_purchases").rglob("*.parquet"))
+
+    warehouse = Warehouse(spark, output)
+    load_star(warehouse, read_student_tables(spark, awkward), ["fact_purchases"])
+    before, late = files(), [(1, 1, 1, date(2020, 12, 30), date(2021, 1, 2))]
+    refund = read_student_tables(spark, write_source(tmp_path / "late", student_purchases=late)).purchases
+    assert_rows(facts.merge_purchases(warehouse, refund), [(1, "updated")])
+    assert facts.merge_purchases(warehouse, refund).isEmpty() and files() == before
+    merged = warehouse.table("fact_purchases").collect()
+    warehouse.compact("fact_purchases")
+    assert_rows(spark.table(f"{warehouse.database}.fact_purchases"), merged)
+    assert sum(row.refund_count for row in merged) == 4
+
+
 def test_a_database_belongs_to_one_location(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "first one"), "taken")
     with pytest.raises(ValueError, match="another location"):
