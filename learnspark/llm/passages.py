@@ -53,9 +53,14 @@ class PassageSettings:
     reach: int = 128
 
     def __post_init__(self) -> None:
-        if self.min_words < self.seed_words + self.window - 1:
+        if self.windows_per_passage < 1:
             raise ValueError("A passage must be long enough to hold a window of seeds")
 
+    @property
+    def windows_per_passage(self) -> int:
+        """How many overlapping windows of seeds the shortest passage has."""
+        return self.min_words - self.seed_words - self.window + 2
+
 
 def _flat_map(df: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
     """The rows that `function` makes of each row. In place of a `text` it gets the hashes of its `words`."""
@@ -81,7 +86,7 @@ def _flat_map(df: DataFrame, function: Callable[[dict], Iterable[dict]], schema:
 def _per_document(matches: DataFrame, *keys: str) -> DataFrame:
     """Each document's `matches` as (source, diagonal, position), in that order."""
     match = F.expr("array(source_doc_id, source_position - position, position)")
-    return matches.groupBy(*keys).agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    return matches.groupBy(*keys).agg(F.sort_array(F.collect_set(match)).alias("matches"))
 
 
 def _anchors(matches: list[list[int]], length: int, max_step: int) -> Iterator[tuple[int, list[Anchor]]]:
@@ -118,13 +123,13 @@ def _word_codes(row: dict) -> list[dict]:
 
 
 def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each document's `chains`, longest first. A source is read once, and only excerpts of it travel on."""
+    """Each document's `chains`. A source is read once, and only excerpts of it travel on."""
     cited = texts.join(chains.selectExpr("source_doc_id as doc_id").distinct(), "doc_id")
     sources = _flat_map(cited, _word_codes, "source_doc_id bigint, codes binary")
     excerpt = F.substring("codes", _CODE.itemsize * F.col("origin") + 1, _CODE.itemsize * F.col("size"))
-    chain = F.struct("size", "source_doc_id", "origin", "anchors", excerpt.alias("excerpt"))
+    chain = F.struct("source_doc_id", "origin", "anchors", excerpt.alias("excerpt"))
     joined = salted_join(chains, sources, ["source_doc_id"], "doc_id")
-    return joined.groupBy("doc_id").agg(F.sort_array(F.collect_list(chain), asc=False).alias("chains"))
+    return joined.groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
 
 
 def _any_within(flags: np.ndarray, width: int) -> np.ndarray:
@@ -137,8 +142,7 @@ def _open_seeds(words: np.ndarray, matched: list[int], covered: np.ndarray, sett
     """The first seed of every window of `min_words` that is not covered, although all its seeds occurred before."""
     hashes = run_hashes(words, settings.seed_words)
     least = minimizers(hashes, settings.window)
-    seeds_inside = settings.min_words - settings.seed_words - settings.window + 2
-    is_new = _any_within(~np.isin(least, matched, kind="table"), seeds_inside)
+    is_new = _any_within(~np.isin(least, matched, kind="table"), settings.windows_per_passage)
     return np.unique(hashes[least[np.flatnonzero(_any_within(~covered, settings.min_words) & ~is_new)]])
 
 
@@ -162,8 +166,12 @@ def _aligned(texts: DataFrame, seeds: SeedJoin, settings: PassageSettings) -> Da
     matches = store(_per_document(seeds.matches, "doc_id"))
     chain_schema = "doc_id bigint, source_doc_id bigint, origin int, size int, anchors array<array<int>>"
     chains = store(_flat_map(matches, partial(_chain, settings), chain_schema))
-    matched = matches.selectExpr("doc_id", "transform(matches, found -> found[2]) as matched")
-    evidence = texts.join(matched, "doc_id").join(_with_excerpts(chains, texts), "doc_id", "left")
+    matched = matches.selectExpr("doc_id", "sort_array(transform(matches, found -> found[2])) as matched")
+    # Any passage has this many seeds, each within a window of the next. A few stray matches need no alignment.
+    steps = (settings.windows_per_passage - 1) // settings.window
+    dense = f"filter(matched, (position, i) -> get(matched, i + {steps}) - position <= {steps * settings.window})"
+    suspects = matched.join(_with_excerpts(chains, texts), "doc_id", "left")
+    evidence = texts.join(suspects.where(f"chains is not null or size({dense}) > 0"), "doc_id")
     schema = f"doc_id bigint, text_hash bigint, passages array<struct<{PASSAGE}>>, open_seeds array<bigint>"
     return store(_flat_map(evidence, partial(_align, settings), schema))
 

@@ -16,20 +16,28 @@ from learnspark.llm.passages import PASSAGE, TEXT_KEY, PassageSettings, find_pas
 from learnspark.llm.words import Words, text_slices
 
 
+def _fewest_covering(passages: list[dict]) -> list[dict]:
+    """The fewest of some passages that cover the same words, in order. Of equal ones, the least edited is taken."""
+    cover: list[dict] = []
+    for passage in sorted(passages, key=lambda p: (p["start"], -p["end"], p["edits"], *p.values())):
+        if not cover or passage["end"] > cover[-1]["end"]:
+            if len(cover) > 1 and passage["start"] <= cover[-2]["end"]:
+                cover.pop()
+            cover.append(passage)
+    return cover
+
+
 def _cut_texts(texts: pa.Array, passages: pa.Array) -> Iterator[dict]:
-    """Remove each passage with the white space after it. A passage that longer ones cover is not reported."""
+    """Remove each passage with the white space after it."""
     words = Words(texts)
-    for text_no, candidates in enumerate(passages.to_pylist()):
+    for text_no, cover in enumerate(map(_fewest_covering, passages.to_pylist())):
         first, last = words.text_bounds[text_no : text_no + 2]
         edges = np.r_[first, words.starts[slice(*words.bounds[text_no : text_no + 2])], last]
-        removed, reported = np.zeros(len(edges) - 2, bool), []
-        for passage in sorted(candidates, key=lambda p: (p["start"] - p["end"], p["edits"], *p.values())):
-            if not removed[passage["start"] : passage["end"]].all():
-                removed[passage["start"] : passage["end"]] = True
-                reported.append(passage)
+        removed = np.zeros(len(edges) - 2, bool)
+        for passage in cover:
+            removed[passage["start"] : passage["end"]] = True
         kept = words.data[first:last][np.repeat(np.append(True, ~removed), np.diff(edges))]
-        in_order = sorted(reported, key=lambda passage: passage["start"])
-        yield {"text": kept.tobytes(), "removed_words": int(removed.sum()), "passages": in_order}
+        yield {"text": kept.tobytes(), "removed_words": int(removed.sum()), "passages": cover}
 
 
 def _cut(text: Column, passages: Column) -> Column:

@@ -107,6 +107,13 @@ def test_odd_rows(spark):
     )
 
 
+def test_a_copy_of_one_endlessly_repeated_word_or_line_is_removed(spark):
+    texts = ["la " * 5000] * 2 + [(text(1, 13) + "\n") * 400] * 2
+    results = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [results[n].text for n in range(4)] == [texts[0], "", texts[2], ""]
+    assert len(results[1].passages) <= 100
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
