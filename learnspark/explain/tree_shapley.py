@@ -25,6 +25,8 @@ from learnspark.operators.vectors import row_slices
 from learnspark.session import spread
 
 SMALLEST_SHARE = 1e-100
+# So many arrays of leaves by features by rows are in use at once, and together they should fit in the cache.
+WORKING_ARRAYS = 4
 
 
 class _Paths(NamedTuple):
@@ -93,7 +95,7 @@ def _contributions(paths: _Paths, columns: np.ndarray) -> np.ndarray:
         return totals
     nodes, weights = np.polynomial.legendre.leggauss((length + 1) // 2)
     known, weights = (nodes + 1) / 2, weights / 2
-    for part in row_slices(len(paths.value), length * columns.shape[1]):
+    for part in row_slices(len(paths.value), WORKING_ARRAYS * length * columns.shape[1]):
         feature, low, high, share, value = (array[part] for array in paths)
         tested = columns[feature]
         meets = ((tested > low[..., None]) & (tested <= high[..., None])).astype(np.float64)
