@@ -32,6 +32,12 @@ from learnspark.llm.words import Words, text_slices
 
 PASSAGE = "source_doc_id bigint, start int, end int, source_start int, source_end int, edits int"
 TEXT_KEY = ["doc_id", "text_hash"]
+PAGE_WORDS = 256
+_PAGE = "source_doc_id bigint, page_no int"
+_CHAINED = (
+    "doc_id bigint, matched array<int>, chains array<struct<source_doc_id bigint, anchors array<array<int>>>>, "
+    f"wanted array<struct<{_PAGE}>>"
+)
 _CODE = np.dtype("<u4")
 _ROWS_PER_BATCH = 512
 
@@ -103,33 +109,40 @@ def _anchors(matches: list[list[int]], length: int, max_step: int) -> Iterator[t
         yield source, anchors
 
 
+def _pages_around(chain: list[Anchor], reach: int) -> range:
+    """The pages of the source that aligning a chain will need."""
+    return range(max(0, chain[0].source_start - reach) // PAGE_WORDS, (chain[-1].source_end + reach) // PAGE_WORDS + 1)
+
+
 def _chain(settings: PassageSettings, row: dict) -> Iterator[dict]:
-    """The chains of more than one seed, each with the part of its source that aligning it will need."""
-    for source, anchors in _anchors(row["matches"], settings.seed_words, settings.window):
-        for chain in best_chains(anchors, settings.gap_cost):
-            if chain[-1].end - chain[0].start > settings.seed_words:
-                origin = max(0, chain[0].source_start - settings.reach)
-                yield {
-                    "doc_id": row["doc_id"],
-                    "source_doc_id": source,
-                    "origin": origin,
-                    "size": chain[-1].source_end + settings.reach - origin,
-                    "anchors": [[start, source_start - origin, length] for start, source_start, length in chain],
-                }
-
-
-def _word_codes(row: dict) -> list[dict]:
-    return [{"source_doc_id": row["doc_id"], "codes": row["words"].astype(_CODE).tobytes()}]
-
-
-def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each document's `chains`. A source is read once, and only excerpts of it travel on."""
-    cited = texts.join(chains.selectExpr("source_doc_id as doc_id").distinct(), "doc_id")
-    sources = _flat_map(cited, _word_codes, "source_doc_id bigint, codes binary")
-    excerpt = F.substring("codes", _CODE.itemsize * F.col("origin") + 1, _CODE.itemsize * F.col("size"))
-    chain = F.struct("source_doc_id", "origin", "anchors", excerpt.alias("excerpt"))
-    joined = salted_join(chains, sources, ["source_doc_id"], "doc_id")
-    return joined.groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
+    """A document's chains of more than one seed. One with only a few stray matches needs no alignment."""
+    chains = [
+        (source, chain)
+        for source, anchors in _anchors(row["matches"], settings.seed_words, settings.window)
+        for chain in best_chains(anchors, settings.gap_cost)
+        if chain[-1].end - chain[0].start > settings.seed_words
+    ]
+    matched = sorted(position for *_, position in row["matches"])
+    # Any passage has more than this many seeds, each within a window of the next.
+    steps = (settings.windows_per_passage - 1) // settings.window
+    if chains or any(last - first <= steps * settings.window for first, last in zip(matched, matched[steps:])):
+        wanted = {(source, page_no) for source, chain in chains for page_no in _pages_around(chain, settings.reach)}
+        yield {"doc_id": row["doc_id"], "matched": matched, "chains": chains, "wanted": sorted(wanted)}
+
+
+def _pages(row: dict) -> Iterator[dict]:
+    for page_no, start in enumerate(range(0, len(row["words"]), PAGE_WORDS)):
+        codes = row["words"][start : start + PAGE_WORDS].astype(_CODE).tobytes()
+        yield {"source_doc_id": row["doc_id"], "page_no": page_no, "codes": codes}
+
+
+def _source_pages(chained: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `pages` of word hashes that each document wants. A source is read once, and never travels whole."""
+    wanted = chained.select("doc_id", F.inline("wanted"))
+    cited = texts.join(wanted.selectExpr("source_doc_id as doc_id").distinct(), "doc_id")
+    pages = _flat_map(cited, _pages, f"{_PAGE}, codes binary")
+    joined = salted_join(wanted, pages, ["source_doc_id", "page_no"], "doc_id")
+    return joined.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(*pages.columns))).alias("pages"))
 
 
 def _any_within(flags: np.ndarray, width: int) -> np.ndarray:
@@ -149,13 +162,17 @@ def _open_seeds(words: np.ndarray, matched: list[int], covered: np.ndarray, sett
 def _align(settings: PassageSettings, row: dict) -> Iterator[dict]:
     words = row["words"].astype(_CODE).tolist()
     covered, passages = np.zeros(len(words), bool), []
-    for chain in row["chains"] or ():
-        excerpt, anchors = np.frombuffer(chain["excerpt"], _CODE).tolist(), list(map(Anchor._make, chain["anchors"]))
-        for found in align_chain(words, excerpt, anchors, settings.min_identity, settings.reach):
+    pages = {(page["source_doc_id"], page["page_no"]): page["codes"] for page in row["pages"] or ()}
+    for source, anchors in map(dict.values, row["chains"]):
+        page_numbers = _pages_around(list(map(Anchor._make, anchors)), settings.reach)
+        excerpt = np.frombuffer(b"".join(pages.get((source, number), b"") for number in page_numbers), _CODE).tolist()
+        origin = page_numbers.start * PAGE_WORDS
+        chain = [Anchor(start, source_start - origin, length) for start, source_start, length in anchors]
+        for found in align_chain(words, excerpt, chain, settings.min_identity, settings.reach):
             if found.end - found.start >= settings.min_words and found.identity >= settings.min_identity:
                 covered[found.start : found.end] = True
-                in_source = chain["origin"] + found.source_start, chain["origin"] + found.source_end
-                passages.append((chain["source_doc_id"], found.start, found.end, *in_source, found.edits))
+                in_source = origin + found.source_start, origin + found.source_end
+                passages.append((source, found.start, found.end, *in_source, found.edits))
     open_seeds = _open_seeds(row["words"], row["matched"], covered, settings)
     if passages or len(open_seeds):
         yield {"doc_id": row["doc_id"], "text_hash": row["text_hash"], "passages": passages, "open_seeds": open_seeds}
@@ -163,15 +180,8 @@ def _align(settings: PassageSettings, row: dict) -> Iterator[dict]:
 
 def _aligned(texts: DataFrame, seeds: SeedJoin, settings: PassageSettings) -> DataFrame:
     """The aligned `passages` of each text, and the `open_seeds` that they leave."""
-    matches = store(_per_document(seeds.matches, "doc_id"))
-    chain_schema = "doc_id bigint, source_doc_id bigint, origin int, size int, anchors array<array<int>>"
-    chains = store(_flat_map(matches, partial(_chain, settings), chain_schema))
-    matched = matches.selectExpr("doc_id", "sort_array(transform(matches, found -> found[2])) as matched")
-    # Any passage has this many seeds, each within a window of the next. A few stray matches need no alignment.
-    steps = (settings.windows_per_passage - 1) // settings.window
-    dense = f"filter(matched, (position, i) -> get(matched, i + {steps}) - position <= {steps * settings.window})"
-    suspects = matched.join(_with_excerpts(chains, texts), "doc_id", "left")
-    evidence = texts.join(suspects.where(f"chains is not null or size({dense}) > 0"), "doc_id")
+    chained = store(_flat_map(_per_document(seeds.matches, "doc_id"), partial(_chain, settings), _CHAINED))
+    evidence = texts.join(chained.drop("wanted"), "doc_id").join(_source_pages(chained, texts), "doc_id", "left")
     schema = f"doc_id bigint, text_hash bigint, passages array<struct<{PASSAGE}>>, open_seeds array<bigint>"
     return store(_flat_map(evidence, partial(_align, settings), schema))
 

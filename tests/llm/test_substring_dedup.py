@@ -114,6 +114,12 @@ def test_a_copy_of_one_endlessly_repeated_word_or_line_is_removed(spark):
     assert len(results[1].passages) <= 100
 
 
+def test_thousands_of_passages_from_one_very_long_source(spark):
+    paragraphs = [text(number, 100, 10**6) for number in range(6000)]
+    results = by_id(remove_repeated_passages(documents(spark, ["\n".join(paragraphs), "\n".join(paragraphs[::-1])])))
+    assert (results[0].removed_words, results[1].text, len(results[1].passages)) == (0, "", 6000)
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
