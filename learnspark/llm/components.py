@@ -41,7 +41,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """`node` and `component`, the smallest id that it reaches, for every node that reaches a smaller one.
 
     Large and small star steps alternate until only stars are left (Kiveris et al., 2014), which takes a number
-    of rounds logarithmic in the longest chain. The links never grow, and each step is stored in the shared folder.
+    of passes logarithmic in the longest chain. The links never grow, and each step is stored in the shared folder.
     """
     edges = store(_downhill(links, one, other))
     while not _are_stars(edges):

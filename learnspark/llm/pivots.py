@@ -1,4 +1,4 @@
-"""All pairs of 64-bit fingerprints within a Hamming radius, found through a table of distances to pivots.
+"""Links between 64-bit fingerprints within a Hamming radius, found through a table of distances to pivots.
 
 By the triangle inequality, two fingerprints within the radius differ by at most the radius in their distance to
 any pivot. A task uses that in two ways. A cut at a pivot's median distance separates whole groups, if the
