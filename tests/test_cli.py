@@ -48,3 +48,16 @@ def test_extracted_files_can_be_indexed(run, spark, tmp_path):
     assert run("index", tmp_path / "source", tmp_path / "index", "--clean") == 0
     chunks = spark.read.parquet(str(tmp_path / "index" / "chunks"))
     assert chunks.select("doc_id", "section", "text").collect() == [(3, "One", "# One Tableau, too")]
+
+
+def test_questions_are_answered_from_the_stored_index(run, spark, awkward, tmp_path):
+    index = tmp_path / "index"
+    with pytest.raises(FileNotFoundError, match="transcript index"):
+        run("answer", awkward, tmp_path / "batch", "--index", index)
+    assert run("index", awkward, index) == 0
+    stored = set(index.rglob("*"))
+    assert run("answer", awkward, tmp_path / "batch", "--index", index) == 0
+    assert run("serve-answers", awkward, tmp_path / "stream", "--index", index) == 0
+    answers = spark.read.parquet(str(tmp_path / "batch" / "answers"))
+    assert set(index.rglob("*")) == stored and not answers.where("passages > 0").isEmpty()
+    assert f'"requests_total":{answers.count()},' in (tmp_path / "stream" / "answer_quality.json").read_text()

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnspark.operators.bounded import TooLarge, broadcast_if_small, collect_bounded, local_frame
+from learnspark.operators.boxes import Boxes
 from learnspark.operators.joins import lookup, surplus_rows
 from learnspark.operators.neighbours import nearest
 from learnspark.operators.quantiles import exact_quantiles
@@ -108,3 +109,13 @@ def test_nearest_equals_brute_force_with_copies_ties_and_a_crowded_scope(spark,
     asking = vector_frame(spark, "query_id", queries, query_scopes)
     offered = vector_frame(spark, "item_id", items, item_scopes)
     assert_rows(nearest(asking, offered, 5, block_items=block_items), expected)
+
+
+def test_few_boxes_lie_within_reach_and_they_hold_every_near_point():
+    rng = np.random.default_rng(4)
+    points, queries = rng.exponential(size=(20_000, 4)).round(1), rng.exponential(size=(200, 4))
+    boxes, distances = Boxes.around(points[:8000], 9), np.linalg.norm(queries[:, None] - points, axis=2)
+    reaches = np.sort(distances, axis=1)[:, 6]
+    visited = set(zip(*boxes.within(queries, reaches + 1e-9), strict=True))
+    asking, near = np.nonzero(distances <= reaches[:, None])
+    assert set(zip(asking, boxes.holding(points[near]), strict=True)) <= visited and len(visited) < 0.03 * 200 * 512
