@@ -7,6 +7,7 @@ when lengths vary or neighbours are close. Otherwise the result is as exact, at
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from learnspark.llm.frames import store
-from learnspark.llm.norm_pruning import SLACK, Vectors, floors, search_block
+from learnspark.llm.norm_pruning import SLACK, TILE_ROWS, Vectors, floors, search_block
 from learnspark.operators.blocks import Side, apply_to_blocks
 from learnspark.operators.ranking import top_per_group
+from learnspark.session import task_count
 
 BLOCK_ROWS = 8192
+# The floors come from this share of the items, but from no more than a block.
+FLOOR_SHARE = 0.05
 # Lengths in a bucket differ by at most this factor, so doubles allow fewer than 16,000 buckets.
 BUCKET_RATIO = 1.1
 
@@ -68,8 +72,10 @@ def top_inner_products(
     asking = store(_usable(queries, element))
 
     width = bucketed.select("vector").union(asking.select("vector")).agg(F.max(F.size("vector"))).first()[0] or 1
-    longest = Vectors.of(bucketed.orderBy(F.desc("norm"), "id").limit(block_rows).toArrow(), width)
-    buckets = bucketed.groupBy("bucket").agg(F.max("norm").alias("norm")).toArrow()
+    buckets = bucketed.groupBy("bucket").agg(F.max("norm").alias("norm"), F.count("*").alias("rows")).toArrow()
+    total = sum(buckets["rows"].to_pylist())
+    floor_rows = min(block_rows, count + math.ceil(FLOOR_SHARE * total))
+    longest = Vectors.of(bucketed.orderBy(F.desc("norm"), "id").limit(floor_rows).toArrow(), width)
     visits = store(_visits(asking, longest, buckets, count, skip_own))
 
     def search(visitors: pa.Table, block: pa.Table) -> pa.Table:
@@ -77,7 +83,8 @@ def top_inner_products(
         return search_block(Vectors.of(visitors, width), floor, Vectors.of(block, width), count, skip_own)
 
     schema = StructType.fromDDL(f"query_id bigint, id bigint, score {element}")
-    sides = Side(visits, "id", block_rows), Side(bucketed, "id", block_rows)
+    item_rows = min(block_rows, max(TILE_ROWS, total // task_count(items.sparkSession)))
+    sides = Side(visits, "id", block_rows), Side(bucketed, "id", item_rows)
     found = apply_to_blocks(*sides, ["bucket"], search, schema)
     best = top_per_group(found, ["query_id"], [F.desc("score"), "id"], count)
     return best.select("query_id", F.col("rank_no").alias("rank"), "id", "score")
