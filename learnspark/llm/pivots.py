@@ -6,7 +6,8 @@ fingerprints just above it are kept on both sides. The few pairs left in a small
 largest difference over all pivots. Survivors are verified.
 
 Spark divides the work by the same rule. Of radius + 1 segments of the bits, a close pair has one in which its pivot
-distances do not differ at all. So each fingerprint goes to radius + 1 cells, at any size, and no link is lost.
+distances do not differ at all. So each fingerprint goes to radius + 1 cells, at any size, and no link is lost. A cell
+that a cloud of near copies crowds is divided in the same way again, by the bits outside its segment.
 """
 
 from __future__ import annotations
@@ -15,13 +16,17 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnspark.operators.bounded import broadcast_if_small
+from learnspark.llm.frames import store
+from learnspark.operators.bounded import union_all
+from learnspark.operators.joins import dimension_lookup
 from learnspark.session import spread, task_count
 
 CELL_ROWS = 1 << 14
+# At a radius of 2, so many divisions leave at most 14 bits to differ in, and hence CELL_ROWS fingerprints in a cell.
+DIVISIONS = 3
 LEAF_ROWS = 24
 # The rows of a Hadamard matrix: any two differ in half their bits, so distances to them are uncorrelated.
 PIVOTS = np.array([sum((row & bit).bit_count() % 2 << bit for bit in range(64)) for row in range(64)], np.uint64)
@@ -92,28 +97,56 @@ def local_roots(prints: np.ndarray, radius: int) -> np.ndarray:
 
 
 def pivot_cells(prints: DataFrame, radius: int, cell_rows: int) -> DataFrame:
-    """Each fingerprint once per segment, in the `cell` of its distances there to as many pivots as keep cells small."""
+    """Each fingerprint once per segment, in the `cell` of its distances there to as many pivots as keep cells small.
+
+    A cell has to find only the pairs that are equal in its segment, whose bits `agreed` marks.
+    """
     wanted_cells = max(prints.count() / cell_rows, task_count(prints.sparkSession))
     pivots = PIVOTS[: 1 + math.ceil(math.log(wanted_cells, _CELLS_PER_PIVOT))].view(np.int64)
     bits = (np.uint64(1) << np.arange(64, dtype=np.uint64)).view(np.int64)
     cells = []
     for number, segment in enumerate(np.array_split(bits, radius + 1)):
         distances = (f"bit_count((fingerprint ^ {pivot}L) & {segment.sum()}L)" for pivot in pivots)
-        cells.append(f"xxhash64({number}, {', '.join(distances)})")
-    return prints.selectExpr("node", "fingerprint", f"explode(array({', '.join(cells)})) as cell")
+        cells.append(f"struct(xxhash64({number}, {', '.join(distances)}) as cell, {segment.sum()}L as agreed)")
+    return prints.selectExpr("node", "fingerprint", f"inline(array({', '.join(cells)}))")
+
+
+def _finer_masks(radius: int) -> Column:
+    """`agreed` joined with each of radius + 1 parts of the other bits. A close pair is equal in one of those parts."""
+    free = "filter(transform(sequence(0, 63), place -> shiftleft(1L, place)), bit -> (bit & agreed) = 0)"
+    part = f"filter({free}, (_, place) -> place % {radius + 1} = part)"
+    return F.expr(f"transform(sequence(0, {radius}), part -> aggregate({part}, agreed, (mask, bit) -> mask | bit))")
+
+
+def divided_cells(prints: DataFrame, radius: int, cell_rows: int) -> DataFrame:
+    """`node`, `fingerprint`, `cell`, and the number of `blocks` of `cell_rows` that the cell fills.
+
+    Dividing a cell copies its rows radius + 1 times, and pairing its blocks once per block. The cheaper is chosen.
+    """
+    cells, settled = pivot_cells(prints, radius, cell_rows), []
+    for divisions in range(DIVISIONS + 1):
+        sizes = cells.groupBy("cell", "agreed").agg(F.ceil(F.count("*") / cell_rows).alias("blocks"))
+        finer = F.when((F.col("blocks") > radius + 1) & (divisions < DIVISIONS), _finer_masks(radius))
+        crowded = store(sizes.where("blocks > 1").select("cell", "blocks", finer.alias("finer")))
+        sized = dimension_lookup(cells, crowded, "cell", "left")
+        settled.append(sized.where("finer is null").select("node", "fingerprint", "cell", "blocks"))
+        if crowded.where("finer is not null").isEmpty():
+            break
+        parts = sized.selectExpr("node", "fingerprint", "explode(finer) as agreed")
+        cells = store(parts).withColumn("cell", F.expr("xxhash64(agreed, fingerprint & agreed)"))
+    return union_all(settled).fillna({"blocks": 1})
 
 
 def hamming_links(prints: DataFrame, radius: int, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Links `node`, `root` that connect the same nodes as all pairs of `fingerprint`s within `radius` do.
 
     The fingerprints must be distinct. A task returns at most one link per fingerprint, however many pairs it finds.
-    A cell crowded by near copies is hashed into blocks, and each pair of blocks is a task's group of its own.
+    A cell that stays too large for one task is hashed into blocks, and each pair of blocks is a group of its own.
+    With a radius of 2 and the default cells, no fingerprint is copied more than 81 times, however dense its cloud.
     """
     if not 0 <= radius < 64:
         raise ValueError("The radius must be from 0 to 63 bits")
-    cells = pivot_cells(prints, radius, cell_rows)
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("blocks"))
-    sized = cells.join(broadcast_if_small(sizes.where("blocks > 1")), "cell", "left").fillna({"blocks": 1})
+    sized = divided_cells(prints, radius, cell_rows)
     paired = sized.selectExpr("*", "pmod(xxhash64(node), blocks) as own", "explode(sequence(0, blocks - 1)) as other")
     group = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
     groups = paired.select("node", "fingerprint", group.alias("group"))

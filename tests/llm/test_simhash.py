@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from learnspark.llm.components import connected_components
-from learnspark.llm.pivots import hamming_links, local_roots, pivot_cells
+from learnspark.llm.pivots import divided_cells, hamming_links, local_roots, pivot_cells
 from learnspark.llm.queries import simhash_groups
 from learnspark.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from learnspark.operators.bounded import local_frame
@@ -58,6 +58,25 @@ def test_cells_stay_small_with_three_copies_of_each_fingerprint(spark, count):
     assert total == 3 * count and largest <= 2000
 
 
+def test_divided_cells_keep_every_close_pair_of_a_cloud_together(spark):
+    rng = np.random.default_rng(5)
+    flips = np.packbits(rng.random((1500, 64)) < 0.03, axis=1).view(np.uint64).ravel()
+    prints = np.unique(flips ^ np.uint64(0xF00DFACE12345678))
+    rows = local_frame(spark, enumerate(prints.view(np.int64).tolist()), "node bigint, fingerprint bigint")
+    cells = [set() for _ in prints]
+    for row in divided_cells(rows, 2, cell_rows=10).collect():
+        cells[row.node].add(row.cell)
+    close = np.argwhere(np.bitwise_count(prints[:, None] ^ prints) <= 2)
+    assert len(close) > 10 * len(prints) and all(cells[one] & cells[other] for one, other in close)
+
+
+def test_the_copies_of_a_dense_cloud_do_not_grow_with_its_size(spark):
+    # All these fingerprints are equal in two of three segments. Pairing blocks would copy each 600 times.
+    cloud = spark.range(30_000).selectExpr("id as node", "id * 2654435761 % 2097152 as fingerprint")
+    copies = divided_cells(cloud, 2, cell_rows=100).groupBy("node").sum("blocks")
+    assert copies.agg({"sum(blocks)": "max"}).first()[0] <= 81
+
+
 def test_odd_rows(spark):
     long = text(1, 60_000)
     rows = [(1, None), (2, ""), (3, " \t"), (4, "One"), (5, "oNE\x0b"), (6, "É a b"), (7, "é a b")]
