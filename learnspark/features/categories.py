@@ -23,7 +23,7 @@ class CategoricalFeature:
     """A text column, the value that fills it, and its categories in code point order.
 
     The `vocabulary` is a list, or beyond `LISTED_CATEGORIES` a table of `_text` and `_slot`. With a table,
-    rows can still be numbered and encoded in long form, but not as dense vectors for a model.
+    rows can still be encoded in long or sparse form, but not as dense vectors, and features have no list of names.
     """
 
     name: str

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from learnspark.config import DEFAULTS, Settings
 from learnspark.features.categories import CategoricalFeature, learn_categories
 from learnspark.features.engineered import COUNTRY, feature_formulas
+from learnspark.features.sparse import SparseLayout
 from learnspark.functions.numbers import deviation_sql, double_literal
 from learnspark.operators.quantiles import exact_quantiles
 from learnspark.session import run_together
@@ -52,7 +53,8 @@ class NumericFeature:
 class FeatureEncoder(Stage):
     """Fitted preprocessing. `transform` adds `features`: the numbers, then one indicator per category.
 
-    An unseen category sets no indicator. A row with a number that stays missing gets null features.
+    An unseen category sets no indicator. A row with a number that stays missing gets null features. The models
+    take the same values from `sparse`, which leaves out the zeros.
     """
 
     numeric: Sequence[NumericFeature]
@@ -63,6 +65,10 @@ class FeatureEncoder(Stage):
         numbers = [f"num__{feature.name}" for feature in self.numeric]
         return numbers + [f"cat__{column.name}_{value}" for column in self.categorical for value in column.categories]
 
+    @cached_property
+    def layout(self) -> SparseLayout:
+        return SparseLayout(len(self.numeric), tuple(feature.count() for feature in self.categorical))
+
     def prepare(self, df: DataFrame) -> DataFrame:
         """Set one column per feature, under its own name, to its value before one-hot encoding."""
         numbers = {feature.name: F.expr(feature.sql) for feature in self.numeric}
@@ -75,15 +81,24 @@ class FeatureEncoder(Stage):
             df = feature.with_slot(df, slot)
         return df.withColumn("slots", F.expr(f"cast(array({', '.join(slots)}) as array<int>)")).drop(*slots)
 
+    def sparse(self, df: DataFrame) -> DataFrame:
+        """Add `features` as the sparse rows of `layout`."""
+        slots = [f"array(double(coalesce(slots[{number}], {size})))" for number, size in enumerate(self.layout.sizes)]
+        return self._with_features(df, slots)
+
     def _transform(self, df: DataFrame) -> DataFrame:
-        parts = ["_numbers"]
+        parts = []
         for number, feature in enumerate(self.categorical):
             slot, width = f"slots[{number}]", len(feature.categories)
             one_hot = f"concat(array_repeat(0d, {slot}), array(1d), array_repeat(0d, {width - 1} - {slot}))"
             parts.append(f"coalesce({one_hot}, array_repeat(0d, {width}))")
+        return self._with_features(df, parts)
+
+    def _with_features(self, df: DataFrame, parts: Sequence[str]) -> DataFrame:
+        """Add `features`: the numbers, then `parts`, which are SQL arrays made from `slots`."""
         numbers = f"cast(array({', '.join(feature.sql for feature in self.numeric)}) as array<double>)"
         complete = " and ".join(["true", *(f"_numbers[{index}] is not null" for index in range(len(self.numeric)))])
-        vector = f"if({complete}, concat({', '.join(parts)}), null)"
+        vector = f"if({complete}, concat({', '.join(['_numbers', *parts])}), null)"
         encoded = self.with_slots(df).withColumn("_numbers", F.expr(numbers)).withColumn("features", F.expr(vector))
         return encoded.drop("slots", "_numbers")
 

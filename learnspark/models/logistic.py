@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from learnspark.config import DEFAULTS, Settings
 from learnspark.features.encoding import FeatureEncoder
 from learnspark.functions.numbers import double_literal
-from learnspark.models.examples import labelled_vectors, require_examples
+from learnspark.models.examples import require_examples, sparse_examples
 from learnspark.stages import Stage
 
 SOLVER_TOLERANCE = 1e-9
@@ -29,10 +29,10 @@ class LogisticModel(Stage):
     def _transform(self, learners: DataFrame) -> DataFrame:
         weights = map(double_literal, self.weights)
         terms = [double_literal(self.intercept), *(f"{next(weights)} * {x.sql}" for x in self.encoder.numeric)]
-        for number, feature in enumerate(self.encoder.categorical):
+        for number, size in enumerate(self.encoder.layout.sizes):
             # The extra 0 is the weight of an unseen category.
-            own = ", ".join([*(next(weights) for _ in feature.categories), "0d"])
-            terms.append(f"array({own})[coalesce(slots[{number}], {len(feature.categories)})]")
+            own = ", ".join([*(next(weights) for _ in range(size)), "0d"])
+            terms.append(f"array({own})[coalesce(slots[{number}], {size})]")
         scored = self.encoder.with_slots(learners).withColumn("margin", F.expr(" + ".join(terms))).drop("slots")
         return scored.withColumn("probability", F.expr("1 / (1 + exp(-margin))"))
 
@@ -46,5 +46,5 @@ def fit_logistic(learners: DataFrame, encoder: FeatureEncoder, settings: Setting
         standardization=False,
         maxIter=settings.logistic_max_iter,
         tol=SOLVER_TOLERANCE,
-    ).fit(labelled_vectors(encoder.transform(learners)))
+    ).fit(sparse_examples(learners, encoder))
     return LogisticModel(encoder, fitted.coefficients.toArray().tolist(), fitted.intercept)
