@@ -1,7 +1,8 @@
 """Line deduplication by site-relative frequency, in DataFrame operations only.
 
 A line is boilerplate on a host if too large a share of that host's pages has it. The same line is left alone
-on hosts where it is rare. Lines travel as hashes; texts are shuffled once, to meet the lines that they lose.
+on hosts where it is rare. Lines travel as hashes. The pages of the largest hosts are cleaned where they lie, by a
+broadcast of fixed size; all others are shuffled once, to meet the lines that they lose. Both ways give the same text.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from learnspark.llm.frames import nullable_key, restore_row, salted_join, store,
 
 MAX_PAGE_RATIO = 0.02
 MIN_PAGES = 5
+# The broadcast has at most so many hosts, with so many line hashes each: 16 MiB in all.
+LISTED_HOSTS, LISTED_LINES = 4096, 512
 
 
 def host_of(url: Column | str) -> Column:
@@ -25,9 +28,8 @@ def _lines(text: str) -> Column:
 
 
 def _line_hash(line: Column) -> Column:
-    """Spaces, tabs and carriage returns around a line do not count. A blank line has no hash."""
-    content = F.btrim(line, F.lit(" \t\r"))
-    return F.nullif(F.xxhash64(content), F.xxhash64(F.lit("")))
+    """Spaces, tabs and carriage returns around a line do not count."""
+    return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
 
 def _page_lines(docs: DataFrame, host: Column) -> DataFrame:
@@ -41,15 +43,54 @@ def _page(host: Column) -> Column:
     return F.struct("doc_id", F.xxhash64(host, F.lit(0), "text").alias("digest")).alias("page")
 
 
-def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate(pages: DataFrame, hosts: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """The `host` and `line` hash of each boilerplate line, and the `count` of pages that have it."""
-    on_page = pages.select("host", F.explode(F.array_distinct("hashes")).alias("line")).where("line is not null")
-    recurring = on_page.groupBy("host", "line").count().where(F.col("count") >= min_pages)
-    hosts = pages.groupBy("host").count()
+    on_page = pages.select("host", F.explode(F.array_distinct("hashes")).alias("line"))
+    written = on_page.where(F.col("line") != _line_hash(F.lit("")))
+    recurring = written.groupBy("host", "line").count().where(F.col("count") >= min_pages)
     rated = salted_join(recurring, hosts.withColumnRenamed("count", "host_pages"), ["host"], "line", counts=hosts)
     return rated.where(F.col("count") / F.col("host_pages") > max_ratio).drop("host_pages")
 
 
+def _host_lists(hosts: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """All boilerplate, `listed` per `host`, of the largest hosts among those that have little enough of it."""
+    wordy = boilerplate.groupBy("host").count().where(F.col("count") > LISTED_LINES)
+    largest = hosts.join(wordy, "host", "left_anti").orderBy(F.desc("count"), "host").limit(LISTED_HOSTS).select("host")
+    lines = boilerplate.join(F.broadcast(largest), "host").unionByName(largest, allowMissingColumns=True)
+    return lines.groupBy("host").agg(F.collect_list("line").alias("listed"))
+
+
+def _lost_by_list(rows: DataFrame) -> DataFrame:
+    """Each `row`, and the numbers of the lines that it has `lost` to its host's list."""
+
+    def if_listed(line: Column, line_no: Column) -> Column:
+        return F.when(F.array_contains("listed", _line_hash(line)), line_no)
+
+    return rows.select("row", F.array_compact(F.transform(_lines("row.text"), if_listed)).alias("lost"))
+
+
+def _lost_by_join(rows: DataFrame, pages: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """Like `_lost_by_list`, for any amount of boilerplate. A row that loses nothing has null."""
+    numbered = pages.select("page", "host", F.posexplode("hashes").alias("line_no", "line"))
+    written = numbered.where(F.col("line") != _line_hash(F.lit("")))
+    doomed = salted_join(written, boilerplate.drop("count"), ["host", "line"], "page", counts=boilerplate)
+    losses = doomed.groupBy("page").agg(F.collect_set("line_no").alias("lost"))
+    return rows.join(losses, "page", "left").select("row", "lost")
+
+
+def _losses(docs: DataFrame, host: Column, max_ratio: float, min_pages: int) -> DataFrame:
+    """Each `row`, and the numbers of its `lost` lines."""
+    pages = store(_page_lines(docs, host))
+    hosts = store(pages.groupBy("host").count())
+    boilerplate = store(_boilerplate(pages, hosts, max_ratio, min_pages))
+    lists = F.broadcast(store(_host_lists(hosts, boilerplate)))
+    rows = docs.select(_page(host), nullable_key(host).alias("host"), whole_row())
+    other_rows, other_pages, unlisted = (df.join(lists, "host", "left_anti") for df in (rows, pages, boilerplate))
+    if unlisted.isEmpty():
+        return _lost_by_list(rows.join(lists, "host", "left"))
+    return _lost_by_list(rows.join(lists, "host")).union(_lost_by_join(other_rows, other_pages, unlisted))
+
+
 def drop_boilerplate_lines(
     docs: DataFrame,
     host: Column,
@@ -66,17 +107,10 @@ def drop_boilerplate_lines(
     Every row is a page, repeated or not, whatever its id. The null host is one host. A null text stays null and has
     no lines; a page of nothing but boilerplate stays, with an empty text. No rows give no rows.
     """
-    pages = store(_page_lines(docs, host))
-    boilerplate = store(_boilerplate(pages, max_ratio, min_pages))
-    numbered = pages.select("page", "host", F.posexplode("hashes").alias("line_no", "line")).where("line is not null")
-    doomed = salted_join(numbered, boilerplate.drop("count"), ["host", "line"], "page", counts=boilerplate)
-    losses = doomed.groupBy("page").agg(F.collect_set("line_no").alias("lost"))
-
-    joined = docs.select(_page(host), whole_row()).join(losses, "page", "left")
-    cut = joined.select("row", "lost", _lines("row.text").alias("lines"))
+    cut = _losses(docs, host, max_ratio, min_pages).withColumn("lines", _lines("row.text"))
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "lost")
     kept = F.array_join(F.transform(kept_numbers, lambda line_no: F.get("lines", line_no)), "\n")
-    results = {"text": F.when(F.col("lost").isNull(), F.col("row.text")).otherwise(kept)}
+    results = {"text": F.when(F.array_size("lost") > 0, kept).otherwise(F.col("row.text"))}
     if count_lines:
         results["n_lines"] = F.coalesce(F.array_size("lines"), F.lit(0))
         results["removed_lines"] = F.coalesce(F.array_size("lost"), F.lit(0))

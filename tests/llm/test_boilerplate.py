@@ -1,7 +1,9 @@
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from learnspark.llm import boilerplate
 from learnspark.llm.boilerplate import drop_boilerplate_lines, host_of
 from learnspark.llm.queries import deduplicated_lines
 from learnspark.llm.sql import DEDUPLICATED_LINES
@@ -12,7 +14,12 @@ from tests.support import assert_rows
 PAGES = "doc_id bigint, url string, text string"
 
 
-def test_a_line_is_judged_by_its_share_of_its_own_host(spark):
+@pytest.fixture(params=[boilerplate.LISTED_LINES, 0], ids=["by_list", "by_join"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr(boilerplate, "LISTED_LINES", request.param)
+
+
+def test_a_line_is_judged_by_its_share_of_its_own_host(spark, either_way):
     rows = [(n, f"https://WWW.a.example/{n}", f" menu\r\nown {n}\n\nmenu" + "\nhalf" * (n < 2)) for n in range(4)]
     rows += [(n, f"http://b.example/{n}", f"own {n}" + "\nmenu\nmenu\nmenu" * (n < 6)) for n in range(4, 10)]
     rows += [(10, "http://tiny.example", "menu")]
@@ -21,7 +28,16 @@ def test_a_line_is_judged_by_its_share_of_its_own_host(spark):
     assert [cleaned[n].text for n in range(4, 11)] == [row[2] for row in rows[4:]]
 
 
-def test_odd_rows(spark):
+def test_hosts_that_miss_the_broadcast_are_cleaned_all_the_same(spark, monkeypatch):
+    monkeypatch.setattr(boilerplate, "LISTED_HOSTS", 1)
+    monkeypatch.setattr(boilerplate, "LISTED_LINES", 1)
+    sites = [("wordy", "ad\nmenu")] * 5 + [("large", "ad")] * 4 + [("small", "menu")] * 3
+    docs = local_frame(spark, [(n, site, f"{lines}\nown {n}") for n, (site, lines) in enumerate(sites)], PAGES)
+    cleaned = drop_boilerplate_lines(docs, F.col("url"), 0.5, 2)
+    assert_rows(cleaned.select("doc_id", "text"), [(n, f"own {n}") for n in range(len(sites))])
+
+
+def test_odd_rows(spark, either_way):
     lines = [f"line {n}" for n in range(50_000)]
     rows = [(1, None, "ad"), (1, None, "ad"), (None, "no address", "ad\nx"), (2, None, None), (3, None, "")]
     rows += [(4, None, "\nad\n".join(lines)), (1, "http://a.example", "ad")]
@@ -34,7 +50,8 @@ def test_odd_rows(spark):
     assert drop_boilerplate_lines(docs.limit(0), F.col("host")).count() == 0
 
 
-def test_the_sample_corpus_matches_sql_without_python(spark, large_sample):
+def test_the_sample_corpus_matches_sql_without_python(spark, large_sample, either_way):
     cleaned = deduplicated_lines(spark, large_sample)
     assert_rows(cleaned, corpus_sql(large_sample, DEDUPLICATED_LINES))
     assert not re.search("Python|Pandas|Arrow", physical_plan(cleaned))
+    assert ("hashpartitioning" in physical_plan(cleaned)) == (boilerplate.LISTED_LINES == 0)
