@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import islice, product
 from typing import NamedTuple
 
 from learnspark.llm.chaining import Anchor
@@ -83,15 +83,63 @@ def _cores(words: Sequence[int], source: Sequence[int], chain: Sequence[Anchor])
         yield core
 
 
+def _stops(a: Sequence[int], b: Sequence[int], patience: int) -> list[tuple[int, int, int]]:
+    """The lengths and edits of ever longer aligned prefixes. Those with edits end in two equal words."""
+    stops = [(0, 0, 0)]
+    for edits, reached in enumerate(_wavefronts(a, b)):
+        for diagonal, i in reached.items():
+            j = i + diagonal
+            if i > stops[-1][0] and a[max(0, i - 2) : i] == b[max(0, j - 2) : j]:
+                stops.append((i, j, edits))
+        if edits >= stops[-1][2] + patience:
+            break
+    return stops
+
+
+def _widened(core: Alignment, before: tuple[int, int, int], after: tuple[int, int, int]) -> Alignment:
+    in_source = core.source_start - before[1], core.source_end + after[1]
+    return Alignment(core.start - before[0], core.end + after[0], *in_source, core.edits + before[2] + after[2])
+
+
+def _passage_around(
+    words: Sequence[int], source: Sequence[int], core: Alignment, min_words: int, min_identity: float, reach: int
+) -> Alignment | None:
+    """Extend a core into a passage. If it stays too short, its ends may use the edits that its middle has spared."""
+
+    def counts(found: Alignment) -> bool:
+        return found.end - found.start >= min_words and found.identity >= min_identity
+
+    start, end, source_start, source_end, _ = core
+    before = words[max(0, start - reach) : start][::-1], source[max(0, source_start - reach) : source_start][::-1]
+    after = words[end : end + reach], source[source_end : source_end + reach]
+    if counts(found := _widened(core, extend(*before, min_identity), extend(*after, min_identity))):
+        return found
+    patience = max(PATIENCE, round(min_words * (1 - min_identity)))
+    choices = (_widened(core, *ends) for ends in product(_stops(*before, patience), _stops(*after, patience)))
+    return max(filter(counts, choices), key=lambda found: found.end - found.start - 2 * found.edits, default=None)
+
+
 def align_chain(
-    words: Sequence[int], source: Sequence[int], chain: Sequence[Anchor], min_identity: float, reach: int
-) -> Iterator[Alignment]:
-    """The local alignments along a chain, each extended by up to `reach` words at both ends."""
+    words: Sequence[int],
+    source: Sequence[int],
+    chain: Sequence[Anchor],
+    min_words: int,
+    min_identity: float,
+    reach: int,
+) -> list[Alignment]:
+    """The alignments along a chain that are long and alike enough, each extended by up to `reach` words at both ends.
+
+    A stray anchor can spoil the identity of a core, so the anchors that are left over are tried on their own.
+    """
     inside = [anchor for anchor in chain if anchor.end <= len(words) and anchor.source_end <= len(source)]
-    for start, end, source_start, source_end, edits in _cores(words, source, inside):
-        before = words[max(0, start - reach) : start][::-1], source[max(0, source_start - reach) : source_start][::-1]
-        back, source_back, edits_before = extend(*before, min_identity)
-        after = words[end : end + reach], source[source_end : source_end + reach]
-        on, source_on, edits_after = extend(*after, min_identity)
-        edits += edits_before + edits_after
-        yield Alignment(start - back, end + on, source_start - source_back, source_end + source_on, edits)
+
+    def along(anchors: Sequence[Anchor]) -> Iterator[Alignment]:
+        for core in _cores(words, source, anchors):
+            if found := _passage_around(words, source, core, min_words, min_identity, reach):
+                yield found
+
+    passages = list(along(inside))
+    for anchor in inside if len(inside) > 1 else ():
+        if not any(found.start <= anchor.start and anchor.end <= found.end for found in passages):
+            passages += along([anchor])
+    return passages

@@ -46,15 +46,15 @@ _ROWS_PER_BATCH = 512
 class PassageSettings:
     """A passage has at least `min_words` words, of which the share `min_identity` needs no edit.
 
-    One seed of `seed_words` words is kept of every `window` in a row. Longer seeds suit a corpus so large that most
-    short runs recur by chance; a smaller window finds more of the heavily edited passages. Chaining pays `gap_cost`
-    per skipped word, and alignment looks `reach` words beyond a chain.
+    One seed of `seed_words` words is kept of every `window` in a row. An edit in every fifth word leaves runs of only
+    four, so longer seeds miss such passages; with a window of 1 every passage is certain to share a seed. Chaining
+    pays `gap_cost` per skipped word, and alignment looks `reach` words beyond a chain.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 5
-    window: int = 16
+    seed_words: int = 4
+    window: int = 4
     gap_cost: float = 0.02
     reach: int = 128
 
@@ -115,12 +115,11 @@ def _pages_around(chain: list[Anchor], reach: int) -> range:
 
 
 def _chain(settings: PassageSettings, row: dict) -> Iterator[dict]:
-    """A document's chains of more than one seed. One with only a few stray matches needs no alignment."""
+    """A document's chains. A single seed may be all that an edited passage shares with its source."""
     chains = [
         (source, chain)
         for source, anchors in _anchors(row["matches"], settings.seed_words, settings.window)
         for chain in best_chains(anchors, settings.gap_cost)
-        if chain[-1].end - chain[0].start > settings.seed_words
     ]
     matched = sorted(position for *_, position in row["matches"])
     # Any passage has more than this many seeds, each within a window of the next.
@@ -168,11 +167,10 @@ def _align(settings: PassageSettings, row: dict) -> Iterator[dict]:
         excerpt = np.frombuffer(b"".join(pages.get((source, number), b"") for number in page_numbers), _CODE).tolist()
         origin = page_numbers.start * PAGE_WORDS
         chain = [Anchor(start, source_start - origin, length) for start, source_start, length in anchors]
-        for found in align_chain(words, excerpt, chain, settings.min_identity, settings.reach):
-            if found.end - found.start >= settings.min_words and found.identity >= settings.min_identity:
-                covered[found.start : found.end] = True
-                in_source = origin + found.source_start, origin + found.source_end
-                passages.append((source, found.start, found.end, *in_source, found.edits))
+        for found in align_chain(words, excerpt, chain, settings.min_words, settings.min_identity, settings.reach):
+            covered[found.start : found.end] = True
+            in_source = origin + found.source_start, origin + found.source_end
+            passages.append((source, found.start, found.end, *in_source, found.edits))
     open_seeds = _open_seeds(row["words"], row["matched"], covered, settings)
     if passages or len(open_seeds):
         yield {"doc_id": row["doc_id"], "text_hash": row["text_hash"], "passages": passages, "open_seeds": open_seeds}

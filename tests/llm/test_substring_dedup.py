@@ -1,10 +1,11 @@
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from learnspark.llm.alignment import edit_distance, extend
+from learnspark.llm.alignment import align_chain, edit_distance, extend
 from learnspark.llm.chaining import Anchor, best_chains, chain_scores
 from learnspark.llm.queries import deduplicated_passages
 from learnspark.llm.substring_dedup import remove_repeated_passages
@@ -84,6 +85,30 @@ def test_exact_fuzzy_and_hidden_passages(spark):
     assert [(p.source_doc_id, p.edits) for p in results[4].passages] == [(2, 10)]
 
 
+def test_short_passages_are_found_with_up_to_a_fifth_of_their_words_edited(spark):
+    # The passages and their corrupted copies are made up.
+    rng, corpus, copies = random.Random(5), {}, {}
+    for length, percent, evenly, _ in product((50, 60, 80, 100), (5, 10, 15, 20), (False, True), range(25)):
+        n, edits = len(corpus), length * percent // 100
+        passage = prose(f"passage {n}", length)
+        spaced = [2 + number * length // edits for number in range(edits)]
+        places = spaced if evenly else rng.sample(range(2, length - 2), edits)
+        copy = [f"typo{n}" if place in places else word for place, word in enumerate(passage)]
+        for doc_id, core in ((n, passage), (n + 1, copy)):
+            corpus[doc_id] = [*prose(f"before {doc_id}", 20), *core, *prose(f"after {doc_id}", 20)]
+        copies.setdefault((percent, evenly), []).append(n + 1)
+    results = by_id(remove_repeated_passages(documents(spark, corpus.values())))
+    assert_sound_and_complete(results, corpus)
+    recall = {kind: sum(results[n].removed_words >= 50 for n in ids) / len(ids) for kind, ids in copies.items()}
+    assert min(recall.values()) >= 0.98, str(recall)
+    assert not any(results[n].removed_words for n in range(0, len(corpus), 2))
+
+
+def test_a_stray_anchor_does_not_spoil_a_passage():
+    words, source = [*range(55), *range(100, 118), *range(60, 64)], [*range(55), *range(200, 218), *range(60, 64)]
+    assert align_chain(words, source, [Anchor(0, 0, 55), Anchor(73, 73, 4)], 50, 0.8, 128) == [(0, 55, 0, 55, 0)]
+
+
 def test_no_repeat_escapes_in_a_patchwork_with_a_hot_passage(spark):
     rng, pool, hot = random.Random(3), prose("pool", 600, 30), prose("hot", 55)
     corpus = {}
