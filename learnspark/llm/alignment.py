@@ -83,7 +83,7 @@ def _cores(words: Sequence[int], source: Sequence[int], chain: Sequence[Anchor])
         yield core
 
 
-def _stops(a: Sequence[int], b: Sequence[int], patience: int) -> list[tuple[int, int, int]]:
+def _stops(a: Sequence[int], b: Sequence[int], min_words: int, min_identity: float) -> list[tuple[int, int, int]]:
     """The lengths and edits of ever longer aligned prefixes. Those with edits end in two equal words."""
     stops = [(0, 0, 0)]
     for edits, reached in enumerate(_wavefronts(a, b)):
@@ -91,7 +91,8 @@ def _stops(a: Sequence[int], b: Sequence[int], patience: int) -> list[tuple[int,
             j = i + diagonal
             if i > stops[-1][0] and a[max(0, i - 2) : i] == b[max(0, j - 2) : j]:
                 stops.append((i, j, edits))
-        if edits >= stops[-1][2] + patience:
+        # The rest of a short passage has no more edits to spare than the shortest passage allows.
+        if edits >= (min_words + max(reached.values())) * (1 - min_identity):
             break
     return stops
 
@@ -114,8 +115,8 @@ def _passage_around(
     after = words[end : end + reach], source[source_end : source_end + reach]
     if counts(found := _widened(core, extend(*before, min_identity), extend(*after, min_identity))):
         return found
-    patience = max(PATIENCE, round(min_words * (1 - min_identity)))
-    choices = (_widened(core, *ends) for ends in product(_stops(*before, patience), _stops(*after, patience)))
+    stops = (_stops(*side, min_words, min_identity) for side in (before, after))
+    choices = (_widened(core, *ends) for ends in product(*stops))
     return max(filter(counts, choices), key=lambda found: found.end - found.start - 2 * found.edits, default=None)
 
 

@@ -2,11 +2,14 @@
 
 1. Minimizer seeds are joined, and each is matched with its first occurrence.
 2. A document's matches with one source are chained under gap costs.
-3. Each chain is aligned with its excerpt of the source, and kept if it is long and alike enough.
-4. A seed's first occurrence may hold only a fragment of the passage. So wherever a stretch has only known seeds
-   and is still uncovered, its full-length windows are joined as well. No exactly repeated passage escapes.
-
-No group is larger than one document, and the work grows with the number of words however often a passage recurs.
+3. Each chain of many seeds is aligned with its excerpt of the source, and kept if it is long and alike enough.
+4. A seed's first occurrence may hold only a fragment of the passage, and an edited passage may share only one seed.
+   So every matched seed that is still uncovered is compared with all its earlier holders, by the words around it.
+   The matches that this gives are chained and aligned too, even single ones.
+5. Wherever a stretch has only known seeds and step 3 left it uncovered, its full-length windows are joined as well.
+   No exactly repeated passage escapes.
+
+No group is larger than one document or two blocks of a seed's holders.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from learnspark.llm.alignment import Alignment, align_chain
 from learnspark.llm.chaining import Anchor, best_chains
+from learnspark.llm.contexts import ContextRule, match_contexts
 from learnspark.llm.frames import salted_join, store
 from learnspark.llm.seeds import SeedJoin, join_seeds, minimizer_seeds, minimizers, run_hashes
 from learnspark.llm.words import Words, text_slices
@@ -38,6 +42,10 @@ _CHAINED = (
     "doc_id bigint, matched array<int>, chains array<struct<source_doc_id bigint, anchors array<array<int>>>>, "
     f"wanted array<struct<{_PAGE}>>"
 )
+_ALIGNED = (
+    f"doc_id bigint, text_hash bigint, passages array<struct<{PASSAGE}>>, open_seeds array<bigint>, "
+    "position array<int>, seed array<bigint>"
+)
 _CODE = np.dtype("<u4")
 _ROWS_PER_BATCH = 512
 
@@ -114,19 +122,21 @@ def _pages_around(chain: list[Anchor], reach: int) -> range:
     return range(max(0, chain[0].source_start - reach) // PAGE_WORDS, (chain[-1].source_end + reach) // PAGE_WORDS + 1)
 
 
-def _chain(settings: PassageSettings, row: dict) -> Iterator[dict]:
-    """A document's chains. A single seed may be all that an edited passage shares with its source."""
+def _chain(settings: PassageSettings, min_anchored: int, row: dict) -> Iterator[dict]:
+    """A document's chains whose anchors have at least `min_anchored` words."""
+
+    def enough(anchors: list[Anchor]) -> bool:
+        return sum(anchor.length for anchor in anchors) >= min_anchored
+
     chains = [
         (source, chain)
         for source, anchors in _anchors(row["matches"], settings.seed_words, settings.window)
-        for chain in best_chains(anchors, settings.gap_cost)
+        if enough(anchors)
+        for chain in filter(enough, best_chains(anchors, settings.gap_cost))
     ]
     matched = sorted(position for *_, position in row["matches"])
-    # Any passage has more than this many seeds, each within a window of the next.
-    steps = (settings.windows_per_passage - 1) // settings.window
-    if chains or any(last - first <= steps * settings.window for first, last in zip(matched, matched[steps:])):
-        wanted = {(source, page_no) for source, chain in chains for page_no in _pages_around(chain, settings.reach)}
-        yield {"doc_id": row["doc_id"], "matched": matched, "chains": chains, "wanted": sorted(wanted)}
+    wanted = {(source, page_no) for source, chain in chains for page_no in _pages_around(chain, settings.reach)}
+    yield {"doc_id": row["doc_id"], "matched": matched, "chains": chains, "wanted": sorted(wanted)}
 
 
 def _pages(row: dict) -> Iterator[dict]:
@@ -158,12 +168,23 @@ def _open_seeds(words: np.ndarray, matched: list[int], covered: np.ndarray, sett
     return np.unique(hashes[least[np.flatnonzero(_any_within(~covered, settings.min_words) & ~is_new)]])
 
 
+def _unsettled(words: np.ndarray, matched: list[int], covered: np.ndarray, settings: PassageSettings) -> dict:
+    """The `position` and `seed` of the matched seeds with an uncovered word, if the text can hold a passage."""
+    is_open = _any_within(~covered, settings.seed_words) & (len(words) >= settings.min_words)
+    positions = np.intersect1d(np.flatnonzero(is_open), matched).astype(np.int32)
+    return {"position": positions, "seed": run_hashes(words, settings.seed_words)[positions]}
+
+
 def _align(settings: PassageSettings, row: dict) -> Iterator[dict]:
     words = row["words"].astype(_CODE).tolist()
     covered, passages = np.zeros(len(words), bool), []
     pages = {(page["source_doc_id"], page["page_no"]): page["codes"] for page in row["pages"] or ()}
     for source, anchors in map(dict.values, row["chains"]):
-        page_numbers = _pages_around(list(map(Anchor._make, anchors)), settings.reach)
+        anchors = list(map(Anchor._make, anchors))
+        span = covered[anchors[0].start : anchors[-1].end]
+        if len(span) < settings.min_words and span.all():
+            continue
+        page_numbers = _pages_around(anchors, settings.reach)
         excerpt = np.frombuffer(b"".join(pages.get((source, number), b"") for number in page_numbers), _CODE).tolist()
         origin = page_numbers.start * PAGE_WORDS
         chain = [Anchor(start, source_start - origin, length) for start, source_start, length in anchors]
@@ -172,16 +193,15 @@ def _align(settings: PassageSettings, row: dict) -> Iterator[dict]:
             in_source = origin + found.source_start, origin + found.source_end
             passages.append((source, found.start, found.end, *in_source, found.edits))
     open_seeds = _open_seeds(row["words"], row["matched"], covered, settings)
-    if passages or len(open_seeds):
-        yield {"doc_id": row["doc_id"], "text_hash": row["text_hash"], "passages": passages, "open_seeds": open_seeds}
+    unsettled = _unsettled(row["words"], row["matched"], covered, settings)
+    yield {key: row[key] for key in TEXT_KEY} | {"passages": passages, "open_seeds": open_seeds, **unsettled}
 
 
-def _aligned(texts: DataFrame, seeds: SeedJoin, settings: PassageSettings) -> DataFrame:
-    """The aligned `passages` of each text, and the `open_seeds` that they leave."""
-    chained = store(_flat_map(_per_document(seeds.matches, "doc_id"), partial(_chain, settings), _CHAINED))
+def _aligned(texts: DataFrame, matches: DataFrame, settings: PassageSettings, min_anchored: int) -> DataFrame:
+    """The aligned `passages` of each text, with the `open_seeds` and the unsettled seeds that they leave."""
+    chained = store(_flat_map(_per_document(matches, "doc_id"), partial(_chain, settings, min_anchored), _CHAINED))
     evidence = texts.join(chained.drop("wanted"), "doc_id").join(_source_pages(chained, texts), "doc_id", "left")
-    schema = f"doc_id bigint, text_hash bigint, passages array<struct<{PASSAGE}>>, open_seeds array<bigint>"
-    return store(_flat_map(evidence, partial(_align, settings), schema))
+    return store(_flat_map(evidence, partial(_align, settings), _ALIGNED))
 
 
 def _windows(settings: PassageSettings, row: dict) -> list[dict]:
@@ -223,5 +243,9 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     """
     texts = docs.where("doc_id is not null").select(*text_key(), "text")
     seeds = join_seeds(minimizer_seeds(texts, settings.seed_words, settings.window))
-    aligned = _aligned(texts, seeds, settings)
-    return aligned.select(*TEXT_KEY, F.inline("passages")).unionByName(_exact_rest(texts, seeds, aligned, settings))
+    aligned = _aligned(texts, seeds.matches, settings, min_anchored=settings.min_words // 2)
+    unsettled = aligned.select("doc_id", F.inline(F.arrays_zip("position", "seed")))
+    rule = ContextRule(settings.min_words, settings.min_identity, settings.seed_words)
+    others = _aligned(texts, match_contexts(texts, seeds.shared, unsettled, rule), settings, min_anchored=0)
+    passages = aligned.unionByName(others).select(*TEXT_KEY, F.inline("passages"))
+    return passages.unionByName(_exact_rest(texts, seeds, aligned, settings))

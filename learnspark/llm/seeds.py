@@ -18,8 +18,8 @@ SEEDS = "doc_id bigint, position int, seed bigint"
 
 
 class SeedJoin(NamedTuple):
-    """`shared` has every occurrence of the seeds that several documents hold. `matches` has those outside the seed's
-    first document, with that `source_doc_id` and the seed's first `source_position` in it."""
+    """`shared` has every occurrence of the seeds that several documents hold, with the seed's `count`. `matches` has
+    those outside the seed's first document, with that `source_doc_id` and the seed's first `source_position` in it."""
 
     shared: DataFrame
     matches: DataFrame
@@ -62,7 +62,7 @@ def join_seeds(seeds: DataFrame) -> SeedJoin:
         F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last_doc_id"), F.count("*").alias("count")
     )
     counts = store(holders.where("source_doc_id < last_doc_id").drop("last_doc_id"))
-    shared = store(salted_join(seeds, counts.drop("count"), ["seed"], "doc_id", counts=counts))
+    shared = store(salted_join(seeds, counts, ["seed"], "doc_id", counts=counts))
     firsts = shared.where("doc_id = source_doc_id").groupBy("seed").agg(F.min("position").alias("source_position"))
     later = shared.where("doc_id > source_doc_id")
     return SeedJoin(shared, salted_join(later, firsts, ["seed"], "doc_id", counts=counts))

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from learnspark.llm import contexts
 from learnspark.llm.alignment import align_chain, edit_distance, extend
 from learnspark.llm.chaining import Anchor, best_chains, chain_scores
 from learnspark.llm.queries import deduplicated_passages
@@ -104,6 +105,23 @@ def test_short_passages_are_found_with_up_to_a_fifth_of_their_words_edited(spark
     assert not any(results[n].removed_words for n in range(0, len(corpus), 2))
 
 
+@pytest.mark.parametrize("divided", [False, True])
+def test_an_edited_passage_is_found_when_its_seeds_first_occur_elsewhere(spark, monkeypatch, divided):
+    if divided:
+        monkeypatch.setattr(contexts, "CONTEXTS_PER_BLOCK", 8)
+        monkeypatch.setattr(contexts, "LEAST_WORDS_PER_WAVE", 100_000)
+    # The passages and their corrupted copies are made up.
+    hidden, quoted = prose("hidden", 51), prose("quoted", 60)
+    cores = [hidden[:45], hidden[6:], *[quoted[start : start + 24] for start in (0, 18, 36)] * 40]
+    cores += [hidden, [*hidden[:25], "typo", *hidden[26:]], quoted, *cores[2:20], [*quoted[:30], "typo", *quoted[32:]]]
+    corpus = {n: [*prose(n + 10, 30), f"<{n}", *core, f"{n}>", *prose(n + 500, 40)] for n, core in enumerate(cores)}
+    results = by_id(remove_repeated_passages(documents(spark, corpus.values())))
+    assert_sound_and_complete(results, corpus)
+    assert [tuple(p) for p in results[123].passages] == [(122, 31, 82, 31, 82, 1)]
+    assert [tuple(p) for p in results[143].passages] == [(124, 31, 90, 31, 91, 2)]
+    assert [n for n in corpus if results[n].removed_words] == [123, 143]
+
+
 def test_a_stray_anchor_does_not_spoil_a_passage():
     words, source = [*range(55), *range(100, 118), *range(60, 64)], [*range(55), *range(200, 218), *range(60, 64)]
     assert align_chain(words, source, [Anchor(0, 0, 55), Anchor(73, 73, 4)], 50, 0.8, 128) == [(0, 55, 0, 55, 0)]
