@@ -89,15 +89,16 @@ def test_search_across_courses_finds_the_true_neighbours(spark, request, folder)
     assert share_of_true_neighbours(hits, questions, passages) > 0.95
 
 
-def test_more_probes_keep_the_recall_on_vectors_without_any_structure(spark):
-    vectors = np.random.default_rng(2).normal(size=(6200, 32))
+@pytest.mark.parametrize(("asked", "stored"), [(200, 6000), (1000, 20_000)])
+def test_more_probes_keep_the_recall_on_vectors_without_any_structure(spark, asked, stored):
+    vectors = np.random.default_rng(2).normal(size=(asked + stored, 32))
     vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()
-    questions, passages = dict(enumerate(vectors[:200])), dict(enumerate(vectors[200:]))
+    questions, passages = dict(enumerate(vectors[:asked])), dict(enumerate(vectors[asked:]))
     asking, offered = (
         local_frame(spark, rows.items(), f"{key} bigint, vector array<double>")
         for rows, key in ((questions, "query_id"), (passages, "item_id"))
     )
-    hits = nearest_by_probing(asking, offered, 4, probes=90).drop("rank_no").collect()
+    hits = nearest_by_probing(asking, offered, 4).drop("rank_no").collect()
     assert share_of_true_neighbours(hits, questions, passages) > 0.95
 
 
