@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnspark.llm.frames import nullable_key, restore_row, salted_join, store, whole_row
+from learnspark.llm.frames import nullable_key, restore_row, salted_join, whole_row
+from learnspark.session import store
 
 MAX_PAGE_RATIO = 0.02
 MIN_PAGES = 5

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnspark.llm.frames import salted_join, store
+from learnspark.llm.frames import salted_join
+from learnspark.session import store
 
 
 def _downhill(links: DataFrame, one: str, other: str) -> DataFrame:

@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnspark.llm.frames import salted_join, store
+from learnspark.llm.frames import salted_join
 from learnspark.llm.words import Words, text_slices
 from learnspark.operators.bounded import union_all
 from learnspark.operators.shortlist import places_in_runs
-from learnspark.session import spread
+from learnspark.session import spread, store
 
 CONTEXTS_PER_BLOCK = 8_192
 LEAST_WORDS_PER_WAVE = 1 << 26

@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from learnspark.llm.frames import store
 from learnspark.llm.norm_pruning import SLACK, TILE_ROWS, Vectors, floors, search_block
 from learnspark.operators.blocks import Side, apply_to_blocks
 from learnspark.operators.ranking import top_per_group
-from learnspark.session import task_count
+from learnspark.session import store, task_count
 
 BLOCK_ROWS = 8192
 # The floors come from this share of the items, but from no more than a block.

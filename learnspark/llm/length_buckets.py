@@ -12,9 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnspark.llm.frames import salted_join, store
+from learnspark.llm.frames import salted_join
 from learnspark.operators.ranking import shuffled_positions
-from learnspark.session import spread
+from learnspark.session import spread, store
 
 COPIES_PER_TASK = 100_000
 

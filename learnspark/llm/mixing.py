@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnspark.functions.numbers import seeded_hash, seeded_uniform
-from learnspark.llm.frames import nullable_key, restore_row, salted_join, store, whole_row
+from learnspark.llm.frames import nullable_key, restore_row, salted_join, whole_row
 from learnspark.operators.ranking import BUCKET, running_totals
+from learnspark.session import store
 
 BISECTION_STEPS = 50
 DEFAULT_FLATTENING = 0.75

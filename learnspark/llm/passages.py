@@ -30,9 +30,10 @@ from pyspark.sql.types import StructType
 from learnspark.llm.alignment import Alignment, align_chain
 from learnspark.llm.chaining import Anchor, best_chains
 from learnspark.llm.contexts import ContextRule, match_contexts
-from learnspark.llm.frames import salted_join, store
+from learnspark.llm.frames import salted_join
 from learnspark.llm.seeds import SeedJoin, join_seeds, minimizer_seeds, minimizers, run_hashes
 from learnspark.llm.words import Words, text_slices
+from learnspark.session import store
 
 PASSAGE = "source_doc_id bigint, start int, end int, source_start int, source_end int, edits int"
 TEXT_KEY = ["doc_id", "text_hash"]

@@ -19,10 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnspark.llm.frames import store
 from learnspark.operators.bounded import union_all
 from learnspark.operators.joins import dimension_lookup
-from learnspark.session import spread, task_count
+from learnspark.session import spread, store, task_count
 
 CELL_ROWS = 1 << 14
 # At a radius of 2, so many divisions leave at most 14 bits to differ in, and hence CELL_ROWS fingerprints in a cell.

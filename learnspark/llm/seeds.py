@@ -11,8 +11,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnspark.llm.frames import salted_join, store
+from learnspark.llm.frames import salted_join
 from learnspark.llm.words import Words, range_hasher, text_slices
+from learnspark.session import store
 
 SEEDS = "doc_id bigint, position int, seed bigint"
 

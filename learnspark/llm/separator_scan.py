@@ -15,8 +15,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from learnspark.llm.frames import store
-from learnspark.session import spread
+from learnspark.session import spread, store
 from learnspark.sources import storage
 
 BLOCK_TOKENS = 1 << 22

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnspark.llm.components import connected_components, label_copies
-from learnspark.llm.frames import restore_row, store, whole_row
+from learnspark.llm.frames import restore_row, whole_row
 from learnspark.llm.pivots import CELL_ROWS, hamming_links
 from learnspark.operators.ranking import top_per_group
+from learnspark.session import store
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnspark.llm.components import connected_components, label_copies
-from learnspark.llm.frames import salted_join, store
+from learnspark.llm.frames import salted_join
 from learnspark.llm.spot_signatures import SpotSettings, digest, fingerprint_documents, length_partition, pruned_jaccard
+from learnspark.session import store
 
 MIN_SIMILARITY = 0.8
 _ROUNDING = 1e-9

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnspark.llm.frames import store
+from learnspark.session import store
 
 
 @dataclass(frozen=True)

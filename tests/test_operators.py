@@ -119,3 +119,18 @@ def test_few_boxes_lie_within_reach_and_they_hold_every_near_point():
     visited = set(zip(*boxes.within(queries, reaches + 1e-9), strict=True))
     asking, near = np.nonzero(distances <= reaches[:, None])
     assert set(zip(asking, boxes.holding(points[near]), strict=True)) <= visited and len(visited) < 0.03 * 200 * 512
+
+
+def test_a_distance_that_all_points_share_does_not_widen_the_search():
+    rng = np.random.default_rng(4)
+    points, queries = np.pad(rng.random((8000, 3)), ((0, 0), (0, 1))), rng.random((200, 4))
+    queries[:, 3] = 1
+    boxes = Boxes.around(points, 7)
+    cells = np.unique(boxes.holding(points))
+    ends = ([end(points[boxes.holding(points) == cell], axis=0) for cell in cells] for end in (np.min, np.max))
+    boxes = boxes.shrunk(cells[:, None], np.arange(4), *ends)
+    distances = np.linalg.norm(queries[:, None] - points, axis=2)
+    reaches = np.sort(distances, axis=1)[:, 6]
+    visited = set(zip(*boxes.within(queries, reaches + 1e-9), strict=True))
+    asking, near = np.nonzero(distances <= reaches[:, None])
+    assert set(zip(asking, boxes.holding(points[near]), strict=True)) <= visited and len(visited) < 5 * 200
