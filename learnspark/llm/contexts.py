@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
+from itertools import pairwise, starmap, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,12 @@ CONTEXTS_PER_BLOCK = 8_192
 LEAST_WORDS_PER_WAVE = 1 << 26
 _CODE = np.dtype("<u2")
 _ROW_BITS = 20
-_ROWS_PER_STEP = 1_024
+_ROWS_PER_STEP = 2_048
 _TILE = 256
-_LEAST_PAIRS_PER_STEP = 64
+_LEAST_PAIRS_PER_STEP = 256
+_PAIRS_PER_ALIGNMENT = 1_024
+# So few contexts are aligned in less time than it takes to test them first.
+_FEW_CONTEXTS = 6
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -131,11 +135,19 @@ def _spare_edits(own: np.ndarray, theirs: np.ndarray, band: int, rate: Fraction)
     return rate.numerator * np.arange(len(own) + 1, dtype=number)[:, None] - least
 
 
-def _has_stretch(before: np.ndarray, after: np.ndarray, rule: ContextRule) -> np.ndarray:
-    """From the edits spared per length on each side of the seed, whether a pair can afford a passage's length."""
-    from_length_on = np.maximum.accumulate(after[::-1])[::-1]
+def _running(operation: np.ufunc, table: np.ndarray) -> np.ndarray:
+    """Like `accumulate`, but a whole row at a time, which is several times faster on a wide table."""
+    table = table.copy()
+    for above, row in pairwise(table):
+        operation(above, row, out=row)
+    return table
+
+
+def _has_stretch(before: np.ndarray, after: np.ndarray, rule: ContextRule, scale: int = 1) -> np.ndarray:
+    """From `scale` times the edits spared per length on each side of the seed, whether a pair can afford a passage."""
+    from_length_on = _running(np.maximum, after[::-1])[::-1]
     missing = np.maximum(rule.min_words - rule.seed_words - np.arange(rule.radius + 1), 0)
-    return (before + from_length_on[missing]).max(axis=0) + rule.edit_rate.numerator * rule.seed_words >= 0
+    return (before + from_length_on[missing]).max(axis=0) + scale * rule.edit_rate.numerator * rule.seed_words >= 0
 
 
 def _aligns(own: np.ndarray, theirs: np.ndarray, rule: ContextRule) -> np.ndarray:
@@ -147,50 +159,89 @@ def _aligns(own: np.ndarray, theirs: np.ndarray, rule: ContextRule) -> np.ndarra
 
 def _may_align(has_word: np.ndarray, has_pair: np.ndarray, rule: ContextRule) -> np.ndarray:
     """A bound on `_aligns`: a word that the source lacks takes an edit, and a lacking pair of others half of one."""
+    rate = rule.edit_rate
+    number = np.min_scalar_type(-8 * rule.width * rate.denominator).type
+    never = number(-3 * rule.width * rate.denominator)
 
     def spare(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         halves = ~words[1:] * np.int8(2) + (words[1:] & words[:-1] & ~pairs)
-        gains = rule.edit_rate.numerator - halves * np.float32(rule.edit_rate.denominator / 2)
-        return np.vstack([np.zeros_like(gains[:1]), np.where(pairs, gains.cumsum(axis=0), -np.inf)])
+        gains = number(2 * rate.numerator) - halves * number(rate.denominator)
+        return np.vstack([np.zeros_like(gains[:1]), _running(np.add, gains) + ~pairs * never])
 
     before = spare(has_word[rule.radius :: -1], has_pair[rule.radius - 1 :: -1])
-    return _has_stretch(before, spare(has_word[-rule.radius - 1 :], has_pair[-rule.radius :]), rule)
+    return _has_stretch(before, spare(has_word[-rule.radius - 1 :], has_pair[-rule.radius :]), rule, scale=2)
 
 
 def _holders(tile: np.ndarray, values: int) -> tuple[np.ndarray, np.ndarray]:
     """Tables such that `holds[slots[value], row]` tells whether a row of the tile has a value other than 0."""
-    held, slots = np.unique(tile), np.zeros(values, np.int32)
+    held, slots = np.unique(tile), np.zeros(values, np.min_scalar_type(tile.size))
     slots[held] = np.arange(1, len(held) + 1)
     holds = np.zeros((len(held) + 1, len(tile)), bool)
     holds[slots[tile], np.arange(len(tile))[:, None]] = tile != 0
     return holds, slots
 
 
-def _first_sources(codes: np.ndarray, earlier: np.ndarray, rule: ContextRule) -> np.ndarray:
-    """For each of a seed's contexts, the first that it aligns with among the `earlier` leading ones, or -1."""
+def _candidates(codes: np.ndarray, earlier: np.ndarray, sources: np.ndarray, rule: ContextRule) -> Iterator[np.ndarray]:
+    """Pairs of a seed's contexts that may align: one still without a source, and one of its `earlier` leading ones."""
+    if len(codes) <= _FEW_CONTEXTS:
+        yield np.argwhere(np.arange(len(codes)) < earlier[:, None])
+        return
     pairs = (codes[:, :-1].astype(np.uint32) << 16 | codes[:, 1:]) * ((codes[:, :-1] != 0) & (codes[:, 1:] != 0))
     vocabulary, numbers = np.unique(np.append(pairs, np.uint32(0)), return_inverse=True)
-    pairs, sources, start = numbers[:-1].reshape(pairs.shape), np.full(len(codes), -1), 0
+    pairs, start = numbers[:-1].reshape(pairs.shape), 0
     while len(waiting := np.flatnonzero((sources < 0) & (earlier > start))):
         # Tiles start small, because the many near copies of one text are all settled by the first few.
         tile = np.arange(start, min(start + min(4 * start + 8, _TILE), len(codes)))
-        holds_word, word_slots = _holders(codes[tile], np.iinfo(_CODE).max + 1)
-        holds_pair, pair_slots = _holders(pairs[tile], len(vocabulary))
-        for askers in np.split(waiting, range(_TILE, len(waiting), _TILE)):
-            has_pair = holds_pair[pair_slots[pairs[askers].T]]
-            common = has_pair.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(rule.width))
-            own, theirs = np.nonzero((common >= rule.common_runs(2)) & (tile < earlier[askers, None]))
-            if not len(own):
-                continue
-            has_word = holds_word[word_slots[codes[askers].T][:, own], theirs]
-            untried = np.column_stack([askers[own], tile[theirs]])[_may_align(has_word, has_pair[:, own, theirs], rule)]
-            untried = untried[np.argsort(places_in_runs(untried[:, 0]), kind="stable")]
+        yield _likely_pairs(codes, pairs, len(vocabulary), waiting, earlier, tile, rule)
+        start += len(tile)
+
+
+def _likely_pairs(
+    codes: np.ndarray,
+    pairs: np.ndarray,
+    pair_count: int,
+    waiting: np.ndarray,
+    earlier: np.ndarray,
+    tile: np.ndarray,
+    rule: ContextRule,
+) -> np.ndarray:
+    """The `waiting` contexts with those of a `tile` that have enough of their words, and of their `pairs` of words."""
+    holds_word, word_slots = _holders(codes[tile], np.iinfo(_CODE).max + 1)
+    holds_pair, pair_slots = _holders(pairs[tile], pair_count)
+    likely = [np.empty((0, 2), np.int64)]
+    for askers in np.array_split(waiting, math.ceil(len(waiting) * len(tile) / _TILE**2)):
+        has_pair = holds_pair.take(pair_slots[pairs[askers].T], axis=0)
+        common = has_pair.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(rule.width))
+        places = np.flatnonzero((common >= rule.common_runs(2)) & (tile < earlier[askers, None]))
+        if len(places):
+            has_word = holds_word.take(word_slots[codes[askers].T], axis=0)
+            flags = (has.reshape(len(has), -1).take(places, axis=1) for has in (has_word, has_pair))
+            own, theirs = np.divmod(places[_may_align(*flags, rule)], len(tile))
+            likely.append(np.column_stack([askers[own], tile[theirs]]))
+    return np.concatenate(likely)
+
+
+def _first_sources(codes: np.ndarray, groups: np.ndarray, earlier: np.ndarray, rule: ContextRule) -> np.ndarray:
+    """For each context, the first that it aligns with among the `earlier` leading ones of its group, or -1.
+
+    Aligning a few pairs takes as long as aligning a hundred, so all groups advance together and share their calls.
+    """
+    sources = np.full(len(codes), -1)
+
+    def lots(start: int, end: int) -> Iterator[np.ndarray]:
+        for untried in _candidates(codes[start:end], earlier[start:end], sources[start:end], rule):
+            untried = start + untried[np.argsort(places_in_runs(untried[:, 0]), kind="stable")]
             while len(untried := untried[sources[untried[:, 0]] < 0]):
                 lot, untried = np.split(untried, [max(len(np.unique(untried[:, 0])), _LEAST_PAIRS_PER_STEP)])
-                aligned = lot[_aligns(*codes[lot.T], rule)]
-                settled, firsts = np.unique(aligned[:, 0], return_index=True)
-                sources[settled] = aligned[firsts, 1]
-        start += len(tile)
+                yield lot
+
+    bounds = [*np.flatnonzero(np.diff(groups, prepend=-1)), len(groups)]
+    for turn in zip_longest(*starmap(lots, pairwise(bounds))):
+        tried = np.concatenate([lot for lot in turn if lot is not None])
+        parts = np.array_split(tried, math.ceil(len(tried) / _PAIRS_PER_ALIGNMENT))
+        aligned = np.concatenate([part[_aligns(*codes[part.T], rule)] for part in parts])
+        settled, firsts = np.unique(aligned[:, 0], return_index=True)
+        sources[settled] = aligned[firsts, 1]
     return sources
 
 
@@ -218,16 +269,19 @@ def _search(rule: ContextRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         keys, doc_ids, positions = (np.asarray(rows[name]) for name in ("key", "doc_id", "position"))
         groups, last_askers = _group_numbers(rows), np.asarray(rows["last_asker"].fill_null(np.iinfo(np.int64).min))
         hopeful = _hopeful_rows(codes, groups, np.asarray(rows["last_asker"].is_valid()), rule)
+        # Equal contexts are searched once, as the first of them, among the rows before the last that asks.
+        is_first, limits = np.zeros(len(rows), bool), np.zeros(len(rows), np.int64)
         for group in np.split(hopeful, np.flatnonzero(np.diff(groups[hopeful])) + 1):
             _, firsts, same = np.unique(keys[group], return_index=True, return_inverse=True)
-            earlier = np.zeros(len(group), np.int64)
-            np.maximum.at(earlier, firsts[same], np.searchsorted(doc_ids[group], last_askers[group]))
-            firsts.sort()
-            sources = _first_sources(codes[group[firsts]], earlier[firsts], rule)
-            own, theirs = group[firsts[sources >= 0]], group[firsts[sources[sources >= 0]]]
-            if len(own):
-                found = {"key": keys[own], "source_doc_id": doc_ids[theirs], "source_position": positions[theirs]}
-                yield pa.record_batch(found)
+            is_first[group[firsts]] = True
+            earlier = np.searchsorted(doc_ids[group[np.sort(firsts)]], last_askers[group])
+            np.maximum.at(limits, group[firsts[same]], earlier)
+        distinct = np.flatnonzero(is_first)
+        sources = _first_sources(codes[distinct], groups[distinct], limits[distinct], rule)
+        own, theirs = distinct[sources >= 0], distinct[sources[sources >= 0]]
+        if len(own):
+            found = {"key": keys[own], "source_doc_id": doc_ids[theirs], "source_position": positions[theirs]}
+            yield pa.record_batch(found)
 
 
 def _places(shared: DataFrame, asking: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 import random
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -122,6 +124,24 @@ def test_an_edited_passage_is_found_when_its_seeds_first_occur_elsewhere(spark,
     assert [n for n in corpus if results[n].removed_words] == [123, 143]
 
 
+def test_the_contexts_of_many_seeds_share_their_alignment_calls(monkeypatch):
+    # The contexts are made up: per seed, one original and one or nine copies with a word changed.
+    rule, rng, rows, expected = contexts.ContextRule(50, 0.8, 4), np.random.default_rng(0), [], {}
+    for seed in range(200):
+        original, first = rng.integers(1, 60_000, rule.width).astype("<u2"), len(rows)
+        for n in range(first, first + (2, 10)[seed % 2]):
+            codes = original.copy()
+            codes[n - first] += 1
+            place = {"doc_id": n, "position": 0, "last_asker": n, "key": n}
+            rows.append({"seed": seed, "cell": 0, "context": codes.tobytes(), **place})
+        expected |= dict.fromkeys(range(first + 1, len(rows)), first)
+    calls, aligns = [], contexts._aligns
+    monkeypatch.setattr(contexts, "_aligns", lambda *arguments: calls.append(1) or aligns(*arguments))
+    found = pa.Table.from_batches(contexts._search(rule, iter([pa.RecordBatch.from_pylist(rows)])))
+    assert {row["key"]: row["source_doc_id"] for row in found.to_pylist()} == expected
+    assert len(calls) <= 10
+
+
 def test_a_stray_anchor_does_not_spoil_a_passage():
     words, source = [*range(55), *range(100, 118), *range(60, 64)], [*range(55), *range(200, 218), *range(60, 64)]
     assert align_chain(words, source, [Anchor(0, 0, 55), Anchor(73, 73, 4)], 50, 0.8, 128) == [(0, 55, 0, 55, 0)]
