@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from learnspark.config import Settings
-from learnspark.explain import importance, queries
+from learnspark.explain import importance, queries, tree_shapley
 from learnspark.explain.overview import explain_model
 from learnspark.explain.sampled_shapley import first_learners, sampled_shapley_values
 from learnspark.explain.tree_shapley import tree_shapley_values
@@ -16,7 +16,7 @@ from learnspark.features.splits import hold_out
 from learnspark.models.forest import fit_random_forest
 from learnspark.models.knn import fit_knn
 from learnspark.models.starter import STARTER_RULES, starter_model
-from learnspark.models.tree_arrays import LEAF
+from learnspark.models.tree_arrays import LEAF, Tree
 from learnspark.sources.tables import read_table
 from tests.support import complete_learners, frame, starter_probability
 
@@ -101,6 +101,21 @@ def test_a_forest_of_millions_of_nodes_is_explained_exactly(spark, sample):
     np.testing.assert_allclose(values, expected, atol=1e-10)
 
 
+def test_leaves_share_the_work_on_their_common_path(monkeypatch):
+    # A comb: each split tests another feature, with a leaf on its left.
+    depth, rng = 60, np.random.default_rng(0)
+    nodes = np.arange(2 * depth + 1)
+    splits = (nodes % 2 == 0) & (nodes < 2 * depth)
+    feature, left, right = (np.where(splits, column, LEAF) for column in (nodes // 2, nodes + 1, nodes + 2))
+    cover = np.where(splits, depth + 1 - nodes // 2, 1.0)
+    tree = Tree(feature, np.full(len(nodes), 0.01), left, right, rng.random(len(nodes)), cover)
+    rules, quadrature = [], np.polynomial.legendre.leggauss
+    monkeypatch.setattr(np.polynomial.legendre, "leggauss", lambda points: rules.append(points) or quadrature(points))
+    numbers = tree_shapley._explain(tree, rng.random((3, depth)))
+    np.testing.assert_allclose(numbers[:, :-2].sum(axis=1), numbers[:, -1] - numbers[:, -2], atol=1e-12)
+    assert len(rules) == 1
+
+
 def test_sampled_values_are_close_to_the_definition(spark, source):
     learners = complete_learners(source)
     background, checked = learners.head(300), learners.sample(25, random_state=0)
