@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with Unicode's White_Space property, in code point order.
 _SPACES = (*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = "".join(map(chr, _SPACES))
+LOT_BYTES = 1 << 18
 
 
 def strip(text: Column | str) -> Column:
@@ -23,3 +30,11 @@ def squeeze(text: Column | str) -> Column:
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than white space."""
     return F.regexp_count(text, F.lit(r"(?U)\S+"))
+
+
+def text_lots(texts: pa.Array) -> Iterator[list[str]]:
+    """A batch in lists of whole texts of about `LOT_BYTES`, which keep the working memory small. Null is empty."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    lot_numbers = (np.cumsum(sizes, dtype=np.int64) - sizes) // LOT_BYTES
+    starts = np.flatnonzero(np.diff(lot_numbers, prepend=-1)).tolist()
+    return (texts[start:end].fill_null("").to_pylist() for start, end in pairwise([*starts, len(texts)]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from learnspark.functions.text import text_lots
 from learnspark.sources import storage
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -49,13 +51,17 @@ def byte_pair_tokenizer(spark: SparkSession, vocabulary: str | None = None) -> T
         import tiktoken
 
         encoding = tiktoken.Encoding("chunks", pat_str=BYTE_PAIR_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        for batch in batches:
-            texts = batch.to_pylist()
-            sizes = [lengths[encoding.encode_ordinary(text)] for text in texts]
-            # The tokens are views into the texts' own bytes, cut at the running total of their sizes.
-            cuts = np.concatenate([[0], *sizes]).cumsum().astype(np.int32)
-            buffers = [None, pa.py_buffer(cuts), pa.py_buffer("".join(texts).encode())]
-            counts = np.cumsum([0, *map(len, sizes)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(counts, pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers))
+        yield from token_arrays(batches, lambda text: lengths[encoding.encode_ordinary(text)])
 
     return Tokenizer(lambda text: tokens(text).cast("array<string>"), "")
+
+
+def token_arrays(batches: Iterator[pa.Array], token_sizes: Callable[[str], np.ndarray]) -> Iterator[pa.Array]:
+    """Each text as the bytes of its tokens. They weigh many times the text, so they leave in small lots."""
+    for texts in chain.from_iterable(map(text_lots, batches)):
+        sizes = list(map(token_sizes, texts))
+        # The tokens are views into the texts' own bytes, cut at the running total of their sizes.
+        cuts = np.concatenate([[0], *sizes]).cumsum().astype(np.int32)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer("".join(texts).encode())]
+        counts = np.cumsum([0, *map(len, sizes)], dtype=np.int32)
+        yield pa.ListArray.from_arrays(counts, pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers))
