@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from learnspark.functions.text import WHITE_SPACE
+from learnspark.functions.text import WHITE_SPACE, text_lots
 from learnspark.operators.vectors import list_column
 
 TextEncoder = Callable[[list[str]], np.ndarray | Sequence[Sequence[float]]]
@@ -40,9 +41,9 @@ def embed(text: Column | str, encoder: TextEncoder = hashed_bag_of_words) -> Col
     """The encoder's vector of each text, as an array of floats. Null counts as empty text."""
 
     @F.arrow_udf("array<float>")
-    def vectors(batch: pa.Array) -> pa.Array:
-        texts = batch.fill_null("").to_pylist()
-        calls = (encoder(texts[start : start + TEXTS_PER_CALL]) for start in range(0, len(texts), TEXTS_PER_CALL))
-        return list_column(np.concatenate([np.asarray(result, np.float32) for result in calls]))
+    def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in chain.from_iterable(map(text_lots, batches)):
+            for start in range(0, len(texts), TEXTS_PER_CALL):
+                yield list_column(np.asarray(encoder(texts[start : start + TEXTS_PER_CALL]), np.float32))
 
     return vectors(text)
