@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from learnspark.operators import blocks
 from learnspark.operators.bounded import TooLarge, broadcast_if_small, collect_bounded, local_frame
 from learnspark.operators.boxes import Boxes
 from learnspark.operators.joins import lookup, surplus_rows
@@ -134,3 +135,12 @@ def test_a_distance_that_all_points_share_does_not_widen_the_search():
     visited = set(zip(*boxes.within(queries, reaches + 1e-9), strict=True))
     asking, near = np.nonzero(distances <= reaches[:, None])
     assert set(zip(asking, boxes.holding(points[near]), strict=True)) <= visited and len(visited) < 5 * 200
+
+
+def test_more_rows_in_blocks_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 200)
+    rows = spark.range(1200).selectExpr("id", "id % 300 as cell")
+    side, schema = blocks.Side(rows, "id", 100), rows.select("id").schema.toNullable()
+    met = blocks.apply_to_blocks(side, side, ["cell"], lambda left, right: left.select(["id"]), schema)
+    assert met.rdd.getNumPartitions() == 12
+    assert_rows(met, [(n,) for n in range(1200)])
