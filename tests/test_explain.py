@@ -1,9 +1,12 @@
 from dataclasses import replace
 from itertools import combinations
 from math import comb
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from learnspark.config import Settings
 from learnspark.explain import importance, queries, tree_shapley
@@ -183,3 +186,12 @@ def test_the_summary_covers_every_feature_and_learner(spark, source):
     assert set(summary.explained_rows) == {len(learners)} and summary.mean_abs_shapley.iloc[-1] == 0
     np.testing.assert_allclose(summary.base_value, learners.purchased.mean())
     assert summary.mean_shapley.sum() == pytest.approx(0, abs=1e-9)
+
+
+def test_a_blend_that_many_walks_pass_is_scored_once(spark):
+    measures = (f"id % {n + 2} as {name}" for n, name in enumerate(MEASURES))
+    learners, scored = spark.range(50).selectExpr("id as row_id", "'DE' as student_country", *measures), Observation()
+    counting = SimpleNamespace(transform=lambda rows: starter_model().transform(rows.observe(scored, F.count("*"))))
+    values = values_by_learner(sampled_shapley_values(counting, learners, learners, walks=600).localCheckpoint())
+    assert sum(scored.get.values()) < 0.5 * 50 * 600 * (len(INPUTS) + 1)
+    assert not values[["student_country", "minutes_spent_on_exams"]].to_numpy().any()
