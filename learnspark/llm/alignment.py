@@ -32,22 +32,24 @@ class Alignment(NamedTuple):
 
 def _wavefronts(a: Sequence[int], b: Sequence[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits: the furthest i per diagonal d where a[:i] aligns with b[:i + d] (Ukkonen, 1985)."""
-    reached = {0: 0}
+    own, theirs, lowest, starts = len(a), len(b), 0, [0]
     while True:
-        for diagonal, i in reached.items():
-            limit = min(len(a), len(b) - diagonal)
-            while i < limit and a[i] == b[i + diagonal]:
-                i += 1
-            reached[diagonal] = i
+        reached = {}
+        for diagonal, i in enumerate(starts, lowest):
+            if -own <= diagonal <= theirs:
+                limit = own if own + diagonal < theirs else theirs - diagonal
+                while i < limit and a[i] == b[i + diagonal]:
+                    i += 1
+                reached[diagonal] = i if i < limit else limit
         yield reached
-        last, reached = reached, {}
-        for diagonal in range(max(min(last) - 1, -len(a)), min(max(last) + 1, len(b)) + 1):
-            i = max(last.get(diagonal, -1) + 1, last.get(diagonal + 1, -1) + 1, last.get(diagonal - 1, -1))
-            reached[diagonal] = min(i, len(a), len(b) - diagonal)
+        onward = [i + 1 for i in reached.values()]
+        lowest, starts = min(reached) - 1, map(max, [*onward, 0, 0], [0, *onward, 0], [0, 0, *reached.values()])
 
 
 def edit_distance(a: Sequence[int], b: Sequence[int], limit: int) -> int | None:
     """The Levenshtein distance, or None if it exceeds `limit`."""
+    if abs(len(a) - len(b)) > limit:
+        return None
     for edits, reached in enumerate(islice(_wavefronts(a, b), limit + 1)):
         if reached.get(len(b) - len(a)) == len(a):
             return edits

@@ -1,7 +1,8 @@
 """Matching a seed with any of its earlier holders, by the words around it: its context.
 
 Equal contexts are merged, and the contexts of a crowded seed are dealt into pairs of blocks. Before two contexts are
-aligned, they pass tests that every passage meets: enough common runs of three words, of two and of one.
+aligned, they pass tests that every passage meets: enough common runs of three words, of two and of one, each on its
+own side of the seed.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnspark.llm.frames import salted_join
+from learnspark.llm.frames import group_bounds, salted_join, sieved, whole_groups
+from learnspark.llm.seeds import occurrences_of
 from learnspark.llm.words import Words, text_slices
 from learnspark.operators.bounded import union_all
 from learnspark.operators.shortlist import places_in_runs
@@ -27,14 +29,18 @@ from learnspark.session import spread, store
 CONTEXTS_PER_BLOCK = 8_192
 LEAST_WORDS_PER_WAVE = 1 << 26
 _CODE = np.dtype("<u2")
-_ROW_BITS = 20
-_ROWS_PER_STEP = 2_048
+_GROUP = ("seed", "cell")
+_PLACE = ("position", "seed", "asks", "crowded")
+_ROWS_PER_STEP = 1_024
+_HOPEFUL_ROWS_PER_STEP = 8_192
 _TILE = 256
 _LEAST_PAIRS_PER_STEP = 256
+_PAIRS_PER_BOUND = 2_048
 _PAIRS_PER_ALIGNMENT = 1_024
 # So few contexts are aligned in less time than it takes to test them first.
 _FEW_CONTEXTS = 6
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_CODE_MIXER = np.uint16(0x9E37)
 
 
 @dataclass(frozen=True)
@@ -79,30 +85,44 @@ def _word_codes(texts: DataFrame, radius: int) -> DataFrame:
 
 
 def _known_triples(codes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """How many runs of three words in each context are also in another context of its group."""
-    keys = np.repeat(groups.astype(np.uint64)[:, None], codes.shape[1] - 2, axis=1)
+    """Whether each run of three words is also in another context of its group, on the same side of the seed."""
+    width = codes.shape[1] - 2
+    keys = np.add.outer(2 * groups, np.arange(width) >= width // 2).view(np.uint64)
     for words in (codes[:, :-2], codes[:, 1:-1], codes[:, 2:]):
         keys <<= 16
         keys |= words
-    row_mask = np.uint64((1 << _ROW_BITS) - 1)
+    place_mask = np.uint64((1 << keys.size.bit_length()) - 1)
     keys *= _MIXER
-    keys &= ~row_mask
-    keys |= np.arange(len(codes), dtype=np.uint64)[:, None]
+    keys &= ~place_mask
+    keys |= np.arange(keys.size, dtype=np.uint64).reshape(keys.shape)
     keys = keys[(codes[:, :-2] != 0) & (codes[:, 2:] != 0)]
     keys.sort()
     is_repeat = np.zeros(len(keys) + 1, bool)
-    is_repeat[1:-1] = (keys[1:] ^ keys[:-1]) <= row_mask
-    repeated = is_repeat[:-1] | is_repeat[1:]
-    rows, starts = (keys[repeated] & row_mask).view(np.int64), np.flatnonzero(~is_repeat[:-1][repeated])
-    sizes = np.diff(starts, append=len(rows))
-    return np.bincount(rows[np.repeat(rows[starts] != rows[starts + sizes - 1], sizes)], minlength=len(codes))
+    is_repeat[1:-1] = (keys[1:] ^ keys[:-1]) <= place_mask
+    repeated = np.flatnonzero(is_repeat[:-1] | is_repeat[1:])
+    places, starts = (keys[repeated] & place_mask).view(np.int64), np.flatnonzero(~is_repeat[repeated])
+    sizes = np.diff(starts, append=len(places))
+    known = np.zeros(len(codes) * width, bool)
+    known[places] = np.repeat(places[starts] // width != places[starts + sizes - 1] // width, sizes)
+    return known.reshape(len(codes), width)
+
+
+def _has_known_stretch(known: np.ndarray, rule: ContextRule) -> np.ndarray:
+    """A bound on `_aligns`: a run of three words that is not `known` takes a third of an edit."""
+    rate = rule.edit_rate
+    number = np.min_scalar_type(-4 * rule.width * rate.denominator).type
+    gains = number(3 * rate.numerator) - ~np.ascontiguousarray(known.T) * number(rate.denominator)
+    sides = gains[rule.radius - 1 :: -1], gains[-rule.radius :]
+    return _has_stretch(*(_running(np.add, np.pad(side, ((1, 0), (0, 0)))) for side in sides), rule, scale=3)
 
 
 def _hopeful_rows(codes: np.ndarray, groups: np.ndarray, asks: np.ndarray, rule: ContextRule) -> np.ndarray:
     """The contexts that have enough in common with the rest of their group, in groups where one of those asks."""
     rows = np.arange(len(codes))
     while True:
-        kept = rows[_known_triples(codes[rows], groups[rows]) >= rule.common_runs(3)]
+        known = _known_triples(codes[rows], groups[rows])
+        enough = known.sum(axis=1) >= rule.common_runs(3)
+        kept = rows[enough][_has_known_stretch(known[enough], rule)]
         kept = kept[np.isin(groups[kept], groups[kept[asks[kept]]])]
         # Fewer contexts know fewer runs, so this is repeated while it pays.
         if len(kept) >= 0.75 * len(rows):
@@ -116,23 +136,30 @@ def _spare_edits(own: np.ndarray, theirs: np.ndarray, band: int, rate: Fraction)
     The first table allows `rate` edits per own word, the second per word of theirs. Both count in 1 / denominator.
     """
     own, theirs = np.ascontiguousarray(own.T), np.ascontiguousarray(np.pad(theirs.T, ((band, band), (0, 0))))
-    number = np.min_scalar_type(-10 * len(own) * rate.denominator).type
-    edit, never = number(rate.denominator), number(3 * len(own) * rate.denominator)
+    most = 2 * band + 2 + len(own)
+    small, number = np.min_scalar_type(most).type, np.min_scalar_type(-4 * most * rate.denominator).type
+    diagonals = np.arange(2 * band + 1, dtype=small)[:, None]
+    # A score counts the words of theirs less the edits, so skipping one of them leaves it as it is.
+    score = np.repeat(np.minimum(diagonals, band) + 2, own.shape[1], axis=1)
     gains = rate.numerator * np.arange(-band, band + 1, dtype=number)[:, None]
-    cost = np.full((len(gains), own.shape[1]), never)
-    cost[band:] = edit * np.arange(band + 1)[:, None]
-    least, differed = np.zeros((2, len(own) + 1, own.shape[1]), number), False
-    for place, word in enumerate(own):
-        differs = (theirs[place : place + len(gains)] != word) | (word == 0)
-        dropped = cost[1:] + edit
-        cost += differs * edit
-        ending = cost + (differs | differed) * never
-        least[:, place + 1] = ending.min(axis=0), (ending - gains).min(axis=0)
-        np.minimum(cost[:-1], dropped, out=cost[:-1])
+    best, agreed = np.zeros((2, len(own) + 1, own.shape[1]), number), True
+    for length, word in enumerate(own, 1):
+        agrees = theirs[length - 1 : length + 2 * band] == word
+        dropped = score[1:] - 1
+        score += agrees.view(np.uint8)
+        ending = (score + diagonals[::-1]) * (agrees & agreed).view(np.uint8)
+        scaled = ending.astype(number)
+        scaled *= rate.denominator
+        scaled += gains
+        best[:, length] = ending.max(axis=0) * number(rate.denominator), scaled.max(axis=0)
+        np.maximum(score[:-1], dropped, out=score[:-1])
         for skipped in (1 << power for power in range(band.bit_length())):
-            np.minimum(cost[skipped:], cost[:-skipped] + skipped * edit, out=cost[skipped:])
-        differed = differs
-    return rate.numerator * np.arange(len(own) + 1, dtype=number)[:, None] - least
+            score[skipped:] = np.maximum(score[skipped:], score[:-skipped])
+        agreed = agrees
+    best[:, 1:] *= own != 0
+    lengths = np.arange(1, len(own) + 1, dtype=number)[:, None]
+    best[:, 1:] += rate.numerator * lengths - rate.denominator * (2 * band + 2 + lengths)
+    return best
 
 
 def _running(operation: np.ufunc, table: np.ndarray) -> np.ndarray:
@@ -172,13 +199,60 @@ def _may_align(has_word: np.ndarray, has_pair: np.ndarray, rule: ContextRule) ->
     return _has_stretch(before, spare(has_word[-rule.radius - 1 :], has_pair[-rule.radius :]), rule, scale=2)
 
 
-def _holders(tile: np.ndarray, values: int) -> tuple[np.ndarray, np.ndarray]:
-    """Tables such that `holds[slots[value], row]` tells whether a row of the tile has a value other than 0."""
-    held, slots = np.unique(tile), np.zeros(values, np.min_scalar_type(tile.size))
-    slots[held] = np.arange(1, len(held) + 1)
-    holds = np.zeros((len(held) + 1, len(tile)), bool)
-    holds[slots[tile], np.arange(len(tile))[:, None]] = tile != 0
-    return holds, slots
+def _pair_codes(codes: np.ndarray) -> np.ndarray:
+    """A code for each pair of neighbouring words and its side of the seed, and 0 beyond the ends of the text."""
+    pairs = codes[:, :-1] * _CODE_MIXER + 2 * codes[:, 1:]
+    pairs[:, pairs.shape[1] // 2 :] += 1
+    return np.maximum(pairs, 1) * ((codes[:, :-1] != 0) & (codes[:, 1:] != 0))
+
+
+def _counted_codes(codes: np.ndarray, radius: int) -> np.ndarray:
+    """A code for each word beside the seed, which also tells its side and how many of its like come before it there.
+
+    Contexts share as many of these as an alignment could pair up, however often one word is repeated in them.
+    """
+    sides = np.sort(np.stack([codes[:, :radius], codes[:, -radius:]], axis=1))
+    places, firsts = np.arange(radius, dtype=_CODE), np.zeros_like(sides)
+    firsts[..., 1:] = (sides[..., 1:] != sides[..., :-1]) * places[1:]
+    marks = 2 * (places - np.maximum.accumulate(firsts, axis=-1)) + np.array([[0], [1]], _CODE)
+    return (np.maximum(sides + marks * _CODE_MIXER, 1) * (sides != 0)).reshape(len(codes), 2 * radius)
+
+
+class _Tile:
+    """Which of a few rows hold each code other than 0."""
+
+    def __init__(self, rows: np.ndarray) -> None:
+        is_held = np.zeros(np.iinfo(_CODE).max + 1, bool)
+        is_held[rows] = rows != 0
+        held, self.slots = np.flatnonzero(is_held), np.zeros(len(is_held), _CODE)
+        self.slots[held] = np.arange(1, len(held) + 1)
+        self.table = np.zeros((len(held) + 1, len(rows)), bool)
+        self.table[self.slots[rows], np.arange(len(rows))[:, None]] = rows != 0
+
+    def lookups(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """For a few rows of `codes` at a time: per place, row and row of the tile, 1 if the last holds that code."""
+        step = 32 * _TILE // self.table.shape[1]
+        for first in range(0, len(codes), step):
+            yield self.table.view(np.uint8).take(self.slots.take(codes[first : first + step].T), axis=0)
+
+    def holds(self, codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Per place and row of `codes`, whether its one of the tile's `rows` holds that code."""
+        return self.table.take(self.slots.take(codes.T) * np.intp(self.table.shape[1]) + rows)
+
+
+def _enough_pairs(has_pair: np.ndarray, rule: ContextRule) -> np.ndarray:
+    """Whether there are enough common pairs of words, and two of them far enough apart to end a passage."""
+    number = np.min_scalar_type(rule.width)
+    enough = has_pair.sum(axis=0, dtype=number) >= rule.common_runs(2)
+    if not enough.any():
+        return enough
+    distances = np.arange(1, rule.radius + 1, dtype=number)[:, None, None]
+    sides = has_pair[rule.radius - 1 :: -1], has_pair[-rule.radius :]
+    return enough & (sum((side * distances).max(axis=0) for side in sides) >= rule.min_words - rule.seed_words)
+
+
+def _enough_words(has_counted: np.ndarray, rule: ContextRule) -> np.ndarray:
+    return has_counted.sum(axis=0, dtype=np.min_scalar_type(rule.width)) >= rule.common_runs(1) - rule.seed_words
 
 
 def _candidates(codes: np.ndarray, earlier: np.ndarray, sources: np.ndarray, rule: ContextRule) -> Iterator[np.ndarray]:
@@ -186,39 +260,29 @@ def _candidates(codes: np.ndarray, earlier: np.ndarray, sources: np.ndarray, rul
     if len(codes) <= _FEW_CONTEXTS:
         yield np.argwhere(np.arange(len(codes)) < earlier[:, None])
         return
-    pairs = (codes[:, :-1].astype(np.uint32) << 16 | codes[:, 1:]) * ((codes[:, :-1] != 0) & (codes[:, 1:] != 0))
-    vocabulary, numbers = np.unique(np.append(pairs, np.uint32(0)), return_inverse=True)
-    pairs, start = numbers[:-1].reshape(pairs.shape), 0
+    pairs, counted, start = _pair_codes(codes), _counted_codes(codes, rule.radius), 0
     while len(waiting := np.flatnonzero((sources < 0) & (earlier > start))):
         # Tiles start small, because the many near copies of one text are all settled by the first few.
-        tile = np.arange(start, min(start + min(4 * start + 8, _TILE), len(codes)))
-        yield _likely_pairs(codes, pairs, len(vocabulary), waiting, earlier, tile, rule)
-        start += len(tile)
-
-
-def _likely_pairs(
-    codes: np.ndarray,
-    pairs: np.ndarray,
-    pair_count: int,
-    waiting: np.ndarray,
-    earlier: np.ndarray,
-    tile: np.ndarray,
-    rule: ContextRule,
-) -> np.ndarray:
-    """The `waiting` contexts with those of a `tile` that have enough of their words, and of their `pairs` of words."""
-    holds_word, word_slots = _holders(codes[tile], np.iinfo(_CODE).max + 1)
-    holds_pair, pair_slots = _holders(pairs[tile], pair_count)
-    likely = [np.empty((0, 2), np.int64)]
-    for askers in np.array_split(waiting, math.ceil(len(waiting) * len(tile) / _TILE**2)):
-        has_pair = holds_pair.take(pair_slots[pairs[askers].T], axis=0)
-        common = has_pair.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(rule.width))
-        places = np.flatnonzero((common >= rule.common_runs(2)) & (tile < earlier[askers, None]))
-        if len(places):
-            has_word = holds_word.take(word_slots[codes[askers].T], axis=0)
-            flags = (has.reshape(len(has), -1).take(places, axis=1) for has in (has_word, has_pair))
-            own, theirs = np.divmod(places[_may_align(*flags, rule)], len(tile))
-            likely.append(np.column_stack([askers[own], tile[theirs]]))
-    return np.concatenate(likely)
+        tile = np.arange(start, min(start + min(4 * start + 64, _TILE), len(codes)))
+        start, their_pairs = start + len(tile), _Tile(pairs[tile])
+        likely = np.concatenate([_enough_pairs(has, rule) for has in their_pairs.lookups(pairs[waiting])])
+        likely &= tile < earlier[waiting, None]
+        waiting, likely = waiting[likely.any(axis=1)], likely[likely.any(axis=1)]
+        if not len(waiting):
+            continue
+        likely &= np.concatenate([_enough_words(has, rule) for has in _Tile(counted[tile]).lookups(counted[waiting])])
+        their_words = _Tile(codes[tile])
+        # The first likely source is mostly right, and then the others need no closer look.
+        is_first = np.arange(len(tile)) == likely.argmax(axis=1)[:, None]
+        for turn in (likely & is_first, likely & ~is_first):
+            untried, passed = np.flatnonzero(turn & (sources[waiting, None] < 0)), []
+            for first in range(0, len(untried), _PAIRS_PER_BOUND):
+                askers, theirs = np.divmod(untried[first : first + _PAIRS_PER_BOUND], len(tile))
+                own = waiting[askers]
+                flags = their_words.holds(codes[own], theirs), their_pairs.holds(pairs[own], theirs)
+                passed.append(np.column_stack([own, tile[theirs]])[_may_align(*flags, rule)])
+            if passed:
+                yield np.concatenate(passed)
 
 
 def _first_sources(codes: np.ndarray, groups: np.ndarray, earlier: np.ndarray, rule: ContextRule) -> np.ndarray:
@@ -231,8 +295,10 @@ def _first_sources(codes: np.ndarray, groups: np.ndarray, earlier: np.ndarray, r
     def lots(start: int, end: int) -> Iterator[np.ndarray]:
         for untried in _candidates(codes[start:end], earlier[start:end], sources[start:end], rule):
             untried = start + untried[np.argsort(places_in_runs(untried[:, 0]), kind="stable")]
+            least = _FEW_CONTEXTS**2
             while len(untried := untried[sources[untried[:, 0]] < 0]):
-                lot, untried = np.split(untried, [max(len(np.unique(untried[:, 0])), _LEAST_PAIRS_PER_STEP)])
+                lot, untried = np.split(untried, [max(len(np.unique(untried[:, 0])), least)])
+                least = min(4 * least, _LEAST_PAIRS_PER_STEP)
                 yield lot
 
     bounds = [*np.flatnonzero(np.diff(groups, prepend=-1)), len(groups)]
@@ -245,33 +311,26 @@ def _first_sources(codes: np.ndarray, groups: np.ndarray, earlier: np.ndarray, r
     return sources
 
 
-def _group_numbers(rows: pa.Table) -> np.ndarray:
-    changes = [np.diff(np.asarray(rows[name])) != 0 for name in ("seed", "cell")]
-    return np.append(0, np.cumsum(np.logical_or(*changes)))
+def _codes_and_groups(rows: pa.Table, rule: ContextRule) -> tuple[np.ndarray, np.ndarray]:
+    codes = np.frombuffer(b"".join(np.asarray(rows["context"])), _CODE).reshape(len(rows), rule.width)
+    sizes = np.diff(group_bounds(*rows.select(_GROUP).columns))
+    return codes, np.repeat(np.arange(len(sizes)), sizes)
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Sorted rows in small tables, none of which ends within a group."""
-    rest = []
-    for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_PER_STEP):
-            rows = pa.Table.from_batches([*rest, batch.slice(start, _ROWS_PER_STEP)])
-            if last := _group_numbers(rows).argmax():
-                yield rows.slice(0, last)
-            rest = rows.slice(last).to_batches()
-    if rest:
-        yield pa.Table.from_batches(rest)
+def _hopeful_batches(rule: ContextRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in whole_groups(batches, _GROUP, _ROWS_PER_STEP):
+        asks = np.asarray(rows["last_asker"].is_valid())
+        yield from rows.take(_hopeful_rows(*_codes_and_groups(rows, rule), asks, rule)).to_batches()
 
 
 def _search(rule: ContextRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _whole_groups(batches):
-        codes = np.frombuffer(b"".join(np.asarray(rows["context"])), _CODE).reshape(len(rows), rule.width)
+    for rows in whole_groups(_hopeful_batches(rule, batches), _GROUP, _HOPEFUL_ROWS_PER_STEP):
+        codes, groups = _codes_and_groups(rows, rule)
         keys, doc_ids, positions = (np.asarray(rows[name]) for name in ("key", "doc_id", "position"))
-        groups, last_askers = _group_numbers(rows), np.asarray(rows["last_asker"].fill_null(np.iinfo(np.int64).min))
-        hopeful = _hopeful_rows(codes, groups, np.asarray(rows["last_asker"].is_valid()), rule)
+        last_askers = np.asarray(rows["last_asker"].fill_null(np.iinfo(np.int64).min))
         # Equal contexts are searched once, as the first of them, among the rows before the last that asks.
         is_first, limits = np.zeros(len(rows), bool), np.zeros(len(rows), np.int64)
-        for group in np.split(hopeful, np.flatnonzero(np.diff(groups[hopeful])) + 1):
+        for group in starmap(np.arange, pairwise(group_bounds(groups))):
             _, firsts, same = np.unique(keys[group], return_index=True, return_inverse=True)
             is_first[group[firsts]] = True
             earlier = np.searchsorted(doc_ids[group[np.sort(firsts)]], last_askers[group])
@@ -285,15 +344,15 @@ def _search(rule: ContextRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _places(shared: DataFrame, asking: DataFrame) -> DataFrame:
-    """Per document, the `places` of the seeds that it or a later document asks about."""
+    """Per document, the places of the seeds that it or a later document asks about, as one array per field."""
     asked = asking.groupBy("seed").agg(F.max("doc_id").alias("last_asker"))
-    holders = salted_join(shared, asked, ["seed"], "doc_id").where("doc_id <= last_asker")
+    holders = occurrences_of(shared, asked).where("doc_id <= last_asker")
     both = holders.unionByName(asking.withColumn("asks", F.lit(True)), allowMissingColumns=True).repartition("doc_id")
     places = both.groupBy("doc_id", "position", "seed").agg(
         F.max("asks").alias("asks"), (F.max("count") > CONTEXTS_PER_BLOCK).alias("crowded")
     )
-    place = F.struct("position", "seed", "asks", "crowded")
-    return places.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
+    listed = places.groupBy("doc_id").agg(F.collect_list(F.struct(*_PLACE)).alias("places"))
+    return listed.select("doc_id", *(f"places.{name}" for name in _PLACE))
 
 
 def _in_blocks(contexts: DataFrame) -> DataFrame:
@@ -312,21 +371,21 @@ def _in_blocks(contexts: DataFrame) -> DataFrame:
 def match_contexts(texts: DataFrame, shared: DataFrame, asking: DataFrame, rule: ContextRule) -> DataFrame:
     """Match each of the `asking` seeds with the first of all its `shared` occurrences that has a passage around it.
 
-    Returns `doc_id`, `position`, `source_doc_id` and `source_position`. Contexts overlap and so outweigh the texts.
+    Adds `source_doc_id` and `source_position` to those that have one. Contexts overlap and so outweigh the texts.
     They are shuffled in waves, each of which has a share of the seeds and about twice as many words as the texts.
     """
     held = store(_word_codes(texts, rule.radius).join(_places(shared, asking), "doc_id"))
     size = rule.width * _CODE.itemsize
     # A place can lie beyond the end of another text with the same id.
     contexts = (
-        held.select("doc_id", "codes", F.inline("places"))
+        held.select("doc_id", "codes", F.inline(F.arrays_zip(*_PLACE)))
         .withColumn("context", F.substring("codes", F.col("position") * _CODE.itemsize + 1, size))
         .where(F.length("context") == size)
         .selectExpr("seed", "context", "doc_id", "position", "if(asks, doc_id, null) as last_asker", "crowded")
     )
     ordinary = contexts.where("not crowded").drop("crowded").withColumn("cell", F.lit(0))
     cells = ordinary.unionByName(_in_blocks(contexts.where("crowded")))
-    places, words = held.agg(F.sum(F.size("places")), F.sum(F.length("codes")) / _CODE.itemsize).first()
+    places, words = held.agg(F.sum(F.size("seed")), F.sum(F.length("codes")) / _CODE.itemsize).first()
     waves = math.ceil(places * rule.width / max(2 * words, LEAST_WORDS_PER_WAVE)) if places else 1
 
     def searched(wave: int) -> DataFrame:
@@ -335,6 +394,8 @@ def match_contexts(texts: DataFrame, shared: DataFrame, asking: DataFrame, rule:
         return store(rows.mapInArrow(partial(_search, rule), "key bigint, source_doc_id bigint, source_position int"))
 
     first = F.min(F.struct("source_doc_id", "source_position")).alias("first")
-    sources = union_all(map(searched, range(waves))).groupBy("key").agg(first).select("key", "first.*")
-    askers = contexts.where("last_asker is not null").select("doc_id", "position", F.xxhash64("context").alias("key"))
-    return salted_join(askers, sources, ["key"], "doc_id").where("source_doc_id < doc_id").drop("key")
+    found = union_all(map(searched, range(waves)))
+    sources = found.groupBy("key").agg(first).select("key", "first.*")
+    askers = contexts.where("last_asker is not null").withColumn("key", F.xxhash64("context"))
+    askers = sieved(askers.select("doc_id", "position", "seed", "key"), found, "key")
+    return salted_join(store(askers), sources, ["key"], "doc_id").where("source_doc_id < doc_id").drop("key")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from learnspark.session import task_count
 
 ROWS_PER_SALT = 20_000
 SALTED_KEYS_PER_TASK = 8
+SIEVE_WORDS = 1 << 17
 
 
 def salted_join(
@@ -44,6 +47,39 @@ def salted_join(
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """All rows whose `key` is in `wanted`, and some others. A join that follows then shuffles few rows in vain.
+
+    The keys must have one type. They are broadcast as a bitmap of a fixed size, which lets more pass as it fills.
+    With `how="anti"`, the result has just the rows that do not pass.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), F.lit(64)).cast("int"))
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return rows.join(bitmap, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
+
+
+def group_bounds(*keys: np.ndarray | pa.ChunkedArray) -> np.ndarray:
+    """Where each run of rows with equal keys starts, and where the last one ends."""
+    continues = np.zeros(len(keys[0]) + 1, bool)
+    continues[1:-1] = np.logical_and.reduce([key[1:] == key[:-1] for key in map(np.asarray, keys)])
+    return np.flatnonzero(~continues)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], size: int) -> Iterator[pa.Table]:
+    """Rows that are sorted by `keys`, in tables of about `size` rows, none of which ends within a group."""
+    rest = []
+    for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            rows = pa.Table.from_batches([*rest, batch.slice(start, size)])
+            if len(rows) >= size and (last := group_bounds(*rows.select(keys).columns)[-2]):
+                yield rows.slice(0, last)
+                rows = rows.slice(last)
+            rest = rows.to_batches()
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
 def nullable_key(value: Column | str) -> Column:
     """A join key under which null equals null."""
     return F.named_struct(F.lit("value"), value)

@@ -14,11 +14,11 @@ No group is larger than one document or two blocks of a seed's holders.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +27,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from learnspark.llm.alignment import Alignment, align_chain
+from learnspark.llm.alignment import align_chain
 from learnspark.llm.chaining import Anchor, best_chains
 from learnspark.llm.contexts import ContextRule, match_contexts
-from learnspark.llm.frames import salted_join
-from learnspark.llm.seeds import SeedJoin, join_seeds, minimizer_seeds, minimizers, run_hashes
+from learnspark.llm.frames import group_bounds, salted_join, sieved, whole_groups
+from learnspark.llm.seeds import SeedJoin, join_minimizers, join_seeds, minimizers, occurrences_of, run_hashes
 from learnspark.llm.words import Words, text_slices
-from learnspark.session import store
+from learnspark.session import spread, store
 
 PASSAGE = "source_doc_id bigint, start int, end int, source_start int, source_end int, edits int"
 TEXT_KEY = ["doc_id", "text_hash"]
 PAGE_WORDS = 256
 _PAGE = "source_doc_id bigint, page_no int"
 _CHAINED = (
-    "doc_id bigint, matched array<int>, chains array<struct<source_doc_id bigint, anchors array<array<int>>>>, "
-    f"wanted array<struct<{_PAGE}>>"
+    "doc_id bigint, position array<int>, seed array<bigint>, scattered boolean, "
+    f"chains array<struct<source_doc_id bigint, anchors array<int>>>, wanted array<struct<{_PAGE}>>"
 )
 _ALIGNED = (
     f"doc_id bigint, text_hash bigint, passages array<struct<{PASSAGE}>>, open_seeds array<bigint>, "
@@ -49,6 +49,7 @@ _ALIGNED = (
 )
 _CODE = np.dtype("<u4")
 _ROWS_PER_BATCH = 512
+_MATCHES_PER_STEP = 8_192
 
 
 @dataclass(frozen=True)
@@ -78,17 +79,15 @@ class PassageSettings:
 
 
 def _flat_map(df: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
-    """The rows that `function` makes of each row. In place of a `text` it gets the hashes of its `words`."""
+    """The rows that `function` makes of each row. In place of the `text` it gets the hashes of its `words`."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    names = [name for name in df.columns if name != "text"]
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
-        if "text" not in batch.column_names:
-            yield from (row.as_py() for row in batch.to_struct_array())
-            return
         for rows in text_slices(batch["text"]):
-            words, others = Words(batch["text"][rows]), batch[rows].drop_columns("text").to_pylist()
-            for row, hashes in zip(others, np.split(words.hashes, words.bounds[1:-1]), strict=True):
-                yield {**row, "words": hashes}
+            words, others = Words(batch["text"][rows]), [np.asarray(batch[name][rows]) for name in names]
+            for values in zip(np.split(words.hashes, words.bounds[1:-1]), *others, strict=True):
+                yield dict(zip(["words", *names], values, strict=True))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = (result for batch in batches for row in rows_of(batch) for result in function(row))
@@ -98,24 +97,30 @@ def _flat_map(df: DataFrame, function: Callable[[dict], Iterable[dict]], schema:
     return df.mapInArrow(apply, schema)
 
 
-def _per_document(matches: DataFrame, *keys: str) -> DataFrame:
-    """Each document's `matches` as (source, diagonal, position), in that order."""
-    match = F.expr("array(source_doc_id, source_position - position, position)")
-    return matches.groupBy(*keys).agg(F.sort_array(F.collect_set(match)).alias("matches"))
+def _per_document(matches: DataFrame, function: Callable[[pa.Table], dict], schema: str) -> DataFrame:
+    """The columns that `function` makes of all the `matches` of a few documents at a time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, ["doc_id"], _MATCHES_PER_STEP):
+            yield pa.RecordBatch.from_pydict(function(rows), arrow_schema)
 
+    return spread(matches, "doc_id").sortWithinPartitions("doc_id").mapInArrow(apply, schema)
 
-def _anchors(matches: list[list[int]], length: int, max_step: int) -> Iterator[tuple[int, list[Anchor]]]:
-    """Each source's anchors. Matches that follow each other closely on one diagonal make one anchor."""
-    for source, own in groupby(matches, itemgetter(0)):
-        anchors, last_diagonal, last_position = [], None, 0
-        for _, diagonal, position in own:
-            if diagonal == last_diagonal and position - last_position <= max_step:
-                start = anchors.pop().start
-            else:
-                start = position
-            anchors.append(Anchor(start, start + diagonal, position + length - start))
-            last_diagonal, last_position = diagonal, position
-        yield source, anchors
+
+def _anchors(matches: pa.Table, keys: list[str], length: int, max_step: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The `keys` of each anchor, sorted, and a table of the fields of `Anchor`.
+
+    Matches that follow each other closely on one diagonal make one anchor.
+    """
+    positions, source_positions, *owners = map(np.asarray, matches.select(["position", "source_position", *keys]))
+    order = np.lexsort([positions, source_positions - positions, *owners[::-1]])
+    positions, source_positions, *owners = (values[order] for values in (positions, source_positions, *owners))
+    leaps = np.cumsum(np.diff(positions, prepend=0) > max_step)
+    bounds = group_bounds(*owners, source_positions - positions, leaps)
+    firsts, lasts = bounds[:-1], bounds[1:] - 1
+    fields = positions[firsts], source_positions[firsts], positions[lasts] + length - positions[firsts]
+    return [values[firsts] for values in owners], np.column_stack(fields)
 
 
 def _pages_around(chain: list[Anchor], reach: int) -> range:
@@ -123,21 +128,60 @@ def _pages_around(chain: list[Anchor], reach: int) -> range:
     return range(max(0, chain[0].source_start - reach) // PAGE_WORDS, (chain[-1].source_end + reach) // PAGE_WORDS + 1)
 
 
-def _chain(settings: PassageSettings, min_anchored: int, row: dict) -> Iterator[dict]:
-    """A document's chains whose anchors have at least `min_anchored` words."""
+def _most_anchored(anchors: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per group of anchors, a bound on the words of a chain: it has one at most of those with the same source start."""
+    _, source_starts, lengths = anchors.T
+    places = np.repeat(np.arange(len(bounds) - 1) << 32, np.diff(bounds)) | source_starts
+    order = np.argsort(places)
+    firsts = group_bounds(places[order])[:-1]
+    return np.bincount(places[order[firsts]] >> 32, np.maximum.reduceat(lengths[order], firsts))
+
+
+def _chains(matches: pa.Table, settings: PassageSettings, min_anchored: int) -> Iterator[tuple[int, int, list[Anchor]]]:
+    """The document, source and anchors of each chain whose anchors have at least `min_anchored` words."""
+    (doc_ids, sources), anchors = _anchors(matches, ["doc_id", "source_doc_id"], settings.seed_words, settings.window)
+    bounds = group_bounds(doc_ids, sources)
+    enough = _most_anchored(anchors, bounds) >= min_anchored
+    for first, end in zip(bounds[:-1][enough], bounds[1:][enough], strict=True):
+        for chain in best_chains(list(map(Anchor._make, anchors[first:end].tolist())), settings.gap_cost):
+            if sum(anchor.length for anchor in chain) >= min_anchored:
+                yield int(doc_ids[first]), int(sources[first]), chain
+
+
+def _chain(settings: PassageSettings, min_anchored: int, matches: pa.Table) -> dict:
+    chains, wanted = defaultdict(list), defaultdict(set)
+    for doc_id, source, chain in _chains(matches, settings, min_anchored):
+        chains[doc_id].append((source, [field for anchor in chain for field in anchor]))
+        wanted[doc_id].update((source, page_no) for page_no in _pages_around(chain, settings.reach))
+    order = np.lexsort([np.asarray(matches["position"]), np.asarray(matches["doc_id"])])
+    owners, positions, seeds = (np.asarray(matches[name])[order] for name in ("doc_id", "position", "seed"))
+    # A passage of known seeds has one in each of its windows.
+    runs = group_bounds(owners, np.cumsum(np.diff(positions, prepend=0) > settings.window))
+    is_long = positions[runs[1:] - 1] - positions[runs[:-1]] >= settings.windows_per_passage - settings.window
+    bounds, dense = group_bounds(owners), {*chains, *owners[runs[:-1][is_long]].tolist()}
+    doc_ids = owners[bounds[:-1]].tolist()
+    return {
+        "doc_id": doc_ids,
+        "position": pa.ListArray.from_arrays(bounds, positions),
+        "seed": pa.ListArray.from_arrays(bounds, seeds),
+        "scattered": [doc_id not in dense for doc_id in doc_ids],
+        "chains": [chains[doc_id] for doc_id in doc_ids],
+        "wanted": [sorted(wanted[doc_id]) for doc_id in doc_ids],
+    }
+
+
+def _chained(matches: DataFrame, settings: PassageSettings, min_anchored: int) -> DataFrame:
+    """Per document, the `position` and `seed` of its matches, its `chains` and the pages `wanted` to align them.
+
+    Its matches are `scattered` if they make no chain, and lie too far apart for an exact passage.
+    """
+    matches = matches.select("doc_id", "position", "seed", "source_doc_id", "source_position")
+    return _per_document(matches, partial(_chain, settings, min_anchored), _CHAINED)
 
-    def enough(anchors: list[Anchor]) -> bool:
-        return sum(anchor.length for anchor in anchors) >= min_anchored
 
-    chains = [
-        (source, chain)
-        for source, anchors in _anchors(row["matches"], settings.seed_words, settings.window)
-        if enough(anchors)
-        for chain in filter(enough, best_chains(anchors, settings.gap_cost))
-    ]
-    matched = sorted(position for *_, position in row["matches"])
-    wanted = {(source, page_no) for source, chain in chains for page_no in _pages_around(chain, settings.reach)}
-    yield {"doc_id": row["doc_id"], "matched": matched, "chains": chains, "wanted": sorted(wanted)}
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join `rows`, which are read twice, to the texts of their documents."""
+    return sieved(texts, rows, "doc_id").join(rows, "doc_id")
 
 
 def _pages(row: dict) -> Iterator[dict]:
@@ -149,7 +193,7 @@ def _pages(row: dict) -> Iterator[dict]:
 def _source_pages(chained: DataFrame, texts: DataFrame) -> DataFrame:
     """The `pages` of word hashes that each document wants. A source is read once, and never travels whole."""
     wanted = chained.select("doc_id", F.inline("wanted"))
-    cited = texts.join(wanted.selectExpr("source_doc_id as doc_id").distinct(), "doc_id")
+    cited = _with_texts(wanted.selectExpr("source_doc_id as doc_id").distinct(), texts)
     pages = _flat_map(cited, _pages, f"{_PAGE}, codes binary")
     joined = salted_join(wanted, pages, ["source_doc_id", "page_no"], "doc_id")
     return joined.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(*pages.columns))).alias("pages"))
@@ -161,27 +205,32 @@ def _any_within(flags: np.ndarray, width: int) -> np.ndarray:
     return totals[width:] > totals[:-width]
 
 
-def _open_seeds(words: np.ndarray, matched: list[int], covered: np.ndarray, settings: PassageSettings) -> np.ndarray:
+def _open_seeds(hashes: np.ndarray, matched: np.ndarray, covered: np.ndarray, settings: PassageSettings) -> np.ndarray:
     """The first seed of every window of `min_words` that is not covered, although all its seeds occurred before."""
-    hashes = run_hashes(words, settings.seed_words)
     least = minimizers(hashes, settings.window)
-    is_new = _any_within(~np.isin(least, matched, kind="table"), settings.windows_per_passage)
+    is_new = _any_within(~matched[least], settings.windows_per_passage)
     return np.unique(hashes[least[np.flatnonzero(_any_within(~covered, settings.min_words) & ~is_new)]])
 
 
-def _unsettled(words: np.ndarray, matched: list[int], covered: np.ndarray, settings: PassageSettings) -> dict:
-    """The `position` and `seed` of the matched seeds with an uncovered word, if the text can hold a passage."""
-    is_open = _any_within(~covered, settings.seed_words) & (len(words) >= settings.min_words)
-    positions = np.intersect1d(np.flatnonzero(is_open), matched).astype(np.int32)
-    return {"position": positions, "seed": run_hashes(words, settings.seed_words)[positions]}
+def _left_over(words: np.ndarray, positions: np.ndarray, covered: np.ndarray, settings: PassageSettings) -> dict:
+    """The `open_seeds`, and the `position` and `seed` of the unsettled ones: those matched with an uncovered word."""
+    if len(words) < settings.min_words or covered.all():
+        return {"open_seeds": [], "position": [], "seed": []}
+    hashes = run_hashes(words, settings.seed_words)
+    matched = np.zeros(len(hashes), bool)
+    # A position can lie beyond the end of another text with the same id.
+    matched[positions[positions < len(hashes)]] = True
+    unsettled = np.flatnonzero(matched & _any_within(~covered, settings.seed_words)).astype(np.int32)
+    open_seeds = _open_seeds(hashes, matched, covered, settings)
+    return {"open_seeds": open_seeds, "position": unsettled, "seed": hashes[unsettled]}
 
 
 def _align(settings: PassageSettings, row: dict) -> Iterator[dict]:
     words = row["words"].astype(_CODE).tolist()
     covered, passages = np.zeros(len(words), bool), []
-    pages = {(page["source_doc_id"], page["page_no"]): page["codes"] for page in row["pages"] or ()}
-    for source, anchors in map(dict.values, row["chains"]):
-        anchors = list(map(Anchor._make, anchors))
+    pages = {(page["source_doc_id"], page["page_no"]): page["codes"] for page in row["pages"]}
+    for source, fields in map(dict.values, row["chains"]):
+        anchors = list(map(Anchor._make, batched(fields.tolist(), len(Anchor._fields))))
         span = covered[anchors[0].start : anchors[-1].end]
         if len(span) < settings.min_words and span.all():
             continue
@@ -193,15 +242,15 @@ def _align(settings: PassageSettings, row: dict) -> Iterator[dict]:
             covered[found.start : found.end] = True
             in_source = origin + found.source_start, origin + found.source_end
             passages.append((source, found.start, found.end, *in_source, found.edits))
-    open_seeds = _open_seeds(row["words"], row["matched"], covered, settings)
-    unsettled = _unsettled(row["words"], row["matched"], covered, settings)
-    yield {key: row[key] for key in TEXT_KEY} | {"passages": passages, "open_seeds": open_seeds, **unsettled}
+    left_over = _left_over(row["words"], row["position"], covered, settings)
+    yield {key: row[key] for key in TEXT_KEY} | {"passages": passages, **left_over}
 
 
-def _aligned(texts: DataFrame, matches: DataFrame, settings: PassageSettings, min_anchored: int) -> DataFrame:
-    """The aligned `passages` of each text, with the `open_seeds` and the unsettled seeds that they leave."""
-    chained = store(_flat_map(_per_document(matches, "doc_id"), partial(_chain, settings, min_anchored), _CHAINED))
-    evidence = texts.join(chained.drop("wanted"), "doc_id").join(_source_pages(chained, texts), "doc_id", "left")
+def _aligned(texts: DataFrame, chained: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The aligned `passages` of each chained text, with the `open_seeds` and the unsettled seeds that they leave."""
+    evidence = _with_texts(chained.select("doc_id", "position", "chains"), texts)
+    evidence = evidence.join(_source_pages(chained, texts), "doc_id", "left")
+    evidence = evidence.withColumn("pages", F.coalesce("pages", F.array()))
     return store(_flat_map(evidence, partial(_align, settings), _ALIGNED))
 
 
@@ -213,23 +262,31 @@ def _windows(settings: PassageSettings, row: dict) -> list[dict]:
     return [{"doc_id": row["doc_id"], "text_hash": row["text_hash"], "position": starts, "seed": hashes[starts]}]
 
 
-def _merge_windows(settings: PassageSettings, row: dict) -> Iterator[dict]:
-    for source, anchors in _anchors(row["matches"], settings.min_words, settings.min_words):
-        for anchor in anchors:
-            exact = Alignment(anchor.start, anchor.end, anchor.source_start, anchor.source_end, 0)
-            yield {"doc_id": row["doc_id"], "text_hash": row["text_hash"], "source_doc_id": source, **exact._asdict()}
+def _merge_windows(settings: PassageSettings, matches: pa.Table) -> dict:
+    keys = [*TEXT_KEY, "source_doc_id"]
+    owners, anchors = _anchors(matches, keys, settings.min_words, settings.min_words)
+    start, source_start, length = anchors.T
+    ranges = {"start": start, "end": start + length, "source_start": source_start, "source_end": source_start + length}
+    return dict(zip(keys, owners, strict=True)) | ranges | {"edits": np.zeros_like(length)}
 
 
 def _exact_rest(texts: DataFrame, seeds: SeedJoin, aligned: DataFrame, settings: PassageSettings) -> DataFrame:
     """The exact passages around every occurrence of an open seed."""
     open_seeds = aligned.select(F.explode("open_seeds").alias("seed")).distinct()
-    occurrences = salted_join(seeds.shared, open_seeds, ["seed"], "doc_id")
-    holders = texts.join(occurrences.groupBy("doc_id").agg(F.collect_set("position").alias("open")), "doc_id")
+    occurrences = occurrences_of(seeds.shared, open_seeds)
+    holders = _with_texts(store(occurrences.groupBy("doc_id").agg(F.collect_set("position").alias("open"))), texts)
     schema = "doc_id bigint, text_hash bigint, position array<int>, seed array<bigint>"
     windows = _flat_map(holders, partial(_windows, settings), schema)
     matches = join_seeds(windows.select(*TEXT_KEY, F.inline(F.arrays_zip("position", "seed")))).matches
     merge = partial(_merge_windows, settings)
-    return _flat_map(_per_document(matches, *TEXT_KEY), merge, f"doc_id bigint, text_hash bigint, {PASSAGE}")
+    return _per_document(matches.drop("seed", "count"), merge, f"doc_id bigint, text_hash bigint, {PASSAGE}")
+
+
+def _sizes(texts: DataFrame, min_words: int) -> DataFrame:
+    """The `bytes` of each id, and whether it is `ordinary`: it has one text, which is long enough for a passage."""
+    is_long = F.col("text").rlike(rf"\A\s*+(?:\S++\s++){{{min_words - 1}}}+\S")
+    ordinary = (F.count("*") == 1) & (F.count_if(is_long) == 1)
+    return texts.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("bytes"), ordinary.alias("ordinary"))
 
 
 def text_key() -> list[Column]:
@@ -243,10 +300,17 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     Positions count the words between ASCII white space from 0, and exclude their end. Case and punctuation matter.
     """
     texts = docs.where("doc_id is not null").select(*text_key(), "text")
-    seeds = join_seeds(minimizer_seeds(texts, settings.seed_words, settings.window))
-    aligned = _aligned(texts, seeds.matches, settings, min_anchored=settings.min_words // 2)
-    unsettled = aligned.select("doc_id", F.inline(F.arrays_zip("position", "seed")))
+    sizes = store(_sizes(texts, settings.min_words))
+    seeds = join_minimizers(texts, settings.seed_words, settings.window, sizes.agg(F.sum("bytes")).first()[0] or 0)
+    chained = _chained(seeds.matches, settings, min_anchored=settings.min_words // 2).join(sizes, "doc_id")
+    # Most texts have only chance matches. Those are all unsettled, which is known without reading the text again.
+    by_chance = F.col("scattered") & F.col("ordinary")
+    chained = store(chained.withColumn("seed", F.when(by_chance, F.col("seed"))))
+    aligned = _aligned(texts, chained.where(~by_chance), settings)
+    places = "doc_id", F.inline(F.arrays_zip("position", "seed"))
+    unsettled = aligned.select(*places).unionByName(chained.where(by_chance).select(*places))
     rule = ContextRule(settings.min_words, settings.min_identity, settings.seed_words)
-    others = _aligned(texts, match_contexts(texts, seeds.shared, unsettled, rule), settings, min_anchored=0)
+    rechained = store(_chained(match_contexts(texts, seeds.shared, unsettled, rule), settings, min_anchored=0))
+    others = _aligned(texts, rechained, settings)
     passages = aligned.unionByName(others).select(*TEXT_KEY, F.inline("passages"))
     return passages.unionByName(_exact_rest(texts, seeds, aligned, settings))

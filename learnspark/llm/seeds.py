@@ -3,19 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnspark.llm.frames import salted_join
+from learnspark.llm.frames import group_bounds, salted_join, sieved
 from learnspark.llm.words import Words, range_hasher, text_slices
-from learnspark.session import store
-
-SEEDS = "doc_id bigint, position int, seed bigint"
+from learnspark.session import spread, store, task_count
+
+# A lot of texts has about this many bytes, and a bucket gets as many seeds as a lot gives.
+LOT_BYTES = 1 << 23
+# A seed is crowded if a lot has it more often than this, and it would fill half a packet. No task gathers such a seed.
+LEAST_CROWD = 32
+_BUCKETS_PER_TASK = 4
+_COUNTERS = 1 << 17
+_OCCURRENCES_PER_ROW = 512
+_OCCURRENCE = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("crowded", "?"), ("position", "<i4")])
+# An occurrence has a `doc_id`, a `position` and the `number` of its seed in the other arrays of its row.
+_MATCHED = (
+    "crowded boolean, doc_id array<bigint>, position array<int>, number array<smallint>, "
+    "seed array<bigint>, source_doc_id array<bigint>, source_position array<int>, count array<int>"
+)
+_PER_SEED = ("seed", "source_doc_id", "source_position", "count")
 
 
 class SeedJoin(NamedTuple):
@@ -34,26 +47,80 @@ def run_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
 
 def minimizers(hashes: np.ndarray, window: int) -> np.ndarray:
     """The position of the least hash in each window. Equal stretches of text choose alike, wherever they stand."""
-    if len(hashes) < window:
-        return np.empty(0, np.int64)
-    return np.arange(len(hashes) - window + 1) + sliding_window_view(hashes, window).argmin(axis=1)
+    count = max(len(hashes) - window + 1, 0)
+    least, offsets = hashes[:count].copy(), np.zeros(count, np.min_scalar_type(window))
+    for offset in range(1, window):
+        later = hashes[offset : offset + count]
+        np.maximum(offsets, (later < least) * offsets.dtype.type(offset), out=offsets)
+        np.minimum(least, later, out=least)
+    return np.arange(count) + offsets
 
 
-def minimizer_seeds(texts: DataFrame, seed_words: int, window: int) -> DataFrame:
+def _occurrences(texts: pa.RecordBatch, seed_words: int, window: int) -> np.ndarray:
     """The least of every `window` consecutive runs of `seed_words` words in each text."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                words = Words(batch["text"][rows])
-                hashes, owners = run_hashes(words.hashes, seed_words), words.owners()
-                least = minimizers(hashes, window)
-                chosen = np.unique(least[owners[: len(least)] == owners[len(owners) - len(least) :]])
-                positions = (chosen - words.bounds[owners[chosen]]).astype(np.int32)
-                doc_ids = batch["doc_id"][rows].take(owners[chosen])
-                yield pa.record_batch({"doc_id": doc_ids, "position": positions, "seed": hashes[chosen]})
-
-    return texts.select("doc_id", "text").mapInArrow(scan, SEEDS)
+    words = Words(texts["text"])
+    hashes, owners = run_hashes(words.hashes, seed_words), words.owners()
+    least = minimizers(hashes, window)
+    least = least[owners[: len(least)] == owners[len(owners) - len(least) :]]
+    chosen = least[group_bounds(least)[:-1]]
+    found, owners = np.zeros(len(chosen), _OCCURRENCE), owners[chosen]
+    found["seed"], found["position"] = hashes[chosen], chosen - words.bounds[owners]
+    found["doc_id"] = np.asarray(texts["doc_id"])[owners]
+    return found
+
+
+def _packets(found: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A lot's occurrences in one packet per bucket. Of a crowded seed, one warns its bucket; the rest go anywhere."""
+    counters = (found["seed"] >> 32) & (_COUNTERS - 1)
+    found["crowded"] = (np.bincount(counters) > max(LEAST_CROWD, len(found) // (2 * buckets)))[counters]
+    homes, crowded = (found["seed"] % buckets).astype(np.min_scalar_type(buckets)), np.flatnonzero(found["crowded"])
+    others = np.delete(crowded, np.unique(found["seed"][crowded], return_index=True)[1])
+    homes[others] = others % buckets
+    order = np.argsort(homes, kind="stable")
+    homes, found = homes[order], found.take(order)
+    bounds = group_bounds(homes)
+    buffers = [None, pa.py_buffer((bounds * found.itemsize).astype(np.int32)), pa.py_buffer(found.view(np.uint8))]
+    packets = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    return pa.record_batch({"bucket": homes[bounds[:-1]].astype(np.int64), "packet": packets})
+
+
+def _deal(seed_words: int, window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lot in (batch[rows] for batch in batches for rows in text_slices(batch["text"], LOT_BYTES)):
+        found = [_occurrences(lot[rows], seed_words, window) for rows in text_slices(lot["text"])]
+        yield _packets(np.concatenate(found), buckets)
+
+
+def _match_bucket(packets: pa.Table) -> pa.Table:
+    """A bucket's shared occurrences, each with the first of its seed, and its crowded ones, in rows of arrays."""
+    found = np.frombuffer(b"".join(np.asarray(packets["packet"])), _OCCURRENCE)
+    order = np.argsort(found["seed"])
+    counts = np.diff(group_bounds(found["seed"][order]))
+    found = found.take(order[np.repeat(counts > 1, counts) | found["crowded"][order]])
+    bounds = group_bounds(found["seed"])
+    counts = np.diff(bounds).astype(np.int32)
+
+    def per_seed(operation: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return np.repeat(operation.reduceat(values, bounds[:-1]), counts)
+
+    sources, crowded = per_seed(np.minimum, found["doc_id"]), per_seed(np.logical_or, found["crowded"])
+    is_later = found["doc_id"] > sources
+    source_positions = per_seed(np.minimum, np.where(is_later, np.iinfo(np.int32).max, found["position"]))
+    seeds = dict(zip(_PER_SEED, (found["seed"], sources, source_positions, np.repeat(counts, counts)), strict=True))
+
+    def rows(kept: np.ndarray, is_crowded: bool) -> pa.Table:
+        row_numbers = np.arange(len(kept)) // _OCCURRENCES_PER_ROW
+        offsets, runs = group_bounds(row_numbers), group_bounds(row_numbers, found["seed"][kept])
+        run_offsets, firsts = np.searchsorted(runs, offsets), kept[runs[:-1]]
+        numbers = np.repeat(np.arange(len(firsts)), np.diff(runs)) - run_offsets[row_numbers]
+        return pa.table(
+            {"crowded": np.full(len(offsets) - 1, is_crowded)}
+            | {name: pa.ListArray.from_arrays(offsets, found[name][kept]) for name in ("doc_id", "position")}
+            | {"number": pa.ListArray.from_arrays(offsets, numbers.astype(np.int16))}
+            | {name: pa.ListArray.from_arrays(run_offsets, values[firsts]) for name, values in seeds.items()}
+        )
+
+    shared = per_seed(np.logical_or, is_later) & ~crowded
+    return pa.concat_tables([rows(np.flatnonzero(shared), False), rows(np.flatnonzero(crowded), True)])
 
 
 def join_seeds(seeds: DataFrame) -> SeedJoin:
@@ -67,3 +134,30 @@ def join_seeds(seeds: DataFrame) -> SeedJoin:
     firsts = shared.where("doc_id = source_doc_id").groupBy("seed").agg(F.min("position").alias("source_position"))
     later = shared.where("doc_id > source_doc_id")
     return SeedJoin(shared, salted_join(later, firsts, ["seed"], "doc_id", counts=counts))
+
+
+def join_minimizers(texts: DataFrame, seed_words: int, window: int, text_bytes: int) -> SeedJoin:
+    """What `join_seeds` gives for the minimizer seeds of `texts`, which have about `text_bytes` in all.
+
+    Most seeds occur once, and a row for each would cost more than finding them. So they are shuffled in packets, and
+    matched within buckets of a bounded size. Only the crowded seeds, which no bucket could hold, are joined as rows.
+    """
+    buckets = max(text_bytes // LOT_BYTES, _BUCKETS_PER_TASK * task_count(texts.sparkSession))
+    deal = partial(_deal, seed_words, window, buckets)
+    packets = texts.select("doc_id", "text").mapInArrow(deal, "bucket bigint, packet binary")
+    matched = store(spread(packets, "bucket").groupBy("bucket").applyInArrow(_match_bucket, _MATCHED))
+
+    def unpacked(is_crowded: bool) -> DataFrame:
+        occurrence = F.inline(F.arrays_zip("doc_id", "position", "number"))
+        rows = matched.where(F.col("crowded") == is_crowded).select(*_PER_SEED, occurrence)
+        return rows.selectExpr("doc_id", "position", *(f"{name}[number] as {name}" for name in _PER_SEED))
+
+    crowded, others = join_seeds(unpacked(True).select("doc_id", "position", "seed")), unpacked(False)
+    shared = crowded.shared.unionByName(others.drop("source_position"))
+    return SeedJoin(shared, crowded.matches.unionByName(others.where("doc_id > source_doc_id")))
+
+
+def occurrences_of(shared: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `shared` occurrences of a `SeedJoin`, joined to a table with one row for each `wanted` seed."""
+    wanted, counts = store(wanted), shared.select("seed", "count").distinct()
+    return salted_join(sieved(shared, wanted, "seed"), wanted, ["seed"], "doc_id", counts=counts)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from learnspark.llm.frames import restore_row, whole_row
+from learnspark.llm.frames import restore_row, sieved, whole_row
 from learnspark.llm.passages import PASSAGE, TEXT_KEY, PassageSettings, find_passages, text_key
 from learnspark.llm.words import Words, text_slices
+from learnspark.session import store
 
 
-def _fewest_covering(passages: list[dict]) -> list[dict]:
+def _fewest_covering(passages: Iterable[dict]) -> list[dict]:
     """The fewest of some passages that cover the same words, in order. Of equal ones, the least edited is taken."""
     cover: list[dict] = []
     for passage in sorted(passages, key=lambda p: (p["start"], -p["end"], p["edits"], *p.values())):
@@ -30,7 +31,7 @@ def _fewest_covering(passages: list[dict]) -> list[dict]:
 def _cut_texts(texts: pa.Array, passages: pa.Array) -> Iterator[dict]:
     """Remove each passage with the white space after it."""
     words = Words(texts)
-    for text_no, cover in enumerate(map(_fewest_covering, passages.to_pylist())):
+    for text_no, cover in enumerate(map(_fewest_covering, np.asarray(passages))):
         first, last = words.text_bounds[text_no : text_no + 2]
         edges = np.r_[first, words.starts[slice(*words.bounds[text_no : text_no + 2])], last]
         removed = np.zeros(len(edges) - 2, bool)
@@ -67,8 +68,10 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
     """
     found = find_passages(docs, settings)
     passage = F.struct(*(name for name in found.columns if name not in TEXT_KEY))
-    per_text = found.groupBy(F.struct(*TEXT_KEY).alias("key")).agg(F.collect_list(passage).alias("found"))
-    joined = docs.select(F.struct(*text_key()).alias("key"), whole_row()).join(per_text, "key", "left")
+    per_text = store(found.groupBy(F.struct(*TEXT_KEY).alias("key")).agg(F.collect_list(passage).alias("found")))
+    rows = docs.select(F.struct(*text_key()).alias("key"), whole_row())
+    untouched = sieved(rows, per_text, "key", "anti").withColumn("found", F.lit(None))
+    joined = sieved(rows, per_text, "key").join(per_text, "key", "left").union(untouched)
     results = {
         "text": F.coalesce(F.col("cut.text").cast("string"), "row.text"),
         "removed_words": F.coalesce("cut.removed_words", F.lit(0)),
