@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterator, Sequence
-from itertools import islice, product
+from itertools import islice, pairwise, product
 from typing import NamedTuple
 
 from learnspark.llm.chaining import Anchor
@@ -58,13 +58,13 @@ def edit_distance(a: Sequence[int], b: Sequence[int], limit: int) -> int | None:
 
 def extend(a: Sequence[int], b: Sequence[int], min_identity: float) -> tuple[int, int, int]:
     """The lengths and edits of the best aligned prefixes. An edit pays off if `min_identity` holds around it."""
-    best, best_score = (0, 0, 0), 0.0
+    best, best_score, gain = (0, 0, 0), 0.0, max(1 - min_identity, 1e-9)
     for edits, reached in enumerate(_wavefronts(a, b)):
-        for diagonal, i in reached.items():
-            score = min(i, i + diagonal) * max(1 - min_identity, 1e-9) - edits
+        for diagonal, i in reached.items() if max(reached.values()) * gain - edits > best_score else ():
+            score = min(i, i + diagonal) * gain - edits
             if score > best_score:
                 best, best_score = (i, i + diagonal, edits), score
-        if edits >= best[2] + PATIENCE:
+        if edits >= best[2] + PATIENCE or min(len(a), len(b)) * gain - (edits + 1) <= best_score:
             break
     return best
 
@@ -73,7 +73,8 @@ def _cores(words: Sequence[int], source: Sequence[int], chain: Sequence[Anchor])
     """Align the anchors and the gaps between them, and cut the chain where a gap holds unrelated text."""
     core = None
     for anchor in chain:
-        edits = sum(map(operator.ne, words[anchor.start : anchor.end], source[anchor.source_start : anchor.source_end]))
+        own, theirs = words[anchor.start : anchor.end], source[anchor.source_start : anchor.source_end]
+        edits = 0 if own == theirs else sum(map(operator.ne, own, theirs))
         if core:
             gaps = words[core.end : anchor.start], source[core.source_end : anchor.source_start]
             if (bridge := edit_distance(*gaps, MAX_GAP_EDITS)) is not None:
@@ -87,14 +88,15 @@ def _cores(words: Sequence[int], source: Sequence[int], chain: Sequence[Anchor])
 
 def _stops(a: Sequence[int], b: Sequence[int], min_words: int, min_identity: float) -> list[tuple[int, int, int]]:
     """The lengths and edits of ever longer aligned prefixes. Those with edits end in two equal words."""
-    stops = [(0, 0, 0)]
+    stops, longest, their_pairs = [(0, 0, 0)], 0, set(pairwise(b))
+    last_end = next((i for i in range(len(a), 1, -1) if (a[i - 2], a[i - 1]) in their_pairs), 0)
     for edits, reached in enumerate(_wavefronts(a, b)):
         for diagonal, i in reached.items():
             j = i + diagonal
-            if i > stops[-1][0] and a[max(0, i - 2) : i] == b[max(0, j - 2) : j]:
-                stops.append((i, j, edits))
+            if i > longest and j > 0 and a[i - 1] == b[j - 1] and a[max(0, i - 2) : i] == b[max(0, j - 2) : j]:
+                stops.append((longest := i, j, edits))
         # The rest of a short passage has no more edits to spare than the shortest passage allows.
-        if edits >= (min_words + max(reached.values())) * (1 - min_identity):
+        if longest >= last_end or edits >= (min_words + max(reached.values())) * (1 - min_identity):
             break
     return stops
 

@@ -32,14 +32,15 @@ class _PrefixMaximum:
         self.nodes = [self.NOTHING] * (size + 1)
 
     def offer(self, place: int, entry: tuple[float, int]) -> None:
-        while place < len(self.nodes):
-            self.nodes[place] = max(self.nodes[place], entry)
+        while place < len(self.nodes) and self.nodes[place] < entry:
+            self.nodes[place] = entry
             place += place & -place
 
     def best_up_to(self, place: int) -> tuple[float, int]:
         best = self.NOTHING
         while place:
-            best = max(best, self.nodes[place])
+            if self.nodes[place] > best:
+                best = self.nodes[place]
             place &= place - 1
         return best
 
@@ -51,18 +52,17 @@ def chain_scores(anchors: Sequence[Anchor], gap_cost: float) -> tuple[list[float
     a term of the earlier anchor plus a term of the later one, so the best predecessor is a prefix maximum over source
     positions among the anchors that the sweep has passed. This takes O(n log n).
     """
-    places = sorted({anchor.source_end for anchor in anchors})
-    unpassed = sorted(range(len(anchors)), key=lambda number: -anchors[number].end)
+    ends, source_ends = [anchor.end for anchor in anchors], [anchor.source_end for anchor in anchors]
+    places, unpassed = sorted(set(source_ends)), sorted(range(len(anchors)), key=ends.__getitem__, reverse=True)
     tree, scores, previous = _PrefixMaximum(len(places)), [], []
-    for anchor in anchors:
-        while anchors[unpassed[-1]].end <= anchor.start:
+    for start, source_start, length in anchors:
+        while ends[unpassed[-1]] <= start:
             number = unpassed.pop()
-            passed = anchors[number]
-            credit = scores[number] + gap_cost * (passed.end + passed.source_end)
-            tree.offer(bisect_right(places, passed.source_end), (credit, number))
-        credit, number = tree.best_up_to(bisect_right(places, anchor.source_start))
-        gain = credit - gap_cost * (anchor.start + anchor.source_start)
-        scores.append(anchor.length + max(gain, 0))
+            credit = scores[number] + gap_cost * (ends[number] + source_ends[number])
+            tree.offer(bisect_right(places, source_ends[number]), (credit, number))
+        credit, number = tree.best_up_to(bisect_right(places, source_start))
+        gain = credit - gap_cost * (start + source_start)
+        scores.append(length + gain if gain > 0 else length)
         previous.append(number if gain > 0 else -1)
     return scores, previous
 
@@ -72,7 +72,7 @@ def best_chains(anchors: Sequence[Anchor], gap_cost: float) -> Iterator[list[Anc
     anchors = sorted(anchors)
     scores, previous = chain_scores(anchors, gap_cost)
     free = set(range(len(anchors)))
-    for number in sorted(free, key=lambda number: -scores[number]):
+    for number in sorted(free, key=scores.__getitem__, reverse=True):
         chain = []
         while number in free:
             free.remove(number)

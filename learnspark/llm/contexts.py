@@ -1,8 +1,8 @@
 """Matching a seed with any of its earlier holders, by the words around it: its context.
 
 Equal contexts are merged, and the contexts of a crowded seed are dealt into pairs of blocks. Before two contexts are
-aligned, they pass tests that every passage meets: enough common runs of three words, of two and of one, each on its
-own side of the seed.
+aligned, they pass tests that every passage meets. Each must share enough runs of three words with other documents. Then
+a tree of tiles leads a context to the first sources that have enough of its words, past thousands that do not.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
-from itertools import pairwise, starmap, zip_longest
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -21,25 +21,30 @@ from pyspark.sql import functions as F
 
 from learnspark.llm.frames import group_bounds, salted_join, sieved, whole_groups
 from learnspark.llm.seeds import occurrences_of
-from learnspark.llm.words import Words, text_slices
+from learnspark.llm.words import Words, expand, text_slices
 from learnspark.operators.bounded import union_all
 from learnspark.operators.shortlist import places_in_runs
 from learnspark.session import spread, store
 
 CONTEXTS_PER_BLOCK = 8_192
 LEAST_WORDS_PER_WAVE = 1 << 26
+MOST_BROADCAST_SEEDS = 1 << 17
 _CODE = np.dtype("<u2")
 _GROUP = ("seed", "cell")
 _PLACE = ("position", "seed", "asks", "crowded")
-_ROWS_PER_STEP = 1_024
-_HOPEFUL_ROWS_PER_STEP = 8_192
-_TILE = 256
-_LEAST_PAIRS_PER_STEP = 256
-_PAIRS_PER_BOUND = 2_048
-_PAIRS_PER_ALIGNMENT = 1_024
-# So few contexts are aligned in less time than it takes to test them first.
-_FEW_CONTEXTS = 6
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_ROWS_PER_STEP = 384
+_ROWS_PER_SEARCH = 8_192
+_SLOTS_PER_TRIPLE = 6
+_SLOTS_PER_KIND = 1 << 13
+# A tile has one member for each bit of this type.
+_MEMBER_BITS = np.dtype("<u2")
+_MEMBERS = 8 * _MEMBER_BITS.itemsize
+_LEVELS = 3
+_TILES_PER_STEP = 32
+_LEAST_PAIRS_PER_TURN = 128
+_MOST_PAIRS_PER_TURN = 32_768
+_PAIRS_PER_CALL = 1_024
+_MIXER = np.uint32(0x9E3779B1)
 _CODE_MIXER = np.uint16(0x9E37)
 
 
@@ -64,6 +69,11 @@ class ContextRule:
     def edit_rate(self) -> Fraction:
         return Fraction(1 - self.min_identity).limit_denominator(1000)
 
+    @cached_property
+    def spare_type(self) -> type[np.signedinteger]:
+        """Holds the edits that a stretch spares or lacks, in 1 / the denominator of `edit_rate`."""
+        return np.promote_types(np.min_scalar_type(-4 * self.width * self.edit_rate.denominator), np.int16).type
+
     def common_runs(self, length: int) -> int:
         """The fewest runs of `length` words that a passage shares with its source; an edit spoils `length` of them."""
         return math.floor(self.min_words * (1 - length * self.edit_rate)) - length + 1
@@ -84,260 +94,329 @@ def _word_codes(texts: DataFrame, radius: int) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(scan, "doc_id bigint, codes binary")
 
 
-def _known_triples(codes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Whether each run of three words is also in another context of its group, on the same side of the seed."""
+def _running(operation: np.ufunc, table: np.ndarray) -> np.ndarray:
+    """Like `accumulate`, but in place and a whole row at a time, which is several times faster on a wide table."""
+    for above, row in pairwise(table):
+        operation(above, row, out=row)
+    return table
+
+
+def _sides(values: np.ndarray, radius: int) -> np.ndarray:
+    """Values per context and place, arranged by distance from the seed, side and context."""
+    return np.stack([values[:, radius - 1 :: -1], values[:, -radius:]]).transpose(2, 0, 1)
+
+
+def _has_stretch(spare: np.ndarray, rule: ContextRule, scale: int = 1) -> np.ndarray:
+    """Whether a passage is affordable. Uses up `spare`: `scale` times the edits spared per length from 1 and side."""
+    least, reach = -scale * rule.edit_rate.numerator * rule.seed_words, rule.min_words - rule.seed_words
+    if reach <= 0:
+        return np.ones(spare.shape[2:], bool)
+    spare[reach - 1] = alone = spare[reach - 1 :].max(axis=0)
+    after = _running(np.maximum, spare[reach - 1 :: -1, 1])
+    together = (spare[: reach - 1, 0] >= least - after[1:]).any(axis=0) | (alone[0] >= least - after[-1])
+    return together | (alone >= least).any(axis=0)
+
+
+def _known_triples(codes: np.ndarray, groups: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Marks each run of three words that another owner in its group has on the same side of the seed.
+
+    Runs share the slots of a hash table, so a few more are marked. A slot holds its owner, or 0 if it has several.
+    """
     width = codes.shape[1] - 2
-    keys = np.add.outer(2 * groups, np.arange(width) >= width // 2).view(np.uint64)
-    for words in (codes[:, :-2], codes[:, 1:-1], codes[:, 2:]):
-        keys <<= 16
-        keys |= words
-    place_mask = np.uint64((1 << keys.size.bit_length()) - 1)
-    keys *= _MIXER
-    keys &= ~place_mask
-    keys |= np.arange(keys.size, dtype=np.uint64).reshape(keys.shape)
-    keys = keys[(codes[:, :-2] != 0) & (codes[:, 2:] != 0)]
-    keys.sort()
-    is_repeat = np.zeros(len(keys) + 1, bool)
-    is_repeat[1:-1] = (keys[1:] ^ keys[:-1]) <= place_mask
-    repeated = np.flatnonzero(is_repeat[:-1] | is_repeat[1:])
-    places, starts = (keys[repeated] & place_mask).view(np.int64), np.flatnonzero(~is_repeat[repeated])
-    sizes = np.diff(starts, append=len(places))
-    known = np.zeros(len(codes) * width, bool)
-    known[places] = np.repeat(places[starts] // width != places[starts + sizes - 1] // width, sizes)
-    return known.reshape(len(codes), width)
+    bits = min((_SLOTS_PER_TRIPLE * len(codes) * width).bit_length(), 32)
+    parts = [slice(first, first + _ROWS_PER_STEP) for first in range(0, len(codes), _ROWS_PER_STEP)]
+    slots, known = np.empty((len(codes), width), np.intp), (codes[:, :-2] != 0) & (codes[:, 2:] != 0)
+    owners = owners.astype(np.min_scalar_type(owners.max(initial=0)))[:, None]
+    holders = np.empty(1 << bits, owners.dtype)
+    for part in parts:
+        keys = np.add.outer(2 * groups[part].astype(np.uint32), np.arange(width) >= width // 2) * _MIXER
+        for words in (codes[part, :-2], codes[part, 1:-1], codes[part, 2:]):
+            keys ^= words
+            keys *= _MIXER
+        slots[part] = (keys >> (32 - bits)) * known[part]
+        holders[slots[part].ravel()] = owners[part].repeat(width)
+    for part in parts:
+        holders[slots[part][holders.take(slots[part]) != owners[part]]] = 0
+    return known & (holders.take(slots) == 0)
 
 
 def _has_known_stretch(known: np.ndarray, rule: ContextRule) -> np.ndarray:
     """A bound on `_aligns`: a run of three words that is not `known` takes a third of an edit."""
-    rate = rule.edit_rate
-    number = np.min_scalar_type(-4 * rule.width * rate.denominator).type
-    gains = number(3 * rate.numerator) - ~np.ascontiguousarray(known.T) * number(rate.denominator)
-    sides = gains[rule.radius - 1 :: -1], gains[-rule.radius :]
-    return _has_stretch(*(_running(np.add, np.pad(side, ((1, 0), (0, 0)))) for side in sides), rule, scale=3)
-
-
-def _hopeful_rows(codes: np.ndarray, groups: np.ndarray, asks: np.ndarray, rule: ContextRule) -> np.ndarray:
-    """The contexts that have enough in common with the rest of their group, in groups where one of those asks."""
-    rows = np.arange(len(codes))
-    while True:
-        known = _known_triples(codes[rows], groups[rows])
-        enough = known.sum(axis=1) >= rule.common_runs(3)
-        kept = rows[enough][_has_known_stretch(known[enough], rule)]
-        kept = kept[np.isin(groups[kept], groups[kept[asks[kept]]])]
-        # Fewer contexts know fewer runs, so this is repeated while it pays.
-        if len(kept) >= 0.75 * len(rows):
-            return kept
-        rows = kept
+    rate, number = rule.edit_rate, rule.spare_type
+    gains = number(3 * rate.numerator) - ~_sides(known, rule.radius).copy() * number(rate.denominator)
+    return _has_stretch(_running(np.add, gains), rule, scale=3)
 
 
-def _spare_edits(own: np.ndarray, theirs: np.ndarray, band: int, rate: Fraction) -> np.ndarray:
-    """Per length and pair of rows, the most edits spared by a prefix of `own` that ends in two equal words.
+def _hopeful_rows(rows: pa.Table, counts: np.ndarray, rule: ContextRule) -> np.ndarray:
+    """The distinct contexts that have enough in common with the rest of their group, if one of those asks.
 
-    The first table allows `rate` edits per own word, the second per word of theirs. Both count in 1 / denominator.
+    Each stands for as many equal rows as `counts` says, which have everything in common.
     """
-    own, theirs = np.ascontiguousarray(own.T), np.ascontiguousarray(np.pad(theirs.T, ((band, band), (0, 0))))
-    most = 2 * band + 2 + len(own)
-    small, number = np.min_scalar_type(most).type, np.min_scalar_type(-4 * most * rate.denominator).type
-    diagonals = np.arange(2 * band + 1, dtype=small)[:, None]
-    # A score counts the words of theirs less the edits, so skipping one of them leaves it as it is.
-    score = np.repeat(np.minimum(diagonals, band) + 2, own.shape[1], axis=1)
-    gains = rate.numerator * np.arange(-band, band + 1, dtype=number)[:, None]
-    best, agreed = np.zeros((2, len(own) + 1, own.shape[1]), number), True
-    for length, word in enumerate(own, 1):
-        agrees = theirs[length - 1 : length + 2 * band] == word
-        dropped = score[1:] - 1
-        score += agrees.view(np.uint8)
-        ending = (score + diagonals[::-1]) * (agrees & agreed).view(np.uint8)
-        scaled = ending.astype(number)
-        scaled *= rate.denominator
-        scaled += gains
-        best[:, length] = ending.max(axis=0) * number(rate.denominator), scaled.max(axis=0)
-        np.maximum(score[:-1], dropped, out=score[:-1])
-        for skipped in (1 << power for power in range(band.bit_length())):
-            score[skipped:] = np.maximum(score[skipped:], score[:-skipped])
-        agreed = agrees
-    best[:, 1:] *= own != 0
-    lengths = np.arange(1, len(own) + 1, dtype=number)[:, None]
-    best[:, 1:] += rate.numerator * lengths - rate.denominator * (2 * band + 2 + lengths)
-    return best
+    codes, groups = _codes_and_groups(rows, rule)
+    doc_ids, last_askers = np.asarray(rows["doc_id"]), np.asarray(rows["last_asker"])
+    asks, is_copied = last_askers >= doc_ids, last_askers > doc_ids
+    # Owners are documents, counted from 1. A context that a later document has too is an owner by itself.
+    sizes = np.diff(group_bounds(doc_ids, np.cumsum(is_copied) * is_copied))
+    owners, tested = np.repeat(np.arange(1, len(sizes) + 1), sizes), np.arange(len(rows))
+    while len(tested):
+        steps = group_bounds(np.searchsorted(groups[tested], groups[tested]) // _ROWS_PER_STEP)
+        parts = np.split(tested, steps[1:-1])
+        known = np.concatenate([_known_triples(codes[part], groups[part], owners[part]) for part in parts])
+        enough = known.sum(axis=1, dtype=np.min_scalar_type(rule.width)) >= rule.common_runs(3)
+        enough[enough] = _has_known_stretch(known[enough], rule)
+        kept = tested[enough | (is_copied & (counts > 1))[tested]]
+        kept = kept[np.isin(groups[kept], groups[kept[asks[kept]]])]
+        # Fewer contexts know fewer runs, so this is repeated while it pays.
+        if len(kept) >= 0.75 * len(tested):
+            return kept
+        tested = kept
+    return tested
 
 
-def _running(operation: np.ufunc, table: np.ndarray) -> np.ndarray:
-    """Like `accumulate`, but a whole row at a time, which is several times faster on a wide table."""
-    table = table.copy()
-    for above, row in pairwise(table):
-        operation(above, row, out=row)
-    return table
+def _equal_bits(own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """For each own word, a bit for each of up to 64 words of theirs that equals it."""
+    own, padded = np.ascontiguousarray(own.T), np.zeros((own.shape[1], 64), _CODE)
+    padded[:, : len(theirs)] = theirs.T
+    is_new = np.ones(own.shape, bool)
+    is_new[:, 1:] = own[:, 1:] != own[:, :-1]
+    firsts = np.flatnonzero(is_new)
+    words = own.take(firsts)
+    bits = np.packbits(padded.take(firsts // own.shape[1], axis=0) == words[:, None], bitorder="little").view("<u8")
+    return np.repeat(bits * (words != 0), np.diff(firsts, append=own.size)).reshape(own.shape).T.copy()
+
 
+def _edit_steps(equal: np.ndarray, edge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per own prefix, the bits of their words at which the edit distance rises and falls by one (Myers, 1999).
 
-def _has_stretch(before: np.ndarray, after: np.ndarray, rule: ContextRule, scale: int = 1) -> np.ndarray:
-    """From `scale` times the edits spared per length on each side of the seed, whether a pair can afford a passage."""
-    from_length_on = _running(np.maximum, after[::-1])[::-1]
-    missing = np.maximum(rule.min_words - rule.seed_words - np.arange(rule.radius + 1), 0)
-    return (before + from_length_on[missing]).max(axis=0) + scale * rule.edit_rate.numerator * rule.seed_words >= 0
+    `edge` has the distance of each own prefix, from the empty one, to what comes before those words.
+    """
+    rises, falls = np.empty((2, *equal.shape), np.uint64)
+    (rise, fall, one), steps = np.array([-1, 0, 1]).view(np.uint64), np.diff(edge, axis=0)
+    carries = (steps > 0).astype(np.uint64), (steps < 0).astype(np.uint64)
+    for length, (bits, grows, shrinks) in enumerate(zip(equal, *carries, strict=True)):
+        free = bits | shrinks
+        free |= (((free & rise) + rise) ^ rise) | fall
+        more, less = (fall | ~(free | rise)) << one | grows, (rise & free) << one | shrinks
+        rise = np.bitwise_or(less, ~(free | more), out=rises[length])
+        fall = np.bitwise_and(more, free, out=falls[length])
+    return rises, falls
+
+
+def _spare_edits(own: np.ndarray, theirs: np.ndarray, rule: ContextRule) -> np.ndarray:
+    """Per length and pair of columns, the most edits spared by a prefix of `own` that ends in two equal words.
+
+    The first table allows `edit_rate` edits per own word, the second per word of theirs, in 1 / its denominator.
+    """
+    number, gain, cost = rule.spare_type, *rule.edit_rate.as_integer_ratio()
+    lengths = np.arange(len(own) + 1, dtype=number)[:, None]
+    best, edge = np.full((2, own.size), -2 * rule.width * cost, number), lengths.repeat(own.shape[1], axis=1)
+    for first in range(0, len(theirs), 64):
+        ends = _equal_bits(own, theirs[first : first + 64])
+        rises, falls = _edit_steps(ends, edge)
+        ends[1:] &= ends[:-1] << 1 | (own[:-1] == theirs[first - 1] if first else 0)
+        # Of two neighbouring ends, the later is better unless it takes one more edit.
+        ends &= ~((ends & ~rises) >> 1 | ends << 1 & rises)
+        cells = np.flatnonzero(ends != 0)
+        bits = ends.take(cells)
+        while len(cells):
+            prefix = bits ^ (bits - 1)
+            ups, downs = (np.bitwise_count(steps.take(cells) & prefix) for steps in (rises, falls))
+            spare = -cost * (edge[1:].take(cells) + ups - downs)
+            their_lengths = np.bitwise_count(prefix) + number(first)
+            for table, value in zip(best, (spare, spare + gain * their_lengths), strict=True):
+                table[cells] = np.maximum(table.take(cells), value)
+            bits &= ~prefix
+            cells, bits = cells[bits != 0], bits[bits != 0]
+        edge[0] += 64
+        edge[1:] += np.bitwise_count(rises).astype(number) - np.bitwise_count(falls)
+    best = best.reshape(2, *own.shape)
+    best[0] += gain * lengths[1:]
+    return best
 
 
 def _aligns(own: np.ndarray, theirs: np.ndarray, rule: ContextRule) -> np.ndarray:
     """Whether each pair of contexts has a stretch around the seed that is long and alike enough for a passage."""
-    sides = (np.concatenate([codes[:, rule.radius - 1 :: -1], codes[:, -rule.radius :]]) for codes in (own, theirs))
-    tables = _spare_edits(*sides, math.floor(rule.width * rule.edit_rate), rule.edit_rate)
-    return np.logical_or(*(_has_stretch(*np.hsplit(spare, 2), rule) for spare in tables))
-
-
-def _may_align(has_word: np.ndarray, has_pair: np.ndarray, rule: ContextRule) -> np.ndarray:
-    """A bound on `_aligns`: a word that the source lacks takes an edit, and a lacking pair of others half of one."""
-    rate = rule.edit_rate
-    number = np.min_scalar_type(-8 * rule.width * rate.denominator).type
-    never = number(-3 * rule.width * rate.denominator)
-
-    def spare(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        halves = ~words[1:] * np.int8(2) + (words[1:] & words[:-1] & ~pairs)
-        gains = number(2 * rate.numerator) - halves * number(rate.denominator)
-        return np.vstack([np.zeros_like(gains[:1]), _running(np.add, gains) + ~pairs * never])
-
-    before = spare(has_word[rule.radius :: -1], has_pair[rule.radius - 1 :: -1])
-    return _has_stretch(before, spare(has_word[-rule.radius - 1 :], has_pair[-rule.radius :]), rule, scale=2)
+    sides = (np.ascontiguousarray(_sides(codes, rule.radius)).reshape(rule.radius, -1) for codes in (own, theirs))
+    tables = _spare_edits(*sides, rule).reshape(2, rule.radius, 2, -1)
+    return _has_stretch(np.concatenate(tables, axis=-1), rule).reshape(2, -1).any(axis=0)
+
+
+def _affords(may_end: np.ndarray, is_paired: np.ndarray, rule: ContextRule) -> np.ndarray:
+    """Whether there is a passage if each word that is not paired takes an edit. Both tables of 0 and 1 are used up."""
+    gain, cost = rule.edit_rate.as_integer_ratio()
+    # No other side makes up for this loss. Greater ones are masked, so the numbers can be small and may overflow.
+    loss = gain * (rule.radius + rule.seed_words) + 1
+    number = np.min_scalar_type(-max(loss, cost, rule.radius) - 1)
+    needed = (cost - gain) * np.arange(1, rule.radius + 1)[:, None, None] - loss
+    spare = _running(np.add, is_paired.view(np.int8).astype(number, copy=False))
+    may_end &= (spare > (needed // cost).astype(number)).view(np.uint8)
+    spare *= cost
+    spare -= needed.astype(number)
+    spare *= may_end.view(np.int8)
+    spare -= loss
+    return _has_stretch(spare, rule)
+
+
+def _nearer_likes(sides: np.ndarray) -> np.ndarray:
+    """For each word along the last axis, how many equal ones come before it."""
+    places = np.arange(sides.shape[-1], dtype=_CODE)
+    keys = np.sort(sides.astype(np.uint32) << 16 | places).reshape(-1, len(places))
+    firsts, counts = np.zeros(keys.shape, _CODE), np.empty(sides.size, _CODE)
+    firsts[:, 1:] = ((keys[:, 1:] ^ keys[:, :-1]) > 0xFFFF) * places[1:]
+    cells = (keys & 0xFFFF) + np.arange(0, sides.size, len(places))[:, None]
+    counts[cells.ravel()] = (places - np.maximum.accumulate(firsts, axis=-1)).ravel()
+    return counts.reshape(sides.shape)
+
+
+def _slots(codes: np.ndarray, radius: int) -> np.ndarray:
+    """Two kinds of hash slot per context, side and distance from the seed. Beyond the ends of the text they are 0.
+
+    One stands for a word with its inner neighbour, and one for a word with the count of its like that are nearer. A
+    prefix shares as many of the latter with a source as an alignment could pair up, however often a word is repeated.
+    """
+    words, pairs = (_sides(own, radius).T.copy() for own in (codes, codes[:, :-1] * _CODE_MIXER + 2 * codes[:, 1:]))
+    kinds = np.stack([pairs, words + 2 * _nearer_likes(words) * (words | 1)], axis=1)
+    kinds[:, :, 1] ^= _CODE_MIXER
+    kinds &= _SLOTS_PER_KIND - 1
+    kinds[:, 1] += _SLOTS_PER_KIND
+    # The word beside the seed can end a passage whatever its neighbour in the source.
+    kinds[:, 0, :, 0] = kinds[:, 1, :, 0]
+    return (kinds + 1) * (words != 0)[:, None]
 
 
-def _pair_codes(codes: np.ndarray) -> np.ndarray:
-    """A code for each pair of neighbouring words and its side of the seed, and 0 beyond the ends of the text."""
-    pairs = codes[:, :-1] * _CODE_MIXER + 2 * codes[:, 1:]
-    pairs[:, pairs.shape[1] // 2 :] += 1
-    return np.maximum(pairs, 1) * ((codes[:, :-1] != 0) & (codes[:, 1:] != 0))
+def _parts(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.array_split(rows, math.ceil(len(rows) / size)) if len(rows) else []
 
 
-def _counted_codes(codes: np.ndarray, radius: int) -> np.ndarray:
-    """A code for each word beside the seed, which also tells its side and how many of its like come before it there.
+class _TileTree:
+    """Consecutive contexts in tiles, and those in larger tiles. A tile knows which of its members fill each slot.
 
-    Contexts share as many of these as an alignment could pair up, however often one word is repeated in them.
+    A tile of level n has `_MEMBERS ** n` contexts, so those of level 0 are the contexts themselves.
     """
-    sides = np.sort(np.stack([codes[:, :radius], codes[:, -radius:]], axis=1))
-    places, firsts = np.arange(radius, dtype=_CODE), np.zeros_like(sides)
-    firsts[..., 1:] = (sides[..., 1:] != sides[..., :-1]) * places[1:]
-    marks = 2 * (places - np.maximum.accumulate(firsts, axis=-1)) + np.array([[0], [1]], _CODE)
-    return (np.maximum(sides + marks * _CODE_MIXER, 1) * (sides != 0)).reshape(len(codes), 2 * radius)
-
-
-class _Tile:
-    """Which of a few rows hold each code other than 0."""
-
-    def __init__(self, rows: np.ndarray) -> None:
-        is_held = np.zeros(np.iinfo(_CODE).max + 1, bool)
-        is_held[rows] = rows != 0
-        held, self.slots = np.flatnonzero(is_held), np.zeros(len(is_held), _CODE)
-        self.slots[held] = np.arange(1, len(held) + 1)
-        self.table = np.zeros((len(held) + 1, len(rows)), bool)
-        self.table[self.slots[rows], np.arange(len(rows))[:, None]] = rows != 0
-
-    def lookups(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        """For a few rows of `codes` at a time: per place, row and row of the tile, 1 if the last holds that code."""
-        step = 32 * _TILE // self.table.shape[1]
-        for first in range(0, len(codes), step):
-            yield self.table.view(np.uint8).take(self.slots.take(codes[first : first + step].T), axis=0)
-
-    def holds(self, codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Per place and row of `codes`, whether its one of the tile's `rows` holds that code."""
-        return self.table.take(self.slots.take(codes.T) * np.intp(self.table.shape[1]) + rows)
-
-
-def _enough_pairs(has_pair: np.ndarray, rule: ContextRule) -> np.ndarray:
-    """Whether there are enough common pairs of words, and two of them far enough apart to end a passage."""
-    number = np.min_scalar_type(rule.width)
-    enough = has_pair.sum(axis=0, dtype=number) >= rule.common_runs(2)
-    if not enough.any():
-        return enough
-    distances = np.arange(1, rule.radius + 1, dtype=number)[:, None, None]
-    sides = has_pair[rule.radius - 1 :: -1], has_pair[-rule.radius :]
-    return enough & (sum((side * distances).max(axis=0) for side in sides) >= rule.min_words - rule.seed_words)
-
-
-def _enough_words(has_counted: np.ndarray, rule: ContextRule) -> np.ndarray:
-    return has_counted.sum(axis=0, dtype=np.min_scalar_type(rule.width)) >= rule.common_runs(1) - rule.seed_words
-
-
-def _candidates(codes: np.ndarray, earlier: np.ndarray, sources: np.ndarray, rule: ContextRule) -> Iterator[np.ndarray]:
-    """Pairs of a seed's contexts that may align: one still without a source, and one of its `earlier` leading ones."""
-    if len(codes) <= _FEW_CONTEXTS:
-        yield np.argwhere(np.arange(len(codes)) < earlier[:, None])
-        return
-    pairs, counted, start = _pair_codes(codes), _counted_codes(codes, rule.radius), 0
-    while len(waiting := np.flatnonzero((sources < 0) & (earlier > start))):
-        # Tiles start small, because the many near copies of one text are all settled by the first few.
-        tile = np.arange(start, min(start + min(4 * start + 64, _TILE), len(codes)))
-        start, their_pairs = start + len(tile), _Tile(pairs[tile])
-        likely = np.concatenate([_enough_pairs(has, rule) for has in their_pairs.lookups(pairs[waiting])])
-        likely &= tile < earlier[waiting, None]
-        waiting, likely = waiting[likely.any(axis=1)], likely[likely.any(axis=1)]
-        if not len(waiting):
-            continue
-        likely &= np.concatenate([_enough_words(has, rule) for has in _Tile(counted[tile]).lookups(counted[waiting])])
-        their_words = _Tile(codes[tile])
-        # The first likely source is mostly right, and then the others need no closer look.
-        is_first = np.arange(len(tile)) == likely.argmax(axis=1)[:, None]
-        for turn in (likely & is_first, likely & ~is_first):
-            untried, passed = np.flatnonzero(turn & (sources[waiting, None] < 0)), []
-            for first in range(0, len(untried), _PAIRS_PER_BOUND):
-                askers, theirs = np.divmod(untried[first : first + _PAIRS_PER_BOUND], len(tile))
-                own = waiting[askers]
-                flags = their_words.holds(codes[own], theirs), their_pairs.holds(pairs[own], theirs)
-                passed.append(np.column_stack([own, tile[theirs]])[_may_align(*flags, rule)])
-            if passed:
-                yield np.concatenate(passed)
-
-
-def _first_sources(codes: np.ndarray, groups: np.ndarray, earlier: np.ndarray, rule: ContextRule) -> np.ndarray:
-    """For each context, the first that it aligns with among the `earlier` leading ones of its group, or -1.
-
-    Aligning a few pairs takes as long as aligning a hundred, so all groups advance together and share their calls.
+
+    def __init__(self, codes: np.ndarray, rule: ContextRule) -> None:
+        self.rule, self.tables = rule, {}
+        self.slots = np.concatenate([_slots(part, rule.radius) for part in _parts(codes, _ROWS_PER_STEP)])
+        for level in range(1, _LEVELS + 1):
+            tiles = math.ceil(len(codes) / _MEMBERS**level)
+            table = self.tables[level] = np.zeros((tiles, 2 * _SLOTS_PER_KIND + 1), _MEMBER_BITS)
+            for first, number in product(range(0, tiles, _TILES_PER_STEP), range(_MEMBERS)):
+                members = slice(first * _MEMBERS + number, (first + _TILES_PER_STEP) * _MEMBERS, _MEMBERS)
+                bit = _MEMBER_BITS.type(1 << number)
+                if level == 1:
+                    slots = self.slots[members]
+                    cells = self._cells(slots, first + np.arange(len(slots))).ravel()
+                    table.ravel()[cells] = table.take(cells) | bit
+                else:
+                    filled = self.tables[level - 1][members] != 0
+                    table[first : first + len(filled)] |= filled * bit
+            table[:, 0] = 0
+
+    @staticmethod
+    def _cells(slots: np.ndarray, tiles: np.ndarray) -> np.ndarray:
+        return slots + (tiles * (2 * _SLOTS_PER_KIND + 1))[:, None, None, None]
+
+    def likely(self, pairs: np.ndarray, level: int) -> np.ndarray:
+        """From pairs of a context and a tile, those of the context and each member that it may align with."""
+        own, tiles = pairs.T
+        held = self.tables[level].take(self._cells(self.slots.take(own, axis=0), tiles))
+        flags = np.unpackbits(held.transpose(1, 3, 2, 0).copy().view(np.uint8), bitorder="little")
+        affords = _affords(*flags.reshape(2, self.rule.radius, 2, -1), self.rule)
+        passed, numbers = np.divmod(np.flatnonzero(affords), _MEMBERS)
+        return np.column_stack([own[passed], tiles[passed] * _MEMBERS + numbers])
+
+
+def _next_turn(queue: np.ndarray, tried: np.ndarray, ready: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The next pairs of each `ready` context in a queue, and the rest. The more it has `tried`, the more it gets."""
+    bounds = group_bounds(queue[:, 0])
+    own = queue[bounds[:-1], 0]
+    count = max(np.count_nonzero(ready[own]), 1)
+    shares = np.clip(tried[own] // 3, _LEAST_PAIRS_PER_TURN // count, _MOST_PAIRS_PER_TURN // count) + 1
+    shares = np.minimum(shares, np.diff(bounds)) * ready[own]
+    tried[own] += shares
+    due = np.zeros(len(queue), bool)
+    due[expand(bounds[:-1], shares)] = True
+    return queue.compress(due, axis=0), queue.compress(~due, axis=0)
+
+
+def _covering(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Pairs of a context and each tile of `size` rows that overlaps its range."""
+    counts = ((ends - 1) // size + 1 - starts // size) * (starts < ends)
+    return np.column_stack([np.repeat(np.arange(len(starts)), counts), expand(starts // size, counts)])
+
+
+def _first_sources(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: ContextRule) -> np.ndarray:
+    """For context i, the first of the rows `starts[i]:ends[i]` that it aligns with, or -1.
+
+    Each goes through the tree depth first, with a queue per level. Aligning a few pairs takes as long as aligning a
+    hundred, so all contexts advance together and share their calls.
     """
-    sources = np.full(len(codes), -1)
-
-    def lots(start: int, end: int) -> Iterator[np.ndarray]:
-        for untried in _candidates(codes[start:end], earlier[start:end], sources[start:end], rule):
-            untried = start + untried[np.argsort(places_in_runs(untried[:, 0]), kind="stable")]
-            least = _FEW_CONTEXTS**2
-            while len(untried := untried[sources[untried[:, 0]] < 0]):
-                lot, untried = np.split(untried, [max(len(np.unique(untried[:, 0])), least)])
-                least = min(4 * least, _LEAST_PAIRS_PER_STEP)
-                yield lot
-
-    bounds = [*np.flatnonzero(np.diff(groups, prepend=-1)), len(groups)]
-    for turn in zip_longest(*starmap(lots, pairwise(bounds))):
-        tried = np.concatenate([lot for lot in turn if lot is not None])
-        parts = np.array_split(tried, math.ceil(len(tried) / _PAIRS_PER_ALIGNMENT))
-        aligned = np.concatenate([part[_aligns(*codes[part.T], rule)] for part in parts])
-        settled, firsts = np.unique(aligned[:, 0], return_index=True)
-        sources[settled] = aligned[firsts, 1]
+    tree, sources = _TileTree(codes, rule), np.full(len(codes), -1)
+    # A range starts with small tiles, because the many near copies of one text are all settled by the first few.
+    queues, cuts = [np.zeros((0, 2), np.int64)], [starts]
+    for level in range(1, _LEVELS + 1):
+        size = _MEMBERS**level
+        cuts.append(ends if level == _LEVELS else np.minimum((cuts[-1] // size + 2) * size, ends))
+        queues.append(_covering(*cuts[-2:], size))
+    tried = np.zeros((len(queues), len(codes)), np.int64)
+    while any(map(len, queues)):
+        for level in range(_LEVELS, 0, -1):
+            ready, size = np.ones(len(codes), bool), _MEMBERS ** (level - 1)
+            for lower in queues[:level]:
+                ready[lower[:, 0]] = False
+            due, queues[level] = _next_turn(queues[level], tried[level], ready)
+            if not len(due):
+                continue
+            likely = np.concatenate([tree.likely(part, level) for part in _parts(due, _PAIRS_PER_CALL)])
+            own, firsts = likely[:, 0], likely[:, 1] * size
+            in_range = (firsts >= cuts[level - 1][own]) & (firsts < ends[own])
+            queues[level - 1] = np.concatenate([queues[level - 1], likely.compress(in_range, axis=0)])
+        due, queues[0] = _next_turn(queues[0], tried[0], sources < 0)
+        if len(due):
+            aligned = np.concatenate([part[_aligns(*codes[part.T], rule)] for part in _parts(due, _PAIRS_PER_CALL)])
+            settled, firsts = np.unique(aligned[:, 0], return_index=True)
+            sources[settled] = aligned[firsts, 1]
+            queues = [queue.compress(sources[queue[:, 0]] < 0, axis=0) for queue in queues]
     return sources
 
 
-def _codes_and_groups(rows: pa.Table, rule: ContextRule) -> tuple[np.ndarray, np.ndarray]:
-    codes = np.frombuffer(b"".join(np.asarray(rows["context"])), _CODE).reshape(len(rows), rule.width)
+def _groups(rows: pa.Table) -> np.ndarray:
     sizes = np.diff(group_bounds(*rows.select(_GROUP).columns))
-    return codes, np.repeat(np.arange(len(sizes)), sizes)
+    return np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _codes_and_groups(rows: pa.Table, rule: ContextRule) -> tuple[np.ndarray, np.ndarray]:
+    packed = rows["context"].combine_chunks().cast(pa.binary(rule.width * _CODE.itemsize))
+    codes = np.frombuffer(packed.buffers()[1], _CODE, (packed.offset + len(rows)) * rule.width)
+    return codes.reshape(-1, rule.width)[packed.offset :], _groups(rows)
+
+
+def _distinct(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The first of all equal contexts in a group, and their count. If none asks, `last_asker` is the least integer."""
+    groups, keys = _groups(rows), np.asarray(rows["key"])
+    last_askers = np.asarray(rows["last_asker"].fill_null(np.iinfo(np.int64).min))
+    order = np.argsort(keys, kind="stable")
+    bounds = group_bounds(keys[order], groups[order])
+    firsts, last_askers = order[bounds[:-1]], np.maximum.reduceat(last_askers[order], bounds[:-1])
+    by_row = np.argsort(firsts)
+    distinct = rows.drop_columns("last_asker").take(firsts[by_row])
+    return distinct.append_column("last_asker", [last_askers[by_row]]), np.diff(bounds)[by_row]
 
 
 def _hopeful_batches(rule: ContextRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in whole_groups(batches, _GROUP, _ROWS_PER_STEP):
-        asks = np.asarray(rows["last_asker"].is_valid())
-        yield from rows.take(_hopeful_rows(*_codes_and_groups(rows, rule), asks, rule)).to_batches()
+    for rows, counts in map(_distinct, whole_groups(batches, _GROUP, _ROWS_PER_SEARCH)):
+        yield from rows.take(_hopeful_rows(rows, counts, rule)).to_batches()
 
 
 def _search(rule: ContextRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in whole_groups(_hopeful_batches(rule, batches), _GROUP, _HOPEFUL_ROWS_PER_STEP):
+    for rows in whole_groups(_hopeful_batches(rule, batches), _GROUP, _ROWS_PER_SEARCH):
         codes, groups = _codes_and_groups(rows, rule)
         keys, doc_ids, positions = (np.asarray(rows[name]) for name in ("key", "doc_id", "position"))
-        last_askers = np.asarray(rows["last_asker"].fill_null(np.iinfo(np.int64).min))
-        # Equal contexts are searched once, as the first of them, among the rows before the last that asks.
-        is_first, limits = np.zeros(len(rows), bool), np.zeros(len(rows), np.int64)
-        for group in starmap(np.arange, pairwise(group_bounds(groups))):
-            _, firsts, same = np.unique(keys[group], return_index=True, return_inverse=True)
-            is_first[group[firsts]] = True
-            earlier = np.searchsorted(doc_ids[group[np.sort(firsts)]], last_askers[group])
-            np.maximum.at(limits, group[firsts[same]], earlier)
-        distinct = np.flatnonzero(is_first)
-        sources = _first_sources(codes[distinct], groups[distinct], limits[distinct], rule)
-        own, theirs = distinct[sources >= 0], distinct[sources[sources >= 0]]
+        # A context is searched among the rows of its group before the last document that asks for it.
+        ranks = np.searchsorted(np.unique(doc_ids), [doc_ids, np.asarray(rows["last_asker"])])
+        ranks += groups * (len(rows) + 1)
+        sources = _first_sources(codes, np.searchsorted(groups, groups), np.searchsorted(*ranks), rule)
+        own, theirs = np.flatnonzero(sources >= 0), sources[sources >= 0]
         if len(own):
             found = {"key": keys[own], "source_doc_id": doc_ids[theirs], "source_position": positions[theirs]}
             yield pa.record_batch(found)
@@ -360,8 +439,11 @@ def _in_blocks(contexts: DataFrame) -> DataFrame:
     first, last = F.min(F.struct("doc_id", "position")).alias("first"), F.max("last_asker").alias("last_asker")
     merged = contexts.groupBy("seed", "context").agg(first, last)
     merged = store(merged.select("seed", "context", "first.*", "last_asker"))
-    counts = merged.groupBy("seed").count()
-    sized = salted_join(merged, counts, ["seed"], "context", counts=counts)
+    counts = store(merged.groupBy("seed").count())
+    if counts.count() <= MOST_BROADCAST_SEEDS:
+        sized = merged.join(F.broadcast(counts), "seed")
+    else:
+        sized = salted_join(merged, counts, ["seed"], "context", counts=counts)
     blocks = F.greatest(F.ceil(F.col("count") / CONTEXTS_PER_BLOCK), F.lit(2))
     dealt = sized.withColumn("own", F.pmod(F.xxhash64("context"), blocks))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).where("own != other")
@@ -379,8 +461,8 @@ def match_contexts(texts: DataFrame, shared: DataFrame, asking: DataFrame, rule:
     # A place can lie beyond the end of another text with the same id.
     contexts = (
         held.select("doc_id", "codes", F.inline(F.arrays_zip(*_PLACE)))
+        .where(F.col("position") * _CODE.itemsize + size <= F.length("codes"))
         .withColumn("context", F.substring("codes", F.col("position") * _CODE.itemsize + 1, size))
-        .where(F.length("context") == size)
         .selectExpr("seed", "context", "doc_id", "position", "if(asks, doc_id, null) as last_asker", "crowded")
     )
     ordinary = contexts.where("not crowded").drop("crowded").withColumn("cell", F.lit(0))

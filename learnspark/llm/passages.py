@@ -18,7 +18,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, islice, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from learnspark.llm.chaining import Anchor, best_chains
 from learnspark.llm.contexts import ContextRule, match_contexts
 from learnspark.llm.frames import group_bounds, salted_join, sieved, whole_groups
 from learnspark.llm.seeds import SeedJoin, join_minimizers, join_seeds, minimizers, occurrences_of, run_hashes
-from learnspark.llm.words import Words, text_slices
+from learnspark.llm.words import Words, range_hasher, text_slices
 from learnspark.session import spread, store
 
 PASSAGE = "source_doc_id bigint, start int, end int, source_start int, source_end int, edits int"
@@ -41,7 +41,7 @@ PAGE_WORDS = 256
 _PAGE = "source_doc_id bigint, page_no int"
 _CHAINED = (
     "doc_id bigint, position array<int>, seed array<bigint>, scattered boolean, "
-    f"chains array<struct<source_doc_id bigint, anchors array<int>>>, wanted array<struct<{_PAGE}>>"
+    f"sources array<bigint>, sizes array<int>, anchors array<int>, wanted array<struct<{_PAGE}>>"
 )
 _ALIGNED = (
     f"doc_id bigint, text_hash bigint, passages array<struct<{PASSAGE}>>, open_seeds array<bigint>, "
@@ -78,16 +78,31 @@ class PassageSettings:
         return self.min_words - self.seed_words - self.window + 2
 
 
-def _flat_map(df: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
-    """The rows that `function` makes of each row. In place of the `text` it gets the hashes of its `words`."""
+def _map_texts(df: DataFrame, function: Callable[[pa.RecordBatch, Words], dict], schema: str) -> DataFrame:
+    """The columns that `function` makes of a few rows at a time and the words of their `text`."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+            yield pa.RecordBatch.from_pydict(function(rows, Words(rows["text"])), arrow_schema)
+
+    return df.mapInArrow(apply, schema)
+
+
+def _flat_map(df: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str, run_words: int = 0) -> DataFrame:
+    """The rows that `function` makes of each row. In place of the `text` it gets the hashes of its `words`.
+
+    With `run_words` it also gets those of the `runs` of so many words from each word, which may pass the text's end.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     names = [name for name in df.columns if name != "text"]
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
         for rows in text_slices(batch["text"]):
             words, others = Words(batch["text"][rows]), [np.asarray(batch[name][rows]) for name in names]
-            for values in zip(np.split(words.hashes, words.bounds[1:-1]), *others, strict=True):
-                yield dict(zip(["words", *names], values, strict=True))
+            runs = run_hashes(words.hashes, run_words) if run_words else ()
+            for own, *values in zip(starmap(slice, pairwise(words.bounds.tolist())), *others, strict=True):
+                yield dict(zip(names, values, strict=True), words=words.hashes[own], runs=runs[own])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = (result for batch in batches for row in rows_of(batch) for result in function(row))
@@ -144,35 +159,40 @@ def _chains(matches: pa.Table, settings: PassageSettings, min_anchored: int) ->
     enough = _most_anchored(anchors, bounds) >= min_anchored
     for first, end in zip(bounds[:-1][enough], bounds[1:][enough], strict=True):
         for chain in best_chains(list(map(Anchor._make, anchors[first:end].tolist())), settings.gap_cost):
-            if sum(anchor.length for anchor in chain) >= min_anchored:
+            if chain[0].length >= min_anchored or sum(anchor.length for anchor in chain) >= min_anchored:
                 yield int(doc_ids[first]), int(sources[first]), chain
 
 
 def _chain(settings: PassageSettings, min_anchored: int, matches: pa.Table) -> dict:
-    chains, wanted = defaultdict(list), defaultdict(set)
+    sources, sizes, anchors, spans = defaultdict(list), defaultdict(list), defaultdict(list), defaultdict(set)
     for doc_id, source, chain in _chains(matches, settings, min_anchored):
-        chains[doc_id].append((source, [field for anchor in chain for field in anchor]))
-        wanted[doc_id].update((source, page_no) for page_no in _pages_around(chain, settings.reach))
+        sources[doc_id].append(source)
+        sizes[doc_id].append(len(chain))
+        anchors[doc_id] += [field for anchor in chain for field in anchor]
+        spans[doc_id].add((source, _pages_around(chain, settings.reach)))
     order = np.lexsort([np.asarray(matches["position"]), np.asarray(matches["doc_id"])])
     owners, positions, seeds = (np.asarray(matches[name])[order] for name in ("doc_id", "position", "seed"))
     # A passage of known seeds has one in each of its windows.
     runs = group_bounds(owners, np.cumsum(np.diff(positions, prepend=0) > settings.window))
     is_long = positions[runs[1:] - 1] - positions[runs[:-1]] >= settings.windows_per_passage - settings.window
-    bounds, dense = group_bounds(owners), {*chains, *owners[runs[:-1][is_long]].tolist()}
+    bounds, dense = group_bounds(owners), {*sources, *owners[runs[:-1][is_long]].tolist()}
     doc_ids = owners[bounds[:-1]].tolist()
     return {
         "doc_id": doc_ids,
         "position": pa.ListArray.from_arrays(bounds, positions),
         "seed": pa.ListArray.from_arrays(bounds, seeds),
         "scattered": [doc_id not in dense for doc_id in doc_ids],
-        "chains": [chains[doc_id] for doc_id in doc_ids],
-        "wanted": [sorted(wanted[doc_id]) for doc_id in doc_ids],
+        "sources": [sources[doc_id] for doc_id in doc_ids],
+        "sizes": [sizes[doc_id] for doc_id in doc_ids],
+        "anchors": [anchors[doc_id] for doc_id in doc_ids],
+        "wanted": [sorted({(source, page) for source, span in spans[doc_id] for page in span}) for doc_id in doc_ids],
     }
 
 
 def _chained(matches: DataFrame, settings: PassageSettings, min_anchored: int) -> DataFrame:
-    """Per document, the `position` and `seed` of its matches, its `chains` and the pages `wanted` to align them.
+    """Per document, the `position` and `seed` of its matches, its chains and the pages `wanted` to align them.
 
+    The chains have `sources` and `sizes`, and the fields of all their `anchors` stand end to end.
     Its matches are `scattered` if they make no chain, and lie too far apart for an exact passage.
     """
     matches = matches.select("doc_id", "position", "seed", "source_doc_id", "source_position")
@@ -212,11 +232,11 @@ def _open_seeds(hashes: np.ndarray, matched: np.ndarray, covered: np.ndarray, se
     return np.unique(hashes[least[np.flatnonzero(_any_within(~covered, settings.min_words) & ~is_new)]])
 
 
-def _left_over(words: np.ndarray, positions: np.ndarray, covered: np.ndarray, settings: PassageSettings) -> dict:
+def _left_over(runs: np.ndarray, positions: np.ndarray, covered: np.ndarray, settings: PassageSettings) -> dict:
     """The `open_seeds`, and the `position` and `seed` of the unsettled ones: those matched with an uncovered word."""
-    if len(words) < settings.min_words or covered.all():
+    if len(covered) < settings.min_words or covered.all():
         return {"open_seeds": [], "position": [], "seed": []}
-    hashes = run_hashes(words, settings.seed_words)
+    hashes = runs[: len(covered) - settings.seed_words + 1]
     matched = np.zeros(len(hashes), bool)
     # A position can lie beyond the end of another text with the same id.
     matched[positions[positions < len(hashes)]] = True
@@ -229,10 +249,11 @@ def _align(settings: PassageSettings, row: dict) -> Iterator[dict]:
     words = row["words"].astype(_CODE).tolist()
     covered, passages = np.zeros(len(words), bool), []
     pages = {(page["source_doc_id"], page["page_no"]): page["codes"] for page in row["pages"]}
-    for source, fields in map(dict.values, row["chains"]):
-        anchors = list(map(Anchor._make, batched(fields.tolist(), len(Anchor._fields))))
+    all_anchors = map(Anchor._make, batched(row["anchors"].tolist(), len(Anchor._fields)))
+    for source, size in zip(row["sources"].tolist(), row["sizes"].tolist(), strict=True):
+        anchors = list(islice(all_anchors, size))
         span = covered[anchors[0].start : anchors[-1].end]
-        if len(span) < settings.min_words and span.all():
+        if len(span) < settings.min_words and 0 not in span.tobytes():
             continue
         page_numbers = _pages_around(anchors, settings.reach)
         excerpt = np.frombuffer(b"".join(pages.get((source, number), b"") for number in page_numbers), _CODE).tolist()
@@ -242,24 +263,35 @@ def _align(settings: PassageSettings, row: dict) -> Iterator[dict]:
             covered[found.start : found.end] = True
             in_source = origin + found.source_start, origin + found.source_end
             passages.append((source, found.start, found.end, *in_source, found.edits))
-    left_over = _left_over(row["words"], row["position"], covered, settings)
+    left_over = _left_over(row["runs"], row["position"], covered, settings)
     yield {key: row[key] for key in TEXT_KEY} | {"passages": passages, **left_over}
 
 
 def _aligned(texts: DataFrame, chained: DataFrame, settings: PassageSettings) -> DataFrame:
     """The aligned `passages` of each chained text, with the `open_seeds` and the unsettled seeds that they leave."""
-    evidence = _with_texts(chained.select("doc_id", "position", "chains"), texts)
+    evidence = _with_texts(chained.select("doc_id", "position", "sources", "sizes", "anchors"), texts)
     evidence = evidence.join(_source_pages(chained, texts), "doc_id", "left")
     evidence = evidence.withColumn("pages", F.coalesce("pages", F.array()))
-    return store(_flat_map(evidence, partial(_align, settings), _ALIGNED))
-
-
-def _windows(settings: PassageSettings, row: dict) -> list[dict]:
-    """The windows of `min_words` whose first seed stands at one of the `open` positions."""
-    hashes = run_hashes(row["words"], settings.min_words)
-    least = minimizers(run_hashes(row["words"], settings.seed_words), settings.window)[: len(hashes)]
-    starts = np.flatnonzero(np.isin(least, row["open"], kind="table")).astype(np.int32)
-    return [{"doc_id": row["doc_id"], "text_hash": row["text_hash"], "position": starts, "seed": hashes[starts]}]
+    return store(_flat_map(evidence, partial(_align, settings), _ALIGNED, settings.seed_words))
+
+
+def _windows(settings: PassageSettings, rows: pa.RecordBatch, words: Words) -> dict:
+    """Per text, the windows of `min_words` whose first seed stands at one of its `open` positions."""
+    owners = np.repeat(np.arange(len(rows)), np.asarray(rows["open"].value_lengths()))
+    firsts, ends = words.bounds[owners, None], words.bounds[owners + 1, None]
+    seeds, offsets = firsts + np.asarray(rows["open"].flatten())[:, None], np.arange(settings.window)
+    starts = seeds - offsets
+    starts = np.unique(starts[(starts >= firsts) & (starts + settings.min_words <= ends)])
+    hashes, runs = range_hasher(words.hashes), starts[:, None] + offsets
+    least = starts + hashes(runs, runs + settings.seed_words).view(np.int64).argmin(axis=1)
+    # A position can lie beyond the end of another text with the same id.
+    starts = starts[np.isin(least, seeds[seeds < ends], kind="table")]
+    bounds = np.searchsorted(starts, words.bounds)
+    positions = (starts - np.repeat(words.bounds[:-1], np.diff(bounds))).astype(np.int32)
+    return {key: rows[key] for key in TEXT_KEY} | {
+        "position": pa.ListArray.from_arrays(bounds, positions),
+        "seed": pa.ListArray.from_arrays(bounds, hashes(starts, starts + settings.min_words).view(np.int64)),
+    }
 
 
 def _merge_windows(settings: PassageSettings, matches: pa.Table) -> dict:
@@ -276,7 +308,7 @@ def _exact_rest(texts: DataFrame, seeds: SeedJoin, aligned: DataFrame, settings:
     occurrences = occurrences_of(seeds.shared, open_seeds)
     holders = _with_texts(store(occurrences.groupBy("doc_id").agg(F.collect_set("position").alias("open"))), texts)
     schema = "doc_id bigint, text_hash bigint, position array<int>, seed array<bigint>"
-    windows = _flat_map(holders, partial(_windows, settings), schema)
+    windows = _map_texts(holders, partial(_windows, settings), schema)
     matches = join_seeds(windows.select(*TEXT_KEY, F.inline(F.arrays_zip("position", "seed")))).matches
     merge = partial(_merge_windows, settings)
     return _per_document(matches.drop("seed", "count"), merge, f"doc_id bigint, text_hash bigint, {PASSAGE}")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,32 +11,41 @@ from pyspark.sql.types import StructType
 
 from learnspark.llm.frames import restore_row, sieved, whole_row
 from learnspark.llm.passages import PASSAGE, TEXT_KEY, PassageSettings, find_passages, text_key
-from learnspark.llm.words import Words, text_slices
+from learnspark.llm.words import Words, reduce_runs, text_slices
 from learnspark.session import store
 
 
-def _fewest_covering(passages: Iterable[dict]) -> list[dict]:
-    """The fewest of some passages that cover the same words, in order. Of equal ones, the least edited is taken."""
-    cover: list[dict] = []
-    for passage in sorted(passages, key=lambda p: (p["start"], -p["end"], p["edits"], *p.values())):
-        if not cover or passage["end"] > cover[-1]["end"]:
-            if len(cover) > 1 and passage["start"] <= cover[-2]["end"]:
+def _fewest_covering(passages: pa.ListArray) -> pa.ListArray:
+    """Per text, the fewest passages that cover the same words, in order. Of equal ones, the least edited is taken."""
+    flat, owners = passages.flatten(), np.repeat(np.arange(len(passages)), np.asarray(passages.value_lengths()))
+    fields = dict(zip(flat.type.names, map(np.asarray, flat.flatten()), strict=True))
+    order = np.lexsort([owners, fields["start"], -fields["end"], fields["edits"], *fields.values()][::-1])
+    # Each text's words are numbered beyond those of the texts before it.
+    starts, ends = ((owners << 32 | fields[name][order]).tolist() for name in ("start", "end"))
+    cover: list[int] = []
+    for number, end in enumerate(ends):
+        if not cover or end > ends[cover[-1]]:
+            if len(cover) > 1 and starts[number] <= ends[cover[-2]]:
                 cover.pop()
-            cover.append(passage)
-    return cover
+            cover.append(number)
+    bounds = np.searchsorted(owners[cover], np.arange(len(passages) + 1))
+    return pa.ListArray.from_arrays(bounds, flat.take(order[cover]))
 
 
-def _cut_texts(texts: pa.Array, passages: pa.Array) -> Iterator[dict]:
+def _cut_texts(texts: pa.Array, passages: pa.ListArray) -> pa.StructArray:
     """Remove each passage with the white space after it."""
-    words = Words(texts)
-    for text_no, cover in enumerate(map(_fewest_covering, np.asarray(passages))):
-        first, last = words.text_bounds[text_no : text_no + 2]
-        edges = np.r_[first, words.starts[slice(*words.bounds[text_no : text_no + 2])], last]
-        removed = np.zeros(len(edges) - 2, bool)
-        for passage in cover:
-            removed[passage["start"] : passage["end"]] = True
-        kept = words.data[first:last][np.repeat(np.append(True, ~removed), np.diff(edges))]
-        yield {"text": kept.tobytes(), "removed_words": int(removed.sum()), "passages": cover}
+    words, covers = Words(texts), _fewest_covering(passages)
+    firsts = np.repeat(words.bounds[:-1], np.asarray(covers.value_lengths()))
+    removed = np.zeros(len(words.starts), bool)
+    for start, end in zip(*(firsts + np.asarray(covers.values.field(name)) for name in ("start", "end")), strict=True):
+        removed[start:end] = True
+    # A text's leading white space is a piece of its own, and stays.
+    edges = np.insert(words.starts, words.bounds, words.text_bounds)
+    sizes, stays = np.diff(edges), np.insert(~removed, words.bounds[:-1], True)
+    offsets = np.append(0, np.cumsum(sizes * stays))[words.bounds + np.arange(len(words.bounds))]
+    kept = [own.tobytes() for own in np.split(words.data[np.repeat(stays, sizes)], offsets[1:-1])]
+    counts = reduce_runs(np.add, removed.astype(np.int32), words.bounds)
+    return pa.StructArray.from_arrays([kept, counts, covers], ["text", "removed_words", "passages"])
 
 
 def _cut(text: Column, passages: Column) -> Column:
@@ -50,8 +57,9 @@ def _cut(text: Column, passages: Column) -> Column:
     def cut_passages(texts: pa.Array, found: pa.Array) -> pa.Array:
         affected = found.is_valid().to_numpy(zero_copy_only=False)
         texts, found = texts.filter(affected), found.filter(affected)
-        results = [result for rows in text_slices(texts) for result in _cut_texts(texts[rows], found[rows])]
-        return pa.array(results, arrow_type).take(pa.array(np.cumsum(affected) - 1, mask=~affected))
+        parts = [_cut_texts(texts[rows], found[rows]).cast(arrow_type) for rows in text_slices(texts)]
+        results = pa.concat_arrays([pa.array([], arrow_type), *parts])
+        return results.take(pa.array(np.cumsum(affected) - 1, mask=~affected))
 
     return cut_passages(F.when(passages.isNotNull(), text), passages)
 

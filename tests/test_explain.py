@@ -20,6 +20,7 @@ from learnspark.models.forest import fit_random_forest
 from learnspark.models.knn import fit_knn
 from learnspark.models.starter import STARTER_RULES, starter_model
 from learnspark.models.tree_arrays import LEAF, Tree
+from learnspark.session import materialize
 from learnspark.sources.tables import read_table
 from tests.support import complete_learners, frame, starter_probability
 
@@ -192,6 +193,6 @@ def test_a_blend_that_many_walks_pass_is_scored_once(spark):
     measures = (f"id % {n + 2} as {name}" for n, name in enumerate(MEASURES))
     learners, scored = spark.range(50).selectExpr("id as row_id", "'DE' as student_country", *measures), Observation()
     counting = SimpleNamespace(transform=lambda rows: starter_model().transform(rows.observe(scored, F.count("*"))))
-    values = values_by_learner(sampled_shapley_values(counting, learners, learners, walks=600).localCheckpoint())
+    values = values_by_learner(materialize(sampled_shapley_values(counting, learners, learners, walks=600)))
     assert sum(scored.get.values()) < 0.5 * 50 * 600 * (len(INPUTS) + 1)
     assert not values[["student_country", "minutes_spent_on_exams"]].to_numpy().any()
